@@ -27,7 +27,7 @@ from gaugewell.schemas import FEATURES
 from gaugewell.sources.shared import cut_lineage, new_folder
 
 BINS = 32
-_CELLS_PER_TASK = 6_000
+_CELLS_PER_TASK = 8_000
 
 # The columns that are needed of the node table in which Spark ML saves a forest.
 _SAVED_NODES = """
@@ -83,9 +83,10 @@ def learn_forest(labelled: DataFrame, counts: LabelCounts, size: ForestSize) ->
 
 def fit_cells(cells: Cells, counts: LabelCounts, size: ForestSize, seed: int = SEED) -> Forest:
     """A forest fitted to `cells`. Each tree draws its bootstrap sample from the cells."""
-    # Bootstrap draws follow the row order, so a fixed layout makes the fit repeatable.
     tasks = math.ceil(cells.rows.count() / _CELLS_PER_TASK)
-    ordered = cells.rows.repartition(tasks, *FEATURES).sortWithinPartitions(*cells.rows.columns)
+    united = cells.rows.repartition(tasks, *FEATURES).groupBy(*FEATURES, "label")
+    # Bootstrap draws follow the row order, so a fixed layout makes the fit repeatable.
+    ordered = united.agg(F.sum("windows").alias("windows")).sortWithinPartitions(*FEATURES, "label")
     examples = ordered.select(
         array_to_vector(F.array(*FEATURES)).alias("features"),
         F.col("label").alias("label", metadata={"ml_attr": {"type": "binary"}}),
@@ -96,6 +97,7 @@ def fit_cells(cells: Cells, counts: LabelCounts, size: ForestSize, seed: int = S
         maxDepth=size.max_depth,
         maxBins=BINS,
         weightCol="weight",
+        cacheNodeIds=True,
         seed=seed,
     )
     forest = Forest.load(_node_rows(cells.rows.sparkSession, learner.fit(examples)))
