@@ -32,12 +32,23 @@ def confusion_counts(predicted: Column) -> list[Column]:
     ]
 
 
-def judge_scores(labelled: DataFrame, by: Sequence[str], windows: Column | int = 1) -> DataFrame:
-    """Per group, the area under the ROC curve of `anomaly_score` and the quality of its verdicts.
+def labels_by_score(
+    labelled: DataFrame, by: Sequence[str] = (), windows: Column | int = 1, bounded: bool = False
+) -> DataFrame:
+    """The `running_totals` of `positives` and `negatives` over `anomaly_score`.
 
-    Each row stands for `windows` windows. The area is the share of positive-negative pairs in the
-    right order, ties counting half, and null without both labels. No pairs are formed: each score's
-    positives beat the negatives below it.
+    Each row stands for `windows` windows.
+    """
+    label = F.col("label")
+    amounts = {"positives": label * windows, "negatives": (1 - label) * windows}
+    return running_totals(labelled.withColumns(amounts), "anomaly_score", [*amounts], by, bounded)
+
+
+def judge_scores(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of `labels_by_score`, the area under the ROC curve and the quality of the verdicts.
+
+    The area is the share of positive-negative pairs in the right order, ties counting half, and
+    null without both labels. No pairs are formed: each score's positives beat the negatives below.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     won = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
@@ -47,8 +58,7 @@ def judge_scores(labelled: DataFrame, by: Sequence[str], windows: Column | int =
         total(F.when(predicted == said, positives if label else negatives)).alias(name)
         for name, (label, said) in _CONFUSION_CELLS.items()
     ]
-    groups = _labels_by_score(labelled, by, windows).groupBy(*by)
-    return _with_rates(groups.agg(*cells, F.try_divide(won, pairs).alias("auc")))
+    return _with_rates(steps.groupBy(*by).agg(*cells, F.try_divide(won, pairs).alias("auc")))
 
 
 def confusion_by_day(labelled: DataFrame) -> DataFrame:
@@ -67,7 +77,8 @@ def confusion_by_day(labelled: DataFrame) -> DataFrame:
 def roc_area_by_day(labelled: DataFrame) -> DataFrame:
     """The area under the ROC curve per day and, as period "all", overall."""
     periods = F.array(utc_date("window_end").cast("string"), F.lit(_WHOLE_PERIOD))
-    judged = judge_scores(labelled.withColumn("period", F.explode(periods)), ["period"])
+    steps = labels_by_score(labelled.withColumn("period", F.explode(periods)), ["period"])
+    judged = judge_scores(steps, ["period"])
     # The overall row is there even if there are no scores.
     always = literal_rows(judged.sparkSession, [{"period": _WHOLE_PERIOD}], declare(period=STRING))
     return (
@@ -88,7 +99,7 @@ def threshold_curve(labelled: DataFrame) -> DataFrame:
         return F.col(f"{name}_total") - F.col(f"{name}_so_far") + F.col(name)
 
     tp, fp = flagged("positives"), flagged("negatives")
-    return _labels_by_score(labelled, by=()).select(
+    return labels_by_score(labelled).select(
         F.col("anomaly_score").alias("threshold"),
         tp.alias("tp"),
         fp.alias("fp"),
@@ -109,12 +120,6 @@ def calibration(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _labels_by_score(rows: DataFrame, by: Sequence[str], windows: Column | int = 1) -> DataFrame:
-    label = F.col("label")
-    amounts = {"positives": label * windows, "negatives": (1 - label) * windows}
-    return running_totals(rows.withColumns(amounts), "anomaly_score", list(amounts), by)
-
-
 def _with_rates(counts: DataFrame) -> DataFrame:
     tp, fp, tn, fn = map(F.col, _CONFUSION_CELLS)
     return counts.withColumns(

@@ -7,6 +7,7 @@ trees together, one level at a time, in NumPy.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -131,15 +132,17 @@ class Forest:
         is_split = (self.nodes.left_no != LEAF).to_numpy()
         tested = np.where(is_split, self.nodes.feature_no, 0).astype(np.intp)
         thresholds, next_node = self.nodes.threshold.to_numpy(), children.ravel()
+        # Every index is in range, and clipping is faster than checking.
+        take = partial(np.take, mode="clip")
 
         def paths(features: tuple[pd.Series, ...]) -> Iterator[Path]:
             flat = np.column_stack(features).ravel()
             row_starts = np.arange(0, len(flat), len(features))
             for root in roots:
                 path = [np.full(len(row_starts), root)]
-                while is_split[at := path[-1]].any():
-                    goes_right = flat[row_starts + tested[at]] > thresholds[at]
-                    path.append(next_node[2 * at + goes_right])
+                while take(is_split, at := path[-1]).any():
+                    goes_right = take(flat, row_starts + take(tested, at)) > take(thresholds, at)
+                    path.append(take(next_node, 2 * at + goes_right))
                 yield path
 
         return paths

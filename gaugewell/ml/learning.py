@@ -44,11 +44,12 @@ class Cells:
     """Counted `windows` per label and combination of bins, and each feature's bin edges.
 
     A cell's features are the upper edges of its bins. Forests fitted here split only at edges, so
-    they give a cell exactly the score of each of its windows.
+    they give a cell exactly the score of each of its windows. A fit is spread over `tasks` tasks.
     """
 
     rows: DataFrame
     edges: dict[str, list[float]]
+    tasks: int
 
     @classmethod
     def of(cls, labelled: DataFrame, edges: dict[str, list[float]], *apart: str) -> Self:
@@ -57,8 +58,11 @@ class Cells:
             tops = F.lit(np.array([*edges[name], math.nextafter(edges[name][-1], math.inf)]))
             binned = with_bin(labelled, "bin", name, edges[name])
             labelled = binned.withColumn(name, tops[F.col("bin")]).drop("bin")
-        counted = labelled.groupBy(*FEATURES, "label", *apart).agg(F.count("*").alias("windows"))
-        return cls(cut_lineage(counted), edges)
+        grouped = labelled.groupBy(*FEATURES, "label", *apart)
+        counted = cut_lineage(grouped.agg(F.count("*").alias("windows")))
+        # Every task sends statistics for every open node, so more tasks than cores only add work.
+        cores = labelled.sparkSession.sparkContext.defaultParallelism
+        return cls(counted, edges, min(counted.count() // _CELLS_PER_TASK + 1, cores))
 
     def where(self, condition: Column) -> Self:
         """The cells that meet `condition`."""
@@ -83,8 +87,7 @@ def learn_forest(labelled: DataFrame, counts: LabelCounts, size: ForestSize) ->
 
 def fit_cells(cells: Cells, counts: LabelCounts, size: ForestSize, seed: int = SEED) -> Forest:
     """A forest fitted to `cells`. Each tree draws its bootstrap sample from the cells."""
-    tasks = math.ceil(cells.rows.count() / _CELLS_PER_TASK)
-    united = cells.rows.repartition(tasks, *FEATURES).groupBy(*FEATURES, "label")
+    united = cells.rows.repartition(cells.tasks, *FEATURES).groupBy(*FEATURES, "label")
     # Bootstrap draws follow the row order, so a fixed layout makes the fit repeatable.
     ordered = united.agg(F.sum("windows").alias("windows")).sortWithinPartitions(*FEATURES, "label")
     examples = ordered.select(

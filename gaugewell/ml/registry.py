@@ -3,10 +3,12 @@
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugewell.functions.numbers import finite
 from gaugewell.functions.times import instant
 from gaugewell.ml.forest import Forest, ForestSize
 from gaugewell.operators.frames import literal_rows
@@ -22,6 +24,13 @@ MODEL_OUTPUT = declare(is_anomaly=INT, anomaly_score=DOUBLE)
 _REGISTERED_VERSION = declare(MODEL_VERSION, input_schema=STRING, output_schema=STRING)
 
 
+class Promotion(StrEnum):
+    """Which version becomes champion: the newest, or the one with the best held-out ROC area."""
+
+    NEWEST = "newest"
+    BEST_AUC = "best_auc"
+
+
 def version_number() -> Column:
     """The version as a number. It is stored as text, in which 999 would come after 1000."""
     return F.col("model_version").cast("long")
@@ -48,13 +57,17 @@ def load_forest(
     return Forest.load(nodes.where(F.col("version_id") == version_id))
 
 
-def promotions(versions: DataFrame) -> DataFrame:
-    """Per model, its newest version beside the one that is champion so far."""
+def promotions(versions: DataFrame, rule: Promotion = Promotion.NEWEST) -> DataFrame:
+    """Per model, the version that `rule` picks beside the one that is champion so far.
+
+    An unknown ROC area ranks below all others, and of equally good versions the newer wins.
+    """
     number = version_number()
+    rank = number if rule == Promotion.NEWEST else F.struct(finite("test_auc"), number)
     models = versions.groupBy("model_name").agg(
         F.count("*").alias("versions"),
-        F.max(number).alias("champion_version"),
-        F.max_by("version_id", number).alias("champion_version_id"),
+        F.max_by(number, rank).alias("champion_version"),
+        F.max_by("version_id", rank).alias("champion_version_id"),
         F.max(F.when(has_alias(CHAMPION), number)).alias("previous_version"),
     )
     return models.withColumn("moved", ~F.equal_null("previous_version", "champion_version"))
@@ -111,13 +124,16 @@ class ModelRegistry:
         self.versions.append(literal_rows(self.spark, [row], _REGISTERED_VERSION))
         return number
 
-    def promote_latest(self, model_name: str | None = None) -> DataFrame:
-        """Make the newest version of one model, or of each, its only champion; see `promotions`.
+    def promote(
+        self, model_name: str | None = None, rule: Promotion = Promotion.NEWEST
+    ) -> DataFrame:
+        """Give one model, or each, the champion that `rule` picks; returns the `promotions`.
 
         Other aliases stay where they are. Raises `LookupError` if the named model has no version.
         """
         versions = self.versions.read()
-        planned = promotions(versions if model_name is None else self._versions_of(model_name))
+        candidates = versions if model_name is None else self._versions_of(model_name)
+        planned = promotions(candidates, rule)
         models, moves = planned.select(F.count("*"), F.count_if("moved")).first()
         if model_name is not None and not models:
             raise LookupError(f"model {model_name!r} has no version to promote")

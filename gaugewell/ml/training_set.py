@@ -23,11 +23,16 @@ class MissingLabel(ValueError):
 
 @dataclass(frozen=True)
 class LabelCounts:
-    """How many training rows have label 0 and label 1."""
+    """How many training rows have label 0 and label 1. Both labels must occur."""
 
     negatives: int
     positives: int
 
+    def __post_init__(self) -> None:
+        if not (self.negatives and self.positives):
+            found = f"{self.negatives} windows are normal and {self.positives} risky"
+            raise MissingLabel(f"training needs both labels, but {found}")
+
     @property
     def total(self) -> int:
         """The number of training rows."""
@@ -43,6 +48,11 @@ def risk_label(threshold: float = RISK_THRESHOLD) -> Column:
     return (F.col("risk_max_5m") > threshold).cast("int")
 
 
+def ended_within(days: int, now: datetime | None) -> Column:
+    """Whether a window ended at most `days` before `now`; 0 days stands for all history."""
+    return F.col("window_end") >= time_before(now, days * DAY) if days > 0 else F.lit(True)
+
+
 def labelled_windows(
     metrics: DataFrame,
     now: datetime | None = None,
@@ -51,19 +61,14 @@ def labelled_windows(
 ) -> DataFrame:
     """The windows of the last days (0 for all) whose metrics are all finite, with their `label`."""
     require_columns(metrics, WINDOW_KEY + METRICS)
-    usable = _ended_within(train_window_days, now) & all_of(map(is_finite, METRICS))
+    usable = ended_within(train_window_days, now) & all_of(map(is_finite, METRICS))
     label = risk_label(label_threshold).alias("label")
     return metrics.where(usable).select(*WINDOW_KEY, *METRICS, label)
 
 
 def count_labels(labelled: DataFrame) -> LabelCounts:
     """Count both labels in one pass; raise `MissingLabel` unless both occur."""
-    negatives, positives = labelled.agg(*(F.count_if(F.col("label") == n) for n in (0, 1))).first()
-    if not (negatives and positives):
-        raise MissingLabel(
-            f"training needs both labels, but {negatives} windows are normal and {positives} risky"
-        )
-    return LabelCounts(negatives, positives)
+    return LabelCounts(*labelled.agg(*(F.count_if(F.col("label") == n) for n in (0, 1))).first())
 
 
 def with_class_weight(labelled: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def label_distribution(
     """The count, share and class weight of both labels for each look-back in days, in one pass."""
     rows = []
     for days in lookbacks:
-        counts = [F.count_if(_ended_within(days, now) & (F.col("label") == n)) for n in (0, 1)]
+        counts = [F.count_if(ended_within(days, now) & (F.col("label") == n)) for n in (0, 1)]
         rows += [
             F.struct(
                 F.lit(days).alias("train_window_days"),
@@ -130,7 +135,3 @@ def threshold_sweep(labelled: DataFrame, percents: Sequence[int] = range(0, 101,
         "positive_devices",
         F.when(F.least(positives, negatives) > 0, negatives / positives).alias("pos_weight"),
     )
-
-
-def _ended_within(days: int, now: datetime | None) -> Column:
-    return F.col("window_end") >= time_before(now, days * DAY) if days > 0 else F.lit(True)

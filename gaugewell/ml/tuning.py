@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugewell.functions.numbers import SEED
-from gaugewell.ml.evaluation import judge_scores
+from gaugewell.ml.evaluation import judge_scores, labels_by_score
 from gaugewell.ml.forest import Forest, ForestSize
 from gaugewell.ml.learning import Cells, bin_edges, fit_cells, side_by_side
-from gaugewell.ml.training_set import LabelCounts, count_labels, fold_of, with_split
+from gaugewell.ml.training_set import LabelCounts, fold_of, with_split
 from gaugewell.operators.frames import union_all
 from gaugewell.schemas import WINDOW_KEY
 
@@ -57,20 +57,21 @@ def tune_forest(labelled: DataFrame, grid: Grid = Grid()) -> TunedForest:
     Ties go to the smaller forest. A fold that lacks a label has no ROC area and is left out of the
     mean. Raises `MissingLabel` unless both labels occur among all the rows.
     """
-    counts = count_labels(labelled)
     sizes, fold = grid.sizes(), F.col("fold")
     in_train = F.col("split") == "train"
     folded = with_split(labelled, grid.seed).withColumn(
         "fold", F.when(in_train, fold_of(WINDOW_KEY, grid.folds, grid.seed)).otherwise(_HELD_OUT)
     )
     cells = Cells.of(folded, bin_edges(folded.where(in_train)), "fold")
+    census = cells.rows.groupBy(fold, "label").agg(F.sum("windows").alias("windows")).collect()
+    counts = LabelCounts(*(sum(part.windows for part in census if part.label == n) for n in (0, 1)))
 
     def fit_without(left_out: int) -> list[Forest]:
         others = cells.where(~fold.isin(left_out, _HELD_OUT))
         largest = fit_cells(others, counts, sizes[-1], grid.seed)
         return [largest.cut(size) for size in sizes]
 
-    filled = {number for (number,) in cells.rows.select(fold).distinct().collect()} - {_HELD_OUT}
+    filled = {part.fold for part in census} - {_HELD_OUT}
     tested = [_HELD_OUT, *(filled if len(filled) > 1 else ())]
     forests = dict(zip(tested, side_by_side(labelled.sparkSession, fit_without, tested)))
     results = _judge(cells, forests)
@@ -94,5 +95,6 @@ def _judge(cells: Cells, forests: dict[int, list[Forest]]) -> dict[tuple[int, in
         unseen = cells.rows.where(F.col("fold") == number)
         return unseen.select("*", F.posexplode(scores).alias("candidate", "anomaly_score"))
 
-    judged = judge_scores(union_all(map(scored, forests)), ["fold", "candidate"], F.col("windows"))
-    return {(result.fold, result.candidate): result for result in judged.collect()}
+    by = ["fold", "candidate"]
+    steps = labels_by_score(union_all(map(scored, forests)), by, F.col("windows"), bounded=True)
+    return {(result.fold, result.candidate): result for result in judge_scores(steps, by).collect()}

@@ -1,7 +1,7 @@
 """Connected components by star contraction.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
-with the logarithm of the longest chain, and no node's neighbours are ever gathered in one place.
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
+grows with the logarithm of the longest chain, and no node's neighbours are gathered in one place.
 """
 
 from pyspark.sql import DataFrame

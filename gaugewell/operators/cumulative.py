@@ -8,36 +8,55 @@ from pyspark.sql import functions as F
 from gaugewell.operators.frames import with_bin
 from gaugewell.sources.shared import cut_lineage
 
+# Blocks are hashed to partitions, which evens out only if each gets several.
+_BLOCKS_PER_PARTITION = 8
+
 
 def running_totals(
-    rows: DataFrame, order: str, amounts: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: str,
+    amounts: Sequence[str],
+    by: Sequence[str] = (),
+    bounded: bool = False,
 ) -> DataFrame:
     """Sum the `amounts` per group of `by` and finite value of `order`, and accumulate them.
 
     Each amount gains `<amount>_so_far`, its sum up to and including the row's value, and
     `<amount>_total`, its sum in the group.
 
-    The distinct values are cut into blocks of about equal size, as many as there are shuffle
-    partitions. Each block is accumulated on its own, starting from the sum of the blocks before it.
-    The cuts are estimates, but they only balance the work and have no effect on the result.
+    The distinct values are cut into blocks of about equal size. Each block is accumulated on its
+    own, starting from the sum of the blocks before it. The cuts are estimates, but they only
+    balance the work and have no effect on the result. Groups that are `bounded`, so that they fit
+    one task however much data there is, are not cut.
     """
     summed = [F.sum(name).alias(name) for name in amounts]
-    distinct = cut_lineage(rows.groupBy(*by, order).agg(*summed))
-    blocks = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cuts = distinct.approxQuantile(order, [n / blocks for n in range(1, blocks)], 0.25 / blocks)
-    blocked = with_bin(distinct, "block", order, sorted(set(cuts)))
-
-    before = Window.partitionBy(*by).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    whole = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    block_sums = blocked.groupBy(*by, "block").agg(*summed)
-    starts = block_sums.select(
-        *by,
-        "block",
-        *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_so_far") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
-    )
+    distinct = rows.groupBy(*by, order).agg(*summed)
+    if bounded:
+        return _accumulated(distinct, order, amounts, by)
 
+    blocked = _with_block(cut_lineage(distinct), order)
+    blocks = _accumulated(blocked.groupBy(*by, "block").agg(*summed), "block", amounts, by)
+    starts = blocks.withColumns({f"{n}_so_far": F.col(f"{n}_so_far") - F.col(n) for n in amounts})
     within = Window.partitionBy(*by, "block").orderBy(order)
     within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = {f"{n}_so_far": F.col(f"{n}_so_far") + F.sum(n).over(within) for n in amounts}
-    return blocked.join(starts, [*by, "block"]).withColumns(so_far).drop("block")
+    return blocked.join(starts.drop(*amounts), [*by, "block"]).withColumns(so_far).drop("block")
+
+
+def _with_block(rows: DataFrame, order: str) -> DataFrame:
+    blocks = _BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = rows.approxQuantile(order, [n / blocks for n in range(1, blocks)], 0.5 / blocks)
+    return with_bin(rows, "block", order, sorted(set(cuts)))
+
+
+def _accumulated(
+    rows: DataFrame, order: str, amounts: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(*by).orderBy(order)
+    frames = {
+        "so_far": in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return rows.withColumns(
+        {f"{name}_{kind}": F.sum(name).over(frames[kind]) for name in amounts for kind in frames}
+    )

@@ -1,7 +1,7 @@
 """The dashboard's four reports over the scores.
 
-Each is defined once, as SQL, and serves both as a function of a DataFrame and as a named view. A view
-keeps its text, so it reads the scores as they are whenever it is queried.
+Each is defined once, as SQL, and serves both as a function of a DataFrame and as a named view. A
+view keeps its text, so it reads the scores as they are whenever it is queried.
 """
 
 from dataclasses import dataclass
@@ -78,7 +78,9 @@ def latest_anomalies(lookback: timedelta = DAY, limit: int = 500) -> Report:
 def sensors_against_score(lookback: timedelta = WEEK) -> Report:
     """Every window's sensor means and risk beside its score, for root-cause plots."""
     plotted = ", ".join(metric for metric in METRICS if metric != "temp_std_5m")
-    query = f"SELECT device_id, window_end AS ts, {plotted}, anomaly_score, is_anomaly FROM {{recent}}"
+    query = f"""
+        SELECT device_id, window_end AS ts, {plotted}, anomaly_score, is_anomaly FROM {{recent}}
+    """
     return Report(query, lookback)
 
 

@@ -16,7 +16,7 @@ from gaugewell.schemas import SENSORS
 def outages(
     readings: DataFrame, now: datetime | None = None, tolerated: timedelta = 10 * MINUTE
 ) -> DataFrame:
-    """The silences of each device that last longer than `tolerated`; `back_at` is null if ongoing."""
+    """Each device's silences that last longer than `tolerated`; `back_at` is null if ongoing."""
     limit = tolerated.total_seconds()
     # No outage fits inside a slot of the tolerated length, so its first and last time say it all.
     heard = (
@@ -39,7 +39,7 @@ def outages(
 
 def stuck_runs(readings: DataFrame, min_instants: int = 10) -> DataFrame:
     """Runs of at least `min_instants` consecutive instants with the same three finite values."""
-    # A sensor that is not finite, or disagrees with itself at one instant, is null and equals nothing.
+    # A sensor that is not finite, or has two values at one instant, is null and equals nothing.
     steady = [
         F.when((F.min(name) == F.max(name)) & is_finite(F.max(name)), F.max(name)).alias(name)
         for name in SENSORS

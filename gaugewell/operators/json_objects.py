@@ -37,8 +37,8 @@ def with_object(rows: DataFrame, name: str, text: Column, shape: StructType | Ma
 def with_fields(rows: DataFrame, payload: str) -> DataFrame:
     """Add the top-level fields of a binary payload as the arrays `field_names` and `field_values`.
 
-    Both hold tagged values, from the last field to the first, so that of repeated names the one that
-    counts comes first. They are null unless the payload is one JSON object in valid UTF-8.
+    Both hold tagged values, from the last field to the first, so that of repeated names the one
+    that counts comes first. They are null unless the payload is one JSON object in valid UTF-8.
     """
     text = F.col("_text")
     decoded = rows.withColumn("_text", F.try_validate_utf8(F.col(payload).cast("string")))

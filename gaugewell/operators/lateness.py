@@ -1,16 +1,18 @@
 """What the scheduled gold stream does with late readings, worked out from history in one batch.
 
-The readings loaded in one slot of the schedule form a run. A run finds every window closed that ends
-at or before its *cutoff*: the newest event time of all earlier runs, less the allowed lateness.
+The readings loaded in one slot of the schedule form a run. A run finds every window closed that
+ends at or before its *cutoff*: the newest event time of all earlier runs, less the allowed lateness.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugewell.functions.times import earlier_by, floor_time, seconds_between, utc_date
+from gaugewell.functions.numbers import total
+from gaugewell.functions.times import MINUTE, earlier_by, floor_time, seconds_between, utc_date
 from gaugewell.operators.frames import broadcast_if_small
 from gaugewell.operators.windows import (
     ALLOWED_LATENESS,
@@ -74,24 +76,52 @@ def late_corrections(readings: DataFrame, schedule: Schedule = Schedule()) -> Da
 
 def late_losses(readings: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
     """Per device, how many readings miss some or all of their windows."""
-    behind = seconds_between(floor_time("event_time_ts", WINDOW_SLIDE), "cutoff")
-    closed = F.greatest(F.floor(behind / WINDOW_SLIDE.total_seconds()), F.lit(0))
-    missed = F.col("missed")
+    behind = with_cutoffs(readings, schedule).withColumn("slides_behind", _slides_behind())
+    return behind.groupBy("device_id").agg(*_losses(F.col("slides_behind"), F.lit(1)))
+
+
+def allowance_sweep(
+    readings: DataFrame,
+    minutes: Sequence[int] = (0, 5, 10, 20, 30, 60, 360, 1440),
+    period: timedelta = Schedule.period,
+) -> DataFrame:
+    """The fleet's `late_losses` under each of several allowances for lateness, in one pass.
+
+    A longer allowance loses fewer readings, but delays every window and keeps more of them open.
+    """
+    counted = (
+        with_cutoffs(readings, Schedule(period, allowed_lateness=timedelta(0)))
+        .groupBy(_slides_behind().alias("slides_behind"))
+        .count()
+    )
+    allowed = F.col("allowed_minutes") * (MINUTE // WINDOW_SLIDE)
     return (
-        with_cutoffs(readings, schedule)
-        .withColumn("missed", F.least(closed, F.lit(WINDOWS_PER_READING)))
+        counted.withColumn("allowed_minutes", F.explode(F.lit(list(minutes))))
+        .groupBy("allowed_minutes")
+        .agg(*_losses(F.col("slides_behind") - allowed, F.col("count")))
+    )
+
+
+def fast_clocks(readings: DataFrame) -> DataFrame:
+    """The devices with readings dated after their own loading, which only a wrong clock explains.
+
+    The cutoff follows the fleet's newest event time, so one such device closes everybody's windows
+    early.
+    """
+    lead = seconds_between("ingest_ts", "event_time_ts")
+    return (
+        readings.where(lead > 0)
         .groupBy("device_id")
         .agg(
-            F.count("*").alias("readings"),
-            F.count_if(missed.between(1, WINDOWS_PER_READING - 1)).alias("partly_lost"),
-            F.count_if(missed == WINDOWS_PER_READING).alias("wholly_lost"),
-            F.sum(missed).alias("missed_windows"),
+            F.count("*").alias("early_readings"),
+            F.max(lead).alias("max_lead_seconds"),
+            F.max("ingest_ts").alias("last_loaded_at"),
         )
     )
 
 
 def ingest_lag(bronze: DataFrame) -> DataFrame:
-    """Per day of loading, how many seconds readings took to reach bronze; quantiles are sketched."""
+    """Per day of loading, the seconds readings took to reach bronze; quantiles are sketched."""
     lags = bronze.where(F.isnotnull("event_time_ts")).select(
         utc_date("ingest_ts").alias("ingest_date"),
         seconds_between("event_time_ts", "ingest_ts").alias("lag"),
@@ -104,3 +134,20 @@ def ingest_lag(bronze: DataFrame) -> DataFrame:
     )
     quantiles = {name: F.col("quantiles")[index] for index, name in enumerate(_LAG_QUANTILES)}
     return days.withColumns(quantiles).drop("quantiles")
+
+
+def _slides_behind() -> Column:
+    """How many window ends lie between a reading and its run's cutoff; 0 in the first run."""
+    behind = seconds_between(floor_time("event_time_ts", WINDOW_SLIDE), "cutoff")
+    return F.greatest(F.floor(behind / WINDOW_SLIDE.total_seconds()), F.lit(0))
+
+
+def _losses(slides_behind: Column, readings: Column) -> list[Column]:
+    """The aggregates of `late_losses` over rows that each stand for `readings` readings."""
+    missed = F.least(F.greatest(slides_behind, F.lit(0)), F.lit(WINDOWS_PER_READING))
+    return [
+        F.sum(readings).alias("readings"),
+        total(F.when(missed.between(1, WINDOWS_PER_READING - 1), readings)).alias("partly_lost"),
+        total(F.when(missed == WINDOWS_PER_READING, readings)).alias("wholly_lost"),
+        F.sum(missed * readings).alias("missed_windows"),
+    ]

@@ -4,8 +4,8 @@ An *onset* is the start of an anomaly episode, and two devices are linked if the
 A power cut gives a third of the fleet the same onset, so devices are never paired up per minute:
 
 * Devices with the same onsets form one *pattern*, which is handled once, with their number.
-* Patterns meet under a key of two onsets. All that share a key are linked to each other, so one edge
-  to the least of them connects them, and a sum counts their partners.
+* Patterns meet under a key of two onsets. All that share a key are linked to each other, so one
+  edge to the least of them connects them, and a sum counts their partners.
 * A pattern with many onsets in quiet minutes has more such keys than it has neighbours. It looks
   those neighbours up instead.
 """
@@ -109,12 +109,17 @@ def _by_shared_keys(patterns: DataFrame) -> DataFrame:
     )
     meetings = cut_lineage(
         keyed.groupBy(*_KEY)
-        .agg(F.min("pattern").alias("least"), F.sum("devices").alias("present"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(
+            F.min("pattern").alias("least"),
+            F.sum("devices").alias("present"),
+            F.count("*").alias("patterns"),
+        )
+        .where(F.col("patterns") > 1)
     )
     met = cut_lineage(keyed.join(meetings, _KEY))
+    thirds = F.array_remove(leading, F.col("first"))
     earlier = met.join(patterns.select("pattern", "onsets"), "pattern").select(
-        *_KEY, "pattern", "devices", F.explode(F.array_remove(leading, F.col("first"))).alias("third")
+        *_KEY, "pattern", "devices", F.explode(thirds).alias("third")
     )
     return _evidence(met, F.col("least"), F.col("present") - F.col("devices")).unionByName(
         _counted_before(earlier)
@@ -125,8 +130,8 @@ def _counted_before(earlier: DataFrame) -> DataFrame:
     """Negative evidence for the partners that a pattern meets under more than one key.
 
     A partner counts only under the first two onsets that the two share, so it is taken off wherever
-    they also share a `third` one that ranks earlier. Only more crowded onsets rank before those of a
-    crowded key, so its patterns fall into few classes, and just those are compared.
+    they also share a `third` one that ranks earlier. Only more crowded onsets rank before those of
+    a crowded key, so its patterns fall into few classes, and just those are compared.
     """
     triple = [*_KEY, "third"]
     common = cut_lineage(earlier.groupBy(*triple).count().where(F.col("count") > 1))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugewell.functions.json_values import as_text, json_type
 from gaugewell.functions.logic import all_of
 from gaugewell.functions.mqtt import topic_matches
-from gaugewell.functions.numbers import is_finite
+from gaugewell.functions.numbers import is_finite, total
 from gaugewell.functions.risk import RISK_THRESHOLD, risk_score
 from gaugewell.functions.times import HOUR, floor_time, parse_iso_time, utc_date
 from gaugewell.operators.enrichment import check_payloads
@@ -40,6 +40,25 @@ def heavy_senders(records: DataFrame, one_in: int = 1_000) -> DataFrame:
     return with_total.where(F.col("messages") * one_in >= F.col("total_messages"))
 
 
+def partition_load(records: DataFrame) -> DataFrame:
+    """Per partition of a topic, its records and bytes, and the key that has most of its records.
+
+    A partition has one consumer, so the fullest one sets the pace. If `top_key_share` is high
+    there, more partitions won't help. Ties go to the greater key; unkeyed records have none.
+    """
+    keys = records.groupBy("partition_no", "msg_key").agg(
+        F.count("*").alias("records"), total(F.octet_length("msg_value")).alias("value_bytes")
+    )
+    top = F.max(F.when(F.isnotnull("msg_key"), F.struct("records", "msg_key")))
+    return keys.groupBy("partition_no").agg(
+        F.sum("records").alias("records"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.count("msg_key").alias("distinct_keys"),
+        top["msg_key"].alias("top_key"),
+        (top["records"] / F.sum("records")).alias("top_key_share"),
+    )
+
+
 def field_profile(records: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type in the payloads, and when it was seen."""
     names = F.col("field_names")
@@ -48,10 +67,10 @@ def field_profile(records: DataFrame) -> DataFrame:
         .withColumn("all_distinct", F.size(F.array_distinct(names)) == F.size(names))
         .select("*", F.posexplode_outer(names).alias("position", "name"))
     )
-    counts = F.col("all_distinct") | (F.array_position(names, F.col("name")) == F.col("position") + 1)
+    is_first_of_name = F.array_position(names, F.col("name")) == F.col("position") + 1
     kind = json_type(F.get("field_values", F.col("position")))
     profile = (
-        fields.where(F.isnotnull("name") & counts)
+        fields.where(F.isnotnull("name") & (F.col("all_distinct") | is_first_of_name))
         .groupBy("name", kind.alias("json_type"))
         .agg(
             F.count("*").alias("records"),

@@ -60,7 +60,7 @@ def stratified_sample(
     per_stratum: int = 200,
     seed: int = SEED,
 ) -> DataFrame:
-    """A repeatable uniform sample of `per_stratum` windows per day and verdict, with their `weight`.
+    """A repeatable uniform sample of `per_stratum` windows per day and verdict, with a `weight`.
 
     The windows with the least pseudo-random draws are taken. Only draws low enough to have a chance
     are ranked, a few hundred per stratum however large it is. The odds that too few are left are

@@ -2,11 +2,10 @@
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugewell.functions.mqtt import topic_matches
-from gaugewell.operators.frames import evaluate_once
 from gaugewell.operators.json_objects import with_object
 from gaugewell.schemas import STRING, declare
 
@@ -15,7 +14,7 @@ TOPIC_PARTITIONS = 12
 # Rules are configuration and become part of the plan, which lets routing do without a shuffle.
 MAX_RULES = 5_000
 
-_ROUTES = "array<struct<target_topic: string, rule_ids: array<bigint>>>"
+_ROUTES = "array<struct<rule_id: bigint, matching_rules: bigint, target_topic: string>>"
 
 
 def forward(messages: DataFrame, topic_filter: str = SENSOR_TOPICS) -> DataFrame:
@@ -28,29 +27,31 @@ def route(messages: DataFrame, rules: DataFrame) -> DataFrame:
 
     `matching_rules` counts the rules that lead there, and `rule_id` is the least of them.
     """
-    routed = messages.select("*", F.inline(_routes(rules)))
-    return routed.select(
-        *_as_record(),
-        F.array_min("rule_ids").alias("rule_id"),
-        F.size("rule_ids").cast("long").alias("matching_rules"),
-        "target_topic",
-    )
+    enabled = {f"hit_{number}": rule for number, rule in enumerate(_enabled(rules))}
+    tried = messages.withColumns({hit: _id_if_matching(rule) for hit, rule in enabled.items()})
+    hits_by_target = defaultdict(list)
+    for hit, rule in enabled.items():
+        hits_by_target[rule.target_topic].append(hit)
+    routes = [
+        F.struct(F.coalesce(*hits), sum(F.isnotnull(hit).cast("int") for hit in hits), F.lit(name))
+        for name, hits in hits_by_target.items()
+    ]
+    routed = tried.select(*_as_record(), F.inline_outer(F.array(*routes).cast(_ROUTES)))
+    return routed.where(F.col("matching_rules") > 0)
 
 
 def unrouted_topics(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """The topics that no enabled rule picks up, with the traffic that is lost on each."""
-    senders = messages.groupBy("topic", "client_id").agg(
-        F.count("*").alias("messages"),
-        F.min("received_at").alias("first_seen"),
-        F.max("received_at").alias("last_seen"),
-    )
-    # The rules are tried once per topic and sender, not once per message.
-    lost = evaluate_once(senders, "routes", F.size(_routes(rules))).where(F.col("routes") == 0)
-    return lost.groupBy("topic").agg(
-        F.sum("messages").alias("messages"),
-        F.count("client_id").alias("clients"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+    first_hit = F.coalesce(*map(_id_if_matching, _enabled(rules)), F.lit(None))
+    return (
+        messages.where(first_hit.isNull())
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_distinct("client_id").alias("clients"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
     )
 
 
@@ -79,14 +80,13 @@ def _as_record() -> list[Column]:
     ]
 
 
-def _routes(rules: DataFrame) -> Column:
-    """The targets of the row's `topic`, each with the ids of the enabled rules that match."""
+def _enabled(rules: DataFrame) -> list[Row]:
+    """The enabled rules by ascending id."""
     enabled = rules.where("enabled").take(MAX_RULES + 1)
     if len(enabled) > MAX_RULES:
         raise ValueError(f"more than {MAX_RULES} enabled rules; divide the targets among jobs")
-    hits = defaultdict(list)
-    for rule in enabled:
-        matches = topic_matches(F.col("topic"), rule.topic_filter)
-        hits[rule.target_topic].append(F.when(matches, rule.rule_id))
-    targets = [F.struct(F.lit(name), F.array_compact(F.array(*ids))) for name, ids in hits.items()]
-    return F.filter(F.array(*targets).cast(_ROUTES), lambda target: F.size(target.rule_ids) > 0)
+    return sorted(enabled, key=lambda rule: rule.rule_id)
+
+
+def _id_if_matching(rule: Row) -> Column:
+    return F.when(topic_matches(F.col("topic"), rule.topic_filter), rule.rule_id)

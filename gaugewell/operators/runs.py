@@ -24,13 +24,13 @@ def merge_runs(
     """One row per longest sequence of a device's items in which each `continues` the one before.
 
     Items have a `device_id`, a `run_start` that is unique for the device, a `run_end` and the
-    `measures`. A run has the same columns, each measure merged by its aggregate, plus `previous_end`
-    and `next_start` of the neighbouring runs. Runs that fail `keep` are left out but still count as
-    neighbours.
+    `measures`. A run has the same columns, each measure merged by its aggregate, plus
+    `previous_end` and `next_start` of the neighbouring runs. Runs that fail `keep` are left out but
+    still count as neighbours.
 
     Runs are first formed within clock slots of length `slot`, so a busy device spreads over many
-    tasks. Only the first and last run of a slot can reach into another one, and only those, two rows
-    per slot at most, are then brought together per device.
+    tasks. Only the first and last run of a slot can reach into another one, and only those, two
+    rows per slot at most, are then brought together per device.
     """
     wanted = F.lit(True) if keep is None else keep
     unknown = F.lit(None).cast("timestamp")

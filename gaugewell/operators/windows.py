@@ -30,8 +30,8 @@ def in_windows(readings: DataFrame, slide: timedelta = WINDOW_SLIDE) -> DataFram
 def window_metrics(windowed: DataFrame, **more: Column) -> DataFrame:
     """The five metrics, and any `more` aggregates, per device and window of `in_windows`.
 
-    Each task aggregates its own rows first, so a device that floods the stream adds only one row per
-    task and window to the shuffle.
+    Each task aggregates its own rows first, so a device that floods the stream adds only one row
+    per task and window to the shuffle.
     """
     aggregates = {
         **{metric: F.avg(sensor) for metric, sensor in _MEANS.items()},

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from gaugewell.functions.risk import RISK_THRESHOLD
 from gaugewell.functions.times import instant
+from gaugewell.ml.registry import Promotion
 from gaugewell.ml.scoring import report_unscorable, score_windows
-from gaugewell.ml.training_set import TRAIN_WINDOW_DAYS, labelled_windows
+from gaugewell.ml.training_set import TRAIN_WINDOW_DAYS, ended_within, labelled_windows
 from gaugewell.ml.tuning import Grid, tune_forest
 from gaugewell.operators.frames import literal_rows
 from gaugewell.plans.warehouse import Warehouse
@@ -21,11 +22,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The parameters of a training run. A look-back of 0 days means all history."""
+    """The parameters of a training run.
+
+    The forest learns from the last `train_window_days` and scores the last `score_window_days`,
+    where 0 means all history. Older windows keep the scores they have.
+    """
 
     env: str = "dev"
     label_threshold: float = RISK_THRESHOLD
     train_window_days: int = TRAIN_WINDOW_DAYS
+    score_window_days: int = 0
+    promotion: Promotion = Promotion.NEWEST
     grid: Grid = Grid()
 
     @property
@@ -36,7 +43,7 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class ScoringReport:
-    """Which version scored the windows, and how many it had to leave out."""
+    """The version that was trained, and how many windows the champion had to leave out."""
 
     model_version: int
     unscorable_windows: int
@@ -48,7 +55,7 @@ def train_champion(
     settings: TrainingSettings = TrainingSettings(),
     now: datetime | None = None,
 ) -> int:
-    """Tune a forest, register it, log the run and move the champion alias; returns the version."""
+    """Tune a forest, register it, log the run and pick the champion; returns the new version."""
     # Training passes over the windows several times, and each pass must see the same look-back.
     now = now or datetime.now(UTC)
     labelled = labelled_windows(metrics, now, settings.label_threshold, settings.train_window_days)
@@ -72,8 +79,8 @@ def train_champion(
         "trained_at": now,
     }
     warehouse.training_runs.append(literal_rows(warehouse.spark, [run], TRAINING_RUN))
-    warehouse.registry.promote_latest(settings.model_name)
-    log.info("new champion: %s", run)
+    warehouse.registry.promote(settings.model_name, settings.promotion)
+    log.info("trained %s", run)
     return version
 
 
@@ -83,8 +90,9 @@ def train_and_score(
     settings: TrainingSettings = TrainingSettings(),
     now: datetime | None = None,
 ) -> ScoringReport:
-    """Train a new champion, score all of `metrics` with it and merge the scores into the stored."""
+    """Train a new version, score `metrics` with the champion and merge into the stored scores."""
     version = train_champion(metrics, warehouse, settings, now)
     champion = warehouse.registry.load(settings.model_name)
-    warehouse.scores.merge(score_windows(metrics, champion).withColumn("scored_at", instant(now)))
-    return ScoringReport(version, report_unscorable(metrics))
+    due = metrics.where(ended_within(settings.score_window_days, now))
+    warehouse.scores.merge(score_windows(due, champion).withColumn("scored_at", instant(now)))
+    return ScoringReport(version, report_unscorable(due))

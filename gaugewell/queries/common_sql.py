@@ -106,7 +106,8 @@ def with_json(records: str) -> str:
 def json_fields(parsed: str) -> str:
     """The top-level fields that count, one row each, of records that have a `body`."""
     return f"""(
-        SELECT partition_no, msg_offset, broker_ts, field.key, field.type, field.value ->> '$' AS content
+        SELECT partition_no, msg_offset, broker_ts, field.key, field.type,
+               field.value ->> '$' AS content
         FROM {parsed}, json_each(body) field
         QUALIFY field.id = max(field.id) OVER (PARTITION BY partition_no, msg_offset, field.key)
     )"""

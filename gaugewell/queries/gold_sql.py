@@ -41,13 +41,29 @@ FROM {in_windows(_SCHEDULED_READINGS)}
 GROUP BY device_id, window_start, window_end HAVING late_readings > 0
 """
 
+_MISSED = """len(list_filter(
+    [1, 2, 3, 4, 5], lambda n: date_trunc('minute', event_time_ts) + to_minutes(n) <= cutoff
+)) AS missed"""
+_LOSSES = """
+    count() AS readings, count() FILTER (missed BETWEEN 1 AND 4) AS partly_lost,
+    count() FILTER (missed = 5) AS wholly_lost, sum(missed)::BIGINT AS missed_windows
+"""
+
 LATE_LOSSES = f"""
-SELECT device_id, count() AS readings, count() FILTER (missed BETWEEN 1 AND 4) AS partly_lost,
-       count() FILTER (missed = 5) AS wholly_lost, sum(missed)::BIGINT AS missed_windows
-FROM (
-    SELECT device_id, len(list_filter(
-        [1, 2, 3, 4, 5], lambda n: date_trunc('minute', event_time_ts) + to_minutes(n) <= cutoff
-    )) AS missed
-    FROM {_SCHEDULED_READINGS}
-) GROUP BY ALL
+SELECT device_id, {_LOSSES}
+FROM (SELECT device_id, {_MISSED} FROM {_SCHEDULED_READINGS}) GROUP BY ALL
+"""
+
+LOSSES_BY_ALLOWANCE = f"""
+WITH tried AS (
+    SELECT allowed_minutes, event_time_ts, cutoff + to_minutes(10 - allowed_minutes) AS cutoff
+    FROM {_SCHEDULED_READINGS}, unnest([0, 5, 10, 20, 30, 60, 360, 1440]) sweep(allowed_minutes)
+)
+SELECT allowed_minutes, {_LOSSES} FROM (SELECT allowed_minutes, {_MISSED} FROM tried) GROUP BY ALL
+"""
+
+FAST_CLOCKS = f"""
+SELECT device_id, count() AS early_readings,
+       max(epoch(event_time_ts - ingest_ts)) AS max_lead_seconds, max(ingest_ts) AS last_loaded_at
+FROM {CLEAN_READINGS} WHERE event_time_ts > ingest_ts GROUP BY ALL
 """

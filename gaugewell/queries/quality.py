@@ -22,6 +22,11 @@ def heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.heavy_senders(read_table(spark, data_dir, "raw_topic"))
 
 
+def raw_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each partition of the raw topic is, and whether a single key is the cause."""
+    return quality.partition_load(read_table(spark, data_dir, "raw_topic"))
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and types the raw payloads carry and since when, to catch firmware changes."""
     return quality.field_profile(read_table(spark, data_dir, "raw_topic"))

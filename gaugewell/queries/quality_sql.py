@@ -22,6 +22,16 @@ FROM raw_topic WHERE msg_key IS NOT NULL
 GROUP BY msg_key HAVING count() * 1000 >= (SELECT count(msg_key) FROM raw_topic)
 """
 
+PARTITION_LOAD = """
+SELECT partition_no, count() AS records,
+       coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
+       count(DISTINCT msg_key) AS distinct_keys,
+       first(msg_key ORDER BY of_key DESC, msg_key DESC) AS top_key,
+       nullif(max(of_key), 0) / count() AS top_key_share
+FROM (SELECT *, count(msg_key) OVER (PARTITION BY partition_no, msg_key) AS of_key FROM raw_topic)
+GROUP BY ALL
+"""
+
 FIELD_PROFILE = f"""
 SELECT *, (field_name IN ('device_id', 'ts') AND json_type = 'string')
     OR (field_name IN ('temperature', 'vibration', 'pressure') AND json_type = 'number') AS expected

@@ -47,13 +47,20 @@ def _scored(windows: str, versions: str = _IS_CHAMPION) -> str:
     )"""
 
 
-PROMOTIONS = f"""
-SELECT model_name, count() AS versions, max(model_version::BIGINT) AS champion_version,
-       last(version_id ORDER BY model_version::BIGINT) AS champion_version_id,
-       max(model_version::BIGINT) FILTER ({_IS_CHAMPION}) AS previous_version,
-       previous_version IS DISTINCT FROM champion_version AS moved
-FROM model_versions GROUP BY model_name
-"""
+def _promotions(best_first: str) -> str:
+    """Per model, the first version in the order `best_first` beside the champion so far."""
+    return f"""
+        SELECT model_name, count() AS versions,
+               first(model_version::BIGINT ORDER BY {best_first}) AS champion_version,
+               first(version_id ORDER BY {best_first}) AS champion_version_id,
+               max(model_version::BIGINT) FILTER ({_IS_CHAMPION}) AS previous_version,
+               previous_version IS DISTINCT FROM champion_version AS moved
+        FROM model_versions GROUP BY model_name
+    """
+
+
+PROMOTIONS_OF_NEWEST = _promotions("model_version::BIGINT DESC")
+PROMOTIONS_OF_BEST = _promotions("test_auc DESC NULLS LAST, model_version::BIGINT DESC")
 
 CHAMPION_SCORES = f"""
 SELECT {WINDOW_KEY}, {METRICS}, is_anomaly, anomaly_score FROM {_scored("device_metrics")}

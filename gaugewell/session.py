@@ -7,10 +7,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_EVERYWHERE = {
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Noting the call site of every column expression doubles the time that a plan takes to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise each stream gets a class loader of its own and compiles all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+_SQL = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,24 +28,35 @@ _EVERYWHERE = {
 
 _CLUSTER = {
     # The open windows of a large fleet outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LOCAL = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Without Hadoop's native library, checksum files and the default way of renaming each start a
+    # process for every file that is written.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def cluster_session(name: str) -> SparkSession:
-    """A session for a job started by `spark-submit`, which supplies master and resources."""
-    return SparkSession.builder.appName(name).config(map=_EVERYWHERE | _CLUSTER).getOrCreate()
+    """A session for a job started by `spark-submit`, whose SQL settings outrank those here."""
+    if (running := SparkSession.getActiveSession()) is not None:
+        return running
+    spark = SparkSession.builder.appName(name).config(map=_AT_START).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for setting, value in (_SQL | _CLUSTER).items():
+        spark.conf.set(setting, submitted.get(setting, value))
+    return spark
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for development and tests."""
-    local = {
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    defaults = _AT_START | _SQL | _LOCAL | {"spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("gaugewell")
-    return builder.config(map={**_EVERYWHERE, **local, **(settings or {})}).getOrCreate()
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

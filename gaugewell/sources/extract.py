@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugewell import schemas
 from gaugewell.sources.folders import FolderTable
 
-# What queries over an extract take as the present unless they are told otherwise. An extract doesn't
-# move with the clock, so look-backs from the real present would soon find nothing.
+# What queries over an extract take as the present unless they are told otherwise. An extract
+# doesn't move with the clock, so look-backs from the real present would soon find nothing.
 AS_OF = datetime(2025, 3, 12, tzinfo=UTC)
 
 TABLES = {

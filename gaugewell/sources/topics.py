@@ -60,8 +60,9 @@ class KafkaTopic:
 
     def start(self, rows: DataFrame, open_writer: OpenWriter) -> StreamingQuery:
         """Start producing the streaming records."""
-        produced = [F.col(name).alias(_PRODUCED[name]) for name in rows.columns if name in _PRODUCED]
-        writer = open_writer(rows.select(*produced)).format("kafka").options(**self.options)
+        known = [name for name in rows.columns if name in _PRODUCED]
+        produced = rows.select(known).withColumnsRenamed(_PRODUCED)
+        writer = open_writer(produced).format("kafka").options(**self.options)
         if self.name is not None:
             writer = writer.option("topic", self.name)
         return writer.start()

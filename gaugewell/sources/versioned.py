@@ -1,8 +1,8 @@
 """Atomic merges into plain Parquet folders, for clusters without a table format that has MERGE.
 
-Every write goes to a new folder, split by UTC day. A small numbered file then lists the folders that
-make up the table, and readers follow the highest number. So they see the table wholly before or
-after a write, and a merge rewrites only the days that it touches::
+Every write goes to a new folder, split by UTC day. A small numbered file then lists the folders
+that make up the table, and readers follow the highest number. So they see the table wholly before
+or after a write, and a merge rewrites only the days that it touches::
 
     versions/7.json
     data/write=3f2a.../utc_day=2025-03-11/part-....parquet
@@ -75,9 +75,9 @@ class VersionedTable:
         self._publish(version + 1, stored | self._write(rows))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+        """Make `rows` the whole table. Replacing it by its own rows compacts it."""
         version, _ = self._current()
-        self._publish(version + 1, self._write(rows))
+        self._publish(version + 1, self._write(rows, many_days=True))
 
     def merge(self, rows: DataFrame) -> None:
         """Replace the stored rows that have the key of one of `rows`, and insert the others.
@@ -107,10 +107,12 @@ class VersionedTable:
             return F.lit(_UNDATED)
         return F.coalesce(utc_date(self.dated_by).cast("string"), F.lit(_UNDATED))
 
-    def _write(self, rows: DataFrame) -> set[str]:
+    def _write(self, rows: DataFrame, many_days: bool = False) -> set[str]:
         filed = rows.select(self.schema.names).to(self.schema).withColumn(DAY_COLUMN, self._day())
-        # Rebalancing avoids small files, but only adaptive execution splits up a crowded day.
-        if self.dated_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        # Each task writes a file per day. That is worth a shuffle only if the days are many, and
+        # only if adaptive execution is there to split up a crowded one.
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        if many_days and self.dated_by and is_adaptive:
             filed = filed.hint("rebalance", DAY_COLUMN)
         write = f"write={uuid.uuid4().hex}"
         filed.write.partitionBy(DAY_COLUMN).parquet(f"{self.path}/data/{write}")

@@ -34,7 +34,10 @@ class StreamReport:
 
     def catch_up(self, query: StreamingQuery) -> None:
         """Add the batches that `query` has finished since the last call."""
-        for batch in query.recentProgress:
+        latest = query.lastProgress
+        if latest is None:
+            return
+        for batch in query.recentProgress if latest.batchId > self.last_batch_id + 1 else [latest]:
             # An idle stream reports progress too, but without having added a batch.
             if batch.batchId > self.last_batch_id and "addBatch" in batch.durationMs:
                 self.last_batch_id = batch.batchId

@@ -36,6 +36,7 @@ STATED_IN_SQL = {
     quality.unrouted_topics: quality_sql.UNROUTED_TOPICS,
     quality.sender_quality: quality_sql.SENDER_QUALITY,
     quality.heavy_senders: quality_sql.HEAVY_SENDERS,
+    quality.raw_partition_load: quality_sql.PARTITION_LOAD,
     quality.payload_field_profile: quality_sql.FIELD_PROFILE,
     quality.ingest_funnel_hourly: quality_sql.HOURLY_FUNNEL,
     quality.risk_score_audit: quality_sql.RISK_AUDIT,
@@ -46,6 +47,8 @@ STATED_IN_SQL = {
     gold.gold_scheduled_replay: gold_sql.SCHEDULED_WINDOWS,
     gold.gold_repair_late_windows: gold_sql.LATE_CORRECTIONS,
     gold.late_reading_losses: gold_sql.LATE_LOSSES,
+    gold.lateness_allowance_sweep: gold_sql.LOSSES_BY_ALLOWANCE,
+    gold.fast_clock_devices: gold_sql.FAST_CLOCKS,
     devices.device_rollups: devices_sql.ROLLUPS,
     devices.device_latest_state_stream: devices_sql.LATEST_READINGS,
     devices.risk_alerts_stream: devices_sql.RISK_ALERTS,
@@ -68,7 +71,8 @@ STATED_IN_SQL = {
     training.training_set_weighted: training_sql.WEIGHTED_TRAINING_SET,
     training.label_distribution: training_sql.LABEL_DISTRIBUTION,
     training.label_threshold_sweep: training_sql.THRESHOLD_SWEEP,
-    scoring.promote_latest_version: scoring_sql.PROMOTIONS,
+    scoring.promote_latest_version: scoring_sql.PROMOTIONS_OF_NEWEST,
+    scoring.promote_best_version: scoring_sql.PROMOTIONS_OF_BEST,
     scoring.score_with_champion: scoring_sql.CHAMPION_SCORES,
     scoring.score_new_windows_stream: scoring_sql.NEW_SCORES,
     scoring.explain_anomaly_scores: scoring_sql.CONTRIBUTIONS,
