@@ -103,22 +103,16 @@ def fit_cells(cells: Cells, counts: LabelCounts, size: ForestSize, seed: int = S
         cacheNodeIds=True,
         seed=seed,
     )
-    forest = Forest.load(_node_rows(cells.rows.sparkSession, learner.fit(examples)))
+    forest = forest_of(cells.rows.sparkSession, learner.fit(examples))
     return _split_at_edges(forest, cells.edges)
 
 
-def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run the Spark jobs of a few independent fits at the same time."""
-    with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [fit.result() for fit in started]
-
-
-def _node_rows(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
+def forest_of(spark: SparkSession, model: RandomForestClassificationModel) -> Forest:
+    """The trees of a Spark ML model over the four features, ready to be scored or registered."""
     folder = new_folder(spark, "fitted-forest")
     model.save(folder)
     saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    return saved.select(
+    nodes = saved.select(
         F.col("treeID").alias("tree_no"),
         F.col("id").alias("node_no"),
         F.col("split.featureIndex").alias("feature_no"),
@@ -128,6 +122,14 @@ def _node_rows(spark: SparkSession, model: RandomForestClassificationModel) -> D
         F.get("impurityStats", 0).alias("weight_0"),
         F.get("impurityStats", 1).alias("weight_1"),
     )
+    return Forest.load(nodes)
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run the Spark jobs of a few independent fits at the same time."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [fit.result() for fit in started]
 
 
 def _split_at_edges(forest: Forest, edges: dict[str, list[float]]) -> Forest:

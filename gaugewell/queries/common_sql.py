@@ -9,6 +9,12 @@ WINDOW_KEY = "device_id, window_start, window_end"
 FEATURES = "temp_avg_5m, temp_std_5m, vib_avg_5m, pressure_avg_5m"
 METRICS = f"{FEATURES}, risk_max_5m"
 
+FORWARDED_RECORDS = """(
+    SELECT 0 AS partition_no, message_id AS msg_offset, received_at AS broker_ts,
+           payload AS msg_value
+    FROM mqtt_messages WHERE split_part(topic, '/', 1) = 'sensors'
+)"""
+
 IS_CLEAN = """(device_id IS NOT NULL AND event_time_ts IS NOT NULL
     AND temperature BETWEEN -50 AND 200 AND vibration >= 0 AND pressure >= 0)"""
 CLEAN_READINGS = f"(FROM sensor_events WHERE {IS_CLEAN})"

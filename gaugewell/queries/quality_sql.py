@@ -1,6 +1,13 @@
 """The results of `quality` in DuckDB's SQL."""
 
-from gaugewell.queries.common_sql import IS_CLEAN, RULE_MATCHES, checked, json_fields, with_json
+from gaugewell.queries.common_sql import (
+    FORWARDED_RECORDS,
+    IS_CLEAN,
+    RULE_MATCHES,
+    checked,
+    json_fields,
+    with_json,
+)
 
 UNROUTED_TOPICS = f"""
 SELECT topic, count() AS messages, count(DISTINCT client_id) AS clients,
@@ -45,18 +52,14 @@ FROM (
 )
 """
 
-_FORWARDED = """(
-    SELECT 0 AS partition_no, message_id AS msg_offset, received_at AS broker_ts,
-           payload AS msg_value
-    FROM mqtt_messages WHERE split_part(topic, '/', 1) = 'sensors'
-)"""
 HOURLY_FUNNEL = f"""
 SELECT date_trunc('hour', received_at) AS hour_ts, count() AS received,
        count(msg_offset) AS forwarded,
        count(msg_offset) FILTER (reason IS NULL) AS accepted,
        count(event_time_ts) FILTER (reason IS NULL) AS timed,
        count() FILTER (reason IS NULL AND {IS_CLEAN}) AS clean, clean / received AS yield_rate
-FROM mqtt_messages LEFT JOIN {checked(_FORWARDED)} ON message_id = msg_offset GROUP BY hour_ts
+FROM mqtt_messages LEFT JOIN {checked(FORWARDED_RECORDS)} ON message_id = msg_offset
+GROUP BY hour_ts
 """
 
 RISK_AUDIT = """

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gaugewell.functions.logic import all_of
-from gaugewell.functions.times import DAY, floor_time, micros
 from gaugewell.sources.protocols import OpenWriter
+from gaugewell.sources.time_span import TimeSpan
 
 
 @dataclass(frozen=True)
@@ -38,17 +38,12 @@ class CatalogTable:
         return self.spark.table(self.name)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which `rows` fall."""
+        """The stored rows of the hours in which `rows` fall."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
         if self.dated_by is None:
             return self.read()
-        day = F.unix_micros(floor_time(self.dated_by, DAY))
-        days = [start for (start,) in rows.select(day).dropna().distinct().collect()]
-        if not days:
-            return self.read().limit(0)
-        first, last = (F.timestamp_micros(F.lit(n)) for n in (min(days), max(days) + micros(DAY)))
-        return self.read().where(F.col(self.dated_by).between(first, last) & day.isin(days))
+        return self.read().where(TimeSpan.of(rows, self.dated_by).holds())
 
     def sql_name(self) -> str:
         """The table's name."""

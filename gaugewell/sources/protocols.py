@@ -37,7 +37,7 @@ class KeyedTable(Protocol):
         """All rows."""
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which `rows` fall; none if the table doesn't exist."""
+        """The stored rows of the hours in which `rows` fall; none if the table doesn't exist."""
 
     def sql_name(self) -> str:
         """A name under which SQL always finds the current rows."""

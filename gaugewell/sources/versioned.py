@@ -23,8 +23,11 @@ from pyspark.sql.types import StructType
 from gaugewell.functions.times import utc_date
 from gaugewell.schemas import DAY_COLUMN, STRING, declare
 from gaugewell.sources import files
+from gaugewell.sources.time_span import TimeSpan
 
 _UNDATED = "undated"
+# Each task writes one file per day. Rows of more days than this are worth a shuffle by day first.
+_FEW_DAYS = 14
 
 
 class AmbiguousMerge(ValueError):
@@ -57,12 +60,13 @@ class VersionedTable:
         return self._scan_all().drop(DAY_COLUMN)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which `rows` fall."""
+        """The stored rows of the hours in which `rows` fall."""
         _, stored = self._current()
-        if stored and self.dated_by is not None:
-            days = {day for (day,) in rows.select(self._day()).distinct().collect()}
-            stored = {folder for folder in stored if _day_of(folder) in days}
-        return self._scan(stored).drop(DAY_COLUMN)
+        if not stored or self.dated_by is None:
+            return self._scan(stored).drop(DAY_COLUMN)
+        span = TimeSpan.of(rows, self.dated_by)
+        of_those_days = self._scan(folder for folder in stored if _day_of(folder) in span.days)
+        return of_those_days.where(span.holds()).drop(DAY_COLUMN)
 
     def sql_name(self) -> str:
         """A temporary view, with the day column, that follows this session's writes."""
@@ -77,7 +81,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Replacing it by its own rows compacts it."""
         version, _ = self._current()
-        self._publish(version + 1, self._write(rows, many_days=True))
+        self._publish(version + 1, self._write(rows, regroup=True))
 
     def merge(self, rows: DataFrame) -> None:
         """Replace the stored rows that have the key of one of `rows`, and insert the others.
@@ -92,7 +96,8 @@ class VersionedTable:
         if touched:
             target, source = self._scan(touched), self._scan(written)
             _require_unambiguous(target, source, self.keys)
-            written |= self._write(target.join(source, list(self.keys), "left_anti"))
+            unmatched = target.join(source, list(self.keys), "left_anti")
+            written |= self._write(unmatched, regroup=len(days) > _FEW_DAYS)
         self._publish(version + 1, (stored - touched) | written)
 
     def superseded(self) -> list[str]:
@@ -107,12 +112,11 @@ class VersionedTable:
             return F.lit(_UNDATED)
         return F.coalesce(utc_date(self.dated_by).cast("string"), F.lit(_UNDATED))
 
-    def _write(self, rows: DataFrame, many_days: bool = False) -> set[str]:
+    def _write(self, rows: DataFrame, regroup: bool = False) -> set[str]:
         filed = rows.select(self.schema.names).to(self.schema).withColumn(DAY_COLUMN, self._day())
-        # Each task writes a file per day. That is worth a shuffle only if the days are many, and
-        # only if adaptive execution is there to split up a crowded one.
+        # Only adaptive execution would split up a crowded day again.
         is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        if many_days and self.dated_by and is_adaptive:
+        if regroup and self.dated_by and is_adaptive:
             filed = filed.hint("rebalance", DAY_COLUMN)
         write = f"write={uuid.uuid4().hex}"
         filed.write.partitionBy(DAY_COLUMN).parquet(f"{self.path}/data/{write}")

@@ -80,16 +80,20 @@ def run_enricher(
 ) -> StreamReport:
     """Run the enricher from topic to topic: through the outbox, and from there on to `enriched`.
 
-    Without `every` it drains the raw topic. With it, it runs until `stop` is set. Either way, all
-    that reached the outbox has been published when it returns.
+    Without `every` it drains the raw topic. With it, it runs until `stop` is set or one of the
+    two streams fails. When it returns, all that reached the outbox has been published.
     """
     enricher, relay = enricher_job(raw, outbox), StreamJob("relay", outbox.enriched, enriched)
-    enriching = enricher.start(f"{checkpoint}/enricher", every)
-    relaying = None if every is None else relay.start(f"{checkpoint}/relay", every)
-    try:
-        report = enricher.follow(enriching, stop)
-    finally:
-        if relaying is not None:
-            relaying.stop()
-    relay.drain(f"{checkpoint}/relay")
+    enricher_progress, relay_progress = f"{checkpoint}/enricher", f"{checkpoint}/relay"
+    if every is None:
+        report = enricher.drain(enricher_progress)
+    else:
+        stop = stop or threading.Event()
+        enriching = enricher.start(enricher_progress, every)
+        relaying = relay.start(relay_progress, every)
+        try:
+            report = enricher.follow(enriching, lambda: stop.is_set() or not relaying.isActive)
+        finally:
+            relay.follow(relaying, should_stop=lambda: True)
+    relay.drain(relay_progress)
     return report

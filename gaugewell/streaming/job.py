@@ -1,7 +1,6 @@
 """Starting, following and stopping a stream."""
 
 import logging
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -81,8 +80,10 @@ class StreamJob:
         """Process what is available, then stop."""
         return self.follow(self.start(checkpoint))
 
-    def follow(self, query: StreamingQuery, stop: threading.Event | None = None) -> StreamReport:
-        """Wait until `query` ends, or `stop` is set and the batch under way is written.
+    def follow(
+        self, query: StreamingQuery, should_stop: Callable[[], bool] = lambda: False
+    ) -> StreamReport:
+        """Wait until `query` ends, or it `should_stop` and the batch under way is written.
 
         A failure of the stream is raised here.
         """
@@ -90,7 +91,7 @@ class StreamJob:
         try:
             while not query.awaitTermination(_POLL_SECONDS):
                 report.catch_up(query)
-                if stop is not None and stop.is_set():
+                if should_stop():
                     _finish_batch(query, report)
                     break
         finally:
