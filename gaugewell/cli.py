@@ -23,7 +23,7 @@ from gaugewell.plans.training import TrainingSettings
 from gaugewell.plans.views import publish_views
 from gaugewell.plans.warehouse import TableNames, Warehouse
 from gaugewell.schemas import MQTT_MESSAGE
-from gaugewell.session import cluster_session
+from gaugewell.session import job_session
 from gaugewell.sources.folders import FolderTable
 from gaugewell.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic
 from gaugewell.streaming.ingest import run_enricher
@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gaugewell").setLevel(logging.INFO)
-    options.run(cluster_session(f"gaugewell {options.command}"), options)
+    options.run(job_session(f"gaugewell {options.command}"), options)
 
 
 def _enrich(spark: SparkSession, options: Namespace) -> None:

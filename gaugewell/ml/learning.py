@@ -54,12 +54,13 @@ class Cells:
     @classmethod
     def of(cls, labelled: DataFrame, edges: dict[str, list[float]], *apart: str) -> Self:
         """Count the windows, separately for each value of the columns `apart`."""
+        bins = {name: f"bin_of_{name}" for name in FEATURES}
         for name in FEATURES:
-            tops = F.lit(np.array([*edges[name], math.nextafter(edges[name][-1], math.inf)]))
-            binned = with_bin(labelled, "bin", name, edges[name])
-            labelled = binned.withColumn(name, tops[F.col("bin")]).drop("bin")
-        grouped = labelled.groupBy(*FEATURES, "label", *apart)
-        counted = cut_lineage(grouped.agg(F.count("*").alias("windows")))
+            labelled = with_bin(labelled, bins[name], name, edges[name])
+        grouped = labelled.groupBy(*bins.values(), "label", *apart)
+        tops = (_bin_tops(edges[name])[F.col(bins[name])].alias(name) for name in FEATURES)
+        occupied = grouped.agg(*tops, F.count("*").alias("windows"))
+        counted = cut_lineage(occupied.drop(*bins.values()))
         # Every task sends statistics for every open node, so more tasks than cores only add work.
         cores = labelled.sparkSession.sparkContext.defaultParallelism
         return cls(counted, edges, min(counted.count() // _CELLS_PER_TASK + 1, cores))
@@ -132,6 +133,11 @@ def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
         return [fit.result() for fit in started]
 
 
+def _bin_tops(edges: list[float]) -> Column:
+    """Each bin's upper edge and, for the open last one, a value with room for a split below."""
+    return F.lit(np.array([*edges, math.nextafter(edges[-1], math.inf, steps=2)]))
+
+
 def _split_at_edges(forest: Forest, edges: dict[str, list[float]]) -> Forest:
     """Move each threshold, found halfway between two bins' tops, to the edge between the bins."""
     nodes = forest.nodes.copy()

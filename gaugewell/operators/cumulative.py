@@ -10,6 +10,8 @@ from gaugewell.sources.shared import cut_lineage
 
 # Blocks are hashed to partitions, which evens out only if each gets several.
 _BLOCKS_PER_PARTITION = 8
+# The sketch that finds the cuts grows with their number.
+_MAX_BLOCKS = 10_000
 
 
 def running_totals(
@@ -44,7 +46,8 @@ def running_totals(
 
 
 def _with_block(rows: DataFrame, order: str) -> DataFrame:
-    blocks = _BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
     cuts = rows.approxQuantile(order, [n / blocks for n in range(1, blocks)], 0.5 / blocks)
     return with_bin(rows, "block", order, sorted(set(cuts)))
 

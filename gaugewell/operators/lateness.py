@@ -102,24 +102,6 @@ def allowance_sweep(
     )
 
 
-def fast_clocks(readings: DataFrame) -> DataFrame:
-    """The devices with readings dated after their own loading, which only a wrong clock explains.
-
-    The cutoff follows the fleet's newest event time, so one such device closes everybody's windows
-    early.
-    """
-    lead = seconds_between("ingest_ts", "event_time_ts")
-    return (
-        readings.where(lead > 0)
-        .groupBy("device_id")
-        .agg(
-            F.count("*").alias("early_readings"),
-            F.max(lead).alias("max_lead_seconds"),
-            F.max("ingest_ts").alias("last_loaded_at"),
-        )
-    )
-
-
 def ingest_lag(bronze: DataFrame) -> DataFrame:
     """Per day of loading, the seconds readings took to reach bronze; quantiles are sketched."""
     lags = bronze.where(F.isnotnull("event_time_ts")).select(

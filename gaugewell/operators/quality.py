@@ -1,5 +1,7 @@
 """Reports on what senders deliver and on how much of it survives."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,21 @@ from gaugewell.functions.logic import all_of
 from gaugewell.functions.mqtt import topic_matches
 from gaugewell.functions.numbers import is_finite, total
 from gaugewell.functions.risk import RISK_THRESHOLD, risk_score
-from gaugewell.functions.times import HOUR, floor_time, parse_iso_time, utc_date
+from gaugewell.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    parse_iso_time,
+    seconds_between,
+    utc_date,
+)
 from gaugewell.operators.enrichment import check_payloads
-from gaugewell.operators.json_objects import with_fields
+from gaugewell.operators.json_objects import with_fields, with_object
 from gaugewell.operators.readings import sanity_checks
 from gaugewell.operators.routing import SENSOR_TOPICS
-from gaugewell.schemas import SENSORS
+from gaugewell.schemas import SENSORS, STRING, declare
+
+_DATED_EVENT = declare(device_id=STRING, event_time=STRING)
 
 
 def sender_quality(records: DataFrame) -> DataFrame:
@@ -109,6 +120,23 @@ def hourly_funnel(messages: DataFrame, topic_filter: str = SENSOR_TOPICS) -> Dat
     return hours.withColumn("yield_rate", F.col("clean") / F.col("received"))
 
 
+def wrong_clocks(enriched: DataFrame, tolerated: timedelta = MINUTE) -> DataFrame:
+    """The devices of the enriched records whose clocks are off by more than `tolerated`.
+
+    Transport only ever adds delay, so a device's quickest delivery tells its `offset_seconds`. A
+    clock that is ahead (positive) closes the whole fleet's windows early; one that is behind makes
+    its own readings late.
+    """
+    ahead = seconds_between("broker_ts", parse_iso_time(F.col("event.event_time")))
+    return (
+        with_object(enriched, "event", F.col("msg_value").cast("string"), _DATED_EVENT)
+        .select("event.device_id", ahead.alias("ahead"))
+        .groupBy("device_id")
+        .agg(F.count("ahead").alias("readings"), F.max("ahead").alias("offset_seconds"))
+        .where(F.isnotnull("device_id") & (F.abs("offset_seconds") > tolerated.total_seconds()))
+    )
+
+
 def risk_audit(bronze: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Per day of loading and source, how often the stored risk departs from the formula."""
     stored = F.col("risk_score")

@@ -62,8 +62,8 @@ class Warehouse:
 
     @property
     def gold(self) -> FolderTable | CatalogTable:
-        """The metrics of the closed windows."""
-        return self._appended(self.names.gold, schemas.WINDOW_METRICS)
+        """The metrics of the closed windows. In the catalog, it can also be mended by key."""
+        return self._appended(self.names.gold, schemas.WINDOW_METRICS, schemas.WINDOW_KEY)
 
     @property
     def scores(self) -> KeyedTable:
@@ -94,10 +94,12 @@ class Warehouse:
         """The folder for a table of this name."""
         return f"{self.root}/tables/{table_name}"
 
-    def _appended(self, name: str, schema: StructType) -> FolderTable | CatalogTable:
+    def _appended(
+        self, name: str, schema: StructType, keys: tuple[str, ...] = ()
+    ) -> FolderTable | CatalogTable:
         if self.table_format is None:
             return FolderTable(self.spark, self.folder(name), schema)
-        return CatalogTable(self.spark, name, schema, self.table_format)
+        return CatalogTable(self.spark, name, schema, self.table_format, keys)
 
     def _keyed(
         self, name: str, schema: StructType, keys: tuple[str, ...], dated_by: str | None

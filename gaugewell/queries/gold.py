@@ -66,10 +66,5 @@ def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.allowance_sweep(silver_of(spark, data_dir).read())
 
 
-def fast_clock_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices whose clocks run ahead, and so make the readings of all others late."""
-    return lateness.fast_clocks(silver_of(spark, data_dir).read())
-
-
 def _new_gold_table(spark: SparkSession, schema: StructType) -> VersionedTable:
     return VersionedTable(spark, new_folder(spark, "gold"), schema, WINDOW_KEY, "window_end")

@@ -61,9 +61,3 @@ WITH tried AS (
 )
 SELECT allowed_minutes, {_LOSSES} FROM (SELECT allowed_minutes, {_MISSED} FROM tried) GROUP BY ALL
 """
-
-FAST_CLOCKS = f"""
-SELECT device_id, count() AS early_readings,
-       max(epoch(event_time_ts - ingest_ts)) AS max_lead_seconds, max(ingest_ts) AS last_loaded_at
-FROM {CLEAN_READINGS} WHERE event_time_ts > ingest_ts GROUP BY ALL
-"""

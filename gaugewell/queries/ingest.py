@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from gaugewell.operators.readings import to_bronze
 from gaugewell.operators.routing import SENSOR_TOPICS
 from gaugewell.queries.common import new_warehouse, silver_of
-from gaugewell.schemas import DROPPED_READING, ENRICHED_EVENT, KEYED_RECORD, ROUTED_RECORD
+from gaugewell.schemas import DROPPED_READING, ENRICHED_EVENT, KEYED_RECORD
 from gaugewell.sources.extract import open_table, read_table
 from gaugewell.sources.folders import FolderTable
+from gaugewell.sources.topics import RoutedFolder
 from gaugewell.streaming import ingest, medallion
 
 _POSITION = ("partition_no", "msg_offset")
@@ -32,13 +33,12 @@ def bridge_mqtt_to_raw(
 def route_mqtt_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each message under every target that an enabled rule names, and list the deliveries."""
     warehouse = new_warehouse(spark)
-    targets = FolderTable(spark, warehouse.folder("routed"), ROUTED_RECORD, ("target_topic",))
+    targets = RoutedFolder(spark, warehouse.folder("routed"))
     rules = read_table(spark, data_dir, "topic_rules")
     warehouse.drain(ingest.router_job(open_table(spark, data_dir, "mqtt_messages"), rules, targets))
     return targets.read().select(
         F.col("msg_offset").alias("message_id"),
-        # The folder of an empty name reads back as null.
-        F.coalesce("target_topic", F.lit("")).alias("target_topic"),
+        "target_topic",
         F.col("msg_key").cast("string").alias("topic"),
         "rule_id",
         "matching_rules",

@@ -37,6 +37,11 @@ def ingest_funnel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.hourly_funnel(read_table(spark, data_dir, "mqtt_messages"))
 
 
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clocks are over a minute off, which is a common cause of late readings."""
+    return quality.wrong_clocks(read_table(spark, data_dir, "enriched_topic"))
+
+
 def risk_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources and days whose stored risk scores disagree with the formula."""
     return quality.risk_audit(read_table(spark, data_dir, "sensor_events"))

@@ -4,6 +4,7 @@ from gaugewell.queries.common_sql import (
     FORWARDED_RECORDS,
     IS_CLEAN,
     RULE_MATCHES,
+    TYPED_RECORDS,
     checked,
     json_fields,
     with_json,
@@ -62,6 +63,12 @@ FROM mqtt_messages LEFT JOIN {checked(FORWARDED_RECORDS)} ON message_id = msg_of
 GROUP BY hour_ts
 """
 
+WRONG_CLOCKS = f"""
+SELECT device_id, count(event_time_ts) AS readings,
+       -min(epoch(broker_ts - event_time_ts)) AS offset_seconds
+FROM {TYPED_RECORDS} WHERE device_id IS NOT NULL GROUP BY ALL HAVING abs(offset_seconds) > 60
+"""
+
 RISK_AUDIT = """
 SELECT ingest_ts::DATE AS ingest_date, ingest_source, count() AS readings,
        count() - count(risk_score) AS missing, count() FILTER (error > 1e-9) AS wrong,

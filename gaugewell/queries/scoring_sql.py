@@ -82,16 +82,21 @@ FROM {_scored(closed_windows(CLEAN_READINGS))} WHERE is_anomaly = 1
 """
 
 VERSION_COMPARISON = f"""
-WITH verdicts AS (
-    SELECT *, {_IS_CHAMPION} AS is_champion,
-           max(is_anomaly) FILTER ({_IS_CHAMPION}) OVER (PARTITION BY {WINDOW_KEY}) AS champions
-    FROM {_scored(TRAINING_ROWS, "true")} JOIN model_versions USING (version_id)
+WITH saved AS (
+    SELECT version_id, model_version::BIGINT AS model_version, {_IS_CHAMPION} AS is_champion
+    FROM model_versions SEMI JOIN model_nodes USING (version_id) WHERE model_name = 'anomaly_prod'
+), verdicts AS (
+    SELECT version_id, label, is_anomaly, anomaly_score,
+           max(is_anomaly) FILTER (is_champion) OVER (PARTITION BY {WINDOW_KEY}) AS champions
+    FROM {_scored(TRAINING_ROWS, "true")} JOIN saved USING (version_id)
 )
-SELECT model_version::BIGINT AS model_version, is_champion,
+SELECT model_version, is_champion,
        count() FILTER (label = 1 AND is_anomaly = 1) AS tp,
        count() FILTER (label < is_anomaly) AS fp,
        count() FILTER (label = 0 AND is_anomaly = 0) AS tn,
        count() FILTER (label > is_anomaly) AS fn,
-       mean(anomaly_score) AS mean_score, sum(is_anomaly <> champions)::BIGINT AS disagreements
-FROM verdicts GROUP BY ALL
+       mean(anomaly_score) AS mean_score,
+       if((SELECT bool_or(is_champion) FROM saved), count() FILTER (is_anomaly <> champions), NULL)
+           AS disagreements
+FROM saved LEFT JOIN verdicts USING (version_id) GROUP BY model_version, is_champion
 """

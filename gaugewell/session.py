@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from gaugewell.sources.shared import is_local
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 _AT_START = {
@@ -26,7 +28,7 @@ _SQL = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_CLUSTER = {
+_LARGE_STATE = {
     # The open windows of a large fleet outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -44,13 +46,15 @@ _LOCAL = {
 }
 
 
-def cluster_session(name: str) -> SparkSession:
-    """A session for a job started by `spark-submit`, whose SQL settings outrank those here."""
+def job_session(name: str) -> SparkSession:
+    """The running session, or a new one in which the SQL settings of `spark-submit` prevail."""
     if (running := SparkSession.getActiveSession()) is not None:
         return running
     spark = SparkSession.builder.appName(name).config(map=_AT_START).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for setting, value in (_SQL | _CLUSTER).items():
+    submitted, defaults = spark.sparkContext.getConf(), _SQL | _LARGE_STATE
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for setting, value in defaults.items():
         spark.conf.set(setting, submitted.get(setting, value))
     return spark
 

@@ -16,8 +16,8 @@ from gaugewell.sources.time_span import TimeSpan
 class CatalogTable:
     """A named table that serves as `Source`, `Sink` and `KeyedTable`.
 
-    Any `table_format` will do for appending and reading. Merging into an existing table needs one
-    that supports MERGE INTO, such as Delta Lake or Iceberg.
+    Any `table_format` will do for appending and reading. Changing stored rows needs one that
+    supports MERGE INTO, such as Delta Lake or Iceberg.
     """
 
     spark: SparkSession
@@ -70,6 +70,8 @@ class CatalogTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Replace the stored rows that have the key of one of `rows`, and insert the others."""
+        if not self.keys:
+            raise ValueError(f"table {self.name} has no keys to merge by")
         if not self.exists():
             self.append(rows)
             return

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gaugewell.schemas import TOPIC_RECORD
+from gaugewell.schemas import ROUTED_RECORD, STRING, TOPIC_RECORD, declare
 from gaugewell.sources.folders import FolderTable
 from gaugewell.sources.protocols import OpenWriter
 
@@ -83,6 +83,19 @@ class FolderTopic(FolderTable):
         return self.stream().where(F.col("_metadata.file_size") < 0)
 
 
+@dataclass(frozen=True)
+class RoutedFolder(FolderTable):
+    """A folder with one subfolder of records per `target_topic`."""
+
+    schema: StructType = field(default_factory=lambda: declare(ROUTED_RECORD, target=STRING))
+    partition_by: tuple[str, ...] = ("target",)
+
+    def start(self, rows: DataFrame, open_writer: OpenWriter) -> StreamingQuery:
+        """Start filing the streaming records, under names that any file system takes."""
+        name = F.regexp_replace(F.left("target_topic", F.lit(200)), r"[^\w.-]", "_")
+        return super().start(rows.withColumn("target", name), open_writer)
+
+
 def _check_start(position: str) -> None:
     if position not in START_POSITIONS:
         raise ValueError(f"start_at must be one of {START_POSITIONS}, not {position!r}")

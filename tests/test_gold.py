@@ -91,8 +91,3 @@ def test_a_reading_misses_the_windows_that_end_by_the_cutoff(spark):
         lateness.allowance_sweep(readings, minutes=[0, 10, 15]),
         [(0, 5, 0, 4, 20), (10, 5, 2, 1, 10), (15, 5, 0, 0, 0)],
     )
-
-
-def test_only_readings_from_the_future_point_to_a_fast_clock(spark):
-    rows = [reading("fast", 12, ingest_ts=at(10)), reading("fast", 3), reading("right", 10)]
-    assert_same(lateness.fast_clocks(table(spark, READING, rows)), [("fast", 1, 120.0, at(10))])

@@ -39,6 +39,7 @@ STATED_IN_SQL = {
     quality.raw_partition_load: quality_sql.PARTITION_LOAD,
     quality.payload_field_profile: quality_sql.FIELD_PROFILE,
     quality.ingest_funnel_hourly: quality_sql.HOURLY_FUNNEL,
+    quality.device_clock_offsets: quality_sql.WRONG_CLOCKS,
     quality.risk_score_audit: quality_sql.RISK_AUDIT,
     gold.gold_metrics_stream: gold_sql.CLOSED_WINDOWS,
     gold.raw_to_gold_stream: gold_sql.CLOSED_WINDOWS_OF_PAYLOADS,
@@ -48,7 +49,6 @@ STATED_IN_SQL = {
     gold.gold_repair_late_windows: gold_sql.LATE_CORRECTIONS,
     gold.late_reading_losses: gold_sql.LATE_LOSSES,
     gold.lateness_allowance_sweep: gold_sql.LOSSES_BY_ALLOWANCE,
-    gold.fast_clock_devices: gold_sql.FAST_CLOCKS,
     devices.device_rollups: devices_sql.ROLLUPS,
     devices.device_latest_state_stream: devices_sql.LATEST_READINGS,
     devices.risk_alerts_stream: devices_sql.RISK_ALERTS,

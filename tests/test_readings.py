@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from gaugewell.functions.times import parse_iso_time
+from gaugewell.operators.quality import wrong_clocks
 from gaugewell.operators.readings import clean_readings, dropped_readings, to_bronze
 from gaugewell.schemas import READING, STRING, TOPIC_RECORD, declare
 from tests.comparing import assert_same, tuples
@@ -70,3 +71,11 @@ def test_sensors_that_bronze_holds_as_text_are_converted(spark):
     bronze = table(spark, READING, [reading(event_time="21.5"), reading(event_time="warm")])
     clean = clean_readings(bronze.withColumn("temperature", F.col("event_time")))
     assert tuples(clean, "temperature") == [(21.5,)]
+
+
+def test_a_delayed_delivery_is_not_taken_for_a_wrong_clock(spark):
+    # Record n reaches the broker at minute n.
+    sent = [("ahead", 3), ("ahead", -50), ("behind", -2), ("delayed", -50), ("delayed", 4)]
+    texts = [payload(minute, "event_time", device_id=device) for device, minute in sent]
+    clocks = wrong_clocks(table(spark, TOPIC_RECORD, records([*texts, None, payload()])))
+    assert_same(clocks, [("ahead", 2, 180.0), ("behind", 1, -240.0)])
