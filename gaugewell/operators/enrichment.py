@@ -26,9 +26,7 @@ def check_payloads(records: DataFrame, ingest_source: str = INGEST_SOURCE) -> Da
         *(field_value(name).alias(name) for name in ("device_id", "ts", *SENSORS)),
         *((~has_field(sensor)).alias(f"no_{sensor}") for sensor in SENSORS),
     )
-    converted = fields.withColumns(
-        {name: F.when(F.col(f"no_{name}"), 0.0).otherwise(as_number(F.col(name))) for name in SENSORS}
-    )
+    converted = fields.withColumns({sensor: _sensor_value(sensor) for sensor in SENSORS})
     event = {
         "device_id": as_text(F.col("device_id")),
         "event_time": as_text(F.col("ts")),
@@ -57,6 +55,10 @@ def enrich_records(records: DataFrame, ingest_source: str = INGEST_SOURCE) -> Da
     )
 
 
+def _sensor_value(sensor: str) -> Column:
+    return F.when(F.col(f"no_{sensor}"), 0.0).otherwise(as_number(F.col(sensor)))
+
+
 def _first_fault() -> Column:
     payload = F.col("msg_value")
     unreadable = (

@@ -1,7 +1,7 @@
 """What the scheduled gold stream does with late readings, worked out from history in one batch.
 
 The readings loaded in one slot of the schedule form a run. A run finds every window closed that
-ends at or before its *cutoff*: the newest event time of all earlier runs, less the allowed lateness.
+ends by its *cutoff*: the newest event time of all earlier runs, less the allowed lateness.
 """
 
 from collections.abc import Sequence

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugewell.ml import monitoring, scoring
 from gaugewell.ml.forest import Forest
-from gaugewell.ml.registry import CHAMPION, ModelRegistry, Promotion, load_forest
+from gaugewell.ml.registry import CHAMPION, Promotion, load_forest
 from gaugewell.queries.common import (
     PRODUCTION,
     new_warehouse,
@@ -24,12 +24,9 @@ _MODEL = PRODUCTION.model_name
 
 def promote_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point each model's champion alias at its newest version, in a copy of the registry."""
-    return _copy_of_registry(spark, data_dir).promote(rule=Promotion.NEWEST)
-
-
-def promote_best_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As `promote_latest_version`, but by held-out ROC area, so that a worse model never wins."""
-    return _copy_of_registry(spark, data_dir).promote(rule=Promotion.BEST_AUC)
+    registry = new_warehouse(spark).registry
+    registry.adopt(read_table(spark, data_dir, "model_versions"))
+    return registry.promote(rule=Promotion.NEWEST)
 
 
 def score_with_champion(
@@ -79,12 +76,6 @@ def compare_model_versions(spark: SparkSession, data_dir: str, now: datetime = A
     )
 
 
-def _copy_of_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
-    registry = new_warehouse(spark).registry
-    registry.adopt(read_table(spark, data_dir, "model_versions"))
-    return registry
-
-
 def _forest(
     spark: SparkSession, data_dir: str, model_name: str = _MODEL, alias: str = CHAMPION
 ) -> Forest:

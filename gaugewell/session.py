@@ -24,6 +24,8 @@ _AT_START = {
 _SQL = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes to few partitions, such as the two of the outbox, need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -67,6 +67,21 @@ def test_the_replay_equals_the_stream_run_by_run(spark, warehouse, history, runs
     assert_same(warehouse.gold.read(), lateness.scheduled_metrics(history))
 
 
+def test_the_stream_takes_windows_before_1970_as_closed(spark, warehouse):
+    reset = reading("reset", event_time_ts=at(0).replace(year=1969))
+    warehouse.silver.append(table(spark, READING, [reset, reading()]))
+    assert warehouse.drain(gold_job(warehouse.silver, warehouse.gold)).dropped_late == 5
+
+
+def test_rollups_average_only_finite_values(spark):
+    rows = [reading(minute=0, vibration=NAN, risk_score=None), reading(minute=60, risk_score=0.8)]
+    periods = windows.rollups(table(spark, READING, rows))
+    assert_same(
+        periods.select("grain", "readings", "risky_readings", "vib_avg", "risk_max"),
+        [("hour", 1, 0, None, None), ("hour", 1, 1, 1.0, 0.8), ("day", 2, 1, 1.0, 0.8)],
+    )
+
+
 def test_repair_restores_the_closed_windows_in_full(spark, tmp_path, history, runs):
     gold = VersionedTable(spark, str(tmp_path), WINDOW_METRICS, WINDOW_KEY, "window_end")
     gold_upkeep.backfill(history, gold)

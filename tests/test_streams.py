@@ -7,15 +7,24 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gaugewell.ml.forest import Forest
 from gaugewell.operators.windows import tumbling_metrics
-from gaugewell.schemas import MODEL_NODE, READING, SCORED_WINDOW, TOPIC_RECORD
+from gaugewell.schemas import (
+    MODEL_NODE,
+    MQTT_MESSAGE,
+    READING,
+    SCORED_WINDOW,
+    TOPIC_RECORD,
+    TOPIC_RULE,
+)
 from gaugewell.sources.folders import FolderTable
-from gaugewell.sources.topics import FolderTopic
+from gaugewell.sources.topics import FolderTopic, RoutedFolder
 from gaugewell.streaming import devices, ingest, medallion, scores
+from gaugewell.streaming.job import EachBatch
 from tests.comparing import assert_same, tuples
-from tests.rows import DAY, INF, NAN, at, payload, reading, records, stump, table, window
+from tests.rows import DAY, INF, NAN, at, messages, payload, reading, records, stump, table, window
 
 
 @pytest.fixture
@@ -53,6 +62,28 @@ def test_a_stopped_enricher_has_published_all_that_it_read(spark, warehouse, tmp
     assert not spark.streams.active
 
 
+def test_the_enricher_stops_when_its_events_cannot_be_published(spark, warehouse, tmp_path):
+    def refuse(batch, batch_id):
+        raise OSError("the topic is gone")
+
+    warehouse.raw.append(table(spark, TOPIC_RECORD, records([payload()])))
+    with pytest.raises(StreamingQueryException, match="the topic is gone"):
+        ingest.run_enricher(
+            warehouse.raw, warehouse.outbox, EachBatch(refuse), str(tmp_path), timedelta(seconds=1)
+        )
+    assert not spark.streams.active
+
+
+def test_any_target_gets_a_folder_and_keeps_its_name(spark, warehouse, run_with_replay):
+    names = ["", "001", "泵/a=b", "x" * 300]
+    rule = {"rule_id": 1, "topic_filter": "#", "enabled": True}
+    rules = table(spark, TOPIC_RULE, (rule | {"target_topic": name} for name in names))
+    broker = FolderTable(spark, warehouse.folder("broker"), MQTT_MESSAGE)
+    targets = RoutedFolder(spark, warehouse.folder("targets"))
+    run_with_replay(ingest.router_job(broker, rules, targets), messages(["sensors/a"]))
+    assert_same(targets.read().select("target_topic", "msg_value"), [(n, b"{}") for n in names])
+
+
 def test_the_start_position_counts_only_the_first_time(spark, warehouse):
     topic = FolderTopic(spark, warehouse.folder("topic"), start_at="latest")
     for offset in range(2):

@@ -4,6 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import CrossValidator
 
 from gaugewell.ml import baselines, training_set
 from gaugewell.ml.tuning import Grid, tune_forest
@@ -13,6 +17,18 @@ from gaugewell.schemas import FEATURES, WINDOW_KEY, WINDOW_METRICS
 from tests.comparing import assert_same, frame, roc_area, run_sql, tuples
 from tests.rows import DAY, INF, NAN, at, fleet_windows, table, window
 
+SMALL_GRID = Grid(tree_counts=(20,), depths=(2, 4), folds=2)
+
+
+@pytest.fixture(scope="module")
+def examples(spark):
+    return labelled(spark, fleet_windows(1500))
+
+
+@pytest.fixture(scope="module")
+def tuned(examples):
+    return tune_forest(examples, SMALL_GRID)
+
 
 @pytest.fixture(scope="module")
 def training_rows(data_dir):
@@ -78,11 +94,25 @@ def test_the_split_ignores_order_and_partitioning(spark):
     )
 
 
-def test_the_reported_test_results_are_those_of_the_held_out_windows(spark):
-    examples = labelled(spark, fleet_windows(1500))
-    tuned = tune_forest(examples, Grid(tree_counts=(1, 6), depths=(1, 3), folds=2))
-    assert tuned.mean_aucs[tuned.size] == max(tuned.mean_aucs.values())
+def test_tuning_agrees_with_cross_validating_each_size_on_the_rows(examples, tuned):
+    train = training_set.with_split(training_set.with_class_weight(examples)).where("split='train'")
+    folded = train.withColumn("fold", training_set.fold_of(WINDOW_KEY, SMALL_GRID.folds))
+    learner = RandomForestClassifier(weightCol="class_weight", seed=1)
+    sizes = [dict(zip([learner.numTrees, learner.maxDepth], size)) for size in tuned.mean_aucs]
+    plain = CrossValidator(
+        estimator=learner,
+        estimatorParamMaps=sizes,
+        evaluator=BinaryClassificationEvaluator(numBins=0),
+        numFolds=SMALL_GRID.folds,
+        foldCol="fold",
+    ).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(folded))
+
+    assert list(tuned.mean_aucs.values()) == pytest.approx(plain.avgMetrics, abs=0.02)
+    assert tuned.size == SMALL_GRID.sizes()[np.argmax(plain.avgMetrics)]
 
+
+def test_the_reported_test_results_are_those_of_the_held_out_windows(examples, tuned):
+    assert tuned.mean_aucs[tuned.size] == max(tuned.mean_aucs.values())
     held_out = training_set.with_split(examples).where("split = 'test'")
     rows = frame(held_out.withColumn("score", tuned.forest.score()))
     flagged = rows.score > 0.5
