@@ -5,7 +5,7 @@ thousands of nodes are too many for a CASE expression, so each Arrow batch of wi
 trees together, one level at a time, in NumPy.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gaugewell.schemas import DOUBLE, FEATURES, TREE_NODE, declare
 
@@ -79,6 +80,22 @@ class Forest:
 
         return mean_leaf_value(*FEATURES)
 
+    def scores_when_cut(self, sizes: Sequence[ForestSize]) -> Column:
+        """An array of the scores that the forest gives when `cut` to each size, from one walk."""
+        paths, values = self._walker(), self._values()
+        tree_counts, depths = zip(*sizes)
+
+        @F.pandas_udf(ArrayType(DOUBLE))
+        def mean_values_at_depths(*features: pd.Series) -> pd.Series:
+            totals = np.zeros((len(depths), len(features[0])))
+            for tree_no, path in enumerate(paths(features)):
+                for total, trees, depth in zip(totals, tree_counts, depths):
+                    if tree_no < trees:
+                        total += values[path[min(depth, len(path) - 1)]]
+            return pd.Series(list(totals.T / tree_counts))
+
+        return mean_values_at_depths(*FEATURES)
+
     def base_score(self) -> float:
         """The score of a window about which nothing is known: the mean value of the roots."""
         return float(self._values()[self.nodes.node_no == 0].mean())

@@ -44,12 +44,12 @@ class Cells:
     """Counted `windows` per label and combination of bins, and each feature's bin edges.
 
     A cell's features are the upper edges of its bins. Forests fitted here split only at edges, so
-    they give a cell exactly the score of each of its windows. A fit is spread over `tasks` tasks.
+    they give a cell exactly the score of each of its windows.
     """
 
     rows: DataFrame
     edges: dict[str, list[float]]
-    tasks: int
+    occupied: int
 
     @classmethod
     def of(cls, labelled: DataFrame, edges: dict[str, list[float]], *apart: str) -> Self:
@@ -59,14 +59,12 @@ class Cells:
             labelled = with_bin(labelled, bins[name], name, edges[name])
         grouped = labelled.groupBy(*bins.values(), "label", *apart)
         tops = (_bin_tops(edges[name])[F.col(bins[name])].alias(name) for name in FEATURES)
-        occupied = grouped.agg(*tops, F.count("*").alias("windows"))
-        counted = cut_lineage(occupied.drop(*bins.values()))
-        # Every task sends statistics for every open node, so more tasks than cores only add work.
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        return cls(counted, edges, min(counted.count() // _CELLS_PER_TASK + 1, cores))
+        counted = grouped.agg(*tops, F.count("*").alias("windows"))
+        saved = cut_lineage(counted.drop(*bins.values()))
+        return cls(saved, edges, saved.count())
 
     def where(self, condition: Column) -> Self:
-        """The cells that meet `condition`."""
+        """The cells that meet `condition`. `occupied` stays as an upper bound of their number."""
         return replace(self, rows=self.rows.where(condition))
 
 
@@ -86,9 +84,15 @@ def learn_forest(labelled: DataFrame, counts: LabelCounts, size: ForestSize) ->
     return fit_cells(Cells.of(labelled, bin_edges(labelled)), counts, size)
 
 
-def fit_cells(cells: Cells, counts: LabelCounts, size: ForestSize, seed: int = SEED) -> Forest:
+def fit_cells(
+    cells: Cells, counts: LabelCounts, size: ForestSize, seed: int = SEED, fits_at_once: int = 1
+) -> Forest:
     """A forest fitted to `cells`. Each tree draws its bootstrap sample from the cells."""
-    united = cells.rows.repartition(cells.tasks, *FEATURES).groupBy(*FEATURES, "label")
+    spark = cells.rows.sparkSession
+    # Every task sends statistics for every open node, so more tasks than cores only add work.
+    cores = spark.sparkContext.defaultParallelism / fits_at_once
+    tasks = math.ceil(min(cells.occupied / _CELLS_PER_TASK, cores))
+    united = cells.rows.repartition(tasks, *FEATURES).groupBy(*FEATURES, "label")
     # Bootstrap draws follow the row order, so a fixed layout makes the fit repeatable.
     ordered = united.agg(F.sum("windows").alias("windows")).sortWithinPartitions(*FEATURES, "label")
     examples = ordered.select(
@@ -104,8 +108,7 @@ def fit_cells(cells: Cells, counts: LabelCounts, size: ForestSize, seed: int = S
         cacheNodeIds=True,
         seed=seed,
     )
-    forest = forest_of(cells.rows.sparkSession, learner.fit(examples))
-    return _split_at_edges(forest, cells.edges)
+    return _split_at_edges(forest_of(spark, learner.fit(examples)), cells.edges)
 
 
 def forest_of(spark: SparkSession, model: RandomForestClassificationModel) -> Forest:

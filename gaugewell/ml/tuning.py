@@ -5,6 +5,7 @@ at a lesser depth, are a random forest of that smaller size. One fit per fold th
 whole grid: four fits in all instead of thirteen.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
@@ -57,44 +58,47 @@ def tune_forest(labelled: DataFrame, grid: Grid = Grid()) -> TunedForest:
     Ties go to the smaller forest. A fold that lacks a label has no ROC area and is left out of the
     mean. Raises `MissingLabel` unless both labels occur among all the rows.
     """
-    sizes, fold = grid.sizes(), F.col("fold")
-    in_train = F.col("split") == "train"
-    folded = with_split(labelled, grid.seed).withColumn(
-        "fold", F.when(in_train, fold_of(WINDOW_KEY, grid.folds, grid.seed)).otherwise(_HELD_OUT)
-    )
-    cells = Cells.of(folded, bin_edges(folded.where(in_train)), "fold")
-    census = cells.rows.groupBy(fold, "label").agg(F.sum("windows").alias("windows")).collect()
+    cells, sizes = _cells_by_fold(labelled, grid), grid.sizes()
+    census = cells.rows.groupBy("fold", "label").agg(F.sum("windows").alias("windows")).collect()
     counts = LabelCounts(*(sum(part.windows for part in census if part.label == n) for n in (0, 1)))
+    filled = sorted({part.fold for part in census} - {_HELD_OUT})
+    validated = filled if len(filled) > 1 else []
+    tested = [_HELD_OUT, *validated]
 
-    def fit_without(left_out: int) -> list[Forest]:
-        others = cells.where(~fold.isin(left_out, _HELD_OUT))
-        largest = fit_cells(others, counts, sizes[-1], grid.seed)
-        return [largest.cut(size) for size in sizes]
+    def fit_without(fold: int) -> Forest:
+        others = cells.where(~F.col("fold").isin(fold, _HELD_OUT))
+        return fit_cells(others, counts, sizes[-1], grid.seed, fits_at_once=len(tested))
 
-    filled = {part.fold for part in census} - {_HELD_OUT}
-    tested = [_HELD_OUT, *(filled if len(filled) > 1 else ())]
     forests = dict(zip(tested, side_by_side(labelled.sparkSession, fit_without, tested)))
-    results = _judge(cells, forests)
-
-    mean_aucs = {}
-    for candidate, size in enumerate(sizes):
-        aucs = [results[number, candidate].auc for number in tested[1:]]
-        defined = [auc for auc in aucs if auc is not None]
-        mean_aucs[size] = fmean(defined) if defined else None
-    best = max(range(len(sizes)), key=lambda candidate: mean_aucs[sizes[candidate]] or 0)
+    results = _judge(cells, forests, sizes)
+    mean_aucs = {size: _mean_auc(results[fold, size] for fold in validated) for size in sizes}
+    best = max(sizes, key=lambda size: mean_aucs[size] or 0)
     on_test = results.get((_HELD_OUT, best), _UNTESTED)
     test_results = {name: on_test[name] for name in _UNTESTED}
-    return TunedForest(forests[_HELD_OUT][best], sizes[best], counts, mean_aucs, test_results)
+    return TunedForest(forests[_HELD_OUT].cut(best), best, counts, mean_aucs, test_results)
 
 
-def _judge(cells: Cells, forests: dict[int, list[Forest]]) -> dict[tuple[int, int], Row]:
-    """The results of every candidate on the fold that it has not seen, by fold and candidate."""
+def _cells_by_fold(labelled: DataFrame, grid: Grid) -> Cells:
+    split, in_train = with_split(labelled, grid.seed), F.col("split") == "train"
+    fold = F.when(in_train, fold_of(WINDOW_KEY, grid.folds, grid.seed)).otherwise(_HELD_OUT)
+    return Cells.of(split.withColumn("fold", fold), bin_edges(split.where(in_train)), "fold")
 
-    def scored(number: int) -> DataFrame:
-        scores = F.array(*(forest.score() for forest in forests[number]))
-        unseen = cells.rows.where(F.col("fold") == number)
-        return unseen.select("*", F.posexplode(scores).alias("candidate", "anomaly_score"))
 
-    by = ["fold", "candidate"]
+def _judge(
+    cells: Cells, forests: dict[int, Forest], sizes: list[ForestSize]
+) -> dict[tuple[int, ForestSize], Row]:
+    """By fold and size, how the forest that has not seen the fold does on it when cut to size."""
+
+    def scored(fold: int) -> DataFrame:
+        scores = F.posexplode(forests[fold].scores_when_cut(sizes))
+        unseen = cells.rows.where(F.col("fold") == fold)
+        return unseen.select("*", scores.alias("size_no", "anomaly_score"))
+
+    by = ["fold", "size_no"]
     steps = labels_by_score(union_all(map(scored, forests)), by, F.col("windows"), bounded=True)
-    return {(result.fold, result.candidate): result for result in judge_scores(steps, by).collect()}
+    return {(row.fold, sizes[row.size_no]): row for row in judge_scores(steps, by).collect()}
+
+
+def _mean_auc(results: Iterable[Row]) -> float | None:
+    defined = [result.auc for result in results if result.auc is not None]
+    return fmean(defined) if defined else None

@@ -16,6 +16,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -94,10 +95,13 @@ class VersionedTable:
         days = {_day_of(folder) for folder in written}
         touched = {folder for folder in stored if _day_of(folder) in days}
         if touched:
-            target, source = self._scan(touched), self._scan(written)
-            _require_unambiguous(target, source, self.keys)
-            unmatched = target.join(source, list(self.keys), "left_anti")
-            written |= self._write(unmatched, regroup=len(days) > _FEW_DAYS)
+            kept = _unmatched(self._scan(touched), self._scan(written), self.keys)
+            try:
+                written |= self._write(kept, regroup=len(days) > _FEW_DAYS)
+            except SparkRuntimeException as error:
+                if error.getCondition() != "USER_RAISED_EXCEPTION":
+                    raise
+                raise AmbiguousMerge(error.getMessageParameters()["errorMessage"]) from None
         self._publish(version + 1, (stored - touched) | written)
 
     def superseded(self) -> list[str]:
@@ -166,16 +170,13 @@ class VersionedTable:
         return f"table_{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}"
 
 
-def _require_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise `AmbiguousMerge` if a key of `target` occurs more than once in `source`."""
-    repeated = source.groupBy(*keys).count().where(F.col("count") > 1)
-    # Repeats are rare, and without any there is no need to read the target.
-    if repeated.isEmpty():
-        return
-    clash = repeated.join(target, list(keys), "left_semi").first()
-    if clash is not None:
-        key = {name: clash[name] for name in keys}
-        raise AmbiguousMerge(f"{clash['count']} source rows match the stored row {key}")
+def _unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `target` whose key is not in `source`. Fails on one that is there repeatedly."""
+    matches = F.col("_matches")
+    counted = source.groupBy(*keys).agg(F.count("*").alias("_matches"))
+    clash = F.format_string("%d source rows match the key %s", matches, F.to_json(F.struct(*keys)))
+    is_kept = F.when(matches > 1, F.raise_error(clash)).otherwise(matches.isNull())
+    return target.join(counted, list(keys), "left").where(is_kept)
 
 
 def _day_of(folder: str) -> str:

@@ -88,6 +88,12 @@ def test_a_cut_forest_stops_early_in_the_first_trees(forest, unseen):
         assert score == pytest.approx(fmean(value_after_two_steps(features, n) for n in range(3)))
 
 
+def test_one_walk_gives_the_scores_of_all_cuts(forest, unseen):
+    sizes = [ForestSize(3, 2), ForestSize(3, 9), ForestSize(12, 1), SIZE]
+    one_by_one = F.array(*(forest.cut(size).score() for size in sizes))
+    assert unseen.where(forest.scores_when_cut(sizes) != one_by_one).isEmpty()
+
+
 def test_infinite_features_are_scored_but_unknown_ones_are_not(spark):
     forest = Forest.load(table(spark, MODEL_NODE, stump(feature_no=2, threshold=5.0)))
     rows = [window(str(value), vib_avg_5m=value, risk_max_5m=None) for value in (5.0, INF, NAN)]

@@ -52,6 +52,17 @@ def test_repeated_keys_fail_a_merge_only_if_they_match(warehouse, scored):
     assert_same(scores.read(), scored(window(), window("fan"), window("fan")))
 
 
+def test_a_merge_of_many_days_is_checked_alike_and_leaves_few_files(warehouse, scored):
+    def month(device):
+        return [window(device, day * DAY) for day in range(30)]
+
+    scores = warehouse.scores
+    scores.replace(scored(*month("pump"), *month("fan"), *month("mill")).repartition(3))
+    with pytest.raises(AmbiguousMerge, match="pump"):
+        scores.merge(scored(*month("pump"), window("pump")).coalesce(1))
+    assert len(scores.read().inputFiles()) == 30
+
+
 def test_a_merge_that_stops_before_its_end_changes_nothing(warehouse, scored, monkeypatch):
     warehouse.scores.merge(scored(window()))
     monkeypatch.setattr(files, "publish_text", MagicMock(side_effect=OSError))
