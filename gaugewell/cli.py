@@ -60,8 +60,8 @@ def _enrich(spark: SparkSession, options: Namespace) -> None:
 
 def _job(spark: SparkSession, options: Namespace) -> None:
     """Bring bronze, silver and gold up to date, then train, register and score."""
-    enriched = _topic(spark, options.enriched, options)
-    flows.scheduled_job(enriched, _warehouse(spark, options), _training(options), options.now)
+    enriched, warehouse = _topic(spark, options.enriched, options), _warehouse(spark, options)
+    flows.scheduled_job(enriched, warehouse, _training(options), options.now, options.tasks)
 
 
 def _flow(spark: SparkSession, options: Namespace) -> None:
@@ -105,6 +105,13 @@ def _parser() -> ArgumentParser:
 
     job = command("job", _job, _warehouse_options, _topic_options, _training_options)
     job.add_argument("enriched", metavar="ENRICHED_TOPIC")
+    job.add_argument(
+        "--tasks",
+        nargs="+",
+        choices=flows.TASKS,
+        default=flows.USUAL_TASKS,
+        help="by default all but scoring, which scores new windows without training",
+    )
 
     flow = command("flow", _flow, _warehouse_options, _training_options)
     flow.add_argument("messages", help="a Parquet file or folder of MQTT messages")

@@ -5,12 +5,12 @@ the scheduled one or the retry of a failed one, neither loses nor repeats a row.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 
 from gaugewell.operators.routing import SENSOR_TOPICS
-from gaugewell.plans.training import TrainingSettings, train_and_score
+from gaugewell.plans.training import TrainingSettings, score_new_windows, train_and_score
 from gaugewell.plans.views import publish_views
 from gaugewell.plans.warehouse import Warehouse
 from gaugewell.sources.protocols import Source
@@ -20,6 +20,10 @@ from gaugewell.streaming.medallion import bronze_job, gold_job, silver_job
 
 log = logging.getLogger(__name__)
 
+# The tasks of the scheduled job, in the order in which they run.
+USUAL_TASKS = ("bronze", "silver", "gold", "training")
+TASKS = (*USUAL_TASKS, "scoring")
+
 Tasks = dict[str, Callable[[], object]]
 # What each task returned, by its name.
 Reports = dict[str, object]
@@ -46,9 +50,21 @@ def scheduled_job(
     warehouse: Warehouse,
     settings: TrainingSettings = TrainingSettings(),
     now: datetime | None = None,
+    tasks: Collection[str] = USUAL_TASKS,
 ) -> Reports:
-    """The job to run every ten minutes: `enriched_to_gold`, then train, register and score."""
-    return _in_order(_medallion(enriched, warehouse, now) | _training(warehouse, settings, now))
+    """The job to run every ten minutes: `enriched_to_gold`, then train, register and score.
+
+    `tasks` picks from `TASKS`. With "scoring" in place of "training", the present champion scores
+    just the new windows, so that the cost of a run doesn't grow with the history.
+    """
+    if unknown := set(tasks) - set(TASKS):
+        raise ValueError(f"unknown tasks: {', '.join(sorted(unknown))}")
+    every_task = (
+        _medallion(enriched, warehouse, now)
+        | _training(warehouse, settings, now)
+        | {"scoring": partial(score_new_windows, warehouse, settings, now)}
+    )
+    return _in_order({name: every_task[name] for name in TASKS if name in tasks})
 
 
 def raw_to_gold(raw: Source, warehouse: Warehouse, now: datetime | None = None) -> Reports:

@@ -16,6 +16,8 @@ from gaugewell.ml.tuning import Grid, tune_forest
 from gaugewell.operators.frames import literal_rows
 from gaugewell.plans.warehouse import Warehouse
 from gaugewell.schemas import TRAINING_RUN
+from gaugewell.streaming.job import StreamReport
+from gaugewell.streaming.scores import new_window_scoring_job
 
 log = logging.getLogger(__name__)
 
@@ -96,3 +98,13 @@ def train_and_score(
     due = metrics.where(ended_within(settings.score_window_days, now))
     warehouse.scores.merge(score_windows(due, champion).withColumn("scored_at", instant(now)))
     return ScoringReport(version, report_unscorable(due))
+
+
+def score_new_windows(
+    warehouse: Warehouse,
+    settings: TrainingSettings = TrainingSettings(),
+    now: datetime | None = None,
+) -> StreamReport:
+    """Without training, let the champion score the gold windows that have no score yet."""
+    champion = warehouse.registry.load(settings.model_name)
+    return warehouse.drain(new_window_scoring_job(warehouse.gold, champion, warehouse.scores, now))

@@ -3,21 +3,22 @@
 Results never depend on these settings, so any existing session can be used instead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from gaugewell.sources.shared import is_local
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Noting the call site of every column expression doubles the time that a plan takes to build.
+    # Noting the call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Otherwise each stream gets a class loader of its own and compiles all its code anew.
-    "spark.sql.artifact.isolation.enabled": "false",
+    # A flow of several streams compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
@@ -53,16 +54,30 @@ def job_session(name: str) -> SparkSession:
     if (running := SparkSession.getActiveSession()) is not None:
         return running
     spark = SparkSession.builder.appName(name).config(map=_AT_START).getOrCreate()
-    submitted, defaults = spark.sparkContext.getConf(), _SQL | _LARGE_STATE
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for setting, value in defaults.items():
+    submitted = spark.sparkContext.getConf()
+    for setting, value in (_SQL | _LARGE_STATE).items():
         spark.conf.set(setting, submitted.get(setting, value))
     return spark
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for development and tests."""
-    defaults = _AT_START | _SQL | _LOCAL | {"spark.sql.shuffle.partitions": str(cores)}
+    defaults = _AT_START | _SQL | _LOCAL | {_PARTITIONS: str(cores)}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("gaugewell")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """Give streams started meanwhile one partition per core, in a local session that names none.
+
+    Adaptive execution cannot merge partitions of state, so each batch would write 200 files.
+    """
+    applies = is_local(spark) and spark.conf.get(_PARTITIONS, None) is None
+    if applies:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if applies:
+            spark.conf.unset(_PARTITIONS)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugewell.functions.times import interval
+from gaugewell.session import state_sized_to_machine
 from gaugewell.sources import files
 from gaugewell.sources.protocols import OpenWriter, Sink, Source
 from gaugewell.sources.topics import FolderTopic
@@ -36,7 +37,8 @@ class StreamReport:
         latest = query.lastProgress
         if latest is None:
             return
-        for batch in query.recentProgress if latest.batchId > self.last_batch_id + 1 else [latest]:
+        missed_some = latest.batchId > self.last_batch_id + 1
+        for batch in query.recentProgress if missed_some else [latest]:
             # An idle stream reports progress too, but without having added a batch.
             if batch.batchId > self.last_batch_id and "addBatch" in batch.durationMs:
                 self.last_batch_id = batch.batchId
@@ -108,7 +110,8 @@ class StreamJob:
         def open_writer(output: DataFrame) -> DataStreamWriter:
             return output.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
-        return self.sink.start(self.transform(rows), open_writer)
+        with state_sized_to_machine(rows.sparkSession):
+            return self.sink.start(self.transform(rows), open_writer)
 
     def _take_start_position(self, topic: FolderTopic, checkpoint: str) -> None:
         """Apply `start_at` on the first start, as the Kafka source does by itself."""

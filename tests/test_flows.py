@@ -14,12 +14,19 @@ from gaugewell.plans.training import TrainingSettings
 from gaugewell.plans.views import publish_views
 from gaugewell.plans.warehouse import TableNames
 from gaugewell.queries import common_sql, dashboard, training
-from gaugewell.schemas import MQTT_MESSAGE, SCORED_WINDOW, TOPIC_RECORD, WINDOW_METRICS
+from gaugewell.schemas import (
+    MODEL_NODE,
+    MODEL_VERSION,
+    MQTT_MESSAGE,
+    SCORED_WINDOW,
+    TOPIC_RECORD,
+    WINDOW_METRICS,
+)
 from gaugewell.sources.extract import AS_OF
 from gaugewell.sources.folders import FolderTable
 from gaugewell.sources.topics import FolderTopic
 from tests.comparing import assert_same, frame, roc_area, run_sql, tuples
-from tests.rows import DAY, at, messages, payload, records, table, window
+from tests.rows import DAY, at, messages, payload, records, stump, table, version, window
 
 # The full grid has its own test; these are about the steps around it.
 ONE_SIZE = TrainingSettings(env="prod", grid=Grid(tree_counts=(10,), depths=(4,), folds=2))
@@ -108,6 +115,19 @@ def test_a_second_run_reads_only_new_input_and_brings_a_second_champion(spark, w
         assert scored_at == (at(60) if window_end < at(DAY) else at(2 * DAY + 60))
 
 
+def test_scoring_alone_adds_new_windows_and_trains_nothing(spark, warehouse):
+    champion = version(1, "champion", model_name=ONE_SIZE.model_name)
+    nodes = table(spark, MODEL_NODE, stump(feature_no=2, threshold=5.0))
+    warehouse.registry.adopt(table(spark, MODEL_VERSION, [champion]), nodes)
+    for minute, vibration in [(0, 1.0), (10, 9.0)]:
+        closed = window(minute=minute, vib_avg_5m=vibration)
+        warehouse.gold.append(table(spark, WINDOW_METRICS, [closed]))
+        options = ["--env", "prod", "--now", at(minute).isoformat(), "--tasks", "scoring"]
+        main(["job", "unused", "--root", warehouse.root, *options])
+    assert tuples(warehouse.scores.read(), "scored_at", "is_anomaly") == [(at(0), 0), (at(10), 1)]
+    assert not warehouse.training_runs.exists()
+
+
 def test_a_failed_task_stops_those_after_it(spark, warehouse):
     with pytest.raises(flows.TaskFailed) as failure:
         flows.scheduled_job(FolderTopic(spark, warehouse.folder("absent")), warehouse)

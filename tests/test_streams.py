@@ -4,6 +4,7 @@ import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,7 @@ from gaugewell.schemas import (
     TOPIC_RECORD,
     TOPIC_RULE,
 )
+from gaugewell.session import state_sized_to_machine
 from gaugewell.sources.folders import FolderTable
 from gaugewell.sources.topics import FolderTopic, RoutedFolder
 from gaugewell.streaming import devices, ingest, medallion, scores
@@ -92,6 +94,15 @@ def test_the_start_position_counts_only_the_first_time(spark, warehouse):
     assert tuples(warehouse.bronze.read(), "msg_offset") == [(1,)]
 
 
+def test_an_unconfigured_local_session_gets_a_state_partition_per_core(spark, request):
+    setting = "spark.sql.shuffle.partitions"
+    request.addfinalizer(partial(spark.conf.set, setting, spark.conf.get(setting)))
+    spark.conf.unset(setting)
+    with state_sized_to_machine(spark):
+        assert spark.conf.get(setting) == str(spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(setting, None) is None
+
+
 def test_tumbling_windows_are_revised_by_late_readings(spark, warehouse, run_with_replay):
     first = [reading(minute=0, temperature=10.0), reading(minute=1), reading(minute=DAY)]
     second = [
