@@ -1,5 +1,6 @@
 """Watching a model in use: which windows are scored, whether inputs shift, how versions compare."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import batched
 
@@ -91,29 +92,37 @@ def compare_versions(
             has_alias(CHAMPION).alias("is_champion"),
         )
     )
-    is_champion = {version.version_id: version.is_champion for version in saved.collect()}
+    listed = saved.collect()
+    champion_id = next((version.version_id for version in listed if version.is_champion), None)
+    passes = list(batched((version.version_id for version in listed), _VERSIONS_PER_PASS)) or [()]
+    results = union_all(_judge_versions(labelled, nodes, ids, champion_id) for ids in passes)
+    # Without any window, a version has no result.
+    counts = ["tp", "fp", "tn", "fn", *([] if champion_id is None else ["disagreements"])]
+    return saved.join(results, "version_id", "left").fillna(0, counts).drop("version_id")
+
+
+def _judge_versions(
+    labelled: DataFrame, nodes: DataFrame, version_ids: Sequence[int], champion_id: int | None
+) -> DataFrame:
+    """The figures of `compare_versions` for a few versions, from one scan of the windows."""
 
     def score_of(version_id: int) -> Column:
         return Forest.load(nodes.where(F.col("version_id") == version_id)).score()
 
-    champion_id = next((version_id for version_id, flag in is_champion.items() if flag), None)
+    def numbered_score(version_id: int) -> Column:
+        score = F.col("champion") if version_id == champion_id else score_of(version_id)
+        return F.struct(F.lit(version_id).cast("long"), score.alias("score"))
+
     champion = F.lit(None).cast("double") if champion_id is None else score_of(champion_id)
-    judged = labelled.withColumn("champion", champion)
-
-    def compare(version_ids: tuple[int, ...]) -> DataFrame:
-        scores = {n: F.col("champion") if is_champion[n] else score_of(n) for n in version_ids}
-        pairs = (F.struct(F.lit(n).cast("long"), s.alias("score")) for n, s in scores.items())
-        said = verdict(F.col("score"))
-        return cut_lineage(
-            judged.select("*", F.inline(F.array(*pairs).cast(_SCORES_BY_VERSION)))
-            .groupBy("version_id")
-            .agg(
-                *confusion_counts(said),
-                F.avg("score").alias("mean_score"),
-                F.sum(F.abs(said - verdict(F.col("champion")))).alias("disagreements"),
-            )
+    scores = F.array(*map(numbered_score, version_ids)).cast(_SCORES_BY_VERSION)
+    said = verdict(F.col("score"))
+    return cut_lineage(
+        labelled.withColumn("champion", champion)
+        .select("label", "champion", F.inline(scores))
+        .groupBy("version_id")
+        .agg(
+            *confusion_counts(said),
+            F.avg("score").alias("mean_score"),
+            F.sum(F.abs(said - verdict(F.col("champion")))).alias("disagreements"),
         )
-
-    results = union_all(map(compare, list(batched(is_champion, _VERSIONS_PER_PASS)) or [()]))
-    counts = ["tp", "fp", "tn", "fn", *([] if champion_id is None else ["disagreements"])]
-    return saved.join(results, "version_id", "left").fillna(0, counts).drop("version_id")
+    )
