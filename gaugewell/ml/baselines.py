@@ -4,7 +4,7 @@ import math
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from gaugewell.operators.frames import literal_rows
 from gaugewell.schemas import DOUBLE, FEATURES, STRING, WINDOW_KEY, declare
 
 _TERM = declare(term=STRING, feature_mean=DOUBLE, feature_std=DOUBLE, odds_ratio=DOUBLE)
-_CLUSTERING_ATTEMPTS = 3
+# An unlucky start leaves a cluster empty or spends it on a few outliers. Then another is tried.
+_CLUSTERING_ATTEMPTS = 4
+_ACCEPTED_SHARE_OF_VARIANCE = 0.75
 
 
 class _Scale(NamedTuple):
@@ -49,17 +51,25 @@ def operating_modes(metrics: DataFrame, modes: int = 3, seed: int = SEED) -> Dat
     if scales[0].feature_mean is None:
         return windows.select(*WINDOW_KEY, F.lit(0).alias("mode_no"))
 
-    # An unlucky start can leave a cluster empty.
+    variance = sum(bool(scale.feature_std) for scale in scales)
+    tried = []
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=modes, seed=seed + attempt, maxIter=200, tol=1e-3).fit(examples)
-        sizes = model.summary.clusterSizes
-        if all(sizes):
+        tried.append(KMeans(k=modes, seed=seed + attempt, maxIter=200, tol=1e-3).fit(examples))
+        if _variance_left(tried[-1]) <= _ACCEPTED_SHARE_OF_VARIANCE * variance:
             break
+    model = min(tried, key=_variance_left)
+    sizes = model.summary.clusterSizes
     by_size = sorted(range(modes), key=lambda cluster: -sizes[cluster])
     mode_no = F.array_position(F.lit(by_size), F.col("prediction")) - 1
     return model.transform(examples).select(*WINDOW_KEY, mode_no.cast("int").alias("mode_no"))
 
 
+def _variance_left(model: KMeansModel) -> float:
+    """The mean squared distance from the nearest centre; infinite if a cluster is empty."""
+    sizes = model.summary.clusterSizes
+    return model.summary.trainingCost / sum(sizes) if all(sizes) else math.inf
+
+
 def _standardized(windows: DataFrame) -> tuple[DataFrame, list[_Scale]]:
     """Add the vector `features` in standard deviations from the mean; a constant one becomes 0."""
     moments = windows.select(*(F.struct(F.avg(name), F.stddev_samp(name)) for name in FEATURES))
