@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from gaugewell.functions.logic import all_of
 from gaugewell.functions.numbers import SEED, is_finite, total, uniform
 from gaugewell.functions.risk import RISK_THRESHOLD
-from gaugewell.functions.times import DAY, time_before
-from gaugewell.schemas import METRICS, WINDOW_KEY, require_columns
+from gaugewell.functions.times import DAY, time_before, utc_date
+from gaugewell.schemas import DAY_COLUMN, METRICS, WINDOW_KEY, require_columns
 
 TRAIN_WINDOW_DAYS = 7
 TEST_SHARE = 0.2
@@ -48,9 +48,14 @@ def risk_label(threshold: float = RISK_THRESHOLD) -> Column:
     return (F.col("risk_max_5m") > threshold).cast("int")
 
 
-def ended_within(days: int, now: datetime | None) -> Column:
-    """Whether a window ended at most `days` before `now`; 0 days stands for all history."""
-    return F.col("window_end") >= time_before(now, days * DAY) if days > 0 else F.lit(True)
+def recent_windows(metrics: DataFrame, days: int, now: datetime | None = None) -> DataFrame:
+    """The windows that ended at most `days` before `now`, or all of them for 0 days.
+
+    Of a table that is filed by day, the earlier days are not even opened.
+    """
+    if days > 0 and DAY_COLUMN in metrics.columns:
+        metrics = metrics.where(F.col(DAY_COLUMN) >= utc_date(time_before(now, days * DAY)))
+    return metrics.where(_ended_within(days, now))
 
 
 def labelled_windows(
@@ -61,9 +66,8 @@ def labelled_windows(
 ) -> DataFrame:
     """The windows of the last days (0 for all) whose metrics are all finite, with their `label`."""
     require_columns(metrics, WINDOW_KEY + METRICS)
-    usable = ended_within(train_window_days, now) & all_of(map(is_finite, METRICS))
-    label = risk_label(label_threshold).alias("label")
-    return metrics.where(usable).select(*WINDOW_KEY, *METRICS, label)
+    usable = recent_windows(metrics, train_window_days, now).where(all_of(map(is_finite, METRICS)))
+    return usable.select(*WINDOW_KEY, *METRICS, risk_label(label_threshold).alias("label"))
 
 
 def count_labels(labelled: DataFrame) -> LabelCounts:
@@ -96,7 +100,7 @@ def label_distribution(
     """The count, share and class weight of both labels for each look-back in days, in one pass."""
     rows = []
     for days in lookbacks:
-        counts = [F.count_if(ended_within(days, now) & (F.col("label") == n)) for n in (0, 1)]
+        counts = [F.count_if(_ended_within(days, now) & (F.col("label") == n)) for n in (0, 1)]
         rows += [
             F.struct(
                 F.lit(days).alias("train_window_days"),
@@ -135,3 +139,7 @@ def threshold_sweep(labelled: DataFrame, percents: Sequence[int] = range(0, 101,
         "positive_devices",
         F.when(F.least(positives, negatives) > 0, negatives / positives).alias("pos_weight"),
     )
+
+
+def _ended_within(days: int, now: datetime | None) -> Column:
+    return F.col("window_end") >= time_before(now, days * DAY) if days > 0 else F.lit(True)

@@ -11,7 +11,7 @@ from gaugewell.functions.risk import RISK_THRESHOLD
 from gaugewell.functions.times import instant
 from gaugewell.ml.registry import Promotion
 from gaugewell.ml.scoring import report_unscorable, score_windows
-from gaugewell.ml.training_set import TRAIN_WINDOW_DAYS, ended_within, labelled_windows
+from gaugewell.ml.training_set import TRAIN_WINDOW_DAYS, labelled_windows, recent_windows
 from gaugewell.ml.tuning import Grid, tune_forest
 from gaugewell.operators.frames import literal_rows
 from gaugewell.plans.warehouse import Warehouse
@@ -95,7 +95,7 @@ def train_and_score(
     """Train a new version, score `metrics` with the champion and merge into the stored scores."""
     version = train_champion(metrics, warehouse, settings, now)
     champion = warehouse.registry.load(settings.model_name)
-    due = metrics.where(ended_within(settings.score_window_days, now))
+    due = recent_windows(metrics, settings.score_window_days, now)
     warehouse.scores.merge(score_windows(due, champion).withColumn("scored_at", instant(now)))
     return ScoringReport(version, report_unscorable(due))
 

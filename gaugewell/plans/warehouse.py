@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from gaugewell import schemas
 from gaugewell.ml.registry import ModelRegistry
+from gaugewell.schemas import DAY_COLUMN, WINDOW_KEY
 from gaugewell.sources.catalog import CatalogTable
 from gaugewell.sources.folders import FolderTable
 from gaugewell.sources.protocols import KeyedTable
@@ -62,14 +63,16 @@ class Warehouse:
 
     @property
     def gold(self) -> FolderTable | CatalogTable:
-        """The metrics of the closed windows. In the catalog, it can also be mended by key."""
-        return self._appended(self.names.gold, schemas.WINDOW_METRICS, schemas.WINDOW_KEY)
+        """The closed windows: a folder filed by day, or a catalog table that has a key."""
+        if self.table_format is not None:
+            return self._keyed(self.names.gold, schemas.WINDOW_METRICS, WINDOW_KEY, "window_end")
+        folder = self.folder(self.names.gold)
+        return FolderTable(self.spark, folder, schemas.DATED_WINDOW_METRICS, (DAY_COLUMN,))
 
     @property
     def scores(self) -> KeyedTable:
         """The latest score of each window."""
-        keys = schemas.WINDOW_KEY
-        return self._keyed(self.names.scores, schemas.SCORED_WINDOW, keys, "window_end")
+        return self._keyed(self.names.scores, schemas.SCORED_WINDOW, WINDOW_KEY, "window_end")
 
     @property
     def training_runs(self) -> KeyedTable:
@@ -94,12 +97,10 @@ class Warehouse:
         """The folder for a table of this name."""
         return f"{self.root}/tables/{table_name}"
 
-    def _appended(
-        self, name: str, schema: StructType, keys: tuple[str, ...] = ()
-    ) -> FolderTable | CatalogTable:
+    def _appended(self, name: str, schema: StructType) -> FolderTable | CatalogTable:
         if self.table_format is None:
             return FolderTable(self.spark, self.folder(name), schema)
-        return CatalogTable(self.spark, name, schema, self.table_format, keys)
+        return CatalogTable(self.spark, name, schema, self.table_format)
 
     def _keyed(
         self, name: str, schema: StructType, keys: tuple[str, ...], dated_by: str | None

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from gaugewell.operators import lateness
 from gaugewell.plans import flows, gold_upkeep
 from gaugewell.queries.common import new_warehouse, silver_of
-from gaugewell.schemas import COUNTED_WINDOW_METRICS, WINDOW_KEY, WINDOW_METRICS
+from gaugewell.schemas import COUNTED_WINDOW_METRICS, DAY_COLUMN, WINDOW_KEY, WINDOW_METRICS
 from gaugewell.sources.extract import open_table
 from gaugewell.sources.shared import new_folder
 from gaugewell.sources.versioned import VersionedTable
@@ -17,14 +17,14 @@ def gold_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean readings into sliding windows, and append each window once it has closed."""
     warehouse = new_warehouse(spark)
     warehouse.drain(medallion.gold_job(silver_of(spark, data_dir), warehouse.gold))
-    return warehouse.gold.read()
+    return warehouse.gold.read().drop(DAY_COLUMN)
 
 
 def raw_to_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the raw payloads through enrichment, bronze and silver to closed gold windows."""
     warehouse = new_warehouse(spark)
     flows.raw_to_gold(open_table(spark, data_dir, "raw_topic"), warehouse)
-    return warehouse.gold.read()
+    return warehouse.gold.read().drop(DAY_COLUMN)
 
 
 def gold_metrics_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
+DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -60,6 +61,7 @@ DROPPED_READING = declare(READING, failed_checks=STRING)
 WINDOW_METRICS = declare(
     device_id=STRING, **dict.fromkeys(METRICS, DOUBLE), window_start=TIMESTAMP, window_end=TIMESTAMP
 )
+DATED_WINDOW_METRICS = declare(WINDOW_METRICS, **{DAY_COLUMN: DATE})
 COUNTED_WINDOW_METRICS = declare(WINDOW_METRICS, readings=LONG)
 SCORED_WINDOW = declare(
     device_id=STRING,

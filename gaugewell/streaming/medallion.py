@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell.functions.logic import all_of
-from gaugewell.functions.times import interval
+from gaugewell.functions.times import interval, utc_date
 from gaugewell.operators import windows
 from gaugewell.operators.readings import clean_readings, dropped_readings, to_bronze
 from gaugewell.schemas import (
     COUNTED_WINDOW_METRICS,
+    DAY_COLUMN,
     DOUBLE,
     LONG,
     METRICS,
@@ -61,8 +62,13 @@ def closed_windows(
 def gold_job(
     silver: Source, gold: Sink, allowed_lateness: timedelta = windows.ALLOWED_LATENESS
 ) -> StreamJob:
-    """Append the `closed_windows` to the gold table."""
-    return StreamJob("gold", silver, gold, lambda rows: closed_windows(rows, allowed_lateness))
+    """Append the `closed_windows` to the gold table, which may file them by day."""
+
+    def dated_windows(readings: DataFrame) -> DataFrame:
+        closed = closed_windows(readings, allowed_lateness)
+        return closed.withColumn(DAY_COLUMN, utc_date("window_end"))
+
+    return StreamJob("gold", silver, gold, dated_windows)
 
 
 def tumbling_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -18,9 +18,6 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
-            # Tests are over before the JVM's optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
-            " -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             # No result may depend on the session's zone. This one is off by a half hour and changes
             # to summer time in the middle of the sample data.

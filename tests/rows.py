@@ -61,6 +61,7 @@ def window(device: str | None = "pump", minute: int = 0, **changes: object) -> d
         "device_id": device,
         "window_start": at(minute),
         "window_end": at(minute + 5),
+        "utc_day": at(minute + 5).date(),
         "temp_avg_5m": 40.0,
         "temp_std_5m": 1.0,
         "vib_avg_5m": 1.0,

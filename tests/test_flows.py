@@ -121,7 +121,7 @@ def test_scoring_alone_adds_new_windows_and_trains_nothing(spark, warehouse):
     warehouse.registry.adopt(table(spark, MODEL_VERSION, [champion]), nodes)
     for minute, vibration in [(0, 1.0), (10, 9.0)]:
         closed = window(minute=minute, vib_avg_5m=vibration)
-        warehouse.gold.append(table(spark, WINDOW_METRICS, [closed]))
+        warehouse.gold.append(table(spark, warehouse.gold.schema, [closed]))
         options = ["--env", "prod", "--now", at(minute).isoformat(), "--tasks", "scoring"]
         main(["job", "unused", "--root", warehouse.root, *options])
     assert tuples(warehouse.scores.read(), "scored_at", "is_anomaly") == [(at(0), 0), (at(10), 1)]

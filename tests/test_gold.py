@@ -8,7 +8,7 @@ import pytest
 
 from gaugewell.operators import lateness, windows
 from gaugewell.plans import gold_upkeep
-from gaugewell.schemas import READING, WINDOW_KEY, WINDOW_METRICS
+from gaugewell.schemas import DAY_COLUMN, READING, WINDOW_KEY, WINDOW_METRICS
 from gaugewell.sources.versioned import VersionedTable
 from gaugewell.streaming.medallion import gold_job
 from tests.comparing import assert_same, tuples
@@ -64,7 +64,7 @@ def test_the_replay_equals_the_stream_run_by_run(spark, warehouse, history, runs
         report = warehouse.drain(gold_job(warehouse.silver, warehouse.gold))
         assert report.input_rows == len(run)
     assert report.dropped_late > 0
-    assert_same(warehouse.gold.read(), lateness.scheduled_metrics(history))
+    assert_same(warehouse.gold.read().drop(DAY_COLUMN), lateness.scheduled_metrics(history))
 
 
 def test_the_stream_takes_windows_before_1970_as_closed(spark, warehouse):

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from gaugewell.ml.training_set import labelled_windows
 from gaugewell.operators import enrichment, readings, routing, windows
 from gaugewell.plans.views import publish_views
 from gaugewell.queries import dashboard, devices
 from gaugewell.schemas import SCORED_WINDOW
 from gaugewell.sources.extract import read_table
-from tests.rows import at, table, window
+from tests.comparing import tuples
+from tests.rows import DAY, at, table, window
 
 
 @pytest.fixture
@@ -62,6 +64,14 @@ def test_views_skip_the_days_before_their_look_back(spark, warehouse, plan):
     assert re.search(r"PartitionFilters: \[.*utc_day", plan(spark.table("temp_vs_anomaly")))
 
 
+def test_training_skips_the_days_before_its_look_back(spark, warehouse, plan):
+    rows = [window("too old", -7 * DAY - 6), window("oldest", -7 * DAY - 5)]
+    warehouse.gold.append(table(spark, warehouse.gold.schema, rows))
+    labelled = labelled_windows(warehouse.gold.read(), at(0))
+    assert re.search(r"PartitionFilters: \[.*utc_day#\d+ >= 2025-03-02", plan(labelled))
+    assert tuples(labelled, "device_id") == [("oldest",)]
+
+
 def test_a_devices_readings_are_never_sorted_as_a_whole(spark, data_dir, plan):
     text = plan(devices.stuck_sensor_runs(spark, data_dir))
     keys = re.findall(r"hashpartitioning\((.*?), \d+\)", text)
