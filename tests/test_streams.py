@@ -37,7 +37,9 @@ def run_with_replay(spark, warehouse):
         for rows in deliveries:
             job.source.append(table(spark, job.source.schema, rows).coalesce(1))
             warehouse.drain(job)
-        Path(warehouse.checkpoint(job.name), "commits", str(len(deliveries) - 1)).unlink()
+        commits = Path(warehouse.checkpoint(job.name), "commits")
+        for note_or_checksum in commits.glob(f"*{len(deliveries) - 1}*"):
+            note_or_checksum.unlink()
         assert warehouse.drain(job).batches == 1
 
     return run
