@@ -5,14 +5,25 @@ and `"1"`. Putting a space after every quote beforehand keeps it, and changes no
 texts are valid JSON: after a closing quote the space is plain white space, and after an opening one
 it becomes the first character of the string. In such a *tagged* value the first character therefore
 tells the type, and a single parse is enough for a schemaless payload. JSON null is SQL null.
+
+The parser respells numbers, so that `12345678.5` becomes `1.23456785E7`. Where their text matters,
+`verbatim_fields` parses the payload again with every number quoted and tagged in its own way.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugewell.functions.numbers import spelled_number
+from gaugewell.schemas import STRING, declare
 
 STRING_TAG = " "
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+_NUMBER_TAG = "#"
+# All that comes before the next number outside strings, and that number, NaN or Infinity.
+_NEXT_NUMBER = rf'\G((?:[^"0-9NI-]++|{JSON_STRING})*+)([-+.\w]++)'
 
 # The empty string, false, the empty containers and every way in which the parser writes zero.
 _BLANK_VALUES = (STRING_TAG, "false", "[]", "{}", "0", "0.0", "-0.0")
@@ -43,15 +54,17 @@ def is_blank(value: Column) -> Column:
     return value.isNull() | value.isin(*_BLANK_VALUES)
 
 
+def verbatim_fields(json: Column, names: Sequence[str]) -> Column:
+    """A struct of these fields of a valid JSON object, whose `as_text` spells numbers as sent."""
+    quoted = F.regexp_replace(tag_strings(json), _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    fields = F.from_json(quoted, declare(**{STRING_TAG + name: STRING for name in names}))
+    return fields.cast(declare(**dict.fromkeys(names, STRING)))
+
+
 def as_text(value: Column) -> Column:
     """The content of a tagged string, or the JSON text of any other value."""
-    # The parser writes fractions from ten million on, such as epoch seconds, with an exponent.
-    digits = F.regexp_replace(value.try_cast("decimal(38, 18)").cast("string"), r"(?<=\d)0+$", "")
-    text = (
-        F.when(value.startswith(STRING_TAG), F.substr(value, F.lit(2)))
-        .when(value.rlike(r"\dE(\d|1[0-5])$"), digits)
-        .otherwise(_unquoted(value))
-    )
+    unquoted = F.regexp_replace(value, rf'\A{_NUMBER_TAG}|"{_NUMBER_TAG}([^"]*)"', "$1")
+    text = F.when(value.startswith(STRING_TAG), F.substr(value, F.lit(2))).otherwise(unquoted)
     return _replace(text, f'"{STRING_TAG}', '"')
 
 

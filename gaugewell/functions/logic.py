@@ -13,6 +13,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of `conditions`; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def fails(condition: Column) -> Column:
     """True where `condition` is false or null, that is, where a filter on it drops the row."""
     return ~condition.eqNullSafe(True)

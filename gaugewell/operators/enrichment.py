@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.functions.json_values import as_number, as_text, is_blank
+from gaugewell.functions.json_values import as_number, as_text, is_blank, json_type, verbatim_fields
+from gaugewell.functions.logic import any_of
 from gaugewell.functions.risk import risk_score
 from gaugewell.operators.frames import evaluate_once
 from gaugewell.operators.json_objects import field_value, has_field, with_fields
@@ -12,6 +13,8 @@ from gaugewell.schemas import ENRICHED_EVENT, SENSORS
 # The label by which consumers recognize events that passed the enricher.
 INGEST_SOURCE = "eks-iot-processor"
 
+_TEXT_FIELDS = ("device_id", "ts")
+
 
 def check_payloads(records: DataFrame, ingest_source: str = INGEST_SOURCE) -> DataFrame:
     """Add to each record the event in its `msg_value`, and `reason`, which is null if it is valid.
@@ -23,17 +26,20 @@ def check_payloads(records: DataFrame, ingest_source: str = INGEST_SOURCE) -> Da
     """
     fields = with_fields(records, "msg_value").select(
         *records.columns,
-        *(field_value(name).alias(name) for name in ("device_id", "ts", *SENSORS)),
+        *(field_value(name).alias(name) for name in (*_TEXT_FIELDS, *SENSORS)),
         *((~has_field(sensor)).alias(f"no_{sensor}") for sensor in SENSORS),
     )
     converted = fields.withColumns({sensor: _sensor_value(sensor) for sensor in SENSORS})
+    not_strings = any_of(~json_type(F.col(name)).isin("string", "null") for name in _TEXT_FIELDS)
+    again = F.when(not_strings, verbatim_fields(F.col("msg_value").cast("string"), _TEXT_FIELDS))
+    judged = evaluate_once(converted.withColumn("verbatim", again), "reason", _first_fault())
     event = {
-        "device_id": as_text(F.col("device_id")),
-        "event_time": as_text(F.col("ts")),
+        "device_id": as_text(F.coalesce("verbatim.device_id", "device_id")),
+        "event_time": as_text(F.coalesce("verbatim.ts", "ts")),
         "risk_score": risk_score(F.col("temperature"), F.col("vibration")),
         "ingest_source": F.lit(ingest_source),
     }
-    return evaluate_once(converted, "reason", _first_fault()).withColumns(event).drop("ts")
+    return judged.withColumns(event).drop("ts", "verbatim")
 
 
 def enrich_records(records: DataFrame, ingest_source: str = INGEST_SOURCE) -> DataFrame:

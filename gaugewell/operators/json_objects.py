@@ -1,23 +1,38 @@
 """Strict parsing of payloads that should hold exactly one JSON object."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from gaugewell.functions.json_values import STRING_TAG, tag_strings
+from gaugewell.functions.json_values import (
+    JSON_STRING,
+    STRING_TAG,
+    as_text,
+    tag_strings,
+    verbatim_fields,
+)
+from gaugewell.functions.logic import any_of
 from gaugewell.operators.frames import evaluate_once
 from gaugewell.schemas import STRING, declare
 
 _SEAL = "_seal"
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# How the parser's text for a fraction, minus zero, NaN, Infinity or a container begins.
+_PERHAPS_RESPELLED = r'\A(?:-?\d++\.|-0|["\[{])'
+# Strings that only Spark's parser takes for numbers.
+_FOREIGN_INFINITIES = ("+INF", "-INF", "+Infinity")
 
 
 def with_object(rows: DataFrame, name: str, text: Column, shape: StructType | MapType) -> DataFrame:
     """Add `text` parsed as `shape`, or null unless it is one JSON object and nothing more.
 
-    Bare NaN, Infinity and -Infinity are allowed. Spark's parser stops after the first value and
-    ignores the rest, so the text is parsed inside an array and followed by a seal that holds its
-    hash: the seal comes out as the second element only if the text was a single value.
+    Bare NaN, Infinity and -Infinity are allowed. In a struct, which has texts and doubles, a number
+    in a text field keeps its digits.
+
+    Spark's parser stops after the first value and ignores the rest, so the text is parsed inside an
+    array and followed by a seal that holds its hash: the seal comes out as the second element only
+    if the text was a single value.
     """
     is_struct = isinstance(shape, StructType)
     element = declare(shape, **{_SEAL: STRING}) if is_struct else shape
@@ -31,7 +46,8 @@ def with_object(rows: DataFrame, name: str, text: Column, shape: StructType | Ma
     )
     is_strict = (F.get(parsed, 1)[_SEAL] == seal) & ~_has_foreign_infinity(json)
     value = F.get(parsed, 0).dropFields(_SEAL) if is_struct else F.get(parsed, 0)
-    return rows.withColumn(name, F.when(is_strict, value)).drop("_json", "_parsed")
+    rows = rows.withColumn(name, F.when(is_strict, value))
+    return (_as_sent(rows, name, json, shape) if is_struct else rows).drop("_json", "_parsed")
 
 
 def with_fields(rows: DataFrame, payload: str) -> DataFrame:
@@ -61,7 +77,24 @@ def field_value(name: str) -> Column:
     return F.get("field_values", (position - 1).cast("int"))
 
 
+def _as_sent(rows: DataFrame, name: str, json: Column, shape: StructType) -> DataFrame:
+    """Undo the parser's liberties in a struct. Only the rare rows in doubt are parsed again."""
+    doubts, fields = [], []
+    for field in shape:
+        value, sent = F.col(name)[field.name], as_text(F.col("_verbatim")[field.name])
+        if field.dataType == STRING:
+            doubts.append(value.rlike(_PERHAPS_RESPELLED))
+            mended = sent
+        else:
+            doubts.append(F.abs(value) == math.inf)
+            mended = F.when(~sent.isin(*_FOREIGN_INFINITIES), value)
+        fields.append(F.when(F.isnull("_verbatim"), value).otherwise(mended).alias(field.name))
+    again = F.when(any_of(doubts), verbatim_fields(json, shape.names))
+    exact = F.when(F.isnotnull(name), F.struct(*fields))
+    return evaluate_once(rows, "_verbatim", again).withColumn(name, exact).drop("_verbatim")
+
+
 def _has_foreign_infinity(json: Column) -> Column:
     """Whether the text has a bare +INF, -INF or +Infinity, which only Spark's parser takes."""
     suspect = json.contains("INF") | json.contains("+I")
-    return suspect & F.regexp_replace(json, _JSON_STRING, "").rlike(r"INF|\+I")
+    return suspect & F.regexp_replace(json, JSON_STRING, "").rlike(r"INF|\+I")

@@ -10,6 +10,7 @@ from gaugewell.functions.risk import risk_score
 from gaugewell.operators.enrichment import check_payloads, enrich_records
 from gaugewell.operators.quality import field_profile, heavy_senders, sender_quality
 from gaugewell.operators.readings import to_bronze
+from gaugewell.operators.routing import key_by_device
 from gaugewell.schemas import DOUBLE, ENRICHED_EVENT, SENSORS, TOPIC_RECORD, declare
 from tests.comparing import assert_same, tuples
 from tests.rows import INF, NAN, at, payload, records, table
@@ -137,6 +138,22 @@ def test_events_are_unkeyed_json_that_bronze_reads_back_exactly(spark):
     )
 
 
+def test_the_enricher_bronze_and_the_key_all_keep_the_digits_of_a_number(spark):
+    numbers = ["12345678.5", "1741487400.25", "0.0001", "-1.50", "2e-7", "1" * 30 + ".5", "NaN"]
+    spelled = {number: number for number in numbers} | {
+        '[NaN, 0.0001, "#1", {"a\\"2": -Infinity}]': '[NaN,0.0001,"#1",{"a\\"2":-Infinity}]',
+        '"1.0E7"': "1.0E7",
+        '"[\\"#1\\"]"': '["#1"]',
+    }
+    texts = [f'{{"ts":1,"ok":true,"device_id":{v},"ts": {v},"event_time":{v}}}' for v in spelled]
+    sent = table(spark, TOPIC_RECORD, records(texts))
+    expected = [(offset, text, text) for offset, text in enumerate(spelled.values())]
+    for typed in (check_payloads(sent), to_bronze(sent)):
+        assert_same(typed.select("msg_offset", "device_id", "event_time"), expected)
+    keys = key_by_device(sent).select("msg_offset", "msg_key")
+    assert_same(keys, [(offset, text.encode()) for offset, text, _ in expected])
+
+
 def test_a_long_payload_is_read_to_its_end(spark):
     text = json.dumps({"wave": ["INF"] * 50_000, "device_id": "pump", "ts": "t", "pressure": 3})
     checked = check_payloads(table(spark, TOPIC_RECORD, records([text, text + "x"])))
