@@ -1,6 +1,9 @@
-"""MQTT topic filters as column conditions."""
+"""MQTT topic filters as column conditions, and as keys by which topics can be joined with them."""
+
+import re
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _REGEX_SYMBOLS = frozenset(r"\.^$*?()[]{}|")
 
@@ -29,5 +32,26 @@ def topic_matches(topic: Column, topic_filter: str) -> Column:
     return topic.rlike(start + body + (r"(?:/|\z)" if open_ended else r"\z"))
 
 
+def filter_shape(topic_filter: Column) -> Column:
+    """Where a filter has its wildcards, as one sign per level: `=+#` for `sensors/+/#`."""
+
+    def sign(level: Column) -> Column:
+        return F.when(level.isin("+", "#"), level).when(level.rlike("[+#]"), "?").otherwise("=")
+
+    return F.concat_ws("", F.transform(F.split(topic_filter, "/"), sign))
+
+
+def matching_filter(levels: Column, shape: str) -> Column:
+    """The only filter of this shape that matches a topic with these `levels`, or null."""
+    if not re.fullmatch(r"[=+]*#?", shape):
+        raise ValueError(f"misplaced wildcard in a topic filter of the shape {shape!r}")
+    fixed = len(shape.removesuffix("#"))
+    fits = F.size(levels) >= fixed if shape.endswith("#") else F.size(levels) == fixed
+    if not shape.startswith("="):
+        fits &= ~levels[0].startswith("$")
+    masked = (levels[n] if sign == "=" else F.lit(sign) for n, sign in enumerate(shape))
+    return F.when(fits, F.concat_ws("/", *masked))
+
+
 def _literal(level: str) -> str:
     return "".join(f"\\{char}" if char in _REGEX_SYMBOLS else char for char in level)

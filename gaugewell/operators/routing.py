@@ -1,20 +1,20 @@
 """Deciding which topic and partition a message goes to."""
 
-from collections import defaultdict
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.functions.mqtt import topic_matches
+from gaugewell.functions.mqtt import filter_shape, matching_filter, topic_matches
 from gaugewell.operators.json_objects import with_object
 from gaugewell.schemas import STRING, declare
+from gaugewell.sources.shared import cut_lineage
 
 SENSOR_TOPICS = "sensors/#"
 TOPIC_PARTITIONS = 12
-# Rules are configuration and become part of the plan, which lets routing do without a shuffle.
-MAX_RULES = 5_000
+MAX_BROADCAST_RULE_BYTES = 64 << 20
 
-_ROUTES = "array<struct<rule_id: bigint, matching_rules: bigint, target_topic: string>>"
+_HITS = "array<struct<target: string, least_id: bigint, rules: bigint>>"
+# What a rule takes in memory besides its texts.
+_RULE_BYTES = 128
 
 
 def forward(messages: DataFrame, topic_filter: str = SENSOR_TOPICS) -> DataFrame:
@@ -27,24 +27,23 @@ def route(messages: DataFrame, rules: DataFrame) -> DataFrame:
 
     `matching_rules` counts the rules that lead there, and `rule_id` is the least of them.
     """
-    enabled = {f"hit_{number}": rule for number, rule in enumerate(_enabled(rules))}
-    tried = messages.withColumns({hit: _id_if_matching(rule) for hit, rule in enabled.items()})
-    hits_by_target = defaultdict(list)
-    for hit, rule in enabled.items():
-        hits_by_target[rule.target_topic].append(hit)
-    routes = [
-        F.struct(F.coalesce(*hits), sum(F.isnotnull(hit).cast("int") for hit in hits), F.lit(name))
-        for name, hits in hits_by_target.items()
-    ]
-    routed = tried.select(*_as_record(), F.inline_outer(F.array(*routes).cast(_ROUTES)))
-    return routed.where(F.col("matching_rules") > 0)
+    target = F.explode(F.array_distinct("hits.target"))
+    leading_there = F.filter("hits", lambda hit: hit["target"] == F.col("target_topic"))
+    matching = F.aggregate("hits.rules", F.lit(0).cast("long"), lambda total, more: total + more)
+    deliveries = _with_hits(messages, rules).withColumn("target_topic", target)
+    return deliveries.withColumn("hits", leading_there).select(
+        *_as_record(),
+        F.array_min("hits.least_id").alias("rule_id"),
+        matching.alias("matching_rules"),
+        "target_topic",
+    )
 
 
 def unrouted_topics(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """The topics that no enabled rule picks up, with the traffic that is lost on each."""
-    first_hit = F.coalesce(*map(_id_if_matching, _enabled(rules)), F.lit(None))
     return (
-        messages.where(first_hit.isNull())
+        _with_hits(messages, rules)
+        .where(F.size("hits") == 0)
         .groupBy("topic")
         .agg(
             F.count("*").alias("messages"),
@@ -80,13 +79,26 @@ def _as_record() -> list[Column]:
     ]
 
 
-def _enabled(rules: DataFrame) -> list[Row]:
-    """The enabled rules by ascending id."""
-    enabled = rules.where("enabled").take(MAX_RULES + 1)
-    if len(enabled) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} enabled rules; divide the targets among jobs")
-    return sorted(enabled, key=lambda rule: rule.rule_id)
+def _with_hits(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `hits`: for each enabled filter that matches, its targets with their rules.
 
-
-def _id_if_matching(rule: Row) -> Column:
-    return F.when(topic_matches(F.col("topic"), rule.topic_filter), rule.rule_id)
+    A topic is looked up once for each shape of filter, of which there are few however many rules
+    there are. That needs no aggregate, so it works on a stream.
+    """
+    enabled = rules.where("enabled").withColumn("shape", filter_shape(F.col("topic_filter")))
+    weight = F.octet_length("topic_filter") + F.octet_length("target_topic") + _RULE_BYTES
+    shapes, size = enabled.select(F.sort_array(F.collect_set("shape")), F.sum(weight)).first()
+    routes = enabled.groupBy(F.concat("shape", "topic_filter").alias("filter"), "target_topic").agg(
+        F.struct("target_topic", F.min("rule_id"), F.count("*")).alias("hit")
+    )
+    lookup = cut_lineage(routes.groupBy("filter").agg(F.collect_list("hit").cast(_HITS)))
+    if (size or 0) <= MAX_BROADCAST_RULE_BYTES:
+        lookup = F.broadcast(lookup)
+
+    looked_up = messages.withColumn("levels", F.split("topic", "/"))
+    found = [f"hits_{number}" for number in range(len(shapes))]
+    for shape, name in zip(shapes, found):
+        wanted = F.concat(F.lit(shape), matching_filter(F.col("levels"), shape)) == F.col("filter")
+        looked_up = looked_up.join(lookup.toDF("filter", name), wanted, "left").drop("filter")
+    hits = F.flatten(F.array_compact(F.array(*found).cast(f"array<{_HITS}>")))
+    return looked_up.select(*messages.columns, hits.alias("hits"))

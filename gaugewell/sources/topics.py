@@ -91,8 +91,9 @@ class RoutedFolder(FolderTable):
     partition_by: tuple[str, ...] = ("target",)
 
     def start(self, rows: DataFrame, open_writer: OpenWriter) -> StreamingQuery:
-        """Start filing the streaming records, under names that any file system takes."""
-        name = F.regexp_replace(F.left("target_topic", F.lit(200)), r"[^\w.-]", "_")
+        """Start filing the streaming records, under names that any file system tells apart."""
+        readable = F.regexp_replace(F.left("target_topic", F.lit(100)), r"[^\w.-]", "_")
+        name = F.concat_ws("-", readable, F.sha2("target_topic", 256))
         return super().start(rows.withColumn("target", name), open_writer)
 
 

@@ -1,5 +1,6 @@
 """MQTT filters, routing rules and keyed publishing."""
 
+import random
 from collections import defaultdict
 from itertools import product
 
@@ -37,16 +38,32 @@ def rules(spark, filters, enabled=True):
     return table(spark, TOPIC_RULE, rows)
 
 
-def test_routing_agrees_with_matching_level_by_level(spark):
+def many_filters(count):
+    chance, levels = random.Random(4), [*LEVELS, "+", "+", *map(str, range(20))]
+    drawn = (chance.choices(levels, k=chance.randint(2, 4)) for _ in range(count))
+    return ["/".join(fixed + ["#"] * (fixed[0] == "a")) for fixed in drawn]
+
+
+@pytest.mark.parametrize("filters", [FILTERS, many_filters(10_000)], ids=["few", "many"])
+def test_routing_agrees_with_matching_level_by_level(spark, filters):
     hits = defaultdict(list)
-    for (offset, topic), (n, topic_filter) in product(enumerate(TOPICS), enumerate(FILTERS)):
+    for (offset, topic), (n, topic_filter) in product(enumerate(TOPICS), enumerate(filters)):
         if matches(topic, topic_filter):
             hits[offset, f"t{n % 7}"].append(-n)
-    routed = route(table(spark, MQTT_MESSAGE, messages(TOPICS)), rules(spark, FILTERS))
+    sent = table(spark, MQTT_MESSAGE, messages(TOPICS))
+    routed = route(sent, rules(spark, filters))
     assert_same(
         routed.select("msg_offset", "target_topic", "rule_id", "matching_rules"),
         [(*delivery, min(ids), len(ids)) for delivery, ids in hits.items()],
     )
+    lost = set(TOPICS) - {TOPICS[offset] for offset, _ in hits}
+    assert_same(unrouted_topics(sent, rules(spark, filters)).select("topic"), [(t,) for t in lost])
+
+
+def test_a_single_filter_matches_level_by_level_too(spark):
+    sent = table(spark, MQTT_MESSAGE, messages(TOPICS))
+    found = sent.select("topic", F.array(*(topic_matches(F.col("topic"), f) for f in FILTERS)))
+    assert_same(found, [(topic, [matches(topic, f) for f in FILTERS]) for topic in TOPICS])
 
 
 def test_without_enabled_rules_every_topic_is_lost(spark):
@@ -61,6 +78,8 @@ def test_without_enabled_rules_every_topic_is_lost(spark):
 def test_a_misplaced_wildcard_is_refused(spark, topic_filter):
     with pytest.raises(ValueError, match="misplaced wildcard"):
         topic_matches(F.col("topic"), topic_filter)
+    with pytest.raises(ValueError, match="misplaced wildcard"):
+        route(table(spark, MQTT_MESSAGE, []), rules(spark, [topic_filter]))
 
 
 def test_forwarding_keys_by_topic_and_keeps_the_bytes(spark):
