@@ -11,6 +11,7 @@ from gaugewell.functions.mqtt import topic_matches
 from gaugewell.functions.numbers import is_finite, total
 from gaugewell.functions.risk import RISK_THRESHOLD, risk_score
 from gaugewell.functions.times import (
+    DAY,
     HOUR,
     MINUTE,
     floor_time,
@@ -25,6 +26,8 @@ from gaugewell.operators.routing import SENSOR_TOPICS
 from gaugewell.schemas import SENSORS, STRING, declare
 
 _DATED_EVENT = declare(device_id=STRING, event_time=STRING)
+# So many readings must lag alike before the clock is blamed rather than the network.
+_STEADY_READINGS = 3
 
 
 def sender_quality(records: DataFrame) -> DataFrame:
@@ -120,21 +123,47 @@ def hourly_funnel(messages: DataFrame, topic_filter: str = SENSOR_TOPICS) -> Dat
     return hours.withColumn("yield_rate", F.col("clean") / F.col("received"))
 
 
-def wrong_clocks(enriched: DataFrame, tolerated: timedelta = MINUTE) -> DataFrame:
-    """The devices of the enriched records whose clocks are off by more than `tolerated`.
+def wrong_clocks(
+    enriched: DataFrame, tolerated: timedelta = MINUTE, longest_delay: timedelta = 30 * DAY
+) -> DataFrame:
+    """Per device, hour of arrival and `fault`, the readings whose clock was off, and by how much.
 
-    Transport only ever adds delay, so a device's quickest delivery tells its `offset_seconds`. A
-    clock that is ahead (positive) closes the whole fleet's windows early; one that is behind makes
-    its own readings late.
+    Transport only ever adds delay, so the quickest of them tells the `offset_seconds`. A clock is
+
+    * "ahead" if a reading arrives over `tolerated` before its time, which closes windows early;
+    * "reset" if a reading is older than the `longest_delay` that transport could explain;
+    * "behind" if all of the hour's other readings lag by over `tolerated`, and the quickest do so
+      steadily. A backlog that arrives at once doesn't, and neither does a single late reading.
     """
-    ahead = seconds_between("broker_ts", parse_iso_time(F.col("event.event_time")))
-    return (
-        with_object(enriched, "event", F.col("msg_value").cast("string"), _DATED_EVENT)
-        .select("event.device_id", ahead.alias("ahead"))
-        .groupBy("device_id")
-        .agg(F.count("ahead").alias("readings"), F.max("ahead").alias("offset_seconds"))
-        .where(F.isnotnull("device_id") & (F.abs("offset_seconds") > tolerated.total_seconds()))
+    limit, ahead = tolerated.total_seconds(), F.col("ahead")
+    events = with_object(enriched, "event", F.col("msg_value").cast("string"), _DATED_EVENT)
+    offset = seconds_between("broker_ts", parse_iso_time(F.col("event.event_time")))
+    timed = events.select("event.device_id", "broker_ts", offset.alias("ahead")).dropna()
+
+    fault = F.when(ahead > limit, "ahead").when(ahead < -longest_delay.total_seconds(), "reset")
+    bands = timed.groupBy(
+        "device_id",
+        floor_time("broker_ts", HOUR).alias("hour_ts"),
+        fault.otherwise("behind").alias("fault"),
+        F.floor(ahead / limit),
+    ).agg(
+        F.min("broker_ts").alias("first_seen"),
+        F.max("broker_ts").alias("last_seen"),
+        F.count("*").alias("readings"),
+        F.max(ahead).alias("offset_seconds"),
+        (F.max(ahead) - F.min(ahead)).alias("spread"),
+    )
+    keeps_pace = seconds_between("first_seen", "last_seen") > 2 * F.col("spread")
+    steady = keeps_pace & (F.col("readings") >= _STEADY_READINGS)
+    hours = bands.groupBy("device_id", "hour_ts", "fault").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("readings").alias("readings"),
+        F.max("offset_seconds").alias("offset_seconds"),
+        F.max_by(steady, "offset_seconds").alias("steady"),
     )
+    lags = F.col("steady") & (F.col("offset_seconds") < -limit)
+    return hours.where((F.col("fault") != "behind") | lags).drop("steady")
 
 
 def risk_audit(bronze: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -38,7 +38,7 @@ def ingest_funnel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices whose clocks are over a minute off, which is a common cause of late readings."""
+    """The hours in which a device's clock was over a minute off, which makes readings late."""
     return quality.wrong_clocks(read_table(spark, data_dir, "enriched_topic"))
 
 

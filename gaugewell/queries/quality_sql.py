@@ -64,9 +64,22 @@ GROUP BY hour_ts
 """
 
 WRONG_CLOCKS = f"""
-SELECT device_id, count(event_time_ts) AS readings,
-       -min(epoch(broker_ts - event_time_ts)) AS offset_seconds
-FROM {TYPED_RECORDS} WHERE device_id IS NOT NULL GROUP BY ALL HAVING abs(offset_seconds) > 60
+WITH timed AS (
+    SELECT device_id, broker_ts, date_trunc('hour', broker_ts) AS hour_ts,
+           (epoch_us(event_time_ts) - epoch_us(broker_ts)) / 1e6 AS ahead,
+           if(ahead > 60, 'ahead', if(ahead < -30 * 86400, 'reset', 'behind')) AS fault
+    FROM {TYPED_RECORDS} WHERE device_id IS NOT NULL AND event_time_ts IS NOT NULL
+), ranked AS (
+    SELECT *, rank() OVER (
+        PARTITION BY device_id, hour_ts, fault ORDER BY floor(ahead / 60) DESC) = 1 AS quickest
+    FROM timed
+)
+SELECT device_id, hour_ts, fault, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen,
+       count() AS readings, max(ahead) AS offset_seconds
+FROM ranked GROUP BY ALL
+HAVING fault <> 'behind' OR max(ahead) < -60 AND count() FILTER (quickest) >= 3
+   AND epoch(max(broker_ts) FILTER (quickest) - min(broker_ts) FILTER (quickest))
+       > 2 * (max(ahead) - min(ahead) FILTER (quickest))
 """
 
 RISK_AUDIT = """

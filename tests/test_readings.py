@@ -9,7 +9,7 @@ from gaugewell.operators.quality import wrong_clocks
 from gaugewell.operators.readings import clean_readings, dropped_readings, to_bronze
 from gaugewell.schemas import READING, STRING, TOPIC_RECORD, declare
 from tests.comparing import assert_same, tuples
-from tests.rows import INF, NAN, at, payload, reading, records, table
+from tests.rows import DAY, INF, NAN, at, payload, reading, records, table
 
 
 def test_bronze_keeps_every_record_and_nulls_what_it_cannot_read(spark):
@@ -21,6 +21,8 @@ def test_bronze_keeps_every_record_and_nulls_what_it_cannot_read(spark):
         payload(temperature=[1, {"pressure": 2}]): ("pump", None, 98.25),
         payload(temperature={"c": 1}, vibration=True): ("pump", None, 98.25),
         payload(temperature=NAN, pressure="-Infinity"): ("pump", NAN, -INF),
+        payload(temperature="+INF", pressure="-INF"): ("pump", None, None),
+        payload(temperature="+Infinity", pressure=INF): ("pump", None, INF),
         '{"Device_id": "pump", "pressure": null}': nothing,
         payload()[:-1]: nothing,
         payload() + " x": nothing,
@@ -73,9 +75,26 @@ def test_sensors_that_bronze_holds_as_text_are_converted(spark):
     assert tuples(clean, "temperature") == [(21.5,)]
 
 
-def test_a_delayed_delivery_is_not_taken_for_a_wrong_clock(spark):
-    # Record n reaches the broker at minute n.
-    sent = [("ahead", 3), ("ahead", -50), ("behind", -2), ("delayed", -50), ("delayed", 4)]
-    texts = [payload(minute, "event_time", device_id=device) for device, minute in sent]
-    clocks = wrong_clocks(table(spark, TOPIC_RECORD, records([*texts, None, payload()])))
-    assert_same(clocks, [("ahead", 2, 180.0), ("behind", 1, -240.0)])
+def test_a_clock_is_reported_while_it_is_wrong_but_a_delayed_delivery_is_not(spark):
+    # Per device: the minute at which a reading reaches the broker, and the minute that it names.
+    reset = -25 * 365 * DAY
+    sent = {
+        "ahead": [(0, 3), (1, -50)],
+        "reset": [(0, 0), (10, reset), (20, reset + 10), (30, 30)],
+        "behind": [(0, 0), (60, 56), (70, 66), (75, 20), (80, 76), (120, 120)],
+        "delayed": [(0, 0), (1, -50), (300, 2)],
+        "backlog": [(90, 1.1), (90, 1.2), (90, 1.3), (90, 1.4)],
+    }
+    rows = [
+        records([payload(named, "event_time", device_id=device)])[0] | {"broker_ts": at(arrived)}
+        for device, readings in sent.items()
+        for arrived, named in readings
+    ]
+    assert_same(
+        wrong_clocks(table(spark, TOPIC_RECORD, rows + records([None, payload()]))),
+        [
+            ("ahead", at(0), "ahead", at(0), at(0), 1, 180.0),
+            ("reset", at(0), "reset", at(10), at(20), 2, 60.0 * (reset - 10)),
+            ("behind", at(60), "behind", at(60), at(80), 4, -240.0),
+        ],
+    )
