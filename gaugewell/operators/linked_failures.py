@@ -1,15 +1,20 @@
 """Groups of devices whose anomalies repeatedly begin in the same minute.
 
 An *onset* is the start of an anomaly episode, and two devices are linked if they share two onsets.
-A power cut gives a third of the fleet the same onset, so devices are never paired up per minute:
+A power cut gives a third of the fleet the same onset, so only the few devices of a *quiet* minute
+are paired up. A device's other onsets are its *core*, and equal cores are handled once:
 
-* Devices with the same onsets form one *pattern*, which is handled once, with their number.
-* Patterns meet under a key of two onsets. All that share a key are linked to each other, so one
-  edge to the least of them connects them, and a sum counts their partners.
-* A pattern with many onsets in quiet minutes has more such keys than it has neighbours. It looks
-  those neighbours up instead.
+* All cores that hold the same two onsets, a *key*, are linked, and one edge each connects them.
+* Short cores count their links by inclusion and exclusion over their subsets, without any pairs.
+* A long core has too many subsets. It finds its partners under its keys or, where that would meet
+  the same ones again and again, is compared once with every other core.
+
+Counting exactly is therefore quadratic in the number of distinct long cores at worst. That work is
+cut into tiles, so that it spreads evenly.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +23,11 @@ from gaugewell.operators.frames import broadcast_if_small, union_all
 from gaugewell.operators.incidents import anomaly_episodes
 from gaugewell.sources.shared import cut_lineage
 
-_KEY = ["first", "second"]
+# These choose between ways of counting that give the same result.
+QUIET_DEVICES = 16
+SHORT_CORE = 6
+
+_TILE_CORES = 500
 
 
 def linked_failure_groups(scores: DataFrame) -> DataFrame:
@@ -27,130 +36,105 @@ def linked_failure_groups(scores: DataFrame) -> DataFrame:
     return groups_sharing_onsets(cut_lineage(onsets))
 
 
-def groups_sharing_onsets(onsets: DataFrame) -> DataFrame:
+def groups_sharing_onsets(
+    onsets: DataFrame, quiet_devices: int = QUIET_DEVICES, short_core: int = SHORT_CORE
+) -> DataFrame:
     """As `linked_failure_groups`, from distinct rows of `device_id` and `onset`."""
-    profiles = cut_lineage(_profiles(onsets))
-    patterns = cut_lineage(
-        profiles.groupBy("onsets", "looks_up").agg(
-            F.min("device_id").alias("pattern"), F.count("*").alias("devices")
-        )
-    )
-    # Each row adds to a pattern's number of links, and may name another pattern of its group.
-    evidence = cut_lineage(
-        union_all(
-            [
-                _evidence(patterns, F.col("pattern"), F.col("devices") - 1),
-                _by_looking_up(patterns),
-                _by_shared_keys(patterns.where(~F.col("looks_up"))),
-            ]
-        )
-    )
-    roots = connected_components(evidence.select("pattern", "other"))
+    crowds = onsets.groupBy("onset").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    shared = onsets.join(broadcast_if_small(crowds), "onset")
+    is_quiet = F.col("crowd") <= quiet_devices
+    # Episodes begin at least six minutes apart, so a core has at most 240 onsets per day.
+    core = F.sort_array(F.collect_list("onset")).alias("core")
+    profiles = cut_lineage(shared.where(~is_quiet).groupBy("device_id").agg(core))
+
+    # Each row adds to a device's number of links, and names a device of its group.
+    quiet = _through_quiet_minutes(shared.where(is_quiet), profiles)
+    evidence = cut_lineage(quiet.unionByName(_through_cores(profiles, short_core)))
+    roots = connected_components(evidence.select("device_id", "other"))
     linked = cut_lineage(
-        evidence.groupBy("pattern")
+        evidence.groupBy("device_id")
         .agg(F.sum("links").alias("links"))
         .where(F.col("links") > 0)
-        .join(patterns, "pattern")
-        .join(roots.withColumnRenamed("node", "pattern"), "pattern", "left")
-        .select("onsets", "devices", "links", F.coalesce("root", "pattern").alias("group_id"))
+        .join(roots.withColumnRenamed("node", "device_id"), "device_id", "left")
+        .select("device_id", F.coalesce("root", "device_id").alias("group_id"), "links")
     )
-    sizes = cut_lineage(linked.groupBy("group_id").agg(F.sum("devices").alias("group_size")))
-    members = profiles.join(linked.join(sizes, "group_id"), "onsets")
-    return members.select("device_id", "group_id", "group_size", "links")
-
-
-def _profiles(onsets: DataFrame) -> DataFrame:
-    """Per device, the onsets that it shares with any other, the most crowded first.
-
-    Episodes begin at least six minutes apart, so the list has at most 240 entries per day.
+    sizes = cut_lineage(linked.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    return linked.join(sizes, "group_id").select("device_id", "group_id", "group_size", "links")
+
+
+def _through_quiet_minutes(visits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Evidence of the links that the two devices' cores would not make on their own."""
+    theirs = visits.select("onset", F.col("device_id").alias("other"))
+    met = visits.join(theirs, "onset").where(F.col("device_id") != F.col("other"))
+    pairs = met.groupBy("device_id", "other").agg(F.count("*").alias("quiet"))
+    cores = pairs.join(profiles, "device_id", "left")
+    cores = cores.join(profiles.toDF("other", "other_core"), "other", "left")
+    crowded = F.coalesce(F.array_size(F.array_intersect("core", "other_core")), F.lit(0))
+    linked = cores.where((crowded < 2) & (crowded + F.col("quiet") >= 2))
+    return linked.select("device_id", "other", F.lit(1).alias("links"))
+
+
+def _through_cores(profiles: DataFrame, short_core: int) -> DataFrame:
+    """Evidence of the links between devices whose cores share two onsets."""
+    members = profiles.where(F.size("core") > 1)
+    named = F.min("device_id").alias("name")
+    cores = cut_lineage(members.groupBy("core").agg(named, F.count("*").alias("devices")))
+    cores = cores.withColumn("is_long", F.size("core") > short_core)
+
+    seconds = cores.select("*", F.posexplode("core").alias("position", "second"))
+    firsts = seconds.withColumn("first", F.explode(F.slice("core", 1, F.col("position"))))
+    keyed = firsts.select(F.struct("first", "second").alias("key"), "name", "devices", "is_long")
+    keys = keyed.groupBy("key").agg(F.min("name").alias("least"), F.count("*").alias("present"))
+    met = cut_lineage(keyed.join(cut_lineage(keys.where(F.col("present") > 1)), "key"))
+
+    own = cores.select("name", (F.col("devices") - 1).alias("links"))
+    parts = [own, _among_short(cores.where(~F.col("is_long"))), _with_long(cores, met)]
+    counts = union_all(parts).groupBy("name").agg(F.sum("links").alias("links"))
+    counted = members.join(cut_lineage(counts.join(cores, "name")), "core")
+    bridges = met.select("name", "least", F.lit(0)).distinct()
+    return counted.select("device_id", F.col("name").alias("other"), "links").union(bridges)
+
+
+def _among_short(cores: DataFrame) -> DataFrame:
+    """Terms that add up to each core's links with the devices of the other `cores`.
+
+    Weighing every shared subset of k onsets by (-1)^k (k - 1) counts a partner exactly once.
     """
-    crowds = onsets.groupBy("onset").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    devices = (
-        onsets.join(broadcast_if_small(crowds), "onset")
-        .groupBy("device_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("crowd", "onset")), asc=False).alias("ranked"),
-            F.sum(F.col("crowd") - 1).alias("neighbours"),
-            F.count("*").alias("shared"),
-        )
-    )
-    keys = F.col("shared") * (F.col("shared") - 1) / 2
-    return devices.where(F.col("shared") > 1).select(
-        "device_id",
-        F.col("ranked.onset").alias("onsets"),
-        (F.col("neighbours") < keys).alias("looks_up"),
-    )
-
-
-def _by_looking_up(patterns: DataFrame) -> DataFrame:
-    """Evidence of every link with a pattern that looks up its neighbours at one or both ends."""
-    visits = patterns.select("pattern", "devices", "looks_up", F.explode("onsets").alias("onset"))
-    mine = visits.where("looks_up").drop("looks_up")
-    theirs = visits.withColumnsRenamed({"pattern": "other", "devices": "other_devices"})
-    linked = (
-        mine.join(theirs, "onset")
-        .where(F.col("pattern") != F.col("other"))
-        .groupBy("pattern", "devices", "other", "other_devices", "looks_up")
-        .count()
-        .where(F.col("count") > 1)
-    )
-    # A partner that doesn't look up learns of the link from this side.
-    told = linked.where(~F.col("looks_up")).select("other", "pattern", "devices")
-    return _evidence(linked, F.col("other"), F.col("other_devices")).union(told)
-
-
-def _by_shared_keys(patterns: DataFrame) -> DataFrame:
-    """Evidence of the links among `patterns`, found under keys of two onsets."""
-    leading = F.slice("onsets", 1, F.col("position"))
-    keyed = (
-        patterns.select("*", F.posexplode("onsets").alias("position", "second"))
-        .withColumn("first", F.explode(leading))
-        .select(*_KEY, "position", "pattern", "devices")
-    )
-    meetings = cut_lineage(
-        keyed.groupBy(*_KEY)
-        .agg(
-            F.min("pattern").alias("least"),
-            F.sum("devices").alias("present"),
-            F.count("*").alias("patterns"),
-        )
-        .where(F.col("patterns") > 1)
-    )
-    met = cut_lineage(keyed.join(meetings, _KEY))
-    thirds = F.array_remove(leading, F.col("first"))
-    earlier = met.join(patterns.select("pattern", "onsets"), "pattern").select(
-        *_KEY, "pattern", "devices", F.explode(thirds).alias("third")
-    )
-    return _evidence(met, F.col("least"), F.col("present") - F.col("devices")).unionByName(
-        _counted_before(earlier)
-    )
-
-
-def _counted_before(earlier: DataFrame) -> DataFrame:
-    """Negative evidence for the partners that a pattern meets under more than one key.
-
-    A partner counts only under the first two onsets that the two share, so it is taken off wherever
-    they also share a `third` one that ranks earlier. Only more crowded onsets rank before those of
-    a crowded key, so its patterns fall into few classes, and just those are compared.
-    """
-    triple = [*_KEY, "third"]
-    common = cut_lineage(earlier.groupBy(*triple).count().where(F.col("count") > 1))
-    members = (
-        earlier.join(common, triple, "left_semi")
-        .groupBy(*_KEY, "pattern", "devices")
-        .agg(F.sort_array(F.collect_list("third")).alias("thirds"))
-    )
-    classes = members.groupBy(*_KEY, "thirds").agg(F.sum("devices").alias("size"))
-    repeats = (
-        classes.drop("size")
-        .join(classes.withColumnRenamed("thirds", "their_thirds"), _KEY)
-        .where(F.arrays_overlap("thirds", "their_thirds"))
-        .groupBy(*_KEY, "thirds")
-        .agg(F.sum("size").alias("repeats"))
-    )
-    counted = members.join(repeats, [*_KEY, "thirds"])
-    return _evidence(counted, F.col("pattern"), F.col("devices") - F.col("repeats"))
-
-
-def _evidence(rows: DataFrame, other: Column, links: Column) -> DataFrame:
-    return rows.select("pattern", other.alias("other"), links.alias("links"))
+    masks = cores.withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(core)) - 1)")))
+    subset = F.filter("core", lambda _, position: F.getbit("mask", position) == 1).alias("subset")
+    subsets = masks.where(F.bit_count("mask") > 1).select("name", "devices", subset)
+    holders = cut_lineage(subsets.groupBy("subset").agg(F.sum("devices").alias("holders")))
+    weight = (F.size("subset") - 1) * (1 - 2 * (F.size("subset") % 2))
+    links = weight * (F.col("holders") - F.col("devices"))
+    return subsets.join(holders, "subset").select("name", links.alias("links"))
+
+
+def _with_long(cores: DataFrame, met: DataFrame) -> DataFrame:
+    """For both ends of each link with a long core, the number of devices at the other end."""
+    meetings = met.groupBy("name").agg(F.sum(F.col("present") - 1).alias("meetings"))
+    sociable = cut_lineage(cores.join(meetings, "name"))
+    everyone = sociable.count()
+    sociable = sociable.withColumn("scans", F.col("is_long") & (F.col("meetings") > everyone))
+
+    compared = _pairs(sociable, "scans", F.lit(math.ceil(everyone / _TILE_CORES)), [])
+    scanned = compared.where(F.size(F.array_intersect("one.core", "other.core")) > 1)
+    others = met.join(sociable.where("scans"), "name", "left_anti")
+    by_key = _pairs(others, "is_long", F.ceil(F.col("present") / _TILE_CORES), ["key"])
+
+    ends = F.array(
+        F.struct("one.name", F.col("other.devices").alias("links")),
+        F.struct("other.name", F.col("one.devices").alias("links")),
+    ).alias("ends")
+    return scanned.select(ends).union(by_key.select(ends).distinct()).select(F.inline("ends"))
+
+
+def _pairs(cores: DataFrame, seeks: str, tiles: Column, on: list[str]) -> DataFrame:
+    """Each pair, `one` and `other`, that is equal in `on` and has a core that `seeks`, once."""
+    own, every = F.pmod(F.xxhash64("name"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    whole = F.struct(*cores.columns)
+    ones = cores.where(seeks).select(*on, whole.alias("one"), own.alias("x"), every.alias("y"))
+    others = cores.select(*on, whole.alias("other"), every.alias("x"), own.alias("y"))
+    # The rows are few for the work that they cause, so their tasks must not be merged.
+    tasks = int(cores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = ones.repartition(tasks, *on, "x", "y").join(others, [*on, "x", "y"])
+    return paired.where(~F.col(f"other.{seeks}") | (F.col("one.name") < F.col("other.name")))

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugewell.operators.components import connected_components
@@ -26,7 +27,8 @@ def groups_of_all_pairs(fleet):
         yield device, min(group), len(group), len(partners[device])
 
 
-def test_crowded_and_quiet_minutes_give_the_groups_of_all_pairs(spark):
+@pytest.mark.parametrize("ways", [{}, {"quiet_devices": 3, "short_core": 3}])
+def test_crowded_and_quiet_minutes_give_the_groups_of_all_pairs(spark, ways):
     chance = random.Random(11)
 
     def drawn():
@@ -37,7 +39,13 @@ def test_crowded_and_quiet_minutes_give_the_groups_of_all_pairs(spark):
     fleet |= {"twin": {900, 901}, "Twin": {900, 901}, "near": {900, 902}}
     expected = list(groups_of_all_pairs(fleet))
     assert len({group for _, group, _, _ in expected}) > 1
-    assert_same(groups_sharing_onsets(onsets(spark, fleet)), expected)
+    assert_same(groups_sharing_onsets(onsets(spark, fleet), **ways), expected)
+
+
+def test_devices_that_join_different_fleet_wide_events_are_counted_exactly(spark):
+    chance = random.Random(12)
+    fleet = {f"pump-{n}": {m for m in range(30) if chance.random() < 1 / 3} for n in range(700)}
+    assert_same(groups_sharing_onsets(onsets(spark, fleet)), list(groups_of_all_pairs(fleet)))
 
 
 def test_two_power_cuts_link_a_large_fleet_without_pairing_it_up(spark):
