@@ -60,6 +60,18 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
+def period_name(time: Column | str, hourly: bool) -> Column:
+    """The UTC day of `time` as text, such as 2025-03-11, or its hour, such as 2025-03-11T07."""
+    day = utc_date(time).cast("string")
+    hour = F.pmod(F.floor(F.unix_seconds(time) / HOUR.total_seconds()), F.lit(24))
+    return F.concat(day, F.lit("T"), F.lpad(hour.cast("string"), 2, "0")) if hourly else day
+
+
+def day_of(period: str) -> str:
+    """The day in a `period_name`."""
+    return period.partition("T")[0]
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from `start` to `end`, with fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugewell import schemas
+from gaugewell.functions.times import utc_date
 from gaugewell.ml.registry import ModelRegistry
 from gaugewell.schemas import DAY_COLUMN, WINDOW_KEY
 from gaugewell.sources.catalog import CatalogTable
@@ -26,6 +27,7 @@ class TableNames:
     gold: str = "gold.device_metrics"
     scores: str = "gold.device_anomalies"
     training_runs: str = "gold.training_runs"
+    challenges: str = "gold.model_challenges"
 
 
 @dataclass(frozen=True)
@@ -33,13 +35,15 @@ class Warehouse:
     """Everything that the jobs keep from one run to the next, under the shared folder `root`.
 
     By default the tables are Parquet folders there too. With a `table_format`, such as "delta" or
-    "iceberg", they are tables of the session's catalog instead, in schemas that must exist.
+    "iceberg", they are tables of the session's catalog instead, in schemas that must exist. Set
+    `hourly` if a stream merges into the folder tables, so that a batch rewrites hours, not days.
     """
 
     spark: SparkSession
     root: str
     names: TableNames = TableNames()
     table_format: str | None = None
+    hourly: bool = False
 
     @property
     def raw(self) -> FolderTopic:
@@ -63,11 +67,19 @@ class Warehouse:
 
     @property
     def gold(self) -> FolderTable | CatalogTable:
-        """The closed windows: a folder filed by day, or a catalog table that has a key."""
+        """The closed windows, filed by day: a folder, or a catalog table that has a key."""
+        schema = schemas.DATED_WINDOW_METRICS
         if self.table_format is not None:
-            return self._keyed(self.names.gold, schemas.WINDOW_METRICS, WINDOW_KEY, "window_end")
-        folder = self.folder(self.names.gold)
-        return FolderTable(self.spark, folder, schemas.DATED_WINDOW_METRICS, (DAY_COLUMN,))
+            return self._keyed(self.names.gold, schema, WINDOW_KEY, "window_end")
+        return FolderTable(self.spark, self.folder(self.names.gold), schema, (DAY_COLUMN,))
+
+    @property
+    def gold_repairs(self) -> KeyedTable:
+        """Where corrected windows are merged: gold itself, or a table beside its folder."""
+        if self.table_format is not None:
+            return self.gold
+        name = f"{self.names.gold}_repairs"
+        return self._keyed(name, schemas.WINDOW_METRICS, WINDOW_KEY, "window_end")
 
     @property
     def scores(self) -> KeyedTable:
@@ -80,11 +92,24 @@ class Warehouse:
         keys = ("model_name", "model_version")
         return self._keyed(self.names.training_runs, schemas.TRAINING_RUN, keys, None)
 
+    @property
+    def challenges(self) -> KeyedTable:
+        """How each challenger did against the champion, and whether it took over."""
+        keys = ("model_name", "challenger_version")
+        return self._keyed(self.names.challenges, schemas.CHALLENGE, keys, None)
+
     @property
     def registry(self) -> ModelRegistry:
         """The saved models."""
         return ModelRegistry(self.spark, f"{self.root}/registry")
 
+    def read_gold(self) -> DataFrame:
+        """The closed windows with all repairs applied."""
+        if self.table_format is not None or not self.gold_repairs.exists():
+            return self.gold.read()
+        repaired = self.gold_repairs.read().withColumn(DAY_COLUMN, utc_date("window_end"))
+        return repaired.unionByName(self.gold.read().join(repaired, list(WINDOW_KEY), "left_anti"))
+
     def checkpoint(self, job_name: str) -> str:
         """The folder in which a stream keeps its progress."""
         return f"{self.root}/checkpoints/{job_name}"
@@ -106,5 +131,6 @@ class Warehouse:
         self, name: str, schema: StructType, keys: tuple[str, ...], dated_by: str | None
     ) -> KeyedTable:
         if self.table_format is None:
-            return VersionedTable(self.spark, self.folder(name), schema, keys, dated_by)
+            folder = self.folder(name)
+            return VersionedTable(self.spark, folder, schema, keys, dated_by, self.hourly)
         return CatalogTable(self.spark, name, schema, self.table_format, keys, dated_by)

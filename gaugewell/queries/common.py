@@ -1,5 +1,6 @@
 """Inputs and working folders that several queries share."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,21 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
-def warehouse_with_scores(spark: SparkSession, data_dir: str) -> Warehouse:
+def warehouse_with_scores(spark: SparkSession, data_dir: str, hourly: bool = False) -> Warehouse:
     """A new warehouse whose scores table starts as a copy of the extract's."""
-    warehouse = new_warehouse(spark)
+    warehouse = replace(new_warehouse(spark), hourly=hourly)
     warehouse.scores.append(read_table(spark, data_dir, "device_anomalies"))
     return warehouse
 
 
+def warehouse_with_models(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse whose registry starts as a copy of the extract's."""
+    warehouse = new_warehouse(spark)
+    versions = read_table(spark, data_dir, "model_versions")
+    warehouse.registry.adopt(versions, read_table(spark, data_dir, "model_nodes"))
+    return warehouse
+
+
 def silver_of(spark: SparkSession, data_dir: str) -> Selection:
     """The clean readings. An extract has no silver table, so they are picked from bronze."""
     return Selection(open_table(spark, data_dir, "sensor_events"), clean_readings)

@@ -15,6 +15,7 @@ STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
 
 SENSORS = ("temperature", "vibration", "pressure")
+RECORD_KEY = ("partition_no", "msg_offset")
 WINDOW_KEY = ("device_id", "window_start", "window_end")
 # Saved forests refer to a feature by its position here.
 FEATURES = ("temp_avg_5m", "temp_std_5m", "vib_avg_5m", "pressure_avg_5m")
@@ -46,6 +47,9 @@ TOPIC_RECORD = declare(
 KEYED_RECORD = declare(TOPIC_RECORD, target_partition=INT)
 ROUTED_RECORD = declare(TOPIC_RECORD, rule_id=LONG, matching_rules=LONG, target_topic=STRING)
 REJECTED_RECORD = declare(TOPIC_RECORD, reason=STRING)
+CORRECTION = declare(
+    correction_id=LONG, partition_no=INT, msg_offset=LONG, msg_value=BINARY, submitted_at=TIMESTAMP
+)
 
 ENRICHED_EVENT = declare(
     device_id=STRING,
@@ -108,3 +112,14 @@ TRAINING_RESULT = declare(
     **dict.fromkeys(("auc", "accuracy", "precision", "recall"), DOUBLE),
 )
 TRAINING_RUN = declare(TRAINING_RESULT, model_name=STRING, candidates=STRING, trained_at=TIMESTAMP)
+CHALLENGE_RESULT = declare(
+    champion_auc=DOUBLE,
+    challenger_auc=DOUBLE,
+    promoted=BOOLEAN,
+    challenger_version=LONG,
+    num_trees=INT,
+    max_depth=INT,
+)
+CHALLENGE = declare(
+    CHALLENGE_RESULT, model_name=STRING, champion_version=LONG, tested_from=TIMESTAMP
+)

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gaugewell.functions.logic import all_of
+from gaugewell.functions.times import utc_date
+from gaugewell.schemas import DAY_COLUMN
 from gaugewell.sources.protocols import OpenWriter
 from gaugewell.sources.time_span import TimeSpan
 
@@ -17,7 +19,8 @@ class CatalogTable:
     """A named table that serves as `Source`, `Sink` and `KeyedTable`.
 
     Any `table_format` will do for appending and reading. Changing stored rows needs one that
-    supports MERGE INTO, such as Delta Lake or Iceberg.
+    supports MERGE INTO, such as Delta Lake or Iceberg. `dated_by` names the timestamp among the
+    keys by whose UTC day the table is partitioned.
     """
 
     spark: SparkSession
@@ -33,9 +36,7 @@ class CatalogTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        # Streams write from a session of their own, which leaves this one's file listing stale.
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return self._stored().select(self.schema.names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the hours in which `rows` fall."""
@@ -43,7 +44,9 @@ class CatalogTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if self.dated_by is None:
             return self.read()
-        return self.read().where(TimeSpan.of(rows, self.dated_by).holds())
+        span = TimeSpan.of(rows, self.dated_by)
+        near = self._stored().where(span.has_day(F.col(DAY_COLUMN)) & span.holds())
+        return near.select(self.schema.names)
 
     def sql_name(self) -> str:
         """The table's name."""
@@ -55,11 +58,13 @@ class CatalogTable:
 
     def start(self, rows: DataFrame, open_writer: OpenWriter) -> StreamingQuery:
         """Start appending the table's columns of the streaming `rows`."""
-        return open_writer(self._conform(rows)).toTable(self.name, format=self.table_format)
+        writer = open_writer(self._conform(rows))
+        return writer.toTable(self.name, self.table_format, partitionBy=self._partitioning())
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at the stored ones."""
-        self._conform(rows).write.saveAsTable(self.name, self.table_format, mode="append")
+        writer = self._conform(rows).write
+        writer.saveAsTable(self.name, self.table_format, "append", self._partitioning())
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, as a new version of it if it exists."""
@@ -77,8 +82,21 @@ class CatalogTable:
             return
         stored = self.name.rpartition(".")[2]
         same_key = all_of(F.col(f"{stored}.{key}") == F.col(f"fresh.{key}") for key in self.keys)
+        if self.dated_by is not None:
+            same_key &= TimeSpan.of(rows, self.dated_by).has_day(F.col(f"{stored}.{DAY_COLUMN}"))
         merge = self._conform(rows).alias("fresh").mergeInto(self.name, same_key)
         merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
+    def _stored(self) -> DataFrame:
+        # Streams write from a session of their own, which leaves this one's file listing stale.
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def _partitioning(self) -> str | None:
+        return None if self.dated_by is None else DAY_COLUMN
+
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names).to(self.schema)
+        if self.dated_by is None:
+            return rows.select(self.schema.names).to(self.schema)
+        values = StructType([field for field in self.schema if field.name != DAY_COLUMN])
+        return rows.select(values.names).to(values).withColumn(DAY_COLUMN, utc_date(self.dated_by))

@@ -15,6 +15,7 @@ TABLES = {
     "mqtt_messages": schemas.MQTT_MESSAGE,
     "topic_rules": schemas.TOPIC_RULE,
     "raw_topic": schemas.TOPIC_RECORD,
+    "payload_corrections": schemas.CORRECTION,
     "enriched_topic": schemas.TOPIC_RECORD,
     "sensor_events": schemas.READING,
     "device_metrics": schemas.WINDOW_METRICS,

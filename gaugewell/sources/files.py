@@ -42,12 +42,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all; raise `FileExistsError` if it is there."""
-    system, location = locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name; raise `FileExistsError` if that is taken."""
+    system, location = locate(spark, path)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(path)

@@ -6,28 +6,32 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.functions.times import HOUR, floor_time, micros, utc_date
+from gaugewell.functions.times import HOUR, day_of, micros, period_name
 
 
 @dataclass(frozen=True)
 class TimeSpan:
-    """The UTC `days` of some rows, as text, and the starts of their `hours`, in microseconds."""
+    """The UTC `hours` of some rows, by name, and their first and last time in microseconds."""
 
     column: str
-    days: frozenset[str]
-    hours: frozenset[int]
+    hours: frozenset[str]
+    bounds: tuple[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Self:
         """The span of a timestamp column. Its size depends on the calendar, not on the traffic."""
-        hours = rows.select(floor_time(column, HOUR).alias("hour")).dropna().distinct()
-        found = hours.select(utc_date("hour").cast("string"), F.unix_micros("hour")).collect()
-        return cls(column, frozenset(day for day, _ in found), frozenset(hour for _, hour in found))
+        time, hour = F.unix_micros(column), period_name(column, hourly=True)
+        hours, first, last = rows.select(F.collect_set(hour), F.min(time), F.max(time)).first()
+        return cls(column, frozenset(hours), (first, last))
 
     def holds(self) -> Column:
         """Whether a row falls into one of the hours. The outer bounds let a scan skip files."""
         if not self.hours:
             return F.lit(False)
-        bounds = (min(self.hours), max(self.hours) + micros(HOUR))
-        within = F.col(self.column).between(*(F.timestamp_micros(F.lit(n)) for n in bounds))
-        return within & F.unix_micros(floor_time(self.column, HOUR)).isin(*self.hours)
+        first, last = self.bounds[0] - micros(HOUR), self.bounds[1] + micros(HOUR)
+        within = F.col(self.column).between(*(F.timestamp_micros(F.lit(n)) for n in (first, last)))
+        return within & period_name(self.column, hourly=True).isin(*self.hours)
+
+    def has_day(self, day: Column) -> Column:
+        """Whether a date is among the span's days, so that one reset clock adds only one day."""
+        return day.isin([F.lit(name).cast("date") for name in sorted(set(map(day_of, self.hours)))])

@@ -1,11 +1,12 @@
 """Atomic merges into plain Parquet folders, for clusters without a table format that has MERGE.
 
-Every write goes to a new folder, split by UTC day. A small numbered file then lists the folders
-that make up the table, and readers follow the highest number. So they see the table wholly before
-or after a write, and a merge rewrites only the days that it touches::
+Every write goes to a new folder, split by UTC day or hour. A small numbered file then lists the
+folders that make up the table, and readers follow the highest number. So they see the table wholly
+before or after a write, and a merge rewrites only the days or hours that it touches::
 
     versions/7.json
     data/write=3f2a.../utc_day=2025-03-11/part-....parquet
+    data/write=90c1.../utc_day=2025-03-12T07/part-....parquet
 
 Nothing is ever deleted; `superseded` lists the folders that a retention policy may expire.
 """
@@ -13,7 +14,7 @@ Nothing is ever deleted; `superseded` lists the folders that a retention policy
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Sequence, Set
 from dataclasses import dataclass
 
 from pyspark.errors import SparkRuntimeException
@@ -21,14 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugewell.functions.times import utc_date
+from gaugewell.functions.times import day_of, period_name
 from gaugewell.schemas import DAY_COLUMN, STRING, declare
 from gaugewell.sources import files
 from gaugewell.sources.time_span import TimeSpan
 
 _UNDATED = "undated"
-# Each task writes one file per day. Rows of more days than this are worth a shuffle by day first.
-_FEW_DAYS = 14
+# Each task writes one file per folder. Rows of more folders than this are worth a shuffle first.
+_FEW_FOLDERS = 14
 
 
 class AmbiguousMerge(ValueError):
@@ -39,7 +40,8 @@ class AmbiguousMerge(ValueError):
 class VersionedTable:
     """A `KeyedTable` in a folder, for one writer at a time.
 
-    `dated_by` names the timestamp among the keys by whose day the rows are filed.
+    `dated_by` names the timestamp among the keys by whose day the rows are filed. A table that gets
+    small merges all day long should be `hourly`, which can be switched at any time.
     """
 
     spark: SparkSession
@@ -47,6 +49,7 @@ class VersionedTable:
     schema: StructType
     keys: tuple[str, ...]
     dated_by: str | None = None
+    hourly: bool = False
 
     def __post_init__(self) -> None:
         if self.dated_by not in (None, *self.keys):
@@ -58,7 +61,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result stays the same when the table changes later."""
-        return self._scan_all().drop(DAY_COLUMN)
+        return self._scan(self._folders()).drop(DAY_COLUMN)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the hours in which `rows` fall."""
@@ -66,12 +69,11 @@ class VersionedTable:
         if not stored or self.dated_by is None:
             return self._scan(stored).drop(DAY_COLUMN)
         span = TimeSpan.of(rows, self.dated_by)
-        of_those_days = self._scan(folder for folder in stored if _day_of(folder) in span.days)
-        return of_those_days.where(span.holds()).drop(DAY_COLUMN)
+        return self._scan(_overlapping(stored, span.hours)).where(span.holds()).drop(DAY_COLUMN)
 
     def sql_name(self) -> str:
-        """A temporary view, with the day column, that follows this session's writes."""
-        self._scan_all().createOrReplaceTempView(self._view_name())
+        """A catalog view, with the day column, that every later write points at its version."""
+        self._point_view(self._folders())
         return self._view_name()
 
     def append(self, rows: DataFrame) -> None:
@@ -92,12 +94,10 @@ class VersionedTable:
         """
         version, stored = self._current()
         written = self._write(rows)
-        days = {_day_of(folder) for folder in written}
-        touched = {folder for folder in stored if _day_of(folder) in days}
-        if touched:
+        if touched := _overlapping(stored, set(map(_period_of, written))):
             kept = _unmatched(self._scan(touched), self._scan(written), self.keys)
             try:
-                written |= self._write(kept, regroup=len(days) > _FEW_DAYS)
+                written |= self._write(kept, regroup=len(written) > _FEW_FOLDERS)
             except SparkRuntimeException as error:
                 if error.getCondition() != "USER_RAISED_EXCEPTION":
                     raise
@@ -114,13 +114,13 @@ class VersionedTable:
     def _day(self) -> Column:
         if self.dated_by is None:
             return F.lit(_UNDATED)
-        return F.coalesce(utc_date(self.dated_by).cast("string"), F.lit(_UNDATED))
+        return F.coalesce(period_name(self.dated_by, self.hourly), F.lit(_UNDATED))
 
     def _write(self, rows: DataFrame, regroup: bool = False) -> set[str]:
         filed = rows.select(self.schema.names).to(self.schema).withColumn(DAY_COLUMN, self._day())
         # Only adaptive execution would split up a crowded day again.
         is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        if regroup and self.dated_by and is_adaptive:
+        if (regroup or self.hourly) and self.dated_by and is_adaptive:
             filed = filed.hint("rebalance", DAY_COLUMN)
         write = f"write={uuid.uuid4().hex}"
         filed.write.partitionBy(DAY_COLUMN).parquet(f"{self.path}/data/{write}")
@@ -139,11 +139,11 @@ class VersionedTable:
         reader = self.spark.read.schema(declare(schema, write=STRING))
         return reader.option("basePath", f"{self.path}/data").parquet(*paths).drop("write")
 
-    def _scan_all(self) -> DataFrame:
+    def _folders(self) -> set[str]:
         version, stored = self._current()
         if version == 0:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._scan(stored)
+        return stored
 
     def _current(self) -> tuple[int, set[str]]:
         """The highest version, 0 if none, and its folders. Versions have no gaps, so bisect."""
@@ -158,7 +158,16 @@ class VersionedTable:
     def _publish(self, version: int, folders: set[str]) -> None:
         files.publish_text(self.spark, self._version_file(version), json.dumps(sorted(folders)))
         if self.spark.catalog.tableExists(self._view_name()):
-            self.sql_name()
+            self._point_view(folders)
+
+    def _point_view(self, folders: set[str]) -> None:
+        fields, data = declare(self.schema, **{DAY_COLUMN: STRING}), f"{self.path}/data"
+        if folders:
+            source = f"parquet.`{data}/{{{','.join(sorted(folders))}}}` WITH (basePath = {data!r})"
+            query = f"SELECT {', '.join(fields.names)} FROM {source}"
+        else:
+            query = f"SELECT inline(CAST(array() AS array<{fields.simpleString()}>))"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view_name()} AS {query}")
 
     def _has_version(self, version: int) -> bool:
         return files.exists(self.spark, self._version_file(version))
@@ -167,7 +176,7 @@ class VersionedTable:
         return f"{self.path}/versions/{version}.json"
 
     def _view_name(self) -> str:
-        return f"table_{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}"
+        return f"default.table_{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}"
 
 
 def _unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -179,5 +188,12 @@ def _unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     return target.join(counted, list(keys), "left").where(is_kept)
 
 
-def _day_of(folder: str) -> str:
+def _overlapping(folders: set[str], periods: Set[str]) -> set[str]:
+    """The folders that share time with any of these days or hours."""
+    days = set(map(day_of, periods))
+    named = ((folder, _period_of(folder)) for folder in folders)
+    return {folder for folder, at in named if at in periods or at in days or day_of(at) in periods}
+
+
+def _period_of(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -43,6 +43,24 @@ def test_merge_rewrites_only_the_days_that_it_touches(warehouse, scored):
     assert scores.read_near(scored(window("fan"))).inputFiles() == [untouched]
 
 
+def test_an_hourly_table_rewrites_only_the_hours_that_a_merge_touches(warehouse, scored):
+    scores = replace(warehouse, hourly=True).scores
+    scores.replace(scored(window(), window(minute=60), window(minute=120)))
+    before = set(scores.read().inputFiles())
+    scores.merge(scored(window(minute=60, is_anomaly=1)))
+    (rewritten,) = before - set(scores.read().inputFiles())
+    assert "2025-03-09T01" in rewritten
+    assert len(scores.read_near(scored(window("fan"))).inputFiles()) == 1
+
+
+def test_daily_and_hourly_writers_can_take_turns(warehouse, scored):
+    for turn, hourly in enumerate([False, True, False]):
+        rows = [window(scored_at=at(turn)), window("fan", 60 * turn)]
+        replace(warehouse, hourly=hourly).scores.merge(scored(*rows))
+    fans = [window("fan", 60 * turn) for turn in range(3)]
+    assert_same(warehouse.scores.read(), scored(window(scored_at=at(2)), *fans))
+
+
 def test_repeated_keys_fail_a_merge_only_if_they_match(warehouse, scored):
     scores = warehouse.scores
     scores.merge(scored(window()))
@@ -104,10 +122,9 @@ def test_a_merge_can_be_previewed(scored):
 def test_a_catalog_table_is_created_by_its_first_merge_and_leaves_later_ones_to_its_format(
     spark, scored
 ):
-    scores = CatalogTable(spark, "default.first_merge", SCORED_WINDOW, "parquet", WINDOW_KEY)
+    scores = CatalogTable(spark, "first_merge", SCORED_WINDOW, "parquet", WINDOW_KEY, "window_end")
     scores.merge(scored(window(), window(minute=DAY)))
-    by_day = replace(scores, dated_by="window_end")
-    assert_same(by_day.read_near(scored(window("fan"))), scored(window()))
+    assert_same(scores.read_near(scored(window("fan"))), scored(window()))
     with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
         scores.merge(scored(window()))
 
