@@ -1,5 +1,6 @@
 """Simple models to hold the forest and its label against."""
 
+import logging
 import math
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from gaugewell.ml.training_set import with_class_weight
 from gaugewell.operators.frames import literal_rows
 from gaugewell.schemas import DOUBLE, FEATURES, STRING, WINDOW_KEY, declare
 
+log = logging.getLogger(__name__)
+
 _TERM = declare(term=STRING, feature_mean=DOUBLE, feature_std=DOUBLE, odds_ratio=DOUBLE)
 # An unlucky start leaves a cluster empty or spends it on a few outliers. Then another is tried.
 _CLUSTERING_ATTEMPTS = 4
@@ -57,6 +60,8 @@ def operating_modes(metrics: DataFrame, modes: int = 3, seed: int = SEED) -> Dat
         tried.append(KMeans(k=modes, seed=seed + attempt, maxIter=200, tol=1e-3).fit(examples))
         if _variance_left(tried[-1]) <= _ACCEPTED_SHARE_OF_VARIANCE * variance:
             break
+    else:
+        log.warning("no start gave %d clear modes; the best may have empty or loose ones", modes)
     model = min(tried, key=_variance_left)
     sizes = model.summary.clusterSizes
     by_size = sorted(range(modes), key=lambda cluster: -sizes[cluster])

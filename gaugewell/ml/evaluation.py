@@ -32,19 +32,13 @@ def confusion_counts(predicted: Column) -> list[Column]:
     ]
 
 
-def labels_by_score(
-    labelled: DataFrame, by: Sequence[str] = (), windows: Column | int = 1, bounded: bool = False
-) -> DataFrame:
-    """The `running_totals` of `positives` and `negatives` over `anomaly_score`.
-
-    Each row stands for `windows` windows.
-    """
-    label = F.col("label")
-    amounts = {"positives": label * windows, "negatives": (1 - label) * windows}
-    return running_totals(labelled.withColumns(amounts), "anomaly_score", [*amounts], by, bounded)
+def labels_by_score(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `running_totals` of `positives` and `negatives` over `anomaly_score`."""
+    amounts = {"positives": F.col("label"), "negatives": 1 - F.col("label")}
+    return running_totals(labelled.withColumns(amounts), "anomaly_score", [*amounts], by)
 
 
-def judge_scores(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+def judge_scores(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group of `labels_by_score`, the area under the ROC curve and the quality of the verdicts.
 
     The area is the share of positive-negative pairs in the right order, ties counting half, and

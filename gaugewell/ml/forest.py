@@ -1,22 +1,19 @@
-"""A saved decision forest, as columns that score windows.
+"""A decision forest given as one row per tree node, as columns that score and explain windows.
 
-Forests are stored as one row per tree node. Spark ML cannot be handed such a table, and tens of
-thousands of nodes are too many for a CASE expression, so each Arrow batch of windows goes down the
-trees together, one level at a time, in NumPy.
+Spark ML cannot be handed such a table, and tens of thousands of nodes are too many for a CASE
+expression, so each Arrow batch of windows goes down the trees together, level by level, in NumPy.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple, Self
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from gaugewell.schemas import DOUBLE, FEATURES, TREE_NODE, declare
 
@@ -36,6 +33,13 @@ class ForestSize(NamedTuple):
     max_depth: int
 
 
+class Scorer(Protocol):
+    """A forest in either of its forms: node rows, or a model of Spark ML."""
+
+    def with_score(self, rows: DataFrame, name: str = "anomaly_score") -> DataFrame:
+        """Add the probability of label 1 to rows without a null or NaN feature."""
+
+
 @dataclass(frozen=True, eq=False)
 class Forest:
     """Trees with the columns of `TREE_NODE`.
@@ -56,19 +60,9 @@ class Forest:
             raise LookupError("the model's trees are missing")
         return cls(fetched.sort_values(["tree_no", "node_no"], ignore_index=True))
 
-    def to_rows(self, spark: SparkSession) -> DataFrame:
-        """The node rows from which `load` restores this forest."""
-        return spark.createDataFrame(pa.table(self.nodes), TREE_NODE)
-
-    def cut(self, size: ForestSize) -> Self:
-        """The first trees of this forest, with the nodes at the given depth turned into leaves."""
-        roots, children = self._links()
-        levels = [roots[: size.num_trees]]
-        for _ in range(size.max_depth):
-            levels.append(np.unique(children[levels[-1]]))
-        nodes = self.nodes.copy()
-        nodes.loc[levels[-1], ["feature_no", "left_no", "right_no"]] = LEAF
-        return type(self)(nodes.iloc[np.unique(np.concatenate(levels))].reset_index(drop=True))
+    def with_score(self, rows: DataFrame, name: str = "anomaly_score") -> DataFrame:
+        """Add the `score` to rows without a null or NaN feature."""
+        return rows.withColumn(name, self.score())
 
     def score(self) -> Column:
         """The probability of label 1 for rows without a null or NaN feature."""
@@ -80,22 +74,6 @@ class Forest:
 
         return mean_leaf_value(*FEATURES)
 
-    def scores_when_cut(self, sizes: Sequence[ForestSize]) -> Column:
-        """An array of the scores that the forest gives when `cut` to each size, from one walk."""
-        paths, values = self._walker(), self._values()
-        tree_counts, depths = zip(*sizes)
-
-        @F.pandas_udf(ArrayType(DOUBLE))
-        def mean_values_at_depths(*features: pd.Series) -> pd.Series:
-            totals = np.zeros((len(depths), len(features[0])))
-            for tree_no, path in enumerate(paths(features)):
-                for total, trees, depth in zip(totals, tree_counts, depths):
-                    if tree_no < trees:
-                        total += values[path[min(depth, len(path) - 1)]]
-            return pd.Series(list(totals.T / tree_counts))
-
-        return mean_values_at_depths(*FEATURES)
-
     def base_score(self) -> float:
         """The score of a window about which nothing is known: the mean value of the roots."""
         return float(self._values()[self.nodes.node_no == 0].mean())

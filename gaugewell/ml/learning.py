@@ -1,33 +1,29 @@
-"""Fitting class-weighted random forests with Spark ML, at a cost that hardly grows with the data.
-
-Spark ML's trees only ever see which of 32 bins each feature falls into, yet they keep every row in
-memory and pass over all of them for each level. Here the windows are binned and counted first. The
-forest then learns from the occupied *cells*, at most 32^4 per label, each weighted by its windows.
-Every window counts, and the windows themselves are only scanned, never cached.
-"""
+"""Fitting class-weighted random forests to labelled windows with Spark ML."""
 
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugewell.functions.numbers import SEED
-from gaugewell.ml.forest import Forest, ForestSize
+from gaugewell.functions.numbers import SEED, uniform
+from gaugewell.ml.forest import ForestSize
 from gaugewell.ml.training_set import LabelCounts, MissingLabel
-from gaugewell.operators.frames import with_bin
-from gaugewell.schemas import FEATURES
-from gaugewell.sources.shared import cut_lineage, new_folder
+from gaugewell.schemas import FEATURES, WINDOW_KEY
+from gaugewell.sources.shared import cut_lineage
 
-BINS = 32
-_CELLS_PER_TASK = 8_000
+# A tree of depth ten then has some thousands of windows for each leaf, and more add little.
+MAX_TRAINING_ROWS = 5_000_000
+
+_ROWS_PER_TASK = 20_000
 
 # The columns that are needed of the node table in which Spark ML saves a forest.
 _SAVED_NODES = """
@@ -40,93 +36,80 @@ _SAVED_NODES = """
 
 
 @dataclass(frozen=True)
-class Cells:
-    """Counted `windows` per label and combination of bins, and each feature's bin edges.
-
-    A cell's features are the upper edges of its bins. Forests fitted here split only at edges, so
-    they give a cell exactly the score of each of its windows.
-    """
+class FittedForest:
+    """A Spark ML pipeline from the four feature columns to `probability`."""
 
-    rows: DataFrame
-    edges: dict[str, list[float]]
-    occupied: int
+    model: PipelineModel
 
     @classmethod
-    def of(cls, labelled: DataFrame, edges: dict[str, list[float]], *apart: str) -> Self:
-        """Count the windows, separately for each value of the columns `apart`."""
-        bins = {name: f"bin_of_{name}" for name in FEATURES}
-        for name in FEATURES:
-            labelled = with_bin(labelled, bins[name], name, edges[name])
-        grouped = labelled.groupBy(*bins.values(), "label", *apart)
-        tops = (_bin_tops(edges[name])[F.col(bins[name])].alias(name) for name in FEATURES)
-        counted = grouped.agg(*tops, F.count("*").alias("windows"))
-        saved = cut_lineage(counted.drop(*bins.values()))
-        return cls(saved, edges, saved.count())
-
-    def where(self, condition: Column) -> Self:
-        """The cells that meet `condition`. `occupied` stays as an upper bound of their number."""
-        return replace(self, rows=self.rows.where(condition))
-
-
-def bin_edges(labelled: DataFrame) -> dict[str, list[float]]:
-    """Quantiles of each feature, half from each label so that the rare one is resolved too."""
-    per_label = BINS // 2
-    shares = [step / per_label for step in range(1, per_label)]
-    quantiles = (F.percentile_approx(name, shares, 1_000).alias(name) for name in FEATURES)
-    labels = labelled.groupBy("label").agg(*quantiles).collect()
-    if not labels:
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The forest that `save` wrote to `path`."""
+        return cls(PipelineModel.read().session(spark).load(path))
+
+    @property
+    def size(self) -> ForestSize:
+        """The parameters with which the forest was fitted."""
+        trees = self.model.stages[-1]
+        return ForestSize(trees.getNumTrees, trees.getMaxDepth())
+
+    def with_score(self, rows: DataFrame, name: str = "anomaly_score") -> DataFrame:
+        """Add the probability of label 1 to rows without a null or NaN feature."""
+        score = vector_to_array("probability")[1].alias(name)
+        return self.model.transform(rows).select(*rows.columns, score)
+
+    def save(self, spark: SparkSession, path: str) -> DataFrame:
+        """Write a new folder that `PipelineModel.load` reads, and return the trees as node rows."""
+        self.model.save(path)
+        saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/stages/1_*/data")
+        return saved.select("treeID", "nodeData.*").select(
+            F.col("treeID").alias("tree_no"),
+            F.col("id").alias("node_no"),
+            F.col("split.featureIndex").alias("feature_no"),
+            F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+            F.col("leftChild").alias("left_no"),
+            F.col("rightChild").alias("right_no"),
+            F.get("impurityStats", 0).alias("weight_0"),
+            F.get("impurityStats", 1).alias("weight_1"),
+        )
+
+
+def training_examples(
+    labelled: DataFrame, counts: LabelCounts, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
+    """The windows with the class `weight` of `counts`, saved once for any number of fits.
+
+    Of more than `max_training_rows` windows, about that many are drawn by a hash of their keys.
+    """
+    available = labelled.count()
+    if not available:
         raise MissingLabel("there are no windows to learn from")
-    return {name: sorted({edge for label in labels for edge in label[name]}) for name in FEATURES}
-
-
-def learn_forest(labelled: DataFrame, counts: LabelCounts, size: ForestSize) -> Forest:
-    """A forest fitted to all of the `labelled` windows, with the class weights of `counts`."""
-    return fit_cells(Cells.of(labelled, bin_edges(labelled)), counts, size)
-
-
-def fit_cells(
-    cells: Cells, counts: LabelCounts, size: ForestSize, seed: int = SEED, fits_at_once: int = 1
-) -> Forest:
-    """A forest fitted to `cells`. Each tree draws its bootstrap sample from the cells."""
-    spark = cells.rows.sparkSession
-    # Every task sends statistics for every open node, so more tasks than cores only add work.
-    cores = spark.sparkContext.defaultParallelism / fits_at_once
-    tasks = math.ceil(min(cells.occupied / _CELLS_PER_TASK, cores))
-    united = cells.rows.repartition(tasks, *FEATURES).groupBy(*FEATURES, "label")
-    # Bootstrap draws follow the row order, so a fixed layout makes the fit repeatable.
-    ordered = united.agg(F.sum("windows").alias("windows")).sortWithinPartitions(*FEATURES, "label")
-    examples = ordered.select(
-        array_to_vector(F.array(*FEATURES)).alias("features"),
-        F.col("label").alias("label", metadata={"ml_attr": {"type": "binary"}}),
-        (F.col("windows") * counts.class_weight()).alias("weight"),
-    )
+    drawn = labelled.where(uniform(F.lit("sample"), *WINDOW_KEY) * available < max_training_rows)
+    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "binary"}})
+    examples = drawn.select(*WINDOW_KEY, *FEATURES, label, counts.class_weight().alias("weight"))
+    # Bootstrap draws follow the layout, so it must depend on nothing but the rows.
+    tasks = math.ceil(min(available, max_training_rows) / _ROWS_PER_TASK)
+    return cut_lineage(examples.repartition(tasks, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY))
+
+
+def fit_forest(examples: DataFrame, size: ForestSize, seed: int = SEED) -> FittedForest:
+    """A forest fitted to some or all of the `training_examples`."""
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     learner = RandomForestClassifier(
         numTrees=size.num_trees,
         maxDepth=size.max_depth,
-        maxBins=BINS,
         weightCol="weight",
         cacheNodeIds=True,
         seed=seed,
     )
-    return _split_at_edges(forest_of(spark, learner.fit(examples)), cells.edges)
-
-
-def forest_of(spark: SparkSession, model: RandomForestClassificationModel) -> Forest:
-    """The trees of a Spark ML model over the four features, ready to be scored or registered."""
-    folder = new_folder(spark, "fitted-forest")
-    model.save(folder)
-    saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    nodes = saved.select(
-        F.col("treeID").alias("tree_no"),
-        F.col("id").alias("node_no"),
-        F.col("split.featureIndex").alias("feature_no"),
-        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-        F.col("leftChild").alias("left_no"),
-        F.col("rightChild").alias("right_no"),
-        F.get("impurityStats", 0).alias("weight_0"),
-        F.get("impurityStats", 1).alias("weight_1"),
-    )
-    return Forest.load(nodes)
+    model = Pipeline(stages=[assembler, learner]).fit(examples)
+    # The training summary holds the whole session, which would travel with every scoring task.
+    model.stages[-1]._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return FittedForest(model)
+
+
+def learn_forest(labelled: DataFrame, counts: LabelCounts, size: ForestSize) -> FittedForest:
+    """A forest fitted to the `labelled` windows, with the class weights of `counts`."""
+    return fit_forest(training_examples(labelled, counts), size)
 
 
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
@@ -134,18 +117,3 @@ def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [fit.result() for fit in started]
-
-
-def _bin_tops(edges: list[float]) -> Column:
-    """Each bin's upper edge and, for the open last one, a value with room for a split below."""
-    return F.lit(np.array([*edges, math.nextafter(edges[-1], math.inf, steps=2)]))
-
-
-def _split_at_edges(forest: Forest, edges: dict[str, list[float]]) -> Forest:
-    """Move each threshold, found halfway between two bins' tops, to the edge between the bins."""
-    nodes = forest.nodes.copy()
-    for feature_no, name in enumerate(FEATURES):
-        splits = nodes.feature_no == feature_no
-        below = np.searchsorted(edges[name], nodes.threshold[splits], side="right") - 1
-        nodes.loc[splits, "threshold"] = np.take(edges[name], below)
-    return Forest(nodes)

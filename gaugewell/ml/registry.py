@@ -1,16 +1,22 @@
-"""The model registry: numbered versions, their aliases and their trees."""
+"""The model registry: numbered versions, their aliases and their trees.
+
+A version that was trained here is a saved Spark ML pipeline, which plain Spark can load from the
+`model_path` in its row. Its trees are also kept as node rows, the only form that adopted versions
+have.
+"""
 
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell.functions.numbers import finite
 from gaugewell.functions.times import instant
-from gaugewell.ml.forest import Forest, ForestSize
+from gaugewell.ml.forest import Forest, Scorer
+from gaugewell.ml.learning import FittedForest
 from gaugewell.operators.frames import literal_rows
 from gaugewell.schemas import DOUBLE, FEATURES, INT, MODEL_VERSION, STRING, TREE_NODE, declare
 from gaugewell.sources import files
@@ -21,7 +27,8 @@ CHAMPION = "champion"
 
 MODEL_INPUT = declare(**dict.fromkeys(FEATURES, DOUBLE))
 MODEL_OUTPUT = declare(is_anomaly=INT, anomaly_score=DOUBLE)
-_REGISTERED_VERSION = declare(MODEL_VERSION, input_schema=STRING, output_schema=STRING)
+_SAVED_WITH_MODEL = ("model_path", "input_schema", "output_schema")
+_REGISTERED_VERSION = declare(MODEL_VERSION, **dict.fromkeys(_SAVED_WITH_MODEL, STRING))
 
 
 class Promotion(StrEnum):
@@ -41,19 +48,19 @@ def has_alias(alias: str) -> Column:
     return F.array_contains("aliases", alias).eqNullSafe(True)
 
 
-def resolve_alias(versions: DataFrame, model_name: str, alias: str = CHAMPION) -> int:
-    """The `version_id` that a model's alias points at; raises `LookupError` if there is none."""
+def resolve_alias(versions: DataFrame, model_name: str, alias: str = CHAMPION) -> Row:
+    """The version that a model's alias points at; raises `LookupError` if there is none."""
     version = versions.where((F.col("model_name") == model_name) & has_alias(alias)).first()
     if version is None:
         raise LookupError(f"no version of model {model_name!r} has the alias {alias!r}")
-    return version.version_id
+    return version
 
 
 def load_forest(
     versions: DataFrame, nodes: DataFrame, model_name: str, alias: str = CHAMPION
 ) -> Forest:
     """The forest behind an alias, from a table of versions and a table of all their nodes."""
-    version_id = resolve_alias(versions, model_name, alias)
+    version_id = resolve_alias(versions, model_name, alias).version_id
     return Forest.load(nodes.where(F.col("version_id") == version_id))
 
 
@@ -90,34 +97,41 @@ class ModelRegistry:
         """Fill a new registry with the versions of another and, if given, their trees."""
         if nodes is not None:
             nodes.write.partitionBy("version_id").parquet(f"{self.path}/model_nodes")
-        unknown = dict.fromkeys(("input_schema", "output_schema"), F.lit(None).cast("string"))
+        unknown = dict.fromkeys(_SAVED_WITH_MODEL, F.lit(None).cast("string"))
         self.versions.merge(versions.withColumns(unknown))
 
     def register(
         self,
         model_name: str,
-        forest: Forest,
-        size: ForestSize,
+        forest: FittedForest,
         env: str,
         test_auc: float | None,
         now: datetime | None = None,
     ) -> int:
-        """Save `forest` as the model's next version, without an alias, and return its number."""
+        """Save `forest` as the model's next version, without an alias, and return its number.
+
+        Raises `ValueError` if a tree has learned from no window, as happens with a handful of them.
+        """
         newest = None
         if self.versions.exists():
             (newest,) = self._versions_of(model_name).select(F.max(version_number())).first()
         number, version_id = (newest or 0) + 1, uuid.uuid4().int % 2**63
-        # The trees go first, so that a version is never listed without them.
-        self._trees(version_id).append(forest.to_rows(self.spark))
+        # The model goes first, so that a version is never listed without it.
+        model_path = f"{self.path}/models/{version_id}"
+        nodes = forest.save(self.spark, model_path)
+        if not nodes.where(F.col("weight_0") + F.col("weight_1") <= 0).isEmpty():
+            raise ValueError("the forest has a node without training weight, which has no score")
+        self._trees(version_id).append(nodes)
         row = {
             "version_id": version_id,
             "model_name": model_name,
             "model_version": str(number),
             "aliases": [],
             "env": env,
-            **size._asdict(),
+            **forest.size._asdict(),
             "test_auc": test_auc,
             "created_at": instant(now),
+            "model_path": model_path,
             "input_schema": MODEL_INPUT.json(),
             "output_schema": MODEL_OUTPUT.json(),
         }
@@ -131,33 +145,57 @@ class ModelRegistry:
 
         Other aliases stay where they are. Raises `LookupError` if the named model has no version.
         """
-        versions = self.versions.read()
-        candidates = versions if model_name is None else self._versions_of(model_name)
+        candidates = self.versions.read() if model_name is None else self._versions_of(model_name)
         planned = promotions(candidates, rule)
         models, moves = planned.select(F.count("*"), F.count_if("moved")).first()
         if model_name is not None and not models:
             raise LookupError(f"model {model_name!r} has no version to promote")
         if moves:
-            targets = planned.where("moved").select(
-                F.col("model_name").alias("promoted"), "champion_version_id"
-            )
-            is_newest = F.col("version_id") == F.col("champion_version_id")
-            aliases = (
-                F.when(is_newest, F.array_append("aliases", CHAMPION))
-                .when(~is_newest, F.array_remove("aliases", CHAMPION))
-                .otherwise(F.col("aliases"))
-            )
-            paired = versions.join(targets, F.equal_null("model_name", "promoted"), "left")
-            self.versions.replace(paired.withColumn("aliases", aliases))
+            self._move_champions(planned.where("moved").select("model_name", "champion_version"))
         return planned
 
-    def load(self, model_name: str, alias: str = CHAMPION) -> Forest:
+    def crown(self, model_name: str, number: int) -> None:
+        """Make this version the model's champion; raises `LookupError` if it doesn't exist."""
+        chosen = self._versions_of(model_name).where(version_number() == number)
+        if chosen.isEmpty():
+            raise LookupError(f"model {model_name!r} has no version {number}")
+        self._move_champions(chosen.select("model_name", version_number()))
+
+    def resolve(self, model_name: str, alias: str = CHAMPION) -> Row:
+        """The version behind an alias; raises `LookupError` if there is none."""
+        return resolve_alias(self.versions.read(), model_name, alias)
+
+    def predecessor(self, version: Row) -> Row:
+        """The model's latest earlier version that has trees; raises `LookupError` if none has."""
+        is_earlier = version_number() < int(version.model_version)
+        earlier = self._versions_of(version.model_name).where(is_earlier)
+        for candidate in earlier.orderBy(version_number().desc()).toLocalIterator():
+            if files.exists(self.spark, self._trees(candidate.version_id).path):
+                return candidate
+        raise LookupError(f"model {version.model_name!r} has no earlier version with trees")
+
+    def load(self, model_name: str, alias: str = CHAMPION) -> Scorer:
         """The forest behind an alias; raises `LookupError` if the alias or trees are missing."""
-        trees = self._trees(resolve_alias(self.versions.read(), model_name, alias))
+        return self.load_version(self.resolve(model_name, alias))
+
+    def load_version(self, version: Row) -> Scorer:
+        """The forest of a row of `versions`; raises `LookupError` if its trees are missing."""
+        if version.model_path is not None:
+            return FittedForest.load(self.spark, version.model_path)
+        trees = self._trees(version.version_id)
         if not files.exists(self.spark, trees.path):
-            raise LookupError(f"the trees of {model_name}@{alias} are missing")
+            raise LookupError(f"the trees of version {version.model_version} are missing")
         return Forest.load(trees.read())
 
+    def _move_champions(self, targets: DataFrame) -> None:
+        """Move the alias in one write, given rows of a model's name and its champion's number."""
+        is_chosen = version_number() == F.col("chosen")
+        others = F.array_remove("aliases", CHAMPION)
+        aliases = F.when(is_chosen, F.array_append(others, CHAMPION)).when(~is_chosen, others)
+        same_model = F.equal_null("model_name", "promoted")
+        paired = self.versions.read().join(targets.toDF("promoted", "chosen"), same_model, "left")
+        self.versions.replace(paired.withColumn("aliases", aliases.otherwise(F.col("aliases"))))
+
     def _versions_of(self, model_name: str) -> DataFrame:
         return self.versions.read().where(F.col("model_name") == model_name)
 

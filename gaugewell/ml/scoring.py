@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.functions.logic import all_of
-from gaugewell.ml.forest import Forest
+from gaugewell.ml.forest import Forest, Scorer
 from gaugewell.operators.frames import evaluate_once
 from gaugewell.schemas import FEATURES, METRICS, WINDOW_KEY
 
@@ -23,20 +23,23 @@ def verdict(score: Column) -> Column:
     return (score > 0.5).cast("int")
 
 
-def score_windows(metrics: DataFrame, forest: Forest) -> DataFrame:
+def score_windows(metrics: DataFrame, forest: Scorer) -> DataFrame:
     """The scorable windows with their `is_anomaly` and `anomaly_score`."""
-    scored = evaluate_once(metrics.where(is_scorable()), "anomaly_score", forest.score())
+    scorable = metrics.select(*WINDOW_KEY, *METRICS).where(is_scorable())
+    scored = evaluate_once(forest.with_score(scorable), "anomaly_score", F.col("anomaly_score"))
     is_anomaly = verdict(F.col("anomaly_score")).alias("is_anomaly")
     return scored.select(*WINDOW_KEY, *METRICS, is_anomaly, "anomaly_score")
 
 
-def flagged_windows(metrics: DataFrame, forest: Forest) -> DataFrame:
+def flagged_windows(metrics: DataFrame, forest: Scorer) -> DataFrame:
     """The windows that the forest takes for anomalies, with their `anomaly_score`."""
     return score_windows(metrics, forest).where(F.col("is_anomaly") == 1).drop("is_anomaly")
 
 
 def report_unscorable(metrics: DataFrame) -> int:
     """Count and log the windows that `score_windows` has to leave out."""
+    # An `Observation` would save this scan, but in Spark 4.1 it leaves the session unserializable,
+    # after which no freshly fitted classifier can score.
     skipped = metrics.where(~is_scorable()).count()
     level = logging.WARNING if skipped else logging.INFO
     log.log(level, "%d windows have a null or NaN feature and cannot be scored", skipped)

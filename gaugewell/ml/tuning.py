@@ -1,30 +1,32 @@
 """Choosing the forest's size by cross-validation, and testing the choice on held-out windows.
 
-Trees are grown independently and from the top down, so the first trees of a large forest, cut off
-at a lesser depth, are a random forest of that smaller size. One fit per fold therefore serves the
-whole grid: four fits in all instead of thirteen.
+Every candidate is fitted on every fold, as `CrossValidator` would. Unlike there, all these fits run
+side by side and each fold's result is kept.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.functions.numbers import SEED
 from gaugewell.ml.evaluation import judge_scores, labels_by_score
-from gaugewell.ml.forest import Forest, ForestSize
-from gaugewell.ml.learning import Cells, bin_edges, fit_cells, side_by_side
-from gaugewell.ml.training_set import LabelCounts, fold_of, with_split
-from gaugewell.operators.frames import union_all
+from gaugewell.ml.forest import ForestSize
+from gaugewell.ml.learning import (
+    MAX_TRAINING_ROWS,
+    FittedForest,
+    fit_forest,
+    side_by_side,
+    training_examples,
+)
+from gaugewell.ml.training_set import LabelCounts, count_labels, fold_of, with_split
 from gaugewell.schemas import WINDOW_KEY
 
-# The test rows form a fold of their own, from which no forest learns.
-_HELD_OUT = -1
-# The results that are kept of the test, with their values when no row was held out.
-_UNTESTED = dict(tp=0, fp=0, tn=0, fn=0, auc=None, accuracy=0.0, precision=0.0, recall=0.0)
+# Each candidate's ROC area on each fold, or None where it has none.
+FoldAreas = dict[ForestSize, list[float | None]]
 
 
 @dataclass(frozen=True)
@@ -43,62 +45,57 @@ class Grid:
 
 @dataclass(frozen=True)
 class TunedForest:
-    """The chosen forest, each candidate's mean ROC area, and the results on the test rows."""
+    """The chosen forest, how every candidate did, and the results on the test rows."""
 
-    forest: Forest
-    size: ForestSize
+    forest: FittedForest
     label_counts: LabelCounts
-    mean_aucs: dict[ForestSize, float | None]
+    fold_aucs: FoldAreas
     test_results: dict[str, float | None]
 
+    @property
+    def mean_aucs(self) -> dict[ForestSize, float | None]:
+        """Each candidate's mean ROC area."""
+        return {size: _mean(areas) for size, areas in self.fold_aucs.items()}
 
-def tune_forest(labelled: DataFrame, grid: Grid = Grid()) -> TunedForest:
-    """Cross-validate the grid on the train split, and fit the best size to all of that split.
 
+def tune_forest(
+    labelled: DataFrame, grid: Grid = Grid(), max_training_rows: int = MAX_TRAINING_ROWS
+) -> TunedForest:
+    """Cross-validate the grid on the train split, and fit the best size to that split.
+
+    `max_training_rows` bounds what the fits see; label counts and the test cover all their rows.
     Ties go to the smaller forest. A fold that lacks a label has no ROC area and is left out of the
     mean. Raises `MissingLabel` unless both labels occur among all the rows.
     """
-    cells, sizes = _cells_by_fold(labelled, grid), grid.sizes()
-    census = cells.rows.groupBy("fold", "label").agg(F.sum("windows").alias("windows")).collect()
-    counts = LabelCounts(*(sum(part.windows for part in census if part.label == n) for n in (0, 1)))
-    filled = sorted({part.fold for part in census} - {_HELD_OUT})
-    validated = filled if len(filled) > 1 else []
-    tested = [_HELD_OUT, *validated]
-
-    def fit_without(fold: int) -> Forest:
-        others = cells.where(~F.col("fold").isin(fold, _HELD_OUT))
-        return fit_cells(others, counts, sizes[-1], grid.seed, fits_at_once=len(tested))
-
-    forests = dict(zip(tested, side_by_side(labelled.sparkSession, fit_without, tested)))
-    results = _judge(cells, forests, sizes)
-    mean_aucs = {size: _mean_auc(results[fold, size] for fold in validated) for size in sizes}
-    best = max(sizes, key=lambda size: mean_aucs[size] or 0)
-    on_test = results.get((_HELD_OUT, best), _UNTESTED)
-    test_results = {name: on_test[name] for name in _UNTESTED}
-    return TunedForest(forests[_HELD_OUT].cut(best), best, counts, mean_aucs, test_results)
-
-
-def _cells_by_fold(labelled: DataFrame, grid: Grid) -> Cells:
-    split, in_train = with_split(labelled, grid.seed), F.col("split") == "train"
-    fold = F.when(in_train, fold_of(WINDOW_KEY, grid.folds, grid.seed)).otherwise(_HELD_OUT)
-    return Cells.of(split.withColumn("fold", fold), bin_edges(split.where(in_train)), "fold")
-
-
-def _judge(
-    cells: Cells, forests: dict[int, Forest], sizes: list[ForestSize]
-) -> dict[tuple[int, ForestSize], Row]:
-    """By fold and size, how the forest that has not seen the fold does on it when cut to size."""
-
-    def scored(fold: int) -> DataFrame:
-        scores = F.posexplode(forests[fold].scores_when_cut(sizes))
-        unseen = cells.rows.where(F.col("fold") == fold)
-        return unseen.select("*", scores.alias("size_no", "anomaly_score"))
-
-    by = ["fold", "size_no"]
-    steps = labels_by_score(union_all(map(scored, forests)), by, F.col("windows"), bounded=True)
-    return {(row.fold, sizes[row.size_no]): row for row in judge_scores(steps, by).collect()}
-
-
-def _mean_auc(results: Iterable[Row]) -> float | None:
-    defined = [result.auc for result in results if result.auc is not None]
-    return fmean(defined) if defined else None
+    counts, split = count_labels(labelled), with_split(labelled, grid.seed)
+    examples = training_examples(split.where(F.col("split") == "train"), counts, max_training_rows)
+    fold_aucs = _cross_validate(examples, grid)
+    best = max(grid.sizes(), key=lambda size: _mean(fold_aucs[size]) or 0)
+    forest = fit_forest(examples, best, grid.seed)
+    tested = forest.with_score(split.where(F.col("split") == "test"))
+    test_results = judge_scores(labels_by_score(tested)).first().asDict()
+    return TunedForest(forest, counts, fold_aucs, test_results)
+
+
+def _cross_validate(examples: DataFrame, grid: Grid) -> FoldAreas:
+    folded = examples.withColumn("fold", fold_of(WINDOW_KEY, grid.folds, grid.seed))
+    mixed = dict(folded.groupBy("fold").agg(F.min("label") < F.max("label")).collect())
+
+    def area(trial: tuple[ForestSize, int]) -> float | None:
+        size, fold = trial
+        if len(mixed) < 2 or not mixed.get(fold):
+            return None
+        forest = fit_forest(folded.where(F.col("fold") != fold), size, grid.seed)
+        unseen = forest.with_score(folded.where(F.col("fold") == fold))
+        exact = BinaryClassificationEvaluator(rawPredictionCol="anomaly_score", numBins=0)
+        return exact.evaluate(unseen)
+
+    trials = list(product(reversed(grid.sizes()), range(grid.folds)))
+    areas = dict(zip(trials, side_by_side(examples.sparkSession, area, trials)))
+    return {size: [areas[size, fold] for fold in range(grid.folds)] for size in grid.sizes()}
+
+
+def _mean(areas: list[float | None]) -> float | None:
+    defined = [area for area in areas if area is not None]
+    # Rounding keeps the order of summation from breaking ties, or from exceeding 1.
+    return round(fmean(defined), 12) if defined else None

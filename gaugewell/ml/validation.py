@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.functions.times import instant
-from gaugewell.ml.forest import Forest, ForestSize
+from gaugewell.ml.forest import ForestSize, Scorer
 from gaugewell.ml.learning import learn_forest, side_by_side
 from gaugewell.ml.scoring import verdict
 from gaugewell.ml.training_set import count_labels, fold_of, with_split
@@ -43,6 +43,6 @@ def unseen_devices(labelled: DataFrame, size: ForestSize, folds: int = 3) -> Dat
     return union_all(side_by_side(labelled.sparkSession, predict, range(folds)))
 
 
-def _predictions(labelled: DataFrame, forest: Forest) -> DataFrame:
-    scored = labelled.withColumn("anomaly_score", forest.score())
+def _predictions(labelled: DataFrame, forest: Scorer) -> DataFrame:
+    scored = forest.with_score(labelled)
     return scored.withColumn("is_anomaly", verdict(F.col("anomaly_score"))).drop(*METRICS)

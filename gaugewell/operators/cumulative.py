@@ -15,11 +15,7 @@ _MAX_BLOCKS = 10_000
 
 
 def running_totals(
-    rows: DataFrame,
-    order: str,
-    amounts: Sequence[str],
-    by: Sequence[str] = (),
-    bounded: bool = False,
+    rows: DataFrame, order: str, amounts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Sum the `amounts` per group of `by` and finite value of `order`, and accumulate them.
 
@@ -28,15 +24,10 @@ def running_totals(
 
     The distinct values are cut into blocks of about equal size. Each block is accumulated on its
     own, starting from the sum of the blocks before it. The cuts are estimates, but they only
-    balance the work and have no effect on the result. Groups that are `bounded`, so that they fit
-    one task however much data there is, are not cut.
+    balance the work and have no effect on the result.
     """
     summed = [F.sum(name).alias(name) for name in amounts]
-    distinct = rows.groupBy(*by, order).agg(*summed)
-    if bounded:
-        return _accumulated(distinct, order, amounts, by)
-
-    blocked = _with_block(cut_lineage(distinct), order)
+    blocked = _with_block(cut_lineage(rows.groupBy(*by, order).agg(*summed)), order)
     blocks = _accumulated(blocked.groupBy(*by, "block").agg(*summed), "block", amounts, by)
     starts = blocks.withColumns({f"{n}_so_far": F.col(f"{n}_so_far") - F.col(n) for n in amounts})
     within = Window.partitionBy(*by, "block").orderBy(order)

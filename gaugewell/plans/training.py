@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from gaugewell.functions.risk import RISK_THRESHOLD
 from gaugewell.functions.times import instant
+from gaugewell.ml.learning import MAX_TRAINING_ROWS
 from gaugewell.ml.registry import Promotion
 from gaugewell.ml.scoring import report_unscorable, score_windows
 from gaugewell.ml.training_set import TRAIN_WINDOW_DAYS, labelled_windows, recent_windows
-from gaugewell.ml.tuning import Grid, tune_forest
+from gaugewell.ml.tuning import Grid, TunedForest, tune_forest
 from gaugewell.operators.frames import literal_rows
 from gaugewell.plans.warehouse import Warehouse
 from gaugewell.schemas import TRAINING_RUN
@@ -27,7 +28,8 @@ class TrainingSettings:
     """The parameters of a training run.
 
     The forest learns from the last `train_window_days` and scores the last `score_window_days`,
-    where 0 means all history. Older windows keep the scores they have.
+    where 0 means all history. Older windows keep the scores they have. The fits see a sample of
+    `max_training_rows` windows if there are more.
     """
 
     env: str = "dev"
@@ -36,6 +38,7 @@ class TrainingSettings:
     score_window_days: int = 0
     promotion: Promotion = Promotion.NEWEST
     grid: Grid = Grid()
+    max_training_rows: int = MAX_TRAINING_ROWS
 
     @property
     def model_name(self) -> str:
@@ -51,21 +54,18 @@ class ScoringReport:
     unscorable_windows: int
 
 
-def train_champion(
-    metrics: DataFrame,
-    warehouse: Warehouse,
-    settings: TrainingSettings = TrainingSettings(),
-    now: datetime | None = None,
-) -> int:
-    """Tune a forest, register it, log the run and pick the champion; returns the new version."""
-    # Training passes over the windows several times, and each pass must see the same look-back.
-    now = now or datetime.now(UTC)
-    labelled = labelled_windows(metrics, now, settings.label_threshold, settings.train_window_days)
-    tuned = tune_forest(labelled, settings.grid)
+def train_version(
+    labelled: DataFrame, warehouse: Warehouse, settings: TrainingSettings, now: datetime
+) -> tuple[int, TunedForest]:
+    """Tune a forest, register it without an alias and log the run; returns its number too."""
+    tuned = tune_forest(labelled, settings.grid, settings.max_training_rows)
     version = warehouse.registry.register(
-        settings.model_name, tuned.forest, tuned.size, settings.env, tuned.test_results["auc"], now
+        settings.model_name, tuned.forest, settings.env, tuned.test_results["auc"], now
     )
-    candidates = [{**size._asdict(), "mean_auc": auc} for size, auc in tuned.mean_aucs.items()]
+    candidates = [
+        {**size._asdict(), "mean_auc": auc, "fold_aucs": tuned.fold_aucs[size]}
+        for size, auc in tuned.mean_aucs.items()
+    ]
     run = {
         "model_name": settings.model_name,
         "model_version": version,
@@ -74,16 +74,30 @@ def train_champion(
         "train_window_days": settings.train_window_days,
         "label_0_count": tuned.label_counts.negatives,
         "label_1_count": tuned.label_counts.positives,
-        "best_num_trees": tuned.size.num_trees,
-        "best_max_depth": tuned.size.max_depth,
+        "best_num_trees": tuned.forest.size.num_trees,
+        "best_max_depth": tuned.forest.size.max_depth,
         **tuned.test_results,
         "candidates": json.dumps(candidates),
         "trained_at": now,
     }
     warehouse.training_runs.append(literal_rows(warehouse.spark, [run], TRAINING_RUN))
-    warehouse.registry.promote(settings.model_name, settings.promotion)
     log.info("trained %s", run)
-    return version
+    return version, tuned
+
+
+def train_champion(
+    metrics: DataFrame,
+    warehouse: Warehouse,
+    settings: TrainingSettings = TrainingSettings(),
+    now: datetime | None = None,
+) -> tuple[int, TunedForest]:
+    """As `train_version`, from the recent gold windows, and then pick the champion."""
+    # Training passes over the windows several times, and each pass must see the same look-back.
+    now = now or datetime.now(UTC)
+    labelled = labelled_windows(metrics, now, settings.label_threshold, settings.train_window_days)
+    trained = train_version(labelled, warehouse, settings, now)
+    warehouse.registry.promote(settings.model_name, settings.promotion)
+    return trained
 
 
 def train_and_score(
@@ -93,7 +107,7 @@ def train_and_score(
     now: datetime | None = None,
 ) -> ScoringReport:
     """Train a new version, score `metrics` with the champion and merge into the stored scores."""
-    version = train_champion(metrics, warehouse, settings, now)
+    version, _ = train_champion(metrics, warehouse, settings, now)
     champion = warehouse.registry.load(settings.model_name)
     due = recent_windows(metrics, settings.score_window_days, now)
     warehouse.scores.merge(score_windows(due, champion).withColumn("scored_at", instant(now)))

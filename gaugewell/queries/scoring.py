@@ -4,17 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugewell.functions.times import HOUR
 from gaugewell.ml import monitoring, scoring
 from gaugewell.ml.forest import Forest
 from gaugewell.ml.registry import CHAMPION, Promotion, load_forest
+from gaugewell.plans.releases import roll_back
 from gaugewell.queries.common import (
     PRODUCTION,
     new_warehouse,
     silver_of,
     training_rows,
+    warehouse_with_models,
     warehouse_with_scores,
 )
-from gaugewell.schemas import WINDOW_KEY
+from gaugewell.schemas import METRICS, WINDOW_KEY
 from gaugewell.sources.extract import AS_OF, open_table, read_table
 from gaugewell.sources.folders import FolderTable
 from gaugewell.streaming import scores
@@ -29,6 +32,20 @@ def promote_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.promote(rule=Promotion.NEWEST)
 
 
+def rollback_champion(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    model_name: str = _MODEL,
+    suspect_from: datetime = AS_OF - 12 * HOUR,
+) -> DataFrame:
+    """Withdraw the champion and redo its recent scores; returns all scores beside replaced ones."""
+    warehouse = warehouse_with_models(spark, data_dir)
+    warehouse.scores.append(read_table(spark, data_dir, "device_anomalies"))
+    replaced = roll_back(warehouse, model_name, suspect_from, now)
+    return warehouse.scores.read().drop(*METRICS).join(replaced, list(WINDOW_KEY), "left")
+
+
 def score_with_champion(
     spark: SparkSession, data_dir: str, model_name: str = _MODEL, alias: str = CHAMPION
 ) -> DataFrame:

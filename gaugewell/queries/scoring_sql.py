@@ -74,6 +74,25 @@ SELECT {WINDOW_KEY}, {METRICS}, anomaly_score
 FROM {_scored(closed_windows(CLEAN_READINGS))} WHERE is_anomaly = 1
 """
 
+_FALLBACK = f"""(
+    SELECT max(model_version::BIGINT) FROM model_versions SEMI JOIN model_nodes USING (version_id)
+    WHERE model_name = 'anomaly_prod' AND model_version::BIGINT < (
+        SELECT model_version::BIGINT FROM model_versions
+        WHERE model_name = 'anomaly_prod' AND {_IS_CHAMPION})
+)"""
+_IS_SUSPECT = f"scored_at >= {NOW} - INTERVAL 12 HOURS"
+_SUSPECTS = f"""(
+    SELECT {WINDOW_KEY}, {METRICS}, is_anomaly AS old_is_anomaly, anomaly_score AS old_score
+    FROM device_anomalies WHERE {_IS_SUSPECT}
+)"""
+
+SCORES_AFTER_ROLLBACK = f"""
+SELECT {WINDOW_KEY}, is_anomaly, anomaly_score, {NOW} AS scored_at, {_FALLBACK} AS model_version,
+       old_is_anomaly, old_score
+FROM {_scored(_SUSPECTS, f"model_version::BIGINT = {_FALLBACK}")}
+UNION ALL BY NAME SELECT * EXCLUDE ({METRICS}) FROM device_anomalies WHERE NOT {_IS_SUSPECT}
+"""
+
 VERSION_COMPARISON = f"""
 WITH saved AS (
     SELECT version_id, model_version::BIGINT AS model_version, {_IS_CHAMPION} AS is_champion

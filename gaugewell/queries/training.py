@@ -1,23 +1,28 @@
 """Training data, training runs and studies of the model."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugewell.functions.risk import RISK_THRESHOLD
 from gaugewell.functions.times import DAY
 from gaugewell.ml import baselines, training_set, validation
-from gaugewell.ml.forest import ForestSize
+from gaugewell.ml.forest import Forest, ForestSize
 from gaugewell.ml.learning import learn_forest
+from gaugewell.ml.registry import ModelRegistry
+from gaugewell.ml.scoring import score_windows
 from gaugewell.ml.tuning import tune_forest
 from gaugewell.operators.frames import literal_rows
-from gaugewell.plans import flows, training
+from gaugewell.plans import flows, releases, training
 from gaugewell.plans.training import TrainingSettings
 from gaugewell.queries.common import (
     PRODUCTION,
     gold_as_written,
     new_warehouse,
     training_rows,
+    warehouse_with_models,
     warehouse_with_scores,
 )
 from gaugewell.schemas import (
@@ -31,6 +36,7 @@ from gaugewell.schemas import (
     declare,
 )
 from gaugewell.sources.extract import AS_OF, open_table, read_table
+from gaugewell.sources.shared import new_folder
 
 _CANDIDATE = declare(
     num_trees=INT, max_depth=INT, training_rows=LONG, mean_auc=DOUBLE, is_best=BOOLEAN
@@ -72,7 +78,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     tuned = tune_forest(training_rows(spark, data_dir, now))
     shared = {"training_rows": tuned.label_counts.total}
     rows = [
-        {**size._asdict(), **shared, "mean_auc": auc, "is_best": size == tuned.size}
+        {**size._asdict(), **shared, "mean_auc": auc, "is_best": size == tuned.forest.size}
         for size, auc in tuned.mean_aucs.items()
     ]
     return literal_rows(spark, rows, _CANDIDATE)
@@ -84,7 +90,8 @@ def forest_feature_importance(
     """The four features ranked by how much a forest relies on them."""
     labelled = training_rows(spark, data_dir, now)
     counts = training_set.count_labels(labelled)
-    shares = learn_forest(labelled, counts, ForestSize(100, 5)).importances()
+    fitted = learn_forest(labelled, counts, ForestSize(100, 5))
+    shares = Forest.load(fitted.save(spark, new_folder(spark, "forest"))).importances()
     ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
     shared = {"training_rows": counts.total}
     rows = [
@@ -130,9 +137,7 @@ def training_run_log(
     settings: TrainingSettings = PRODUCTION,
 ) -> DataFrame:
     """Tune and test a forest, add it to a copy of the registry as champion, and log the run."""
-    warehouse = new_warehouse(spark)
-    versions = read_table(spark, data_dir, "model_versions")
-    warehouse.registry.adopt(versions, read_table(spark, data_dir, "model_nodes"))
+    warehouse = warehouse_with_models(spark, data_dir)
     training.train_champion(gold_as_written(spark, data_dir), warehouse, settings, now)
     return warehouse.training_runs.read().select(TRAINING_RESULT.names)
 
@@ -149,6 +154,57 @@ def train_and_score(
     return warehouse.scores.read()
 
 
+def rescore_recent_windows(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    settings: TrainingSettings = PRODUCTION,
+    score_window_days: int = 1,
+) -> DataFrame:
+    """As `train_and_score`, but rescore only the last day and leave older scores as they are."""
+    recent_only = replace(settings, score_window_days=score_window_days)
+    return train_and_score(spark, data_dir, now, recent_only)
+
+
+def promote_if_better(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    settings: TrainingSettings = PRODUCTION,
+) -> DataFrame:
+    """Let a new forest challenge the champion on the last day; returns scores and outcome."""
+    warehouse = warehouse_with_models(spark, data_dir)
+    return releases.challenge_champion(gold_as_written(spark, data_dir), warehouse, settings, now)
+
+
+def release_model_to_prod(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    settings: TrainingSettings = TrainingSettings(env="dev"),
+) -> DataFrame:
+    """Train in development and release to production; returns the scores that each side gives.
+
+    The production side is a session of its own that knows only the registry's place and the name.
+    """
+    warehouse, gold = warehouse_with_models(spark, data_dir), gold_as_written(spark, data_dir)
+    dev_version, tuned = training.train_champion(gold, warehouse, settings, now)
+    prod_version = releases.release(warehouse.registry, settings, PRODUCTION, now)
+
+    production, served = spark.newSession(), warehouse.folder("served_scores")
+    champion = ModelRegistry(production, warehouse.registry.path).load(PRODUCTION.model_name)
+    score_windows(gold_as_written(production, data_dir), champion).write.parquet(served)
+
+    trained = score_windows(gold, tuned.forest).withColumnRenamed("anomaly_score", "trained_score")
+    both = trained.drop("is_anomaly").join(spark.read.parquet(served), list(WINDOW_KEY))
+    return both.select(
+        *WINDOW_KEY,
+        F.lit(dev_version).cast("long").alias("dev_version"),
+        F.lit(prod_version).cast("long").alias("prod_version"),
+        *("trained_score", "anomaly_score", "is_anomaly"),
+    )
+
+
 def scheduled_job_run(
     spark: SparkSession,
     data_dir: str,

@@ -1,29 +1,26 @@
-"""Scoring with saved trees, fitting on binned cells, and the registry."""
+"""Fitting forests, scoring with their saved trees, and the registry."""
 
 import json
-from statistics import fmean
 
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import functions as F
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 
-from gaugewell.ml.forest import LEAF, Forest, ForestSize
-from gaugewell.ml.learning import Cells, bin_edges, fit_cells, forest_of
+from gaugewell.ml.forest import Forest, ForestSize
+from gaugewell.ml.learning import learn_forest, training_examples
 from gaugewell.ml.monitoring import compare_versions
 from gaugewell.ml.registry import Promotion, load_forest
 from gaugewell.ml.scoring import explain_flagged, report_unscorable, score_windows
-from gaugewell.ml.training_set import count_labels, labelled_windows, with_class_weight
+from gaugewell.ml.training_set import count_labels, labelled_windows
 from gaugewell.schemas import FEATURES, MODEL_NODE, MODEL_VERSION, WINDOW_METRICS
-from tests.comparing import assert_same, frame, roc_area, tuples
+from tests.comparing import assert_same, tuples
 from tests.rows import INF, NAN, at, fleet_windows, stump, table, version, window
 
 SIZE = ForestSize(num_trees=12, max_depth=5)
 
 
 def labelled(spark, rows):
-    windows = labelled_windows(table(spark, WINDOW_METRICS, rows), at(0))
-    return windows.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    return labelled_windows(table(spark, WINDOW_METRICS, rows), at(0))
 
 
 @pytest.fixture(scope="module")
@@ -37,61 +34,36 @@ def unseen(spark):
 
 
 @pytest.fixture(scope="module")
-def cells(examples):
-    return Cells.of(examples, bin_edges(examples))
+def forest(examples):
+    return learn_forest(examples, count_labels(examples), SIZE)
 
 
-@pytest.fixture(scope="module")
-def forest(examples, cells):
-    return fit_cells(cells, count_labels(examples), SIZE)
-
-
-@pytest.fixture(scope="module")
-def model_of_rows(examples):
-    learner = RandomForestClassifier(numTrees=12, maxDepth=5, weightCol="class_weight", seed=1)
-    return learner.fit(with_class_weight(examples))
-
-
-def test_a_converted_model_scores_as_spark_ml_does(spark, model_of_rows, unseen):
-    ours = forest_of(spark, model_of_rows).score().alias("score")
-    theirs = vector_to_array("probability")[1].alias("score")
-    predicted = model_of_rows.transform(unseen)
-    assert_same(unseen.select("window_end", ours), predicted.select("window_end", theirs))
-
-
-def test_learning_from_cells_is_as_good_as_learning_from_rows(forest, model_of_rows, unseen):
-    scores = {"ours": forest.score(), "theirs": vector_to_array("probability")[1]}
-    rows = frame(model_of_rows.transform(unseen).withColumns(scores).select("label", *scores))
-    assert roc_area(rows.label, rows.ours) > roc_area(rows.label, rows.theirs) - 0.005
-
-
-def test_a_cell_scores_as_each_of_its_windows(forest, cells, examples):
-    def windows_by_score(rows, windows):
-        scored = rows.withColumn("score", forest.score())
-        return scored.groupBy("label", "score").agg(F.sum(windows).alias("windows"))
-
-    assert_same(windows_by_score(cells.rows, "windows"), windows_by_score(examples, F.lit(1)))
+def test_plain_spark_and_the_node_rows_score_as_the_fitted_forest(spark, forest, unseen, tmp_path):
+    path, expected = str(tmp_path / "model"), forest.with_score(unseen)
+    assert_same(Forest.load(forest.save(spark, path)).with_score(unseen), expected)
+    plain = PipelineModel.load(path).transform(unseen)
+    score = vector_to_array("probability")[1].alias("anomaly_score")
+    assert_same(plain.select(*unseen.columns, score), expected)
 
 
-def test_a_cut_forest_stops_early_in_the_first_trees(forest, unseen):
-    nodes = {(node.tree_no, node.node_no): node for node in forest.nodes.itertuples()}
+def test_the_fit_depends_on_the_windows_and_not_on_their_layout(examples, forest, unseen):
+    shuffled = examples.repartition(7).sortWithinPartitions("temp_std_5m")
+    again = learn_forest(shuffled, count_labels(examples), SIZE)
+    assert_same(again.with_score(unseen), forest.with_score(unseen))
 
-    def value_after_two_steps(features, tree):
-        node = nodes[tree, 0]
-        for _ in range(2):
-            if node.left_no != LEAF:
-                goes_left = features[node.feature_no] <= node.threshold
-                node = nodes[tree, node.left_no if goes_left else node.right_no]
-        return node.weight_1 / (node.weight_0 + node.weight_1)
 
-    for *features, score in tuples(unseen.select(*FEATURES, forest.cut(ForestSize(3, 2)).score())):
-        assert score == pytest.approx(fmean(value_after_two_steps(features, n) for n in range(3)))
+def test_only_windows_beyond_the_bound_are_sampled(examples):
+    counts = count_labels(examples)
+    assert training_examples(examples, counts, max_training_rows=3000).count() == 3000
+    assert 900 < training_examples(examples, counts, max_training_rows=1000).count() < 1100
 
 
-def test_one_walk_gives_the_scores_of_all_cuts(forest, unseen):
-    sizes = [ForestSize(3, 2), ForestSize(3, 9), ForestSize(12, 1), SIZE]
-    one_by_one = F.array(*(forest.cut(size).score() for size in sizes))
-    assert unseen.where(forest.scores_when_cut(sizes) != one_by_one).isEmpty()
+def test_a_forest_with_a_tree_that_drew_no_window_is_refused(spark, warehouse):
+    two = labelled(spark, [window(), window("fan", vib_avg_5m=9.0, risk_max_5m=0.9)])
+    starved = learn_forest(two, count_labels(two), ForestSize(100, 2))
+    with pytest.raises(ValueError, match="without training weight"):
+        warehouse.registry.register("forest", starved, "dev", test_auc=None)
+    assert not warehouse.registry.versions.exists()
 
 
 def test_infinite_features_are_scored_but_unknown_ones_are_not(spark):
@@ -122,7 +94,7 @@ def test_versions_are_compared_even_without_a_champion_or_windows(spark):
     assert_same(compared, [(1, False, 0, 0, 0, 0, None, None)])
 
 
-def test_the_registry_numbers_versions_and_moves_only_the_champion(spark, warehouse, forest):
+def test_versions_are_numbered_and_only_the_champion_moves(spark, warehouse, forest, unseen):
     registry = warehouse.registry
     earlier = [
         version(9, "canary", test_auc=0.99),
@@ -130,12 +102,12 @@ def test_the_registry_numbers_versions_and_moves_only_the_champion(spark, wareho
         version(50, model_name="Forest"),
     ]
     registry.adopt(table(spark, MODEL_VERSION, earlier))
-    assert registry.register("forest", forest, SIZE, "dev", test_auc=0.9) == 11
+    assert registry.register("forest", forest, "dev", test_auc=0.9) == 11
 
     registry.promote("forest")
     aliases = dict(tuples(registry.versions.read(), "model_version", "aliases"))
     assert aliases == {"9": ["canary"], "10": ["audited"], "11": ["champion"], "50": []}
-    assert registry.load("forest").nodes.equals(forest.nodes)
+    assert_same(registry.load("forest").with_score(unseen), forest.with_score(unseen))
     ((schema,),) = tuples(registry.versions.read().select("input_schema").dropna())
     assert tuple(field["name"] for field in json.loads(schema)["fields"]) == FEATURES
 

@@ -108,13 +108,13 @@ def test_tuning_agrees_with_cross_validating_each_size_on_the_rows(examples, tun
     ).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(folded))
 
     assert list(tuned.mean_aucs.values()) == pytest.approx(plain.avgMetrics, abs=0.02)
-    assert tuned.size == SMALL_GRID.sizes()[np.argmax(plain.avgMetrics)]
+    assert tuned.forest.size == SMALL_GRID.sizes()[np.argmax(plain.avgMetrics)]
 
 
 def test_the_reported_test_results_are_those_of_the_held_out_windows(examples, tuned):
-    assert tuned.mean_aucs[tuned.size] == max(tuned.mean_aucs.values())
+    assert tuned.mean_aucs[tuned.forest.size] == max(tuned.mean_aucs.values())
     held_out = training_set.with_split(examples).where("split = 'test'")
-    rows = frame(held_out.withColumn("score", tuned.forest.score()))
+    rows = frame(tuned.forest.with_score(held_out, "score"))
     flagged = rows.score > 0.5
     assert tuned.test_results["auc"] == pytest.approx(roc_area(rows.label, rows.score))
     assert tuned.test_results["accuracy"] == pytest.approx((flagged == rows.label).mean())
@@ -122,6 +122,18 @@ def test_the_reported_test_results_are_those_of_the_held_out_windows(examples, t
     assert tuned.test_results["tp"] == rows.label[flagged].sum()
 
 
+def test_features_with_few_distinct_values_are_learned_too(spark):
+    levels = [1.0, 2.0, 9.0] * 700
+    rows = [window(minute=n, vib_avg_5m=v, risk_max_5m=v / 10) for n, v in enumerate(levels)]
+    windows = labelled(spark, rows)
+    tuned = tune_forest(windows)
+    assert list(tuned.fold_aucs.values()) == [pytest.approx([1, 1, 1])] * 4
+    assert tuned.forest.size == (50, 5) and tuned.test_results["auc"] == 1
+    scored = frame(tuned.forest.with_score(windows))
+    assert scored.anomaly_score.between(0, 1).all()
+    assert roc_area(scored.label, scored.anomaly_score) == 1
+
+
 def test_grid_search_marks_the_best_of_four_sizes(spark, data_dir, training_rows):
     rows = frame(training.forest_grid_search(spark, data_dir))
     assert list(zip(rows.num_trees, rows.max_depth)) == [(50, 5), (50, 10), (100, 5), (100, 10)]
