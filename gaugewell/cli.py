@@ -18,7 +18,7 @@ from gaugewell import queries
 from gaugewell.ml.registry import Promotion
 from gaugewell.operators.dashboard import VIEWS
 from gaugewell.operators.routing import SENSOR_TOPICS
-from gaugewell.plans import flows
+from gaugewell.plans import flows, gold_upkeep, releases
 from gaugewell.plans.training import TrainingSettings
 from gaugewell.plans.views import publish_views
 from gaugewell.plans.warehouse import TableNames, Warehouse
@@ -34,6 +34,7 @@ _TRAINING_OPTIONS = {
     "label_threshold": "the risk above which a window counts as an anomaly",
     "train_window_days": "how many days to learn from, 0 for all",
     "score_window_days": "how many days to score, 0 for all",
+    "max_training_rows": "how many windows a forest learns from at most",
     "promotion": f"which version becomes champion: {' or '.join(Promotion)}",
 }
 
@@ -71,15 +72,38 @@ def _flow(spark: SparkSession, options: Namespace) -> None:
     flows.messages_to_dashboard(messages, warehouse, settings, options.now, options.topic_filter)
 
 
+def _challenge(spark: SparkSession, options: Namespace) -> None:
+    """Train a new version, and make it champion only if it does better on the last day."""
+    warehouse = _warehouse(spark, options)
+    releases.challenge_champion(warehouse.read_gold(), warehouse, _training(options), options.now)
+
+
+def _release(spark: SparkSession, options: Namespace) -> None:
+    """Make one environment's champion that of another, without training again."""
+    source, target = (TrainingSettings(env) for env in (options.from_env, options.to_env))
+    releases.release(_warehouse(spark, options).registry, source, target, options.now)
+
+
+def _rollback(spark: SparkSession, options: Namespace) -> None:
+    """Go back to the previous champion, and redo the scores written since a given time."""
+    model_name = TrainingSettings(options.env).model_name
+    releases.roll_back(_warehouse(spark, options), model_name, options.since, options.now)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Recompute the gold windows that lost late readings."""
+    warehouse = _warehouse(spark, options)
+    gold_upkeep.repair(warehouse.silver.read(), warehouse.gold_repairs, since=options.since)
+
+
 def _views(spark: SparkSession, options: Namespace) -> None:
-    """Store the dashboard's views in the catalog; needs --table-format."""
+    """Store the dashboard's views in the catalog."""
     publish_views(_warehouse(spark, options).scores, options.now, options.schema)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Show or save one of the dashboard's reports."""
-    publish_views(_warehouse(spark, options).scores, options.now)
-    _deliver(spark.table(options.name), options)
+    _deliver(VIEWS[options.name].of(_warehouse(spark, options).scores.read(), options.now), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -117,6 +141,19 @@ def _parser() -> ArgumentParser:
     flow.add_argument("messages", help="a Parquet file or folder of MQTT messages")
     flow.add_argument("--topic-filter", default=SENSOR_TOPICS, help="default: %(default)s")
 
+    command("challenge", _challenge, _warehouse_options, _training_options)
+
+    release = command("release", _release, _warehouse_options)
+    release.add_argument("from_env", help="the environment that has the model, such as dev")
+    release.add_argument("to_env", help="the environment that gets it, such as prod")
+
+    rollback = command("rollback", _rollback, _warehouse_options)
+    rollback.add_argument("env", help="the environment whose champion is withdrawn")
+    rollback.add_argument("since", type=_instant, help="the ISO time from which scores are suspect")
+
+    repair = command("repair", _repair, _warehouse_options)
+    repair.add_argument("--since", type=_instant, help="only for readings loaded from then on")
+
     views = command("views", _views, _warehouse_options)
     views.add_argument("schema", help="the catalog schema that gets the views")
 

@@ -6,13 +6,20 @@ ends by its *cutoff*: the newest event time of all earlier runs, less the allowe
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewell.functions.numbers import total
-from gaugewell.functions.times import MINUTE, earlier_by, floor_time, seconds_between, utc_date
+from gaugewell.functions.times import (
+    MINUTE,
+    earlier_by,
+    floor_time,
+    instant,
+    seconds_between,
+    utc_date,
+)
 from gaugewell.operators.frames import broadcast_if_small
 from gaugewell.operators.windows import (
     ALLOWED_LATENESS,
@@ -21,7 +28,9 @@ from gaugewell.operators.windows import (
     in_windows,
     window_metrics,
 )
+from gaugewell.sources.time_span import TimeSpan
 
+_TIME = "event_time_ts"
 _LAG_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # The rank of an estimated quantile is off by about one reading in this many.
 _LAG_ACCURACY = 10_000
@@ -60,18 +69,31 @@ def scheduled_metrics(readings: DataFrame, schedule: Schedule = Schedule()) -> D
     return window_metrics(windowed.where(was_open & (end <= F.col("final_cutoff"))))
 
 
-def late_corrections(readings: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
-    """The full metrics of each window that lost a reading.
+def late_corrections(
+    readings: DataFrame, schedule: Schedule = Schedule(), since: datetime | None = None
+) -> DataFrame:
+    """The full metrics of each window that lost a reading, or lost one loaded from `since` on.
 
-    `action` is "insert" if all its readings were late, so that gold lacks it, and else "update".
+    Those windows are found first, so that only their own readings are aggregated. `action` is
+    "insert" if all of a window's readings were late, so that gold lacks it, and else "update".
     """
-    windows = window_metrics(
-        in_windows(with_cutoffs(readings, schedule)),
-        readings=F.count("*"),
-        late_readings=F.count_if(F.col("window.end") <= F.col("cutoff")),
-    )
+    in_runs, was_closed = with_cutoffs(readings, schedule), F.col("window.end") <= F.col("cutoff")
+    suspects = in_runs.where(F.col("event_time_ts") < F.col("cutoff"))
+    if since is not None:
+        suspects = suspects.where(F.col("ingest_ts") >= instant(since))
+    damaged = in_windows(suspects).where(was_closed).select("device_id", "window").distinct()
+
+    slides = (earlier_by("window.end", (n + 1) * WINDOW_SLIDE) for n in range(WINDOWS_PER_READING))
+    covered = damaged.withColumn("slide", F.explode(F.array(*slides))).groupBy("device_id", "slide")
+    wanted = broadcast_if_small(covered.agg(F.collect_list("window").alias("windows")))
+    near = in_runs.where(TimeSpan.of(wanted.withColumnRenamed("slide", _TIME), _TIME).holds())
+    placed = near.withColumn("slide", floor_time(_TIME, WINDOW_SLIDE))
+    own = placed.join(wanted, ["device_id", "slide"])
+
+    windowed = own.withColumn("window", F.explode("windows"))
+    windows = window_metrics(windowed, readings=F.count("*"), late_readings=F.count_if(was_closed))
     action = F.when(F.col("late_readings") == F.col("readings"), "insert").otherwise("update")
-    return windows.where(F.col("late_readings") > 0).withColumn("action", action)
+    return windows.withColumn("action", action)
 
 
 def late_losses(readings: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:

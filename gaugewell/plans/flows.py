@@ -103,7 +103,7 @@ def _medallion(enriched: Source, warehouse: Warehouse, now: datetime | None) ->
 
 
 def _training(warehouse: Warehouse, settings: TrainingSettings, now: datetime | None) -> Tasks:
-    return {"training": lambda: train_and_score(warehouse.gold.read(), warehouse, settings, now)}
+    return {"training": lambda: train_and_score(warehouse.read_gold(), warehouse, settings, now)}
 
 
 def _drains(warehouse: Warehouse, *jobs: StreamJob) -> Tasks:

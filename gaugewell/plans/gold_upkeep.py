@@ -1,5 +1,7 @@
 """Batch jobs that rebuild or mend a gold table from the history of clean readings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from gaugewell.operators.lateness import Schedule, late_corrections, scheduled_metrics
@@ -18,8 +20,16 @@ def replay(readings: DataFrame, gold: KeyedTable, schedule: Schedule = Schedule(
     gold.replace(scheduled_metrics(readings, schedule))
 
 
-def repair(readings: DataFrame, gold: KeyedTable, schedule: Schedule = Schedule()) -> DataFrame:
-    """Merge in the full metrics of the windows that lost late readings, and return them."""
-    corrections = cut_lineage(late_corrections(readings, schedule))
+def repair(
+    readings: DataFrame,
+    gold: KeyedTable,
+    schedule: Schedule = Schedule(),
+    since: datetime | None = None,
+) -> DataFrame:
+    """Merge in the full metrics of the windows that lost late readings, and return them.
+
+    Give the time of the last repair as `since` to mend only what has been lost after it.
+    """
+    corrections = cut_lineage(late_corrections(readings, schedule, since))
     gold.merge(corrections)
     return corrections

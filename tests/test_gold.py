@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from gaugewell.cli import main
 from gaugewell.operators import lateness, windows
 from gaugewell.plans import gold_upkeep
 from gaugewell.schemas import DAY_COLUMN, READING, WINDOW_KEY, WINDOW_METRICS
@@ -94,6 +95,16 @@ def test_repair_restores_the_closed_windows_in_full(spark, tmp_path, history, ru
     assert_same(gold.read(), complete.where(complete.window_end <= cutoff))
 
 
+def test_the_repair_command_mends_only_what_was_lost_since_a_time(spark, warehouse):
+    late = [reading("earlier", 0, ingest_ts=at(40)), reading(temperature=60.0, ingest_ts=at(50))]
+    for run in [[reading(), reading("fan", 1, ingest_ts=at(0)), reading("mill", 30)], late]:
+        warehouse.silver.append(table(spark, READING, run))
+        warehouse.drain(gold_job(warehouse.silver, warehouse.gold))
+    main(["repair", "--root", warehouse.root, "--since", at(45).isoformat()])
+    means = warehouse.read_gold().groupBy("device_id", "temp_avg_5m").count()
+    assert_same(means, [("pump", 50.0, 5), ("fan", 40.0, 5)])
+
+
 def test_a_reading_misses_the_windows_that_end_by_the_cutoff(spark):
     # The first run reaches minute 30, so the second finds all closed up to minute 20.
     second_run = [reading(str(minute), minute, ingest_ts=at(40)) for minute in (15, 16, 19.9, 20)]
