@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from gaugewell.functions.times import DAY, WEEK, time_before_sql
+from gaugewell.functions.times import DAY, WEEK, micros, time_before_sql
 from gaugewell.schemas import DAY_COLUMN, METRICS, WINDOW_KEY
 
 
@@ -22,13 +22,14 @@ class Report:
 
     def of(self, scores: DataFrame, now: datetime | None = None) -> DataFrame:
         """The report's rows at `now`, by default the current time."""
-        return scores.sparkSession.sql(self.sql("{scores}", now), scores=scores)
+        statement = self.sql("{scores}", time_before_sql(now, timedelta(0)))
+        return scores.sparkSession.sql(statement, scores=scores)
 
-    def sql(self, table: str, now: datetime | None = None, filed_by_day: bool = False) -> str:
-        """The report as a statement over `table`, skipping the older days if it is filed by day."""
+    def sql(self, table: str, now: str, filed_by_day: bool = False) -> str:
+        """The report over `table` at the SQL expression `now`, skipping older days if it can."""
         if self.lookback is None:
             return self.query.format(recent=table)
-        since = time_before_sql(now, self.lookback)
+        since = f"timestamp_micros(unix_micros({now}) - {micros(self.lookback)})"
         condition = f"window_end >= {since}"
         if filed_by_day:
             first_day = f"floor(unix_seconds({since}) / {DAY.total_seconds():.0f})"

@@ -1,24 +1,35 @@
 """Publishing the dashboard's reports as named views."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+from pyspark.sql import SparkSession
+
+from gaugewell.functions.times import time_before_sql
 from gaugewell.operators.dashboard import VIEWS
 from gaugewell.schemas import DAY_COLUMN
 from gaugewell.sources.protocols import KeyedTable
 
+_CLOCK = "dashboard_clock"
+
 
 def publish_views(
-    scores: KeyedTable, now: datetime | None = None, schema: str | None = None
+    scores: KeyedTable, now: datetime | None = None, schema: str = "default"
 ) -> list[str]:
-    """Create or replace the four views over `scores`, and return their names.
+    """Create or replace the four views over `scores` in the catalog, and return their full names.
 
-    The views follow later merges and, unless `now` is given, the clock. They belong to the session,
-    or are stored in the catalog under `schema`, for which `scores` must be a catalog table.
+    Every session of that catalog can query them. They follow later merges, and look back from the
+    time of reading unless `now`, or later `set_clock`, names another.
     """
     table = scores.sql_name()
     filed_by_day = DAY_COLUMN in scores.spark.table(table).columns
-    kind, prefix = ("TEMPORARY VIEW", "") if schema is None else ("VIEW", f"{schema}.")
+    set_clock(scores.spark, now, schema)
     for name, report in VIEWS.items():
-        query = report.sql(table, now, filed_by_day)
-        scores.spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {query}")
-    return [prefix + name for name in VIEWS]
+        query = report.sql(table, f"(SELECT now FROM {schema}.{_CLOCK})", filed_by_day)
+        scores.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
+    return [f"{schema}.{name}" for name in VIEWS]
+
+
+def set_clock(spark: SparkSession, now: datetime | None, schema: str = "default") -> None:
+    """Let the schema's views take `now` as the present, for a replay, or the real time again."""
+    present = time_before_sql(now, timedelta(0))
+    spark.sql(f"CREATE OR REPLACE VIEW {schema}.{_CLOCK} AS SELECT {present} AS now")

@@ -83,12 +83,12 @@ def closed_windows_of_runs(readings: str, run: str) -> str:
     )"""
 
 
-def hourly_rates(scores: str) -> str:
+def hourly_rates(scores: str, now: str = NOW) -> str:
     """The anomaly rate per hour of the last week."""
     return f"""(
         SELECT time_bucket(INTERVAL 1 HOUR, window_end) AS hour_ts, count() AS total_windows,
                sum(is_anomaly)::BIGINT AS anomaly_count, mean(is_anomaly) AS anomaly_rate
-        FROM {scores} WHERE window_end >= {NOW} - INTERVAL 168 HOURS GROUP BY ALL
+        FROM {scores} WHERE window_end >= {now} - INTERVAL 168 HOURS GROUP BY ALL
     )"""
 
 

@@ -1,24 +1,42 @@
 """What the dashboard shows."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell.functions.numbers import total
-from gaugewell.functions.times import DAY, HOUR, WEEK, floor_time
+from gaugewell.functions.times import DAY, HOUR, MINUTE, WEEK, floor_time, instant
 from gaugewell.ml.training_set import risk_label
 from gaugewell.operators import dashboard, root_cause
 from gaugewell.operators.frames import union_all
 from gaugewell.operators.merging import latest_scores
 from gaugewell.plans import flows
 from gaugewell.plans.training import TrainingSettings
-from gaugewell.plans.views import publish_views
+from gaugewell.plans.views import publish_views, set_clock
 from gaugewell.queries.common import PRODUCTION, new_warehouse, warehouse_with_scores
+from gaugewell.schemas import DOUBLE, LONG, STRING, TIMESTAMP, declare
 from gaugewell.sources.extract import AS_OF, open_table, read_table
-
-# Each view counts its anomalies in one of these columns.
-_ANOMALY_COLUMNS = {"anomaly_count", "anomaly_windows", "is_anomaly"}
+from gaugewell.sources.folders import FolderTable
+
+_REFRESHES = tuple(AS_OF - minutes * MINUTE for minutes in (45, 25, 5))
+
+_SHOWN_ROW = declare(
+    refreshed_at=TIMESTAMP,
+    view_name=STRING,
+    device_id=STRING,
+    ts=TIMESTAMP,
+    score=DOUBLE,
+    anomalies=LONG,
+)
+# The views' own names for the columns of `_SHOWN_ROW`.
+_COMMON_NAMES = {
+    **dict.fromkeys(("hour_ts", "window_end"), "ts"),
+    **dict.fromkeys(("anomaly_rate", "avg_anomaly_score", "anomaly_score"), "score"),
+    **dict.fromkeys(("anomaly_count", "anomaly_windows", "is_anomaly"), "anomalies"),
+}
 
 
 def anomaly_rate_hourly(
@@ -84,6 +102,30 @@ def publish_dashboard_views(spark: SparkSession, data_dir: str, now: datetime =
     return union_all([*before, *(_view_totals(spark, name, "after") for name in names)])
 
 
+def dashboard_across_sessions(
+    spark: SparkSession, data_dir: str, refreshes: Sequence[datetime] = _REFRESHES
+) -> DataFrame:
+    """Replay what a dashboard in a session of its own shows while this session merges scores.
+
+    Before each refresh the updates scored until then are merged, and before the last all that
+    remain.
+    """
+    warehouse = warehouse_with_scores(spark, data_dir)
+    names = publish_views(warehouse.scores)
+    viewer = spark.newSession()
+    shown = FolderTable(spark, warehouse.folder("shown"), _SHOWN_ROW)
+
+    updates = read_table(spark, data_dir, "score_updates")
+    due = [F.lit(False), *(F.col("scored_at") < instant(at) for at in refreshes[:-1]), F.lit(True)]
+    for at, (delivered, arrived) in zip(refreshes, pairwise(due)):
+        warehouse.scores.merge(latest_scores(updates.where(arrived & ~delivered)))
+        set_clock(spark, at)
+        rows = union_all(_view_rows(viewer, name) for name in names)
+        shown.append(rows.withColumn("refreshed_at", instant(at)))
+    set_clock(spark, None)
+    return shown.read()
+
+
 def mqtt_to_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -94,11 +136,11 @@ def mqtt_to_dashboard(
     messages = open_table(spark, data_dir, "mqtt_messages")
     flows.messages_to_dashboard(messages, new_warehouse(spark), settings, now)
     risky = (
-        spark.table("temp_vs_anomaly")
+        spark.table("default.temp_vs_anomaly")
         .groupBy(floor_time("ts", HOUR).alias("hour_ts"))
         .agg(total(risk_label(settings.label_threshold)).alias("risky_windows"))
     )
-    hours = spark.table("anomaly_rate_hourly").join(risky, "hour_ts")
+    hours = spark.table("default.anomaly_rate_hourly").join(risky, "hour_ts")
     return hours.select(
         "hour_ts", "total_windows", "risky_windows", "anomaly_count", "anomaly_rate"
     )
@@ -108,12 +150,15 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "device_anomalies")
 
 
+def _view_rows(spark: SparkSession, name: str) -> DataFrame:
+    renamed = spark.table(name).withColumnsRenamed(_COMMON_NAMES)
+    return renamed.withColumn("view_name", F.lit(name.rpartition(".")[2])).to(_SHOWN_ROW)
+
+
 def _view_totals(spark: SparkSession, name: str, stage: str) -> DataFrame:
-    view = spark.table(name)
-    (anomalies,) = _ANOMALY_COLUMNS.intersection(view.columns)
-    return view.select(
-        F.lit(name).alias("view_name"),
+    return _view_rows(spark, name).select(
+        F.lit(name.rpartition(".")[2]).alias("view_name"),
         F.lit(stage).alias("stage"),
         F.count("*").alias("row_count"),
-        total(anomalies).alias("anomaly_windows"),
+        total("anomalies").alias("anomaly_windows"),
     )

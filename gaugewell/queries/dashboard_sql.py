@@ -3,35 +3,44 @@
 from gaugewell.queries.common_sql import MERGED_SCORES, METRICS, NOW, WINDOW_KEY, hourly_rates
 
 
-def _last_hours(scores: str, hours: int) -> str:
-    return f"(FROM {scores} WHERE window_end >= {NOW} - INTERVAL {hours} HOURS)"
+def _last_hours(scores: str, hours: int, now: str = NOW) -> str:
+    return f"(FROM {scores} WHERE window_end >= {now} - INTERVAL {hours} HOURS)"
 
 
-def _riskiest_devices(scores: str) -> str:
+def _riskiest_devices(scores: str, now: str = NOW) -> str:
     return f"""(
         FROM (
             SELECT device_id, window_count: count(), anomaly_windows: sum(is_anomaly)::BIGINT,
                    avg_anomaly_score: mean(anomaly_score), max_anomaly_score: max(anomaly_score),
                    avg_temp: mean(temp_avg_5m), avg_vibration: mean(vib_avg_5m),
                    max_risk_score: max(risk_max_5m)
-            FROM {_last_hours(scores, 24)} GROUP BY ALL
+            FROM {_last_hours(scores, 24, now)} GROUP BY ALL
         ) WHERE anomaly_windows > 0
         QUALIFY row_number() OVER (ORDER BY avg_anomaly_score DESC, device_id) <= 50
     )"""
 
 
-def _latest_anomalies(scores: str) -> str:
+def _latest_anomalies(scores: str, now: str = NOW) -> str:
     return f"""(
         SELECT {WINDOW_KEY}, {METRICS}, anomaly_score, is_anomaly, scored_at
-        FROM {_last_hours(scores, 24)} WHERE is_anomaly = 1
+        FROM {_last_hours(scores, 24, now)} WHERE is_anomaly = 1
         QUALIFY row_number() OVER (ORDER BY window_end DESC, device_id) <= 500
     )"""
 
 
-def _sensors_against_score(scores: str) -> str:
+def _sensors_against_score(scores: str, now: str = NOW) -> str:
     return f"""(
         SELECT device_id, ts: window_end, COLUMNS('_(avg|max)_5m$'), anomaly_score, is_anomaly
-        FROM {_last_hours(scores, 168)}
+        FROM {_last_hours(scores, 168, now)}
+    )"""
+
+
+def _merged_before(time: str) -> str:
+    return f"""(
+        FROM (SELECT *, 0 AS stage FROM device_anomalies
+              UNION ALL SELECT *, 1 FROM score_updates WHERE scored_at < {time})
+        QUALIFY row_number() OVER (
+            PARTITION BY {WINDOW_KEY} ORDER BY stage DESC, scored_at DESC) = 1
     )"""
 
 
@@ -53,6 +62,30 @@ VIEW_TOTALS = " UNION ALL ".join(
     for stage, scores in (("before", "device_anomalies"), ("after", MERGED_SCORES))
 )
 
+_REFRESHES = [f"({NOW} - INTERVAL {minutes} MINUTES)" for minutes in (45, 25, 5)]
+
+ROWS_AT_EACH_REFRESH = " UNION ALL ".join(
+    f"""SELECT {now} AS refreshed_at, '{name}' AS view_name, device_id::VARCHAR AS device_id,
+               ts::TIMESTAMPTZ AS ts, score, anomalies::BIGINT AS anomalies
+        FROM (SELECT {columns} FROM {view(_merged_before(due), now)})
+             AS shown(device_id, ts, score, anomalies)"""
+    for name, view, columns in (
+        ("anomaly_rate_hourly", hourly_rates, "NULL, hour_ts, anomaly_rate, anomaly_count"),
+        (
+            "top_risky_devices_24h",
+            _riskiest_devices,
+            "device_id, NULL, avg_anomaly_score, anomaly_windows",
+        ),
+        (
+            "recent_anomalies_24h",
+            _latest_anomalies,
+            "device_id, window_end, anomaly_score, is_anomaly",
+        ),
+        ("temp_vs_anomaly", _sensors_against_score, "device_id, ts, anomaly_score, is_anomaly"),
+    )
+    for now, due in zip(_REFRESHES, [*_REFRESHES[:-1], "'infinity'"])
+)
+
 HEATMAP = f"""
 SELECT (floor(temp_avg_5m / 10) * 10)::INT AS temp_from,
        least(floor(anomaly_score * 10), 9)::INT AS score_bin, count() AS windows,

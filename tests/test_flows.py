@@ -71,6 +71,16 @@ def test_fresh_scores_replace_or_join_the_stored_ones(spark, data_dir):
     assert_scores_follow_the_risk(fresh)
 
 
+def test_rescoring_the_last_day_leaves_all_other_scores_alone(spark, data_dir):
+    scores = training.rescore_recent_windows(spark, data_dir, settings=ONE_SIZE)
+    recent = f"window_end >= {common_sql.NOW} - INTERVAL 24 HOURS"
+    due = f"FROM device_metrics WHERE {common_sql.IS_SCORABLE} AND {recent}"
+    others = f"FROM device_anomalies ANTI JOIN ({due}) USING ({common_sql.WINDOW_KEY})"
+    fresh = scores.where(scores.scored_at == AS_OF)
+    assert_same(fresh.select(WINDOW_METRICS.names), run_sql(data_dir, due))
+    assert_same(scores.where(scores.scored_at != AS_OF), run_sql(data_dir, others))
+
+
 def test_a_run_is_logged_under_the_next_version_number(spark, data_dir):
     logged = training.training_run_log(spark, data_dir, settings=ONE_SIZE)
     expected = f"""
@@ -153,6 +163,16 @@ def test_catalog_tables_carry_the_streams_and_stored_views_follow_the_clock(spar
     assert tuples(spark.table("plant.recent_anomalies_24h"), "device_id") == [("today",)]
 
 
+def test_views_of_a_folder_table_follow_the_merges_of_other_sessions(spark, warehouse):
+    warehouse.scores.merge(table(spark, SCORED_WINDOW, []))
+    publish_views(warehouse.scores, at(0))
+    assert spark.table("temp_vs_anomaly").isEmpty()
+    job = replace(warehouse, spark=spark.newSession())
+    for hourly, row in [(False, window()), (True, window("fan", DAY))]:
+        replace(job, hourly=hourly).scores.merge(table(job.spark, SCORED_WINDOW, [row]))
+    assert tuples(spark.table("temp_vs_anomaly"), "device_id") == [("fan",), ("pump",)]
+
+
 def test_the_commands_hand_their_output_to_each_other(spark, warehouse, tmp_path):
     warehouse.raw.append(table(spark, TOPIC_RECORD, records([payload(0), payload(15)])))
     enriched = str(tmp_path / "enriched")
