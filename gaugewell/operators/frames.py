@@ -1,7 +1,8 @@
 """General helpers for shaping plans."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
@@ -32,6 +33,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(saved) if saved.count() <= max_rows else saved
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed once for the length of the block. What an executor loses is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType
 ) -> DataFrame:

@@ -16,10 +16,10 @@ def latest_scores(updates: DataFrame) -> DataFrame:
     return updates.groupBy(*WINDOW_KEY).agg(*latest)
 
 
-def not_outdated(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest update per window, unless the stored score is newer still."""
+def not_outdated(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the `latest_scores` whose stored score isn't newer still."""
     stored_at = stored.select(*WINDOW_KEY, F.col("scored_at").alias("stored_at"))
-    paired = latest_scores(updates).join(stored_at, list(WINDOW_KEY), "left")
+    paired = latest.join(stored_at, list(WINDOW_KEY), "left")
     is_current = F.isnull("stored_at") | (F.col("scored_at") >= F.col("stored_at"))
     return paired.where(is_current).drop("stored_at")
 

@@ -3,9 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugewell.functions.times import WEEK, time_before
+from gaugewell.functions.times import WEEK
 from gaugewell.operators import merging
 from gaugewell.queries.common import warehouse_with_scores
 from gaugewell.sources.extract import AS_OF, open_table, read_table
@@ -21,7 +20,7 @@ def upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the scores current from a stream of updates that arrive repeated and out of order."""
-    warehouse = warehouse_with_scores(spark, data_dir)
+    warehouse = warehouse_with_scores(spark, data_dir, hourly=True)
     updates = open_table(spark, data_dir, "score_updates")
     warehouse.drain(scores.score_merge_job(updates, warehouse.scores))
     return warehouse.scores.read()
@@ -31,12 +30,12 @@ def anomaly_rate_hourly_stream(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF
 ) -> DataFrame:
     """Keep the hourly anomaly rate current as updates overturn verdicts; returns the last week."""
-    warehouse = warehouse_with_scores(spark, data_dir)
+    warehouse = warehouse_with_scores(spark, data_dir, hourly=True)
     hourly = scores.hourly_rate_table(spark, warehouse.folder("hourly_rates"))
     scores.rebuild_hourly_rates(warehouse.scores, hourly)
     updates = open_table(spark, data_dir, "score_updates")
     warehouse.drain(scores.hourly_rate_job(updates, warehouse.scores, hourly))
-    return hourly.read().where(F.col("hour_ts") >= time_before(now, WEEK))
+    return scores.hourly_rates_since(warehouse.scores, hourly, now - WEEK)
 
 
 def upsert_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gaugewell.functions.logic import all_of
 from gaugewell.functions.times import interval, utc_date
 from gaugewell.operators import windows
+from gaugewell.operators.frames import cached
 from gaugewell.operators.readings import clean_readings, dropped_readings, to_bronze
 from gaugewell.schemas import (
     COUNTED_WINDOW_METRICS,
@@ -73,7 +74,7 @@ def gold_job(
 
 def tumbling_table(spark: SparkSession, path: str) -> VersionedTable:
     """A table in a folder for `tumbling_job`."""
-    return VersionedTable(spark, path, REVISED_WINDOW, WINDOW_KEY, "window_end")
+    return VersionedTable(spark, path, REVISED_WINDOW, WINDOW_KEY, "window_end", hourly=True)
 
 
 def tumbling_job(silver: Source, table: KeyedTable) -> StreamJob:
@@ -83,20 +84,20 @@ def tumbling_job(silver: Source, table: KeyedTable) -> StreamJob:
     instead: each batch's metrics are pooled with the stored ones. A row remembers the last batch
     that it took in, which makes a replay harmless.
     """
-    values = [*METRICS, "readings"]
+    values, stored = [*METRICS, "readings"], F.col("stored")
+    pooled = windows.pooled_metrics(stored, F.struct(*values))
+    revised = {n: F.when(stored.isNull(), F.col(n)).otherwise(pooled[n]) for n in values}
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        fresh, stored = windows.tumbling_metrics(batch), F.col("stored")
-        before = table.read_near(fresh).select(
-            *WINDOW_KEY, F.struct(*values, "batch_id").alias("stored")
-        )
-        pooled = windows.pooled_metrics(stored, F.struct(*values))
-        revised = {n: F.when(stored.isNull(), F.col(n)).otherwise(pooled[n]) for n in values}
-        table.merge(
-            fresh.join(before, list(WINDOW_KEY), "left")
-            .where(~stored.batch_id.eqNullSafe(batch_id))
-            .withColumns({**revised, "batch_id": F.lit(batch_id)})
-        )
+        with cached(windows.tumbling_metrics(batch)) as fresh:
+            before = table.read_near(fresh).select(
+                *WINDOW_KEY, F.struct(*values, "batch_id").alias("stored")
+            )
+            table.merge(
+                fresh.join(before, list(WINDOW_KEY), "left")
+                .where(~stored.batch_id.eqNullSafe(batch_id))
+                .withColumns({**revised, "batch_id": F.lit(batch_id)})
+            )
 
     return StreamJob("tumbling_windows", silver, EachBatch(revise))
 
@@ -110,7 +111,7 @@ def distinct_readings_table(spark: SparkSession, path: str) -> VersionedTable:
 def deduplication_job(silver: Source, table: KeyedTable) -> StreamJob:
     """Append each distinct reading once, however long after the first its copies arrive.
 
-    A batch is compared with the stored readings of its own days, not with ever-growing state.
+    A batch is compared with the stored readings of its own hours, not with ever-growing state.
     """
     names = DISTINCT_READING.names
 

@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugewell.functions.times import instant
-from gaugewell.ml.forest import Forest
+from gaugewell.ml.forest import Scorer
 from gaugewell.ml.scoring import flagged_windows, score_windows
 from gaugewell.operators.dashboard import hourly_anomaly_rate
-from gaugewell.operators.merging import not_outdated
+from gaugewell.operators.frames import cached
+from gaugewell.operators.merging import latest_scores, not_outdated
 from gaugewell.schemas import DOUBLE, LONG, SCORED_WINDOW, TIMESTAMP, WINDOW_KEY, declare
 from gaugewell.sources.protocols import KeyedTable, Sink, Source
 from gaugewell.sources.versioned import VersionedTable
@@ -25,8 +27,12 @@ HOURLY_RATE = declare(
 
 def score_merge_job(updates: Source, scores: KeyedTable) -> StreamJob:
     """Merge score updates so that the newest score of each window stands, in any arrival order."""
-    merge_batch = EachBatch(lambda batch, _: _merge_newest(batch, scores))
-    return StreamJob("score_merge", updates, merge_batch)
+
+    def update(batch: DataFrame, _: int) -> None:
+        with cached(latest_scores(batch)) as latest:
+            _merge_newest(latest, scores)
+
+    return StreamJob("score_merge", updates, EachBatch(update))
 
 
 def hourly_rate_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -37,13 +43,14 @@ def hourly_rate_table(spark: SparkSession, path: str) -> VersionedTable:
 def hourly_rate_job(updates: Source, scores: KeyedTable, hourly: KeyedTable) -> StreamJob:
     """As `score_merge_job`, and keep the anomaly rate of every hour in step with the scores.
 
-    The days that a batch touches are counted again from the scores. Adding differences instead
+    The hours that a batch touches are counted again from the scores. Adding differences instead
     would go wrong when a batch is replayed. Fill `hourly` beforehand with `rebuild_hourly_rates`.
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        _merge_newest(batch, scores)
-        hourly.merge(hourly_anomaly_rate(lookback=None).of(scores.read_near(batch)))
+        with cached(latest_scores(batch)) as latest:
+            _merge_newest(latest, scores)
+            hourly.merge(hourly_anomaly_rate(lookback=None).of(scores.read_near(latest)))
 
     return StreamJob("hourly_rate", updates, EachBatch(update))
 
@@ -53,8 +60,16 @@ def rebuild_hourly_rates(scores: KeyedTable, hourly: KeyedTable) -> None:
     hourly.replace(hourly_anomaly_rate(lookback=None).of(scores.read()))
 
 
+def hourly_rates_since(scores: KeyedTable, hourly: KeyedTable, since: datetime) -> DataFrame:
+    """The rates of the windows that end from `since` on; its own hour comes from the scores."""
+    first_hour = scores.read_near(scores.spark.range(1).select(instant(since).alias("window_end")))
+    part = first_hour.where(F.col("window_end") >= instant(since))
+    later = hourly.read().where(F.col("hour_ts") > instant(since))
+    return hourly_anomaly_rate(lookback=None).of(part).unionByName(later)
+
+
 def new_window_scoring_job(
-    gold: Source, forest: Forest, scores: KeyedTable, now: datetime | None = None
+    gold: Source, forest: Scorer, scores: KeyedTable, now: datetime | None = None
 ) -> StreamJob:
     """Score the gold windows that have no score yet, and leave the stored scores alone."""
 
@@ -65,12 +80,12 @@ def new_window_scoring_job(
     return StreamJob("new_window_scoring", gold, EachBatch(score_unseen))
 
 
-def model_alert_job(silver: Source, forest: Forest, alerts: Sink) -> StreamJob:
+def model_alert_job(silver: Source, forest: Scorer, alerts: Sink) -> StreamJob:
     """Append each window that the forest flags as soon as it closes, with no gold table between."""
     return StreamJob(
         "model_alerts", silver, alerts, lambda rows: flagged_windows(closed_windows(rows), forest)
     )
 
 
-def _merge_newest(updates: DataFrame, scores: KeyedTable) -> None:
-    scores.merge(not_outdated(updates, scores.read_near(updates)))
+def _merge_newest(latest: DataFrame, scores: KeyedTable) -> None:
+    scores.merge(not_outdated(latest, scores.read_near(latest)))
