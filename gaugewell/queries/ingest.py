@@ -1,19 +1,21 @@
 """From the broker's messages to the silver table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugewell.functions.times import DAY, instant
 from gaugewell.operators.readings import to_bronze
 from gaugewell.operators.routing import SENSOR_TOPICS
+from gaugewell.plans.replays import CorrectableEnricher
 from gaugewell.queries.common import new_warehouse, silver_of
-from gaugewell.schemas import DROPPED_READING, ENRICHED_EVENT, KEYED_RECORD
-from gaugewell.sources.extract import open_table, read_table
+from gaugewell.schemas import DROPPED_READING, ENRICHED_EVENT, KEYED_RECORD, RECORD_KEY
+from gaugewell.sources.extract import AS_OF, open_table, read_table
 from gaugewell.sources.folders import FolderTable
 from gaugewell.sources.topics import RoutedFolder
 from gaugewell.streaming import ingest, medallion
 
-_POSITION = ("partition_no", "msg_offset")
-
 
 def bridge_mqtt_to_raw(
     spark: SparkSession, data_dir: str, topic_filter: str = SENSOR_TOPICS
@@ -49,7 +51,7 @@ def enrich_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw payloads and publish them with a risk score; returns what was published."""
     warehouse = new_warehouse(spark)
     warehouse.drain(ingest.enricher_job(open_table(spark, data_dir, "raw_topic"), warehouse.outbox))
-    return to_bronze(warehouse.outbox.enriched.read()).select(*_POSITION, *ENRICHED_EVENT.names)
+    return to_bronze(warehouse.outbox.enriched.read()).select(*RECORD_KEY, *ENRICHED_EVENT.names)
 
 
 def quarantine_raw_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,22 @@ def quarantine_raw_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.outbox.quarantine.read().drop("msg_key")
 
 
+def replay_quarantined_records(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = AS_OF - DAY
+) -> DataFrame:
+    """Try the submitted corrections in two runs; returns what became of each quarantined record."""
+    warehouse = new_warehouse(spark)
+    enricher = CorrectableEnricher(open_table(spark, data_dir, "raw_topic"), warehouse)
+    enricher.drain()
+    corrections = read_table(spark, data_dir, "payload_corrections")
+    enricher.replay(corrections.where(F.col("submitted_at") < instant(first_run_at)))
+    enricher.replay(corrections)
+
+    fates = enricher.fates().select(*RECORD_KEY, "status", "attempts", "correction_id", "reason")
+    events = to_bronze(warehouse.outbox.enriched.read()).select(*RECORD_KEY, *ENRICHED_EVENT.names)
+    return fates.join(events, list(RECORD_KEY), "left")
+
+
 def publish_keyed_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the enriched records keyed by device, so that a device stays in one partition."""
     warehouse = new_warehouse(spark)
@@ -73,7 +91,7 @@ def ingest_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     enriched = open_table(spark, data_dir, "enriched_topic")
     warehouse.drain(medallion.bronze_job(enriched, warehouse.bronze))
-    return warehouse.bronze.read().select(*_POSITION, *ENRICHED_EVENT.names, "event_time_ts")
+    return warehouse.bronze.read().select(*RECORD_KEY, *ENRICHED_EVENT.names, "event_time_ts")
 
 
 def clean_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,35 @@ SELECT partition_no, msg_offset, broker_ts, msg_value, reason
 FROM {checked("raw_topic")} WHERE reason IS NOT NULL
 """
 
+_CORRECTIONS_AS_RECORDS = """(
+    SELECT 0 AS partition_no, correction_id AS msg_offset, submitted_at AS broker_ts, msg_value
+    FROM payload_corrections
+)"""
+
+FATES_OF_QUARANTINED_RECORDS = f"""
+WITH judged AS {checked(_CORRECTIONS_AS_RECORDS)}, numbered AS (
+    SELECT sent.partition_no, sent.msg_offset, correction_id, reason, row_number() OVER (
+        PARTITION BY sent.partition_no, sent.msg_offset ORDER BY submitted_at, correction_id
+    ) AS turn
+    FROM payload_corrections sent JOIN judged ON judged.msg_offset = correction_id
+), tried AS (
+    FROM numbered QUALIFY turn = coalesce(
+        min(turn) FILTER (reason IS NULL) OVER (PARTITION BY partition_no, msg_offset),
+        max(turn) OVER (PARTITION BY partition_no, msg_offset))
+), events AS (
+    SELECT msg_offset AS correction_id, device_id, event_time, temperature, vibration, pressure,
+           risk_score, 'eks-iot-processor' AS ingest_source
+    FROM judged WHERE reason IS NULL
+)
+SELECT partition_no, msg_offset,
+       if(turn IS NULL, 'uncorrected', if(tried.reason IS NULL, 'replayed', 'still_rejected'))
+           AS status,
+       coalesce(turn, 0) AS attempts, correction_id,
+       if(turn IS NULL, rejected.reason, tried.reason) AS reason, events.* EXCLUDE (correction_id)
+FROM ({REJECTED_RECORDS}) rejected
+LEFT JOIN tried USING (partition_no, msg_offset) LEFT JOIN events USING (correction_id)
+"""
+
 BRONZE_ROWS = f"SELECT * EXCLUDE (broker_ts) FROM {TYPED_RECORDS}"
 
 SILVER_ROWS = f"SELECT * FROM {CLEAN_READINGS}"
