@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugewell.functions.logic import all_of
 from gaugewell.functions.numbers import is_finite
 from gaugewell.functions.risk import RISK_THRESHOLD
-from gaugewell.functions.times import DAY, MINUTE, floor_time, instant, seconds_between
+from gaugewell.functions.times import DAY, HOUR, MINUTE, floor_time, instant, seconds_between
 from gaugewell.operators.runs import Previous, merge_runs
 from gaugewell.schemas import SENSORS
 
@@ -52,7 +52,7 @@ def stuck_runs(readings: DataFrame, min_instants: int = 10) -> DataFrame:
         _instants(readings, *steady),
         unchanged,
         {"instants": F.sum, **dict.fromkeys(SENSORS, F.max)},
-        MINUTE,
+        HOUR,
         keep=F.col("instants") >= min_instants,
     )
     return runs.select("device_id", "run_start", "run_end", "instants", *SENSORS)
@@ -74,7 +74,7 @@ def risk_runs(items: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
         items,
         lambda previous: (previous("peak_risk") > threshold) == risky,
         {"instants": F.sum, "peak_risk": F.max},
-        MINUTE,
+        HOUR,
         keep=risky | F.isnull("next_start"),
     )
 

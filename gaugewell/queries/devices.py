@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugewell.operators import fleet, incidents, linked_failures, windows
+from gaugewell.operators import fleet, incidents, linked_failures, wear, windows
 from gaugewell.queries.common import new_warehouse, silver_of
 from gaugewell.sources.extract import AS_OF, read_table
 from gaugewell.streaming import devices
@@ -26,9 +26,9 @@ def device_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert when a device's risk rises above the threshold; clear it when it falls."""
     warehouse = new_warehouse(spark)
-    alerts, last_runs = devices.alert_tables(spark, warehouse.folder("risk"))
-    warehouse.drain(devices.risk_alert_job(silver_of(spark, data_dir), alerts, last_runs))
-    return alerts.read()
+    tables = devices.AlertTables(spark, warehouse.folder("risk"))
+    warehouse.drain(devices.risk_alert_job(silver_of(spark, data_dir), tables))
+    return tables.standing()
 
 
 def device_outages(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -41,6 +41,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.stuck_runs(silver_of(spark, data_dir).read())
 
 
+def vibration_wear_trend(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """How each machine's vibration has crept over the last week, and when it will become risky."""
+    return wear.vibration_trends(silver_of(spark, data_dir).read(), now)
+
+
 def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's usual range per sensor, as a basis for limits tighter than the fleet's."""
     return fleet.sensor_ranges(silver_of(spark, data_dir).read())

@@ -98,3 +98,20 @@ SELECT device_id, min(partner) AS group_id, count() AS group_size, links
 FROM reach JOIN (SELECT device_id, count() AS links FROM pairs GROUP BY ALL) USING (device_id)
 GROUP BY ALL
 """
+
+VIBRATION_TRENDS = f"""
+WITH levels AS (
+    SELECT device_id, event_time_ts::DATE AS day, quantile_disc(vibration, 0.5) AS level
+    FROM {CLEAN_READINGS}
+    WHERE isfinite(vibration) AND event_time_ts >= {NOW} - INTERVAL 168 HOURS
+      AND event_time_ts < {NOW}
+    GROUP BY ALL
+), slopes AS (
+    SELECT device_id, quantile_disc((b.level - a.level) / (b.day - a.day), 0.5) AS slope
+    FROM levels a JOIN levels b USING (device_id) WHERE a.day < b.day GROUP BY ALL
+)
+SELECT device_id, count() AS days, max(day) AS last_date, arg_max(level, day) AS last_level, slope,
+       CASE WHEN last_level >= 7 THEN 0 WHEN slope > 0 THEN (7 - last_level) / slope END
+           AS days_to_limit
+FROM levels JOIN slopes USING (device_id) GROUP BY device_id, slope HAVING count() >= 3
+"""

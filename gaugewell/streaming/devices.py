@@ -1,22 +1,22 @@
 """Jobs that keep track of each device: its latest reading and its risk alerts."""
 
-import logging
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell.functions.logic import fails
 from gaugewell.functions.risk import RISK_THRESHOLD
+from gaugewell.functions.times import HOUR, earlier_by
 from gaugewell.operators.fleet import latest_readings
+from gaugewell.operators.frames import cached
 from gaugewell.operators.incidents import alerts_of, risk_instants, risk_runs
-from gaugewell.schemas import DOUBLE, LONG, SENSORS, STRING, TIMESTAMP, declare
+from gaugewell.schemas import BOOLEAN, DOUBLE, LONG, SENSORS, STRING, TIMESTAMP, declare
 from gaugewell.sources.protocols import KeyedTable, Source
-from gaugewell.sources.shared import cut_lineage
 from gaugewell.sources.versioned import VersionedTable
 from gaugewell.streaming.job import EachBatch, StreamJob
 
-log = logging.getLogger(__name__)
-
 DEVICE_STATE = declare(
     device_id=STRING,
     event_time_ts=TIMESTAMP,
@@ -28,10 +28,13 @@ DEVICE_STATE = declare(
 ALERT = declare(
     device_id=STRING, raised_at=TIMESTAMP, cleared_at=TIMESTAMP, instants=LONG, peak_risk=DOUBLE
 )
-LAST_RUN = declare(
+RISK_RUN = declare(
     device_id=STRING, run_start=TIMESTAMP, run_end=TIMESTAMP, instants=LONG, peak_risk=DOUBLE
 )
 
+_ALERT_KEY = ("device_id", "raised_at")
+_RUN_KEY = ("device_id", "run_start")
+
 
 def device_state_table(spark: SparkSession, path: str) -> VersionedTable:
     """A table in a folder for `latest_state_job`."""
@@ -44,43 +47,82 @@ def latest_state_job(silver: Source, table: KeyedTable) -> StreamJob:
     return StreamJob("latest_state", silver, merge_changed, latest_readings)
 
 
-def alert_tables(spark: SparkSession, path: str) -> tuple[VersionedTable, VersionedTable]:
-    """The tables of alerts and of last runs, in a folder, for `risk_alert_job`."""
-    return (
-        VersionedTable(spark, f"{path}/alerts", ALERT, ("device_id", "raised_at"), "raised_at"),
-        VersionedTable(spark, f"{path}/last_runs", LAST_RUN, ("device_id",)),
-    )
+@dataclass(frozen=True)
+class AlertTables:
+    """What `risk_alert_job` keeps in a folder."""
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def alerts(self) -> VersionedTable:
+        """Every alert. One is `withdrawn` when a late reading shows that it began earlier."""
+        schema, path = declare(ALERT, withdrawn=BOOLEAN), f"{self.path}/alerts"
+        return VersionedTable(self.spark, path, schema, _ALERT_KEY, "raised_at")
+
+    @property
+    def recent(self) -> VersionedTable:
+        """Each device's instants within the horizon, and the `settled` run that precedes them."""
+        schema = declare(RISK_RUN, settled=BOOLEAN, batch_id=LONG)
+        return VersionedTable(self.spark, f"{self.path}/recent", schema, _RUN_KEY)
+
+    @property
+    def too_late(self) -> VersionedTable:
+        """The instants, resent ones included, that came when their time was already settled."""
+        return VersionedTable(self.spark, f"{self.path}/too_late", RISK_RUN, _RUN_KEY, "run_start")
+
+    def standing(self) -> DataFrame:
+        """The alerts that hold, open or cleared."""
+        return self.alerts.read().where(~F.col("withdrawn")).drop("withdrawn")
 
 
 def risk_alert_job(
-    silver: Source, alerts: KeyedTable, last_runs: KeyedTable, threshold: float = RISK_THRESHOLD
+    silver: Source,
+    tables: AlertTables,
+    threshold: float = RISK_THRESHOLD,
+    horizon: timedelta = HOUR,
 ) -> StreamJob:
     """Raise an alert when a device's risk rises above `threshold`, and clear it when it falls back.
 
-    `last_runs` holds each device's newest run of risky or calm instants, from which the next batch
-    goes on; that is how an open alert survives a restart. Within a batch order doesn't matter.
-    Alerts are never taken back, so an instant no newer than what earlier batches have seen of its
-    device is reported as late and changes nothing.
+    A reading up to `horizon` older than its device's newest one counts as if it had come in order:
+    it can raise, extend, split or clear alerts. The instants of that period are the job's state,
+    which also carries open alerts across a restart. Older readings go to a table of their own.
     """
 
-    def advance(batch: DataFrame, _: int) -> None:
-        items = risk_instants(batch)
-        if last_runs.exists():
-            items = _continuing(cut_lineage(items), last_runs.read())
-        runs = cut_lineage(risk_runs(items, threshold))
-        # In this order a replay either repeats the same merge or finds nothing new.
-        alerts.merge(alerts_of(runs, threshold))
-        last_runs.merge(runs.where(F.isnull("next_start")))
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        known = tables.recent.read_near(batch)
+        # The state is written last, so a replay either repeats the same merges or ends here.
+        if not known.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        ends = known.where("settled").select("device_id", F.col("run_end").alias("settled_until"))
+        is_late = F.col("run_start") <= F.col("settled_until")
+        with cached(risk_instants(batch).join(ends, "device_id", "left")) as fresh:
+            tables.too_late.merge(fresh.where(is_late))
+            with cached(_united(known, fresh.where(fails(is_late)))) as items:
+                tables.alerts.merge(_changed_alerts(known.select(RISK_RUN.names), items, threshold))
+                state = _settled_beyond(items, horizon, threshold)
+                tables.recent.replace(state.withColumn("batch_id", F.lit(batch_id)))
 
     return StreamJob("risk_alerts", silver, EachBatch(advance))
 
 
-def _continuing(instants: DataFrame, last_runs: DataFrame) -> DataFrame:
-    """The instants that come after their device's last run, together with that run."""
-    seen = last_runs.select("device_id", F.col("run_end").alias("seen_until"))
-    placed = instants.join(seen, "device_id", "left")
-    is_late = F.col("run_start") <= F.col("seen_until")
-    if late := placed.where(is_late).count():
-        log.warning("%d instants came too late to change an alert", late)
-    continued = last_runs.join(instants.select("device_id").distinct(), "device_id", "left_semi")
-    return placed.where(fails(is_late)).drop("seen_until").unionByName(continued)
+def _united(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The items of both, where an instant that has come twice has its greater risk."""
+    both = known.select(RISK_RUN.names).unionByName(fresh.select(RISK_RUN.names))
+    values = (F.max(name).alias(name) for name in RISK_RUN.names if name not in _RUN_KEY)
+    return both.groupBy(*_RUN_KEY).agg(*values)
+
+
+def _changed_alerts(known: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    before, after = (alerts_of(risk_runs(rows, threshold), threshold) for rows in (known, items))
+    gone = before.join(after, list(_ALERT_KEY), "left_anti").withColumn("withdrawn", F.lit(True))
+    return after.subtract(before).withColumn("withdrawn", F.lit(False)).unionByName(gone)
+
+
+def _settled_beyond(items: DataFrame, horizon: timedelta, threshold: float) -> DataFrame:
+    """The items within the horizon, and of the older ones only each device's last run."""
+    limits = items.groupBy("device_id").agg(earlier_by(F.max("run_end"), horizon).alias("limit"))
+    aged = items.join(limits, "device_id").withColumn("settled", F.col("run_end") < F.col("limit"))
+    last_runs = risk_runs(aged.where("settled"), threshold).where(F.isnull("next_start"))
+    settled = last_runs.select(*RISK_RUN.names, F.lit(True).alias("settled"))
+    return aged.where(~F.col("settled")).drop("limit").unionByName(settled)

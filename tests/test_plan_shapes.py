@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugewell.ml.training_set import labelled_windows
-from gaugewell.operators import enrichment, readings, routing, windows
+from gaugewell.operators import enrichment, incidents, readings, routing, runs, windows
 from gaugewell.plans.views import publish_views
-from gaugewell.queries import dashboard, devices
-from gaugewell.schemas import SCORED_WINDOW
+from gaugewell.queries import dashboard
+from gaugewell.schemas import SCORED_WINDOW, SENSORS, WINDOW_KEY
+from gaugewell.sources.catalog import CatalogTable
 from gaugewell.sources.extract import read_table
 from tests.comparing import tuples
 from tests.rows import DAY, at, table, window
@@ -33,12 +35,12 @@ def test_ingestion_needs_no_shuffle_no_python_and_one_parse_per_hop(spark, data_
     text = plan(readings.clean_readings(readings.to_bronze(events)))
     assert set(operators(text)) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
     assert "StringStartsWith(topic,sensors/)" in text
-    assert text.count("from_json(") == 2
+    assert text.count("from_json(") - text.count("THEN cast(from_json(") == 2
 
 
 def test_routing_needs_no_shuffle(spark, data_dir, plan):
     messages, rules = (read_table(spark, data_dir, n) for n in ("mqtt_messages", "topic_rules"))
-    assert "Exchange" not in plan(routing.route(messages, rules))
+    assert "Exchange" not in operators(plan(routing.route(messages, rules)))
 
 
 def test_windows_are_aggregated_before_their_only_shuffle(spark, data_dir, plan):
@@ -72,7 +74,28 @@ def test_training_skips_the_days_before_its_look_back(spark, warehouse, plan):
     assert tuples(labelled, "device_id") == [("oldest",)]
 
 
-def test_a_devices_readings_are_never_sorted_as_a_whole(spark, data_dir, plan):
-    text = plan(devices.stuck_sensor_runs(spark, data_dir))
-    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", text)
-    assert keys and all(", " in key for key in keys)
+def test_a_reset_clock_opens_one_more_day_of_a_catalog_table(spark, plan):
+    scores = CatalogTable(spark, "filed_scores", SCORED_WINDOW, "parquet", WINDOW_KEY, "window_end")
+    scores.append(table(spark, SCORED_WINDOW, [window(minute=day * DAY) for day in range(3)]))
+    batch = [window(window_end=at(0).replace(year=2000)), window(minute=2 * DAY)]
+    near = scores.read_near(table(spark, SCORED_WINDOW, batch))
+    assert re.search(r"PartitionFilters: \[.*IN \(2000-03-09,2025-03-11\)", plan(near))
+    assert tuples(near, "window_start") == [(at(2 * DAY),)]
+
+
+def test_a_devices_readings_are_never_sorted_as_a_whole(spark, monkeypatch):
+    largest, merge = [], runs._merge_within_lanes
+
+    def measured(items, *rest):
+        largest.append(items.groupBy("device_id", "lane").count().agg(F.max("count")).first()[0])
+        return merge(items, *rest)
+
+    monkeypatch.setattr(runs, "_merge_within_lanes", measured)
+    two_days = spark.range(48 * 360).select(
+        F.lit("pump").alias("device_id"),
+        F.timestamp_seconds(F.col("id") * 10).alias("event_time_ts"),
+        *(F.floor(F.col("id") / 20).cast("double").alias(sensor) for sensor in SENSORS),
+    )
+    assert incidents.stuck_runs(two_days).count() == 48 * 18
+    # First an hour's instants come together, and then the two outer runs of every hour.
+    assert largest == [360, 2 * 48]

@@ -1,18 +1,24 @@
 """Streams give the same tables however their input is cut, and when a batch is run twice."""
 
+import random
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugewell.ml.forest import Forest
+from gaugewell.operators import incidents
+from gaugewell.operators.readings import to_bronze
 from gaugewell.operators.windows import tumbling_metrics
+from gaugewell.plans.replays import CorrectableEnricher
 from gaugewell.schemas import (
+    CORRECTION,
     MODEL_NODE,
     MQTT_MESSAGE,
     READING,
@@ -78,14 +84,15 @@ def test_the_enricher_stops_when_its_events_cannot_be_published(spark, warehouse
     assert not spark.streams.active
 
 
-def test_any_target_gets_a_folder_and_keeps_its_name(spark, warehouse, run_with_replay):
-    names = ["", "001", "泵/a=b", "x" * 300]
+def test_any_target_gets_its_own_folder_and_keeps_its_name(spark, warehouse, run_with_replay):
+    names = ["", "001", "泵/a=b", "a/b", "a_b", "x" * 300, "x" * 301]
     rule = {"rule_id": 1, "topic_filter": "#", "enabled": True}
     rules = table(spark, TOPIC_RULE, (rule | {"target_topic": name} for name in names))
     broker = FolderTable(spark, warehouse.folder("broker"), MQTT_MESSAGE)
     targets = RoutedFolder(spark, warehouse.folder("targets"))
     run_with_replay(ingest.router_job(broker, rules, targets), messages(["sensors/a"]))
     assert_same(targets.read().select("target_topic", "msg_value"), [(n, b"{}") for n in names])
+    assert len(list(Path(targets.path).glob("target=*"))) == len(names)
 
 
 def test_the_start_position_counts_only_the_first_time(spark, warehouse):
@@ -149,18 +156,63 @@ def test_an_open_alert_survives_a_restart(spark, warehouse, run_with_replay):
     def risks(device, *values, since):
         return [reading(device, n, risk_score=risk) for n, risk in enumerate(values, since)]
 
-    alerts, last_runs = devices.alert_tables(spark, warehouse.folder("risk"))
+    tables = devices.AlertTables(spark, warehouse.folder("risk"))
     run_with_replay(
-        devices.risk_alert_job(warehouse.silver, alerts, last_runs),
+        devices.risk_alert_job(warehouse.silver, tables),
         risks("pump", 0.1, 0.8, 0.9, since=0) + risks("fan", 1.0, since=0),
         risks("pump", 0.9, 0.75, 0.7, 0.8, since=2),
     )
     assert_same(
-        alerts.read(),
+        tables.standing(),
         [("pump", at(1), at(4), 3, 0.9), ("pump", at(5), None, 1, 0.8), ("fan", at(0), None, 1, 1)],
     )
 
 
+def test_lateness_within_the_horizon_does_not_change_the_alerts(spark, warehouse, run_with_replay):
+    chance, deliveries = random.Random(9), [[], [], []]
+    for _ in range(400):
+        minute, risk = chance.randrange(120), chance.choice([0.1, 0.8, 0.9])
+        sent = reading(chance.choice("abc"), minute, risk_score=risk)
+        deliveries[(minute + chance.randrange(30)) // 50].append(sent)
+    in_order = incidents.risk_instants(table(spark, READING, sum(deliveries, [])))
+    deliveries[-1].append(reading("a", 0.5, risk_score=1.0))
+
+    tables = devices.AlertTables(spark, warehouse.folder("risk"))
+    job = devices.risk_alert_job(warehouse.silver, tables, horizon=timedelta(minutes=30))
+    run_with_replay(job, *deliveries)
+    assert_same(tables.standing(), incidents.alerts_of(incidents.risk_runs(in_order)))
+    assert not tables.alerts.read().where("withdrawn").isEmpty()
+    assert tuples(tables.too_late.read(), "device_id", "run_start") == [("a", at(0.5))]
+    assert tables.recent.read().count() <= 3 * 32
+
+
+def test_a_corrected_record_is_published_once_even_if_a_replay_stops(spark, warehouse):
+    warehouse.raw.append(table(spark, TOPIC_RECORD, records([payload(), "{", "{", None])))
+    enricher = CorrectableEnricher(warehouse.raw, warehouse)
+    enricher.drain()
+    mended = [payload(device_id=name) for name in ("first", "second")]
+    sent = [(0, mended[0]), (1, "[]"), (1, mended[0]), (1, mended[1]), (2, "{}"), (9, mended[0])]
+    rows = [
+        records([text], offset)[0] | {"correction_id": number, "submitted_at": at(0)}
+        for number, (offset, text) in enumerate(sent)
+    ]
+    corrections = table(spark, CORRECTION, rows)
+    with patch.object(CorrectableEnricher, "drain", side_effect=OSError), pytest.raises(OSError):
+        enricher.replay(corrections)
+    enricher.replay(corrections)
+
+    published = to_bronze(warehouse.outbox.enriched.read())
+    assert tuples(published, "msg_offset", "device_id") == [(0, "pump"), (1, "first")]
+    assert_same(
+        enricher.fates().select("msg_offset", "status", "attempts", "correction_id"),
+        [(1, "replayed", 2, 2), (2, "still_rejected", 1, 4), (3, "uncorrected", 0, None)],
+    )
+    assert_same(
+        enricher.quarantine().select("msg_value", "reason"),
+        [(b"{", "missing_required"), (None, "null_payload")],
+    )
+
+
 def test_the_newest_score_stands_and_the_hourly_rate_follows(spark, warehouse, run_with_replay):
     stored = [window(name, scored_at=at(10)) for name in ("older", "tied", "overturned")]
     warehouse.scores.append(table(spark, SCORED_WINDOW, [*stored, window(minute=DAY)]))
@@ -181,6 +233,15 @@ def test_the_newest_score_stands_and_the_hourly_rate_follows(spark, warehouse, r
     assert_same(hourly.read(), [(at(0), 4, 2, 0.5), (at(DAY), 1, 0, 0.0)])
 
 
+def test_a_look_back_that_begins_within_an_hour_counts_only_part_of_it(spark, warehouse):
+    rows = [window(minute=0, is_anomaly=1), window(minute=1), window(minute=60, is_anomaly=1)]
+    warehouse.scores.append(table(spark, SCORED_WINDOW, rows))
+    hourly = scores.hourly_rate_table(spark, warehouse.folder("hourly"))
+    scores.rebuild_hourly_rates(warehouse.scores, hourly)
+    rates = scores.hourly_rates_since(warehouse.scores, hourly, since=at(6))
+    assert_same(rates, [(at(0), 1, 0, 0.0), (at(60), 1, 1, 1.0)])
+
+
 def test_only_windows_without_a_score_are_scored(spark, warehouse, run_with_replay):
     warehouse.scores.append(table(spark, SCORED_WINDOW, [window("old", anomaly_score=0.3)]))
     forest = Forest.load(table(spark, MODEL_NODE, stump(feature_no=0, threshold=50.0)))
