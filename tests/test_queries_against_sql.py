@@ -83,6 +83,10 @@ STATED_IN_SQL = {
     evaluation.score_calibration: evaluation_sql.CALIBRATION,
     evaluation.scoring_coverage: evaluation_sql.COVERAGE,
     evaluation.feature_drift: evaluation_sql.DRIFT,
+    ingest.replay_quarantined_records: ingest_sql.FATES_OF_QUARANTINED_RECORDS,
+    dashboard.dashboard_across_sessions: dashboard_sql.ROWS_AT_EACH_REFRESH,
+    scoring.rollback_champion: scoring_sql.SCORES_AFTER_ROLLBACK,
+    devices.vibration_wear_trend: devices_sql.VIBRATION_TRENDS,
 }
 
 
