@@ -31,7 +31,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row zero to three times, so that every source, null too, gets its share of words."""
+    """Give each row zero to three times, so that every source, null too, gets its share."""
     return mix_sources(docs, queries.SOURCE_WEIGHTS)
 
 
