@@ -1,5 +1,6 @@
 """The toxicity model on texts that it has not seen. The insults are made up for the test."""
 
+import os
 import random
 
 import numpy as np
@@ -19,7 +20,9 @@ LABEL_SCHEMA = "doc_id long, toxic int"
 def examples(spark):
     rng = random.Random(3)
     labels = [(n, int(n % 5 == 0)) for n in range(400)]
-    texts = [(n, f"{prose(rng, 40)} {rng.choice(INSULTS) * bad} {prose(rng, 9)}") for n, bad in labels]
+    texts = [
+        (n, f"{prose(rng, 40)} {rng.choice(INSULTS) * bad} {prose(rng, 9)}") for n, bad in labels
+    ]
     texts += [texts[0], (400, None), (401, ""), (None, "no id")]
     labels += [(0, 0), (1, None), (2, 7), (None, 1), (400, 0), (401, 0), (999, 1)]
     return documents(spark, texts), spark.createDataFrame(labels, LABEL_SCHEMA)
@@ -33,7 +36,8 @@ def model(examples):
 def test_unseen_spellings_are_caught_and_clean_texts_left_alone(model):
     rng = random.Random(4)
     variants = ["blorgfacee", "SNARFHEADS!", "(GRÜMPLINGS)", "bl0rgface", "snarfhed"]
-    assert model.scores(pa.array([f"{prose(rng, 20)} {word}" for word in variants])).min() > THRESHOLD
+    texts = [f"{prose(rng, 20)} {word}" for word in variants]
+    assert model.scores(pa.array(texts)).min() > THRESHOLD
     assert model.scores(pa.array([prose(rng, n) for n in range(60)])).max() < THRESHOLD
 
 
@@ -51,16 +55,21 @@ def test_the_filter_reads_whole_texts_and_keeps_clean_rows_as_they_are(spark, mo
     assert drop_toxic(documents(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize("labels, toxic", [([], False), ([(1, 0)], False), ([(0, 1), (5, 1)], True)])
+@pytest.mark.parametrize(
+    "labels, toxic", [([], False), ([(1, 0)], False), ([(0, 1), (5, 1)], True)]
+)
 def test_without_both_classes_all_texts_score_alike(spark, examples, labels, toxic):
     model = train_toxicity(examples[0], spark.createDataFrame(labels, LABEL_SCHEMA))
     (score,) = set(model.scores(pa.array(["", "w1", "blorgface"])))
     assert (score >= THRESHOLD) == toxic
 
 
-def test_the_query_is_right_on_held_out_documents(spark, data_dir):
+def test_the_query_is_right_on_held_out_documents(spark):
+    # The smaller samples have hardly a toxic example to learn from in three of their languages.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = frame(queries.read_table(spark, data_dir, "labels"))
     scored = frame(queries.toxicity(spark, data_dir))
     assert scored.score.between(0, 1).all() and 0.2 < scored.held_out.mean() < 0.3
     unseen = scored[scored.held_out].merge(labels)
-    assert (unseen.predicted == unseen.toxic).mean() > 0.95
+    assert (unseen.predicted == unseen.toxic).mean() > 0.98
+    assert unseen.predicted[unseen.toxic == 1].mean() > 0.9
