@@ -46,6 +46,13 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.cumulative_sum(values, include_initial=True)[offsets])
 
 
+def padded(values: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """Consecutive runs of these lengths as the rows of a matrix, filled up with zeros."""
+    matrix = np.zeros((len(counts), width), values.dtype)
+    matrix[np.arange(width) < counts[:, None]] = values
+    return matrix
+
+
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of each run of `values`."""
     bounds = (offsets * values.itemsize).astype(np.int64)

@@ -56,7 +56,8 @@ def find_copies(
     entries = _across_pages(saved(_chained(routed), f"{folder}/buckets"))
 
     kept = F.col("heads_page") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return entries.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", *KEY)
+    judged = entries.withColumn("kept", kept)
+    return judged.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", *KEY)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -101,7 +102,8 @@ def _slot(depth: int, key_bits: int) -> Column:
 
 def _doubled(directory: DataFrame) -> DataFrame:
     """The directory one bit deeper, where both halves of a slot lead to its old bucket."""
-    return directory.withColumn("slot", F.explode(F.array(*(F.col("slot") * 2 + b for b in (0, 1)))))
+    halves = F.array(F.col("slot") * 2, F.col("slot") * 2 + 1)
+    return directory.withColumn("slot", F.explode(halves))
 
 
 def _chained(routed: DataFrame) -> DataFrame:

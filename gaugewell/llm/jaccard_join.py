@@ -44,9 +44,9 @@ def find_near_copies(
     """Link the documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
     A shingle is so many `words` in a row, with A-Z lower-cased, or all words of a shorter text.
-    Returns, for every row: `doc_id`, `n_shingles`, `component_id` (the least id that links lead to),
-    `n_links` (other rows linked directly), `kept` (true for one row of each component, that of the
-    least id) and the document's key.
+    Returns, for every row: `doc_id`, `n_shingles`, `component_id` (the least id that links lead
+    to), `n_links` (other rows linked directly), `kept` (true for one row of each component, that of
+    the least id) and the document's key.
 
     A text that is null or has no words links with nothing and is kept. Texts of any length count
     whole. Repeated rows link with each other, and rows without an id rank last. No documents give
@@ -211,7 +211,7 @@ def _meetings(blocks: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _report(members: pa.StructArray, guests: pa.StructArray | None, ratio: Fraction) -> np.ndarray:
-    """Three rows: the linked nodes, the least node connected to each, and their linked documents."""
+    """Three rows: the linked nodes, the least node connected to each, and their link counts."""
     everyone = members if guests is None else pa.concat_arrays([members, guests])
     nodes, sizes, copies = (everyone.field(name).to_numpy() for name in ("node", "size", "copies"))
     offsets = arrays.offsets_of(everyone.field("path").value_lengths().to_numpy())

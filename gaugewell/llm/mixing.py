@@ -1,8 +1,9 @@
 """Mixing sources to target weights by weighted sampling without replacement.
 
-See Efraimidis and Spirakis, "Weighted Random Sampling with a Reservoir" (2006). A source first gives
-as many complete epochs as fit its target. For the rest, each document draws an exponential key that
-its quality scales down, and documents are taken in key order until their words fill the budget.
+See Efraimidis and Spirakis, "Weighted Random Sampling with a Reservoir" (2006). A source first
+gives as many complete epochs as fit its target. For the rest, each document draws an exponential
+key that its quality scales down, and documents are taken in key order until their words fill the
+budget.
 
 That selection comes down to one cut-off key for each source, so texts are never sorted.
 """
@@ -66,8 +67,8 @@ def plan_mix(
     at most half of one document. `quality`, `prose_share` by default, is a document's relative
     chance in the last, partial epoch.
 
-    Returns, for every row: `doc_id`, `source`, `size` (words), `source_size`, `target`, `copies` and
-    `taken` (words, repeats counted).
+    Returns, for every row: `doc_id`, `source`, `size` (words), `source_size`, `target`, `copies`
+    and `taken` (words, repeats counted).
 
     A null text has no words, and a null source is a source. One without words or a positive weight
     gets nothing. A quality that is null, NaN or not positive counts as tiny. Rows with equal id,
@@ -137,7 +138,8 @@ def _targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:
     fill_order = [F.col("cap") / F.col("weight"), "source"]
     filling = with_sums_before(capped.where("weight > 0"), ["cap", "weight"], fill_order)
     left = volume * (words or 0) - F.col("cap_before")
-    level = filling.agg(F.max(F.try_divide(left, (weights or 0) - F.col("weight_before")))).first()[0]
+    levels = F.try_divide(left, (weights or 0) - F.col("weight_before"))
+    (level,) = filling.agg(F.max(levels)).first()
     target = F.least(F.col("cap").cast("double"), F.col("weight") * (level or 0.0))
     return capped.select("source", "source_size", target.alias("target"))
 

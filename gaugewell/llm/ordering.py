@@ -46,8 +46,8 @@ def with_sums_before(
         F.struct(F.lit(0), *by).alias("group"),
         F.struct(*order).alias("place"),
     )
-    ranged = wrapped.repartitionByRange("group", "place").withColumn("range", F.spark_partition_id())
-    placed = materialized(ranged, "ranges")
+    ranged = wrapped.repartitionByRange("group", "place")
+    placed = materialized(ranged.withColumn("range", F.spark_partition_id()), "ranges")
 
     ranges = placed.groupBy("group", "range").agg(*(F.sum(f"row.{a}").alias(a) for a in amounts))
     across = Window.partitionBy("group").orderBy("range")

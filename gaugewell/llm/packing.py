@@ -40,7 +40,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
             start = np.maximum(end - capacity, 0)
             columns = {name: batch[name].take(doc) for name in ("doc_id", *KEY)}
             spans = {"piece": piece.astype(np.int32), "start": start, "length": end - start}
-            yield pa.record_batch(columns | spans | {"ids": to_binary(ids, offsets_of(end - start))})
+            contents = to_binary(ids, offsets_of(end - start))
+            yield pa.record_batch(columns | spans | {"ids": contents})
 
     return keyed_texts(docs).mapInArrow(cut, f"{_SPAN_SCHEMA}, ids binary")
 
@@ -70,8 +71,8 @@ def pack_documents(
     pools = max(1, -(-pieces.where(is_short).count() // pool_pieces))
 
     # A sequence is known by the number of its first piece.
-    order = [F.desc("length"), *KEY, "piece"]
-    alone = with_row_number(pieces, "sequence_id", order).withColumn("offset", F.lit(0).cast("long"))
+    numbered = with_row_number(pieces, "sequence_id", [F.desc("length"), *KEY, "piece"])
+    alone = numbered.withColumn("offset", F.lit(0).cast("long"))
 
     def place(pool: pa.Table) -> pa.Table:
         return _placed(pool.drop_columns("pool"), capacity, effort_per_piece)
@@ -86,7 +87,7 @@ def pack_documents(
 def assemble_sequences(
     docs: DataFrame, placements: DataFrame, encoder: Encoder, capacity: int
 ) -> DataFrame:
-    """Each `sequence_id` of `pack_documents` with its `ids`, as bytes, and its pieces' `offsets`."""
+    """Each `sequence_id` of `pack_documents` with its `ids`, as bytes, and piece `offsets`."""
     piece = [*KEY, "piece"]
     contents = cut_pieces(docs, encoder, capacity).select(*piece, "ids").dropDuplicates(piece)
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")

@@ -77,7 +77,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score and verdict, and whether its label was kept from the model."""
+    """Every document's toxicity score and verdict, and whether its label was held out."""
     score = toxicity_score(toxicity_model(spark, data_dir)).alias("score")
     scored = read_table(spark, data_dir, "documents").select("doc_id", _held_out(), score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

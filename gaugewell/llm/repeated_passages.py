@@ -39,8 +39,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Earlier means in a document of smaller `doc_id`, or further up in the same one. Words compare
     exactly, and the white space between them doesn't matter. Returns, for every row: `doc_id`,
-    `repeated_words` (in such runs, first occurrences included), `removed_words`, `removed` (spans of
-    characters of the original, with the white space that follows) and the remaining `text`.
+    `repeated_words` (in such runs, first occurrences included), `removed_words`, `removed` (spans
+    of characters of the original, with the white space that follows) and the remaining `text`.
 
     A null text counts as empty, and texts of any length are searched whole. Rows without an id come
     last. Rows with the same id and text are one document, and each gets its result. No documents
@@ -76,7 +76,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def _anchors(texts: DataFrame, min_words: int, gram: int) -> DataFrame:
-    """Each minimizer's hash and `position`, and how far to its left the windows choosing it start."""
+    """Each minimizer's hash and `position`, and how far left the windows choosing it start."""
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
@@ -113,7 +113,7 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _suffixes(texts: DataFrame, min_words: int) -> DataFrame:
-    """The `suffix` at each of the texts' `places` and the words `before` it, as far as windows go."""
+    """The `suffix` at each of the `places` and the words `before` it, as far as windows go."""
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
@@ -123,7 +123,8 @@ def _suffixes(texts: DataFrame, min_words: int) -> DataFrame:
             position, least, most = (x.to_numpy() for x in batch["places"].flatten().flatten())
             at = words.offsets[doc] + position
             columns = {name: batch[name].take(doc) for name in KEY} | {"position": position}
-            for name, first, count in (("suffix", at, min_words - least), ("before", at - most, most)):
+            sides = {"suffix": (at, min_words - least), "before": (at - most, most)}
+            for name, (first, count) in sides.items():
                 run = ids[arrays.ranges(first, count)]
                 columns[name] = arrays.to_binary(run, arrays.offsets_of(count))
             yield pa.record_batch(columns)
@@ -135,8 +136,9 @@ def _matches(rows: pa.RecordBatch, min_words: int, gram: int) -> np.ndarray:
     """The `_MATCH_COLUMNS` that one slice of the suffix array yields.
 
     A settled match says that the words from `start` to `end` are repeated, and that those from
-    `cut_start` to `cut_end`, if any, occur earlier. An unsettled one is the slice's first occurrence
-    of a window whose anchor may go on in another slice, with hashes of `anchor` and `window`.
+    `cut_start` to `cut_end`, if any, occur earlier. An unsettled one is the slice's first
+    occurrence of a window whose anchor may go on in another slice, with hashes of `anchor` and
+    `window`.
     """
     right, reach = _matrix(rows["suffix"], min_words)
     left, most_left = _matrix(rows["before"], min_words - gram, backwards=True)
@@ -177,10 +179,8 @@ def _matrix(runs: pa.Array, width: int, backwards: bool = False) -> tuple[np.nda
     """Runs of word hashes as the rows of a matrix, padded with zeros, and their lengths."""
     words, offsets = arrays.from_binary(runs, _WORD_TYPE)
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), width), _WORD_TYPE)
     step = -1 if backwards else 1
-    matrix[:, ::step][(np.arange(width) < lengths[:, None])[:, ::step]] = words
-    return matrix, lengths
+    return arrays.padded(words[::step], lengths[::step], width)[::step], lengths
 
 
 def _common_prefixes(suffixes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -227,8 +227,8 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans: list[list[tuple[int, int]]] = [[] for _ in texts]
         for row in np.flatnonzero(batch["matches"].is_valid()):
             matches = batch["matches"][row].values.flatten().to_numpy().reshape(-1, len(_MATCH))
-            cuts = _united(matches[:, 2:])
-            repeated[row], removed[row] = np.diff(_united(matches[:, :2])).sum(), np.diff(cuts).sum()
+            passages, cuts = _united(matches[:, :2]), _united(matches[:, 2:])
+            repeated[row], removed[row] = np.diff(passages).sum(), np.diff(cuts).sum()
             if len(cuts):
                 texts[row], spans[row] = _without(texts[row], cuts)
         counts = {"doc_id": batch["doc_id"], "repeated_words": repeated, "removed_words": removed}
@@ -240,7 +240,8 @@ def _united(spans: np.ndarray) -> np.ndarray:
     """The union of half-open spans, as rows of start and end in ascending order."""
     starts, ends = np.sort(spans[spans[:, 0] < spans[:, 1]], axis=0).T
     apart = starts[1:] > ends[:-1]
-    return np.column_stack([np.r_[starts[:1], starts[1:][apart]], np.r_[ends[:-1][apart], ends[-1:]]])
+    firsts, lasts = np.append(starts[:1], starts[1:][apart]), np.append(ends[:-1][apart], ends[-1:])
+    return np.column_stack([firsts, lasts])
 
 
 def _without(text: str, cuts: np.ndarray) -> tuple[str, list[tuple[int, int]]]:

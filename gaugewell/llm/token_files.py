@@ -33,12 +33,12 @@ def write_token_files(
     """Encode the documents into a new folder, in ascending order of `doc_id`.
 
     The folder, which PyArrow must be able to reach from the executors, gets files in the format of
-    `bit_packing`, each closed once it has `file_tokens` ids. Its Parquet table `manifest` gives each
-    `file` with its `first_doc_id`, `last_doc_id`, `tokens` and `start` in the whole stream.
+    `bit_packing`, each closed once it has `file_tokens` ids. Its Parquet table `manifest` gives
+    each `file` with its `first_doc_id`, `last_doc_id`, `tokens` and `start` in the whole stream.
 
-    A null or empty text is just the end id, and a long one is never divided between files. Every row
-    is written, repeated or not. Rows without an id come last, and those that share one are ordered
-    by a hash of their texts. No documents give an empty manifest.
+    A null or empty text is just the end id, and a long one is never divided between files. Every
+    row is written, repeated or not. Rows without an id come last, and those that share one are
+    ordered by a hash of their texts. No documents give an empty manifest.
     """
     if exists(docs.sparkSession, folder):
         raise FileExistsError(folder)

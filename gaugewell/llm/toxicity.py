@@ -82,8 +82,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-    At most `max_rows` of them are used, chosen by a hash of the id. Spark counts their subwords, and
-    only their shares of the `max_subwords` most telling ones are collected for the fit.
+    At most `max_rows` of them are used, chosen by a hash of the id. Spark counts their subwords,
+    and only their shares of the `max_subwords` most telling ones are collected for the fit.
 
     Labels with a null id or another value are ignored, and a document with both labels is toxic.
     Repeated rows count once. If a class is absent every text gets the same score, which is near 0
@@ -141,8 +141,9 @@ def _subwords(texts: pa.Array) -> _Subwords:
     sample = np.empty(len(coded.dictionary), np.int64)
     sample[word] = np.arange(len(word))
     starts, ends = words.starts[sample], words.ends[sample]
-    spelled = words.data[arrays.ranges(starts, ends - starts + 1)].tobytes().decode(errors="replace")
-    chars = np.frombuffer(f" {spelled.lower()}".encode("utf-32-le"), "<u4")
+    spelled = words.data[arrays.ranges(starts, ends - starts + 1)].tobytes()
+    lowered = " " + spelled.decode(errors="replace").lower()
+    chars = np.frombuffer(lowered.encode("utf-32-le"), "<u4")
 
     blanks = np.flatnonzero(chars == arrays.BLANK)
     lengths = (np.diff(blanks) + 1)[:, None]
@@ -194,8 +195,9 @@ def _telling_subwords(examples: DataFrame, max_subwords: int) -> np.ndarray:
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
     toxic, clean = F.col("toxic"), F.col("clean")
-    split = _log_likelihood(toxic, clean) + _log_likelihood(toxic_texts - toxic, clean_texts - clean)
-    gain = 2 * (split - _log_likelihood(F.lit(toxic_texts), F.lit(clean_texts)))
+    without = _log_likelihood(toxic_texts - toxic, clean_texts - clean)
+    unsplit = _log_likelihood(F.lit(toxic_texts), F.lit(clean_texts))
+    gain = 2 * (_log_likelihood(toxic, clean) + without - unsplit)
     leans = toxic / toxic_texts >= _LEAST_LIFT * clean / clean_texts
     best = counts.where(leans & (gain >= _SIGNIFICANCE)).orderBy(gain.desc(), "subword")
     return np.sort(best.limit(max_subwords).toArrow()["subword"].to_numpy())
@@ -211,7 +213,7 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
 
 
 def _softmax(bags: _Bags, texts: int, votes: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Class probabilities. Averaging is linear, so the output layer is applied first, in `votes`."""
+    """Class probabilities. Averaging is linear, so `votes` has the output layer applied."""
     sums = [np.bincount(bags.text, bags.share * vote[bags.entry], texts) for vote in votes.T]
     logits = np.column_stack(sums) + bias
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -229,7 +231,8 @@ def _fitted(vocabulary: np.ndarray, bags: _Bags, labels: np.ndarray) -> Toxicity
 
     for step in range(1, _STEPS + 1 if len(vocabulary) else 0):
         errors = _softmax(bags, len(labels), _UNIT * embeddings @ output, bias) - truth
-        blame = [np.bincount(bags.entry, bags.share * e[bags.text], len(vocabulary)) for e in errors.T]
+        shares = (bags.share * error[bags.text] for error in errors.T)
+        blame = [np.bincount(bags.entry, share, len(vocabulary)) for share in shares]
         by_entry = np.column_stack(blame) * _UNIT / len(labels)
         gradients = (
             by_entry @ output.T + _DECAY * embeddings,

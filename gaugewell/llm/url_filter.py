@@ -75,9 +75,9 @@ def judge_urls(
 ) -> DataFrame:
     """Give each page's `url` a verdict.
 
-    A rule (`host`, `path`, `verdict`) fits its host and all subdomains if the URL's path starts with
-    the rule's. The longest rule wins, and of equally long ones a blocking one. Without a rule, a
-    `block_score` that reaches `threshold` blocks.
+    A rule (`host`, `path`, `verdict`) fits its host and all subdomains if the URL's path starts
+    with the rule's. The longest rule wins, and of equally long ones a blocking one. Without a rule,
+    a `block_score` that reaches `threshold` blocks.
 
     Returns, for every row, repeated or not: `page_id`, `host` (A-Z lower-cased, with any port),
     `path` (without query and fragment), `rule` (or null), `verdict` and `block_score`. A URL that

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugewell.llm.arrays import padded
 from gaugewell.llm.corpus import materialized
 from gaugewell.llm.ordering import with_row_number
 
@@ -98,10 +99,7 @@ def _distinct(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    filled = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
-    matrix[filled] = vectors.flatten().to_numpy()
-    return matrix
+    return padded(vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy(), width)
 
 
 def _collected(vectors: DataFrame, width: int) -> np.ndarray:

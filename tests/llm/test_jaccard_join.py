@@ -31,7 +31,7 @@ def brute_force(rows, words, threshold):
         starts = range(max(len(split) - words + 1, bool(split)))
         sets.append({tuple(split[start : start + words]) for start in starts})
     links = [
-        [j for j, b in enumerate(sets) if i != j and a and Fraction(len(a & b), len(a | b)) >= threshold]
+        [j for j, b in enumerate(sets) if i != j and len(a & b) >= threshold * len(a | b) > 0]
         for i, a in enumerate(sets)
     ]
     roots = {}
@@ -54,15 +54,17 @@ def families(seed):
         while len(family) < copies:
             words = list(rng.choice(family[:1] + family[-2:]))
             for _ in range(rng.randrange(3)):
-                at = rng.randrange(len(words))
-                words[at : at + rng.randrange(3)] = prose(rng, rng.randrange(2), vocabulary=3).split()
+                at, new = rng.randrange(len(words)), prose(rng, rng.randrange(2), vocabulary=3)
+                words[at : at + rng.randrange(3)] = new.split()
             family.append(words)
         texts += map(" ".join, family)
     rng.shuffle(texts)
     return list(enumerate(texts, 100))
 
 
-@pytest.mark.parametrize("words, threshold, block_nodes", [(3, "0.9", 8), (5, "0.8", 256), (1, "0.5", 16)])
+@pytest.mark.parametrize(
+    "words, threshold, block_nodes", [(3, "0.9", 8), (5, "0.8", 256), (1, "0.5", 16)]
+)
 def test_components_and_link_counts_equal_brute_force(spark, words, threshold, block_nodes):
     rows = ODD + families(words)
     found = find_near_copies(documents(spark, rows), words, float(threshold), block_nodes)
@@ -76,7 +78,8 @@ def test_dropping_keeps_one_row_of_each_group_and_counts_the_threshold_itself(sp
     docs = documents(spark, ODD + [(doc_id, " ".join(words)) for doc_id, words in rows])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns and set(rows := tuples(kept)) <= set(tuples(docs))
-    assert sorted(row[0] or 0 for row in rows) == [0, 1, 2, 3, 4, 6, 8, 9, 10, 10, 11, 13, 20, 22, 23]
+    ids = sorted(row[0] or 0 for row in rows)
+    assert ids == [0, 1, 2, 3, 4, 6, 8, 9, 10, 10, 11, 13, 20, 22, 23]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -43,7 +43,8 @@ def test_sources_get_their_targets_in_whole_epochs_first(spark, rows):
     assert len(plan) == len(rows)
     for source, target in reshared(sizes).items():
         own = [row for row in plan if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        ((source_size, planned),) = {(row.source_size, row.target) for row in own}
+        assert (source_size, planned) == (sizes[source], pytest.approx(target))
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         epochs = target // max(sizes[source], 1)
         assert {row.copies for row in own} <= {epochs, min(epochs + 1, 3)}

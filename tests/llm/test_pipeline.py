@@ -9,7 +9,8 @@ from tests.llm.corpora import documents, prose, token_ids
 
 def run(spark, folder, rows, labels):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     return frame(corpus_pipeline.run(spark, str(folder)))
 
 

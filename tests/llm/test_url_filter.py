@@ -1,6 +1,6 @@
 """URL rules by hand, and the classifier on names that it has not seen."""
 
-import pytest
+import re
 
 from gaugewell.llm import queries
 from gaugewell.llm.url_examples import starter_examples
@@ -69,5 +69,6 @@ def test_a_model_of_one_verdict_gives_it_and_no_pages_give_no_rows(spark):
 def test_the_query_judges_every_page_without_python(spark, data_dir, capsys):
     judged = queries.url_filter(spark, data_dir)
     judged.explain()
-    assert not {"Python", "Arrow", "UDF"} & set(capsys.readouterr().out.replace("Eval", " ").split())
-    assert tuples(judged, "page_id") == tuples(queries.read_table(spark, data_dir, "pages"), "page_id")
+    assert not re.search("Python|Arrow|UDF", capsys.readouterr().out)
+    every_page = queries.read_table(spark, data_dir, "pages")
+    assert tuples(judged, "page_id") == tuples(every_page, "page_id")

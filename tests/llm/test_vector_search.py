@@ -29,13 +29,15 @@ def test_clustered_data_with_a_third_of_copies_is_searched_exactly(spark):
     spread = [[x + rng.randint(-9, 9) for x in rng.choice(centres)] for _ in range(900)]
     rows = [(n, vector if n % 3 else centres[0]) for n, vector in enumerate(spread)]
     asking = rows[::7] + [(-1, [0, 0, 0, 0])]
-    found = top_k_search(vectors(spark, asking), vectors(spark, rows), 5, ring_rows=40, group_rows=16)
+    sides = vectors(spark, asking), vectors(spark, rows)
+    found = top_k_search(*sides, 5, ring_rows=40, group_rows=16)
     assert_same(found, list(brute_force(asking, rows, 5)))
 
 
 @pytest.mark.parametrize("k", [2, 10])
 def test_odd_vectors_have_defined_results(spark, k):
-    usable = [(1, [3, 4]), (2, [5]), (3, []), (4, [2**60, 1]), (5, [-(2**60), 1]), (6, [1, 2**55 + 1])]
+    usable = [(1, [3, 4]), (2, [5]), (3, [])]
+    usable += [(4, [2**60, 1]), (5, [-(2**60), 1]), (6, [1, 2**55 + 1])]
     rows = usable + [(1, [3, 4]), (1, [2, 9]), (None, [1, 1]), (7, None), (8, [1, None])]
     found = top_k_search(vectors(spark, rows), vectors(spark, rows), k)
     assert_same(found, list(brute_force(usable, usable, k)))
