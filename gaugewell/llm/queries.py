@@ -14,7 +14,6 @@ from gaugewell.llm.sharding import assign_shards
 from gaugewell.llm.token_files import read_token_files, write_token_files
 from gaugewell.llm.tokenizing import Encoder, default_tokenizer_file
 from gaugewell.llm.toxicity import THRESHOLD, ToxicityModel, toxicity_score, train_toxicity
-from gaugewell.llm.url_examples import starter_examples
 from gaugewell.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls, train_url_model
 from gaugewell.llm.vector_search import quantized, top_k_search
 from gaugewell.operators.frames import literal_rows
@@ -64,11 +63,10 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(*digests.columns, law, "shard", "slot", grown)
 
 
-def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict: that of `URL_RULES`, else that of a model of the starter examples."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Every page's verdict: that of `URL_RULES`, else that of a model of the `labelled` URLs."""
     rules = literal_rows(spark, URL_RULES, StructType.fromDDL(RULE_SCHEMA))
-    model = train_url_model(starter_examples(spark))
-    return judge_urls(read_table(spark, data_dir, "pages"), rules, model)
+    return judge_urls(read_table(spark, data_dir, "pages"), rules, train_url_model(labelled))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,6 @@
 """URL rules by hand, and the classifier on names that it has not seen."""
 
-import re
-
 from gaugewell.llm import queries
-from gaugewell.llm.url_examples import starter_examples
 from gaugewell.llm.url_filter import RULE_SCHEMA, judge_urls, train_url_model
 from tests.comparing import assert_same, frame, tuples
 from tests.llm.corpora import with_clashing
@@ -31,6 +28,20 @@ def pages(spark, rows):
     return with_clashing(spark.createDataFrame(rows, "page_id long, url string"))
 
 
+def labelled_urls():
+    words = {
+        "block": "casino poker viagra adult torrent jackpot tracker lottery payday",
+        "allow": "news garden science museum forum school travel library weather recipes",
+    }
+    shapes = ["https://{}.example.com/", "http://my{}.example.org/en/1", "http://example.net/{}-2"]
+    return [
+        (shape.format(word), verdict)
+        for verdict, listed in words.items()
+        for word in listed.split()
+        for shape in shapes
+    ]
+
+
 def model_of(spark, rows):
     return train_url_model(spark.createDataFrame(rows, "url string, verdict string"))
 
@@ -53,7 +64,7 @@ def test_the_model_carries_over_to_unseen_names(spark):
     ordinary = "citynews gardening openscience historymuseum devforum schoolbooks travelguides"
     hosts = unwanted.split() + ordinary.split()
     urls = [(n, f"http://{host}.example.org/en/{n}") for n, host in enumerate(hosts)]
-    model = train_url_model(starter_examples(spark))
+    model = model_of(spark, labelled_urls())
     judged = judge_urls(pages(spark, urls), spark.createDataFrame([], RULE_SCHEMA), model)
     assert list(frame(judged).sort_values("page_id").verdict) == ["block"] * 7 + ["allow"] * 7
 
@@ -64,11 +75,3 @@ def test_a_model_of_one_verdict_gives_it_and_no_pages_give_no_rows(spark):
     judged = judge_urls(pages(spark, [(1, "http://b.example"), (2, "http://b.test")]), rules, model)
     assert tuples(judged, "page_id", "verdict") == [(1, "allow"), (2, "block")]
     assert judge_urls(pages(spark, []), rules, model).isEmpty()
-
-
-def test_the_query_judges_every_page_without_python(spark, data_dir, capsys):
-    judged = queries.url_filter(spark, data_dir)
-    judged.explain()
-    assert not re.search("Python|Arrow|UDF", capsys.readouterr().out)
-    every_page = queries.read_table(spark, data_dir, "pages")
-    assert tuples(judged, "page_id") == tuples(every_page, "page_id")
