@@ -2,22 +2,29 @@
 
 import json
 import os
+import re
 import string
-from array import array
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from gaugewell.llm.arrays import from_binary, offsets_of, to_binary
+from gaugewell.llm.arrays import from_binary, offsets_of, padded, scrambled, to_binary
 
 # Ids travel between operators as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-_REMEMBERED_FRAGMENTS = 600_000
-_FRAGMENTS_PER_CALL = 4096
+# A worker remembers so many fragments, if they are shorter than these bytes and have no more ids.
+_MEMO_SLOTS = 1 << 21
+_MEMO_BYTES = 24
+_MEMO_IDS = 11
+# The tokenizer is quickest on texts of about this many words.
+_FRAGMENTS_PER_TEXT = 256
 
 
 def default_tokenizer_file() -> str:
@@ -31,8 +38,8 @@ class Encoder:
     The tokenizer file is read here and broadcast, so executors need no copy of it.
 
     A byte-level BPE never merges across words. For such a tokenizer, texts are cut into fragments
-    between words, and a worker encodes each distinct fragment once. That gives the same ids several
-    times faster. Any other tokenizer gets whole texts.
+    between words, and a worker encodes only those that it doesn't remember. That gives the same ids
+    several times faster. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int) -> None:
@@ -40,69 +47,106 @@ class Encoder:
         self.end_id = end_id
         self.greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self._by_fragment = _parts_at_words(json.loads(definition))
-        # A worker keeps a broadcast value between tasks, and with it what `_state` adds to it.
+        # A worker keeps a broadcast value between tasks, and with it what `encode` adds to it.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts without nulls, one after the other, and each text's offset among them."""
-        if self._by_fragment:
-            ids, offsets = self._encode_fragments(texts)
-        else:
-            encoded = self._encoded(texts.cast(pa.large_binary()).to_pylist())
-            ids, offsets = from_binary(pa.array(encoded, pa.large_binary()), ID_TYPE)
+        """The ids of texts without nulls, one after the other, and each text's offset."""
+        state = self._shared.value
+        if "encode" not in state:
+            # Spark already runs a task on every core.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            tokenizer = Tokenizer.from_str(state["definition"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            whole = partial(_whole, tokenizer)
+            state["encode"] = _Memo(tokenizer).encode if self._by_fragment else whole
+        ids, offsets = state["encode"](_valid_utf8(texts))
         return np.insert(ids, offsets[1:], self.end_id), offsets_of(np.diff(offsets) + 1)
 
-    def _encode_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+class _Memo:
+    """A byte-level tokenizer with a table of fixed size, in which a fragment's hash is its slot."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        # Each character of a byte-level token stands for one byte.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        id_type = np.min_scalar_type(len(self._token_bytes))
+        # The last column of either table holds the length of the row's content.
+        self._keys = np.zeros((_MEMO_SLOTS, _MEMO_BYTES), np.uint8)
+        self._ids = np.zeros((_MEMO_SLOTS, _MEMO_IDS + 1), id_type)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = from_binary(texts)
         cuts = _fragment_cuts(data, bounds)
         fragments = to_binary(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-        known = self._state()["known"]
-        if len(known) > _REMEMBERED_FRAGMENTS:
-            known.clear()
-        fresh = [fragment for fragment in distinct if fragment not in known]
-        known.update(zip(fresh, self._encoded(fresh)))
-        encoded = pa.array([known[fragment] for fragment in distinct], pa.large_binary())
-        # Long fragments, as in scripts without blanks, hardly recur and would fill the memory.
-        for fragment in fresh:
-            if len(fragment) > 32:
-                del known[fragment]
-
-        ids, offsets = from_binary(encoded.take(fragments.indices), ID_TYPE)
+        encoded = self._ids_of(fragments.dictionary).take(fragments.indices)
+        ids, offsets = from_binary(encoded, ID_TYPE)
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
-    def _encoded(self, texts: list[bytes]) -> list[bytes]:
-        tokenizer = self._state()["tokenizer"]
-        encoded = []
-        for first in range(0, len(texts), _FRAGMENTS_PER_CALL):
-            some = [t.decode(errors="replace") for t in texts[first : first + _FRAGMENTS_PER_CALL]]
-            results = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded += [array("I", result.ids).tobytes() for result in results]
-        return encoded
-
-    def _state(self) -> dict:
-        state = self._shared.value
-        if "tokenizer" not in state:
-            # Spark already runs a task on every core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            tokenizer = Tokenizer.from_str(state["definition"])
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            state.update(tokenizer=tokenizer, known={})
-        return state
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        heads, bounds = from_binary(pc.binary_slice(fragments, 0, _MEMO_BYTES))
+        keys = padded(heads, np.diff(bounds), _MEMO_BYTES)
+        keys[:, -1] = np.diff(bounds)
+        slots = reduce(lambda a, b: scrambled(a + b), keys.view("<u8").T, 0) % _MEMO_SLOTS
+        known = (self._keys.take(slots, axis=0).view("<u8") == keys.view("<u8")).all(axis=1)
+        hits, misses = np.flatnonzero(known), np.flatnonzero(~known)
+
+        rows = self._ids.take(slots[hits], axis=0)
+        recalled = rows[np.arange(_MEMO_IDS + 1) < rows[:, -1:]].astype(ID_TYPE)
+        fresh = self._tokenized(fragments.take(misses))
+        self._remember(slots[misses], keys[misses], fresh)
+        both = pa.concat_arrays([to_binary(recalled, offsets_of(rows[:, -1])), fresh])
+        return both.take(np.argsort(np.concatenate([hits, misses]), kind="stable"))
+
+    def _tokenized(self, fragments: pa.Array) -> pa.Array:
+        """Each fragment's ids. They are encoded many in a row, wherever no token can span two."""
+        data, bounds = from_binary(fragments)
+        apart = ~np.isin(bounds, _fragment_cuts(data, bounds[:0]), kind="table")
+        apart[::_FRAGMENTS_PER_TEXT] = apart[-1] = True
+        ids, _ = _whole(self._tokenizer, to_binary(data, bounds[apart]).cast(pa.string()))
+        return to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, encoded: pa.Array) -> None:
+        counts = np.diff(from_binary(encoded, ID_TYPE)[1])
+        short = np.flatnonzero((keys[:, -1] < _MEMO_BYTES) & (counts <= _MEMO_IDS))
+        chosen = short[np.unique(slots[short], return_index=True)[1]]
+        rows = padded(from_binary(encoded.take(chosen), ID_TYPE)[0], counts[chosen], _MEMO_IDS + 1)
+        rows[:, -1] = counts[chosen]
+        self._keys[slots[chosen]], self._ids[slots[chosen]] = keys[chosen], rows
+
+
+def _whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    results = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    ids = pa.array([result.ids for result in results], pa.large_list(pa.uint32()))
+    return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+
+def _valid_utf8(texts: pa.Array) -> pa.Array:
+    """The texts with the replacement character for any bytes that are not UTF-8."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([t.decode(errors="replace") for t in texts.cast(pa.binary()).to_pylist()])
+    return texts
 
 
 def _parts_at_words(definition: dict) -> bool:
-    """Whether the tokenizer is a byte-level one that treats fragments as it treats whole texts."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether the tokenizer spells out every byte and treats fragments as it treats whole texts."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(
+            re.fullmatch(r"[\w<|>/\[\]]+", token["content"], re.ASCII)
+            and not any(map(token.get, ["lstrip", "rstrip", "single_word"]))
             for token in definition.get("added_tokens", [])
         )
     )

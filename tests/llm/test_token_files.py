@@ -31,6 +31,12 @@ def test_fragments_give_the_ids_of_whole_texts(encoder, texts):
     assert encoded(encoder, texts) == [token_ids(text) for text in texts]
 
 
+def test_broken_bytes_are_encoded_as_the_replacement_character(encoder):
+    # The text is made up and deliberately not UTF-8.
+    ids, _ = encoder.encode(pa.array([b"a \xff b"]).view(pa.string()))
+    assert ids.tolist() == token_ids("a \ufffd b")
+
+
 def test_other_tokenizers_get_whole_texts(spark):
     path = str(Path(default_tokenizer_file()).with_name("word_bpe_49k.json"))
     texts = ["Some Words,  and more.", ""]
@@ -66,7 +72,8 @@ def test_every_row_comes_back_in_order_and_can_be_read_at_random(spark, encoder,
     assert len(manifest) > 4 and manifest.tokens.sum() == len(stream)
     first = TokenFile(pa.memory_map(str(folder / manifest.file.iloc[0])))
     assert first.bits == 16 and first.document(4).tolist() == token_ids(long)
-    assert first.read(BLOCK_IDS - 3, BLOCK_IDS + 11).tolist() == stream[BLOCK_IDS - 3 : BLOCK_IDS + 11]
+    start, stop = BLOCK_IDS - 3, BLOCK_IDS + 11
+    assert first.read(start, stop).tolist() == stream[start:stop]
     with pytest.raises(KeyError):
         first.document(5)
     with pytest.raises(ValueError):
