@@ -20,7 +20,7 @@ from gaugewell.operators.dashboard import VIEWS
 from gaugewell.operators.routing import SENSOR_TOPICS
 from gaugewell.plans import flows, gold_upkeep, releases
 from gaugewell.plans.training import TrainingSettings
-from gaugewell.plans.views import publish_views
+from gaugewell.plans.views import publish_views, run_report
 from gaugewell.plans.warehouse import TableNames, Warehouse
 from gaugewell.schemas import MQTT_MESSAGE
 from gaugewell.session import job_session
@@ -103,7 +103,7 @@ def _views(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Show or save one of the dashboard's reports."""
-    _deliver(VIEWS[options.name].of(_warehouse(spark, options).scores.read(), options.now), options)
+    _deliver(run_report(_warehouse(spark, options).scores, options.name, options.now), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:

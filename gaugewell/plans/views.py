@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugewell.functions.times import time_before_sql
 from gaugewell.operators.dashboard import VIEWS
@@ -20,11 +20,8 @@ def publish_views(
     Every session of that catalog can query them. They follow later merges, and look back from the
     time of reading unless `now`, or later `set_clock`, names another.
     """
-    table = scores.sql_name()
-    filed_by_day = DAY_COLUMN in scores.spark.table(table).columns
     set_clock(scores.spark, now, schema)
-    for name, report in VIEWS.items():
-        query = report.sql(table, f"(SELECT now FROM {schema}.{_CLOCK})", filed_by_day)
+    for name, query in _statements(scores, f"(SELECT now FROM {schema}.{_CLOCK})").items():
         scores.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
     return [f"{schema}.{name}" for name in VIEWS]
 
@@ -33,3 +30,14 @@ def set_clock(spark: SparkSession, now: datetime | None, schema: str = "default"
     """Let the schema's views take `now` as the present, for a replay, or the real time again."""
     present = time_before_sql(now, timedelta(0))
     spark.sql(f"CREATE OR REPLACE VIEW {schema}.{_CLOCK} AS SELECT {present} AS now")
+
+
+def run_report(scores: KeyedTable, name: str, now: datetime | None = None) -> DataFrame:
+    """What the view of this name would show at `now`, without touching the published views."""
+    return scores.spark.sql(_statements(scores, time_before_sql(now, timedelta(0)))[name])
+
+
+def _statements(scores: KeyedTable, now: str) -> dict[str, str]:
+    table = scores.sql_name()
+    filed_by_day = DAY_COLUMN in scores.spark.table(table).columns
+    return {name: report.sql(table, now, filed_by_day) for name, report in VIEWS.items()}

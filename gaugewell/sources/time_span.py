@@ -6,31 +6,32 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.functions.times import HOUR, day_of, micros, period_name
+from gaugewell.functions.times import HOUR, day_of, floor_time, micros, period_name
 
 
 @dataclass(frozen=True)
 class TimeSpan:
-    """The UTC `hours` of some rows, by name, and their first and last time in microseconds."""
+    """The UTC `hours` of some rows, by name, and the same hours' `starts`, in microseconds."""
 
     column: str
     hours: frozenset[str]
-    bounds: tuple[int, int]
+    starts: frozenset[int]
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Self:
         """The span of a timestamp column. Its size depends on the calendar, not on the traffic."""
-        time, hour = F.unix_micros(column), period_name(column, hourly=True)
-        hours, first, last = rows.select(F.collect_set(hour), F.min(time), F.max(time)).first()
-        return cls(column, frozenset(hours), (first, last))
+        hours = rows.select(floor_time(column, HOUR).alias("hour")).dropna().distinct()
+        named = hours.select(period_name("hour", hourly=True), F.unix_micros("hour"))
+        found = dict(named.collect())
+        return cls(column, frozenset(found), frozenset(found.values()))
 
     def holds(self) -> Column:
         """Whether a row falls into one of the hours. The outer bounds let a scan skip files."""
-        if not self.hours:
+        if not self.starts:
             return F.lit(False)
-        first, last = self.bounds[0] - micros(HOUR), self.bounds[1] + micros(HOUR)
-        within = F.col(self.column).between(*(F.timestamp_micros(F.lit(n)) for n in (first, last)))
-        return within & period_name(self.column, hourly=True).isin(*self.hours)
+        bounds = (min(self.starts), max(self.starts) + micros(HOUR))
+        within = F.col(self.column).between(*(F.timestamp_micros(F.lit(n)) for n in bounds))
+        return within & F.unix_micros(floor_time(self.column, HOUR)).isin(*self.starts)
 
     def has_day(self, day: Column) -> Column:
         """Whether a date is among the span's days, so that one reset clock adds only one day."""
