@@ -1,6 +1,4 @@
-"""MQTT topic filters as column conditions, and as keys by which topics can be joined with them."""
-
-import re
+"""MQTT topic filters as column conditions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,25 +30,23 @@ def topic_matches(topic: Column, topic_filter: str) -> Column:
     return topic.rlike(start + body + (r"(?:/|\z)" if open_ended else r"\z"))
 
 
-def filter_shape(topic_filter: Column) -> Column:
-    """Where a filter has its wildcards, as one sign per level: `=+#` for `sensors/+/#`."""
+def is_wildcard(level: Column) -> Column:
+    """Whether a level of a filter is `+` or `#`."""
+    return level.isin("+", "#")
 
-    def sign(level: Column) -> Column:
-        return F.when(level.isin("+", "#"), level).when(level.rlike("[+#]"), "?").otherwise("=")
 
-    return F.concat_ws("", F.transform(F.split(topic_filter, "/"), sign))
+def has_misplaced_wildcard(topic_filter: Column) -> Column:
+    """Whether a wildcard is only part of a level, or anything follows a `#`."""
+    return topic_filter.rlike(r"(?s)[^/][+#]|\+[^/]|#.")
 
 
-def matching_filter(levels: Column, shape: str) -> Column:
-    """The only filter of this shape that matches a topic with these `levels`, or null."""
-    if not re.fullmatch(r"[=+]*#?", shape):
-        raise ValueError(f"misplaced wildcard in a topic filter of the shape {shape!r}")
-    fixed = len(shape.removesuffix("#"))
-    fits = F.size(levels) >= fixed if shape.endswith("#") else F.size(levels) == fixed
-    if not shape.startswith("="):
-        fits &= ~levels[0].startswith("$")
-    masked = (levels[n] if sign == "=" else F.lit(sign) for n, sign in enumerate(shape))
-    return F.when(fits, F.concat_ws("/", *masked))
+def levels_match(levels: Column, wanted: Column) -> Column:
+    """As `topic_matches`, for a topic and a filter that are both columns, split into levels."""
+    open_ended = F.element_at(wanted, -1) == "#"
+    spare = F.size(levels) - F.size(wanted)
+    hidden = is_wildcard(wanted[0]) & levels[0].startswith("$")
+    clashes = F.filter(wanted, lambda level, n: ~is_wildcard(level) & (level != F.get(levels, n)))
+    return F.when(open_ended, spare >= -1).otherwise(spare == 0) & ~hidden & (F.size(clashes) == 0)
 
 
 def _literal(level: str) -> str:

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.functions.mqtt import filter_shape, matching_filter, topic_matches
+from gaugewell.functions.mqtt import (
+    has_misplaced_wildcard,
+    is_wildcard,
+    levels_match,
+    topic_matches,
+)
+from gaugewell.operators.frames import evaluate_once
 from gaugewell.operators.json_objects import with_object
 from gaugewell.schemas import STRING, declare
 from gaugewell.sources.shared import cut_lineage
@@ -12,9 +18,11 @@ SENSOR_TOPICS = "sensors/#"
 TOPIC_PARTITIONS = 12
 MAX_BROADCAST_RULE_BYTES = 64 << 20
 
-_HITS = "array<struct<target: string, least_id: bigint, rules: bigint>>"
+_HITS = "array<struct<target: string, least_id: bigint, rules: bigint, wanted: array<string>>>"
+# Each of these first levels costs a join. Deeper ones are compared but not used for looking up.
+_INDEXED_LEVELS = 8
 # What a rule takes in memory besides its texts.
-_RULE_BYTES = 128
+_RULE_BYTES = 256
 
 
 def forward(messages: DataFrame, topic_filter: str = SENSOR_TOPICS) -> DataFrame:
@@ -82,23 +90,49 @@ def _as_record() -> list[Column]:
 def _with_hits(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `hits`: for each enabled filter that matches, its targets with their rules.
 
-    A topic is looked up once for each shape of filter, of which there are few however many rules
-    there are. That needs no aggregate, so it works on a stream.
+    A topic looks up each of its levels and is compared only with the filters that it finds there.
+    That needs no aggregate, so it works on a stream.
     """
-    enabled = rules.where("enabled").withColumn("shape", filter_shape(F.col("topic_filter")))
+    enabled = rules.where("enabled")
     weight = F.octet_length("topic_filter") + F.octet_length("target_topic") + _RULE_BYTES
-    shapes, size = enabled.select(F.sort_array(F.collect_set("shape")), F.sum(weight)).first()
-    routes = enabled.groupBy(F.concat("shape", "topic_filter").alias("filter"), "target_topic").agg(
-        F.struct("target_topic", F.min("rule_id"), F.count("*")).alias("hit")
-    )
-    lookup = cut_lineage(routes.groupBy("filter").agg(F.collect_list("hit").cast(_HITS)))
+    faulty = F.when(has_misplaced_wildcard(F.col("topic_filter")), F.col("topic_filter"))
+    size, fault = enabled.select(F.sum(weight), F.min(faulty)).first()
+    if fault is not None:
+        raise ValueError(f"misplaced wildcard in topic filter {fault!r}")
+    index = cut_lineage(_by_rarest_level(enabled))
+    positions = sorted(index.select(F.collect_set("position")).first()[0])
     if (size or 0) <= MAX_BROADCAST_RULE_BYTES:
-        lookup = F.broadcast(lookup)
+        index = F.broadcast(index)
 
     looked_up = messages.withColumn("levels", F.split("topic", "/"))
-    found = [f"hits_{number}" for number in range(len(shapes))]
-    for shape, name in zip(shapes, found):
-        wanted = F.concat(F.lit(shape), matching_filter(F.col("levels"), shape)) == F.col("filter")
-        looked_up = looked_up.join(lookup.toDF("filter", name), wanted, "left").drop("filter")
-    hits = F.flatten(F.array_compact(F.array(*found).cast(f"array<{_HITS}>")))
-    return looked_up.select(*messages.columns, hits.alias("hits"))
+    for position in positions:
+        filed = index.where(F.col("position") == position)
+        filed = filed.select("level", F.col("filters").alias(f"filters_{position}"))
+        own = F.get(F.array_prepend("levels", ""), position)
+        looked_up = looked_up.withColumn("level", own).join(filed, "level", "left")
+    found = F.array(*(f"filters_{position}" for position in positions)).cast(f"array<{_HITS}>")
+    candidates = F.flatten(F.array_compact(found))
+    hits = F.filter(candidates, lambda entry: levels_match(F.col("levels"), entry["wanted"]))
+    return evaluate_once(looked_up, "hits", hits).select(*messages.columns, "hits")
+
+
+def _by_rarest_level(rules: DataFrame) -> DataFrame:
+    """The `filters`, each filed under the `position` and `level` that fewest others have.
+
+    Positions count from 1. Filters of nothing but wildcards are filed under an empty level 0,
+    which every topic is taken to have.
+    """
+    wanted = F.split("topic_filter", "/")
+    entry = F.struct("target_topic", F.min("rule_id"), F.count("*"), wanted).alias("entry")
+    entries = rules.groupBy("topic_filter", "target_topic").agg(entry)
+    levels = entries.select("entry", F.posexplode(F.slice(wanted, 1, _INDEXED_LEVELS)))
+    is_literal = ~is_wildcard(F.col("col"))
+    places = levels.select(
+        "entry",
+        F.when(is_literal, F.col("pos") + 1).otherwise(0).alias("position"),
+        F.when(is_literal, F.col("col")).otherwise("").alias("level"),
+    )
+    counted = places.join(places.groupBy("position", "level").count(), ["position", "level"])
+    rarest = F.min(F.struct(F.col("position") == 0, "count", "position", "level")).alias("place")
+    filed = counted.groupBy("entry").agg(rarest).groupBy("place.position", "place.level")
+    return filed.agg(F.collect_list("entry").cast(_HITS).alias("filters"))

@@ -60,6 +60,11 @@ def test_routing_agrees_with_matching_level_by_level(spark, filters):
     assert_same(unrouted_topics(sent, rules(spark, filters)).select("topic"), [(t,) for t in lost])
 
 
+def test_levels_beyond_the_indexed_ones_count_too(spark):
+    sent = table(spark, MQTT_MESSAGE, messages(["a/" * 20 + "b", "a/" * 20 + "c"]))
+    assert tuples(route(sent, rules(spark, ["+/" * 20 + "c"])), "msg_offset") == [(1,)]
+
+
 def test_a_single_filter_matches_level_by_level_too(spark):
     sent = table(spark, MQTT_MESSAGE, messages(TOPICS))
     found = sent.select("topic", F.array(*(topic_matches(F.col("topic"), f) for f in FILTERS)))
