@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell.functions.times import DAY, instant
+from gaugewell.operators.frames import broadcast_if_small
 from gaugewell.operators.readings import to_bronze
 from gaugewell.operators.routing import SENSOR_TOPICS
 from gaugewell.plans.replays import CorrectableEnricher
@@ -73,7 +74,9 @@ def replay_quarantined_records(
     enricher.replay(corrections)
 
     fates = enricher.fates().select(*RECORD_KEY, "status", "attempts", "correction_id", "reason")
-    events = to_bronze(warehouse.outbox.enriched.read()).select(*RECORD_KEY, *ENRICHED_EVENT.names)
+    replayed = broadcast_if_small(fates.where(F.col("status") == "replayed").select(*RECORD_KEY))
+    published = warehouse.outbox.enriched.read().join(replayed, list(RECORD_KEY), "left_semi")
+    events = to_bronze(published).select(*RECORD_KEY, *ENRICHED_EVENT.names)
     return fates.join(events, list(RECORD_KEY), "left")
 
 
