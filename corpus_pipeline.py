@@ -3,8 +3,12 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of the corpus's tables. All but the last return rows of their input with every column unchanged.
 Null texts count as empty, rows without an id are treated like others, and no rows give no rows.
+
+Run it as `spark-submit corpus_pipeline.py CORPUS_FOLDER RESULT_FOLDER`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewell.llm import queries
@@ -13,6 +17,7 @@ from gaugewell.llm.exact_dedup import drop_copies
 from gaugewell.llm.jaccard_join import drop_near_copies
 from gaugewell.llm.mixing import mix_sources
 from gaugewell.llm.toxicity import drop_toxic
+from gaugewell.session import job_session
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline between the two folders that the command line names."""
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a text corpus.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("result", help="a new folder for the placed pieces")
+    folders = parser.parse_args()
+    run(job_session("corpus pipeline"), folders.corpus).write.parquet(folders.result)
+
+
+if __name__ == "__main__":
+    main()
