@@ -13,6 +13,10 @@ No step can lose a link:
 5. A meeting reports each node's number of links and least linked node, never the pairs, and
    connected components unite those reports.
 
+Counting every link within a group of near copies takes quadratic work. Where only the components
+matter, each of a large group's blocks first meets one of them, and nodes that this has connected
+never meet again.
+
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
@@ -36,17 +40,23 @@ BLOCK_NODES = 256
 _NODE_ELEMENTS = 512
 # The share of shingles counted in step 2, as a multiple of the share that a link lets differ.
 _PROBE_MARGIN = 1.75
+# The `union` of a node that isn't yet known to be connected with many others.
+_UNKNOWN = -1
 
 
 def find_near_copies(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, block_nodes: int = BLOCK_NODES
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    block_nodes: int = BLOCK_NODES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
     A shingle is so many `words` in a row, with A-Z lower-cased, or all words of a shorter text.
     Returns, for every row: `doc_id`, `n_shingles`, `component_id` (the least id that links lead
-    to), `n_links` (other rows linked directly), `kept` (true for one row of each component, that of
-    the least id) and the document's key.
+    to), `n_links` (other rows linked directly, if `count_links`), `kept` (true for one row of each
+    component, that of the least id) and the document's key.
 
     A text that is null or has no words links with nothing and is kept. Texts of any length count
     whole. Repeated rows link with each other, and rows without an id rank last. No documents give
@@ -64,10 +74,14 @@ def find_near_copies(
 
     candidates = broadcast_if_small(_candidates(nodes, profiles, ratio))
     paths = _paths(_postings(texts, candidates, words), candidates, ratio)
-    reports = materialized(_meetings(_blocks(paths, block_nodes), ratio), "links")
+    blocks = _blocks(paths, block_nodes)
+    if count_links or blocks.where("divided").isEmpty():
+        reports = _meetings(blocks, ratio)
+    else:
+        reports = _meetings_until_connected(paths, blocks, block_nodes, ratio)
 
     rows = profiles.drop("probes").join(_components(nodes, reports), "digest", "left")
-    return rows.select(
+    found = rows.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
@@ -75,11 +89,12 @@ def find_near_copies(
         F.coalesce(F.col("first.node") == F.col("row"), F.lit(True)).alias("kept"),
         *KEY,
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows that `find_near_copies` keeps, with all their columns unchanged."""
-    return kept_rows(docs, find_near_copies(docs, words, threshold))
+    return kept_rows(docs, find_near_copies(docs, words, threshold, count_links=False))
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +167,8 @@ def _paths(postings: DataFrame, candidates: DataFrame, ratio: Fraction) -> DataF
     """Each node's `path` of shared elements, its `prefix`, and the `family` that it belongs with.
 
     The prefix ends where the rest of the path is too short for a link. The family is the least hash
-    among the commoner elements, which near copies are likely to agree on.
+    among the elements from there on, which near copies are likely to agree on. Elements far more
+    frequent than the prefix's are left out of that, because they would gather unrelated nodes.
     """
     shared = postings.groupBy("shingle").agg(
         F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("node")).alias("holders")
@@ -165,40 +181,79 @@ def _paths(postings: DataFrame, candidates: DataFrame, ratio: Fraction) -> DataF
     remaining = F.sum("weight").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     steps = elements.join(candidates, "node").withColumn("remaining", remaining)
     in_prefix = _reaches(F.col("remaining"), F.col("size"), ratio)
-    is_common = ~_reaches(F.col("remaining") - F.col("weight"), F.col("size"), ratio)
+    is_late = ~_reaches(F.col("remaining") - F.col("weight"), F.col("size"), ratio)
+    prefix_frequency = F.max(F.when(in_prefix, F.col("frequency"))).over(Window.partitionBy("node"))
+    steps = steps.withColumn("is_typical", is_late & (F.col("frequency") <= 2 * prefix_frequency))
     paths = steps.groupBy("node", "size", "copies").agg(
         F.sort_array(F.collect_list(F.struct("frequency", "element", "weight"))).alias("path"),
         F.collect_list(F.when(in_prefix, F.struct("element", "remaining", "size"))).alias("prefix"),
-        F.min(F.when(is_common, F.col("element"))).alias("family"),
+        F.min(F.when(F.col("is_typical"), F.col("element"))).alias("family"),
+        F.lit(_UNKNOWN).cast("long").alias("union"),
     )
     return materialized(paths.where(F.size("prefix") > 0), "paths")
 
 
 def _blocks(paths: DataFrame, block_nodes: int) -> DataFrame:
-    """The families, divided as their sizes require, with their `members` and `prefixes`."""
-    room = F.ceil(F.size("path") / _NODE_ELEMENTS)
-    families = paths.groupBy("family").agg(F.ceil(F.sum(room) / block_nodes).alias("parts"))
-    large = broadcast_if_small(families.where("parts > 1"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    members = F.collect_list(F.struct("node", "size", "copies", "path")).alias("members")
-    prefixes = F.flatten(F.collect_list("prefix")).alias("prefixes")
-    blocks = paths.join(large, "family", "left").groupBy(block).agg(members, prefixes)
+    """The families, `divided` if their sizes require it, with their `members` and `prefixes`."""
+    parts = F.ceil(F.sum(F.ceil(F.size("path") / _NODE_ELEMENTS)) / block_nodes).alias("parts")
+    large = broadcast_if_small(paths.groupBy("family").agg(parts).where("parts > 1"))
+    block = F.xxhash64("family", "union", F.pmod(F.xxhash64("node"), "parts")).alias("block")
+    placed = paths.join(large, "family", "left")
+    blocks = placed.groupBy(block, "family", "union", F.isnotnull("parts").alias("divided")).agg(
+        F.count("*").alias("nodes"),
+        F.collect_list(F.struct("node", "size", "copies", "path")).alias("members"),
+        F.flatten(F.collect_list("prefix")).alias("prefixes"),
+    )
     return materialized(blocks, "blocks")
 
 
 def _meetings(blocks: DataFrame, ratio: Fraction) -> DataFrame:
-    """Join each block with itself and with those it may link to; report `node`, `root`, `links`."""
-    entries = blocks.select("block", F.inline("prefixes")).groupBy("block", "element")
-    entries = entries.agg(F.max("remaining").alias("remaining"), F.min("size").alias("size"))
-    one, other = (entries.select("element", F.struct("*").alias(side)) for side in ("a", "b"))
+    """The reports of each block with itself and with all that it may link to, outside its union."""
+    is_unknown = F.col("union") == _UNKNOWN
+    entries = blocks.select("block", "union", "nodes", F.inline("prefixes"))
+    entries = entries.groupBy("block", "union", "nodes", "element").agg(
+        F.max("remaining").alias("remaining"), F.min("size").alias("size")
+    )
+    unions = entries.select("element", "union").distinct()
+    one = entries.select("element", F.struct("*").alias("a")).join(unions, "element")
+    one = one.where(is_unknown | (F.col("union") != F.col("a.union")))
+    other = entries.select("element", "union", F.struct("*").alias("b"))
+
     most, sizes = F.least("a.remaining", "b.remaining"), F.col("a.size") + F.col("b.size")
-    hopeful = (F.col("a.block") < F.col("b.block")) & _reaches(most, sizes, ratio / (1 + ratio))
-    pairs = one.join(other, "element").where(hopeful)
-    pairs = pairs.select("a.block", F.col("b.block").alias("guest")).distinct()
+    # Only the first block of a pair is shuffled again for it, so that should be the smaller one.
+    in_order = F.struct("a.nodes", "a.block") < F.struct("b.nodes", "b.block")
+    pairs = one.join(other, ["element", "union"])
+    pairs = pairs.where(in_order & _reaches(most, sizes, ratio / (1 + ratio)))
+    visits = _visits(pairs.select("a.block", "b.block").distinct(), blocks)
+    at_home = blocks.where(is_unknown).select("members")
+    return _reports(visits.unionByName(at_home, allowMissingColumns=True), ratio)
+
+
+def _meetings_until_connected(
+    paths: DataFrame, blocks: DataFrame, block_nodes: int, ratio: Fraction
+) -> DataFrame:
+    """Reports that give the same components as `_meetings`, but not every link."""
+    divided = blocks.where("divided").select("family", "block")
+    leads = divided.groupBy("family").agg(F.min("block").alias("lead"))
+    pairs = divided.join(leads, "family").where("block <> lead").select("lead", "block")
+    early = _reports(_visits(pairs, blocks), ratio)
+
+    roots = connected_components(early.select("node", "root"))
+    large = broadcast_if_small(roots.groupBy("root").count().where(F.col("count") >= block_nodes))
+    united = paths.join(broadcast_if_small(roots.join(large, "root", "left_semi")), "node", "left")
+    united = united.withColumns({name: F.coalesce("root", name) for name in ("family", "union")})
+    return early.unionByName(_meetings(_blocks(united, block_nodes), ratio))
+
+
+def _visits(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The `members` of the first block of each pair, and as `guests` those of the second."""
+    contents = blocks.select("block", "members")
+    visits = pairs.toDF("block", "guest").join(contents, "block")
+    return visits.join(contents.toDF("guest", "guests"), "guest").select("members", "guests")
+
 
-    hosts = blocks.select("block", "members")
-    visits = pairs.join(hosts, "block").join(hosts.toDF("guest", "guests"), "guest")
-    meetings = visits.unionByName(hosts, allowMissingColumns=True).select("members", "guests")
+def _reports(meetings: DataFrame, ratio: Fraction) -> DataFrame:
+    """The `node`, `root` and `links` that joining `members` with `guests`, or themselves, gives."""
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +262,7 @@ def _meetings(blocks: DataFrame, ratio: Fraction) -> DataFrame:
             if reports:
                 yield pa.record_batch(list(np.hstack(reports)), ["node", "root", "links"])
 
-    return meetings.mapInArrow(meet, "node long, root long, links long")
+    return materialized(meetings.mapInArrow(meet, "node long, root long, links long"), "links")
 
 
 def _report(members: pa.StructArray, guests: pa.StructArray | None, ratio: Fraction) -> np.ndarray:

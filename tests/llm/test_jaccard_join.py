@@ -71,6 +71,13 @@ def test_components_and_link_counts_equal_brute_force(spark, words, threshold, b
     assert_same(found.select(COLUMNS), brute_force(rows, words, Fraction(threshold)))
 
 
+def test_components_stay_exact_when_connected_nodes_no_longer_meet(spark):
+    rows = ODD + families(9)
+    found = find_near_copies(documents(spark, rows), 3, 0.9, block_nodes=6, count_links=False)
+    expected = [(*facts, kept) for *facts, _, kept in brute_force(rows, 3, Fraction("0.9"))]
+    assert_same(found.select("doc_id", "n_shingles", "component_id", "kept"), expected)
+
+
 def test_dropping_keeps_one_row_of_each_group_and_counts_the_threshold_itself(spark):
     long = [f"w{n}" for n in range(50_004)]
     short = [f"s{n}" for n in range(104)]
