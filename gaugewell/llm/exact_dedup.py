@@ -2,8 +2,8 @@
 
 See Fagin et al., "Extendible Hashing" (1979). The leading bits of a text's hash choose a slot of
 the directory, which names the bucket for that range of keys. While a bucket is overfull the
-directory doubles and the bucket splits. One task owns each bucket: it chains the texts that share a
-key and compares their bytes, so a hash collision never merges different texts.
+directory doubles and the bucket splits. Each task owns a range of buckets: it chains the texts that
+share a key and compares their bytes, so a hash collision never merges different texts.
 
 No split separates the copies of one text. A bucket that they swell gets overflow pages with owners
 of their own, and only one text for each page and link of a chain is compared again.
@@ -23,7 +23,7 @@ MAX_BUCKET_BYTES = 256 << 20
 _MIN_BUCKET_BYTES = 32 << 10
 # What a row weighs besides its text.
 _ROW_BYTES = 64
-# Buckets are hashed to tasks, which evens out only if each gets several.
+# Buckets differ in size, which evens out if each task gets several.
 _BUCKETS_PER_TASK = 4
 # Every run of white space but a lone blank, which needs no replacing.
 _IRREGULAR_SPACE = rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]"
@@ -50,10 +50,11 @@ def find_copies(
     texts = keyed_texts(docs).withColumn("text", F.regexp_replace("text", _IRREGULAR_SPACE, " "))
     texts = texts.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits))
 
-    directory, depth = _directory(texts, max_bucket_bytes, key_bits)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    directory, depth = _directory(texts, tasks, max_bucket_bytes, key_bits)
     directory = broadcast_if_small(saved(directory, f"{folder}/directory"))
     routed = texts.withColumn("slot", _slot(depth, key_bits)).join(directory, "slot")
-    entries = _across_pages(saved(_chained(routed), f"{folder}/buckets"))
+    entries = _across_pages(saved(_chained(routed, tasks), f"{folder}/buckets"))
 
     kept = F.col("heads_page") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
     judged = entries.withColumn("kept", kept)
@@ -65,12 +66,13 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return kept_rows(docs, find_copies(docs))
 
 
-def _directory(texts: DataFrame, max_bucket_bytes: int, key_bits: int) -> tuple[DataFrame, int]:
-    """The `bucket` of each used `slot` with its number of `pages`, and the directory's depth."""
+def _directory(
+    texts: DataFrame, tasks: int, max_bucket_bytes: int, key_bits: int
+) -> tuple[DataFrame, int]:
+    """Each used `slot` with its `bucket`, that one's `owner` and `pages`, and the slots' depth."""
     load = F.sum(F.octet_length("text").cast("long") + _ROW_BYTES).alias("load")
     keys = materialized(texts.groupBy("key").agg(load), "key-loads")
     total = keys.agg(F.sum("load")).first()[0] or 1
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     capacity = min(max_bucket_bytes, max(_MIN_BUCKET_BYTES, total // (tasks * _BUCKETS_PER_TASK)))
 
     # A smaller directory would only have to double up to this depth.
@@ -86,6 +88,7 @@ def _directory(texts: DataFrame, max_bucket_bytes: int, key_bits: int) -> tuple[
             "slot",
             # The leading one records the bucket's own depth.
             (F.col("slot") + (1 << depth)).alias("bucket"),
+            F.shiftright(F.col("slot") * tasks, depth).alias("owner"),
             F.ceil(F.col("load") / capacity).alias("pages"),
         )
         directory = settled if directory is None else _doubled(directory).unionByName(settled)
@@ -106,11 +109,12 @@ def _doubled(directory: DataFrame) -> DataFrame:
     return directory.withColumn("slot", F.explode(halves))
 
 
-def _chained(routed: DataFrame) -> DataFrame:
+def _chained(routed: DataFrame, tasks: int) -> DataFrame:
     """The index entries: each row's `link` in its key's chain, and its group within its page."""
     paged = routed.withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages"))
-    owned = paged.repartition("bucket", "page")
-    equal = Window.partitionBy("bucket", "page", "key", "text").orderBy(*KEY)
+    owner = ((F.col("owner") + F.col("page")) % tasks).cast("int")
+    owned = paged.withColumn("owner", owner).repartitionById(tasks, "owner")
+    equal = Window.partitionBy("key", "owner", "page", "text").orderBy(*KEY)
     group = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     grouped = owned.withColumns(
         {
@@ -119,7 +123,7 @@ def _chained(routed: DataFrame) -> DataFrame:
             "group_size": F.count("*").over(group),
         }
     )
-    chain = Window.partitionBy("bucket", "page", "key").orderBy("text")
+    chain = Window.partitionBy("key", "owner", "page").orderBy("text")
     overflows = F.col("pages") > 1
     return grouped.select(
         *("bucket", "page", "key", F.dense_rank().over(chain).alias("link")),
