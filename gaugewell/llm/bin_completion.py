@@ -1,8 +1,8 @@
 """Bin packing by bin completion, a branch-and-bound search over whole bins.
 
 See Korf, "An Improved Algorithm for Optimal Bin Packing" (2003). Best fit gives the first solution.
-The search then fills a bin around the largest item left, trying the undominated completions from
-the fullest on, and turns back once it has wasted too much room to beat the best solution so far.
+The search then fills a bin around the largest item left, trying its undominated completions, and
+turns back once it has wasted too much room to beat the best solution so far.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -12,6 +12,9 @@ from itertools import islice
 
 Bins = list[list[int]]
 
+# A completion that wastes no more than this is tried as early as one that wastes nothing.
+_TIGHT = 1
+
 
 def pack_sizes(sizes: Sequence[int], capacity: int, effort: int) -> Bins:
     """Bins for all the positive `sizes`: the fewest possible, if `effort` steps suffice to tell.
@@ -110,53 +113,63 @@ def _search(stock: _Stock, capacity: int, allowance: int) -> Bins | None:
 
 
 def _completions(stock: _Stock, room: int, allowance: int) -> Iterator[list[int]]:
-    """The undominated ways to fill `room` to within `allowance`, the fullest first."""
+    """The undominated ways to fill `room` to within `allowance`."""
     if stock.counts[room]:
-        yield [room]
-        return
-    sizes = stock.sizes[: bisect_right(stock.sizes, room)]
-    # Bit s of sums[i] says whether items of the i smallest sizes can add up to s.
+        return iter([[room]])
+    fillings = _fillings(stock, room, max(room - allowance, 0))
+    return (items for items in fillings if not _dominated(stock, items, room - sum(items)))
+
+
+def _fillings(stock: _Stock, room: int, least: int) -> Iterator[list[int]]:
+    """Every selection with a total from `least` to `room`: tight ones, then ever looser ones.
+
+    Tight ones come in falling order of their smallest item. That saves the small items, which later
+    bins need to close their gaps.
+    """
+    sizes = stock.sizes[: bisect_right(stock.sizes, room)][::-1]
+    tight = max(room - _TIGHT, least, 1)
+    # Bit s of sums[i] says whether items of the i largest sizes can add up to s.
     sums, within = [1], (2 << room) - 1
     for size in sizes:
+        stock.effort -= 1
         reached = sums[-1]
-        for _ in range(min(stock.counts[size], room // size)):
-            reached |= (reached << size) & within
+        for times in range(1, min(stock.counts[size], room // size) + 1):
+            ending_here = (sums[-1] << times * size) & within
+            reached |= ending_here
+            for total in range(ending_here.bit_length() - 1, tight - 1, -1):
+                yield from _adding_up(stock, sizes, sums, [size] * times, total)
         sums.append(reached)
-    stock.effort -= len(sizes) + 1
+    for total in range(min(tight, sums[-1].bit_length()) - 1, least - 1, -1):
+        yield from _adding_up(stock, sizes, sums, [], total)
 
-    for total in range(room, max(room - allowance, 0) - 1, -1):
-        if sums[-1] >> total & 1:
-            for items in _adding_up(stock, sizes, sums, total):
-                if not _dominated(stock, sizes, items, room - total):
-                    yield items
 
-
-def _adding_up(stock: _Stock, sizes: list[int], sums: list[int], total: int) -> Iterator[list[int]]:
-    """The selections of exactly this total, those with larger items first."""
-    pending = [([], total, len(sizes))]
+def _adding_up(
+    stock: _Stock, sizes: list[int], sums: list[int], chosen: list[int], total: int
+) -> Iterator[list[int]]:
+    """The ways to bring `chosen` to exactly `total` with the sizes that `sums` covers."""
+    pending = [(chosen, total - sum(chosen), len(sums) - 1)]
     while pending and stock.effort > 0:
         stock.effort -= 1
         items, left, usable = pending.pop()
         if not left:
             yield items
-            continue
-        usable = min(usable, bisect_right(sizes, left)) - 1
-        size = sizes[usable]
-        for times in range(min(stock.counts[size], left // size) + 1):
-            if sums[usable] >> (left - times * size) & 1:
-                pending.append((items + [size] * times, left - times * size, usable))
+        elif left > 0 and sums[usable] >> left & 1:
+            size = sizes[usable - 1]
+            for times in range(min(stock.counts[size], left // size), -1, -1):
+                pending.append((items + [size] * times, left - times * size, usable - 1))
 
 
-def _dominated(stock: _Stock, sizes: list[int], items: list[int], waste: int) -> bool:
+def _dominated(stock: _Stock, items: list[int], waste: int) -> bool:
     """Whether an unused item could join these, or replace some of them and fill no less."""
-    stock.effort -= len(sizes)
-    single = several = 0
+    single: set[int] = set()
+    several: set[int] = set()
     for size in items:
-        several |= (single | several) << size
-        single |= 1 << size
-    exact = several
-    larger = 0
-    for gain in range(1, waste + 1):
-        larger |= (1 | single | several) << gain
-    wanted = exact | larger
-    return any(wanted >> size & 1 and stock.counts[size] > items.count(size) for size in sizes)
+        several |= {total + size for total in single | several}
+        single.add(size)
+    for total in {0} | single | several:
+        stock.effort -= 1
+        first = bisect_left(stock.sizes, total + (total not in several))
+        rivals = stock.sizes[first : bisect_right(stock.sizes, total + waste)]
+        if any(stock.counts[size] > items.count(size) for size in rivals):
+            return True
+    return False
