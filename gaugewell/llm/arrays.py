@@ -1,5 +1,7 @@
 """NumPy helpers for tasks: ragged arrays, 64-bit hashes and the words of a batch of texts."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -9,13 +11,14 @@ import pyarrow.compute as pc
 
 BLANK = ord(" ")
 
-# Working arrays are some tens of times as large as the text that they describe.
-_BATCH_BYTES = 1 << 20
+# Working arrays are up to a hundred times as large as the text that they describe.
+_BATCH_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows with about a megabyte of `text` at a time; a longer text comes alone."""
+    """The same rows with a quarter megabyte of `text` at a time; a longer text comes alone."""
+    release_memory()
     for batch in batches:
         bounds = offsets_of(pc.binary_length(batch["text"]).to_numpy())
         first = 0
@@ -25,6 +28,13 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             first = last
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks and would else keep it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

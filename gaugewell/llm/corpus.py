@@ -13,6 +13,7 @@ KEY = ["id_key", "text_key"]
 KEY_SCHEMA = "id_key long, text_key long"
 
 _LAST_ID = 2**63 - 1
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty() -> Column:
@@ -32,7 +33,13 @@ def document_key() -> list[Column]:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """`doc_id`, the `KEY` and a `text` that is never null."""
+    """`doc_id`, the `KEY` and a `text` that is never null, ready to be handed to Python.
+
+    Spark's default Arrow batches hold tens of megabytes of text, several times over and outside the
+    heap. So unless the session has chosen a size for them, it gets a small one.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_BYTES, "2m")
     return docs.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty())
 
 

@@ -14,15 +14,22 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from gaugewell.llm.arrays import from_binary, offsets_of, padded, scrambled, to_binary
+from gaugewell.llm.arrays import (
+    from_binary,
+    offsets_of,
+    padded,
+    release_memory,
+    scrambled,
+    to_binary,
+)
 
 # Ids travel between operators as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
 # A worker remembers so many fragments, if they are shorter than these bytes and have no more ids.
-_MEMO_SLOTS = 1 << 21
-_MEMO_BYTES = 24
-_MEMO_IDS = 11
+_MEMO_SLOTS = 1 << 20
+_MEMO_BYTES = 16
+_MEMO_IDS = 7
 # The tokenizer is quickest on texts of about this many words.
 _FRAGMENTS_PER_TEXT = 256
 
@@ -61,6 +68,7 @@ class Encoder:
             tokenizer.no_padding()
             whole = partial(_whole, tokenizer)
             state["encode"] = _Memo(tokenizer).encode if self._by_fragment else whole
+            release_memory()
         ids, offsets = state["encode"](_valid_utf8(texts))
         return np.insert(ids, offsets[1:], self.end_id), offsets_of(np.diff(offsets) + 1)
 
