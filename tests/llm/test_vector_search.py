@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from gaugewell.llm import queries, queries_sql
+from gaugewell.llm import queries, queries_sql, vector_search
 from gaugewell.llm.vector_search import quantized, top_k_search
 from tests.comparing import assert_same, tuples
 from tests.llm.corpora import run_sql, with_clashing
@@ -34,6 +34,21 @@ def test_clustered_data_with_a_third_of_copies_is_searched_exactly(spark):
     assert_same(found, list(brute_force(asking, rows, 5)))
 
 
+def test_queries_of_one_cluster_need_few_of_the_other_cells(spark, monkeypatch):
+    bounds, needs = [], vector_search._needs
+
+    def recorded(*arguments):
+        bounds.append(needs(*arguments))
+        return bounds[-1]
+
+    monkeypatch.setattr(vector_search, "_needs", recorded)
+    rng = random.Random(1)
+    rows = [(n, [999 * (n % 8 == d) + rng.randrange(9) for d in range(8)]) for n in range(8000)]
+    top_k_search(vectors(spark, rows[::400]), vectors(spark, rows), 5)
+    distances = [distance for (distance,) in tuples(bounds[0], "least_distance")]
+    assert sum(distance > 100 for distance in distances) > 2 / 3 * len(distances)
+
+
 @pytest.mark.parametrize("k", [2, 10])
 def test_odd_vectors_have_defined_results(spark, k):
     usable = [(1, [3, 4]), (2, [5]), (3, [])]
