@@ -6,28 +6,34 @@ and their scores give each query a floor that its kth result must reach.
 
 A vector at distance d from its pivot p scores at most q·p + |q|·d. For each group of queries and
 each cell, that gives the least distance at which a vector can matter. Cells are cut into rings of
-bounded size, and a ring is sent only to the groups that need it, where it is searched by brute
-force. Data without clusters prunes little, but its work still spreads evenly.
+bounded size.
+
+Neighbouring groups form a panel, and rings are dealt to lanes. A tile, where one panel meets one
+lane, gets only the rings that its groups need. So a ring travels at most once for each panel and a
+query once for each lane. Within a tile the floors rise with every result and prune further. Data
+without clusters prunes little, but its work still spreads evenly.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gaugewell.llm.arrays import padded
 from gaugewell.llm.corpus import materialized
 from gaugewell.llm.ordering import with_row_number
+from gaugewell.operators.frames import broadcast_if_small
 
 MAX_PIVOTS = 1024
 RING_ROWS = 2048
 GROUP_ROWS = 512
+TILE_BYTES = 32 << 20
 
 _SAMPLE_PER_PIVOT = 8
 _PIVOT_PASSES = 4
-# Rows that are compared with all pivots or summaries at once.
+# Rows that are compared with all pivots, all summaries or a whole ring at once.
 _STRIDE = 512
 # Bounds are loosened by this share of the magnitudes involved, far more than doubles can err.
 _SLACK = 1e-9
@@ -52,12 +58,14 @@ def top_k_search(
     max_pivots: int = MAX_PIVOTS,
     ring_rows: int = RING_ROWS,
     group_rows: int = GROUP_ROWS,
+    tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
     """Each query's `k` highest inner products with the data, leaving out its own id.
 
     Both sides have a `vec_id` and a `vector` of integers. Returns `query_id`, `rank` (from 1),
     `vec_id` and `score`; ties go to the smaller id, and fewer candidates give fewer rows. Pivots
-    come from a sample of eight vectors each. Like the other sizes, they affect only the work.
+    come from a sample of eight vectors each, and a task holds about `tile_bytes` of either side at
+    a time. Like the other sizes, these affect only the work.
 
     Rows with a null id, vector or component take no part. Of rows that share an id, the greatest
     vector counts, once. Shorter vectors are padded with zeros, and a score beyond 64 bits stops at
@@ -77,17 +85,20 @@ def top_k_search(
     groups = _stacked(floored, group_rows, [], ["vec_id", "floor", "vector"])
     groups = groups.select(F.col("stack").alias("group"), F.col("rows").alias("queries"))
 
-    needs = _needs(groups, pivots).join(rings.select("cell", "ring", "radius"), "cell")
-    needs = needs.where(F.col("radius") >= F.col("least_distance")).select("group", "cell", "ring")
-    meetings = needs.join(groups, "group").join(rings, ["cell", "ring"])
+    tasks = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    panels = _parts(queries, 8 * (width + 2 * k), tile_bytes)
+    lanes = max(_parts(data, 8 * (width + 2), tile_bytes), -(-tasks // panels))
+    panel_groups = max(1, -(-groups.count() // panels))
+    groups = groups.withColumn("panel", F.expr(f"`group` div {panel_groups}"))
+    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1)))
+    asking = groups.repartition(tasks, "group").withColumn("lane", every_lane)
+    offered = _routed(rings, _needs(groups, pivots)).withColumn("lane", F.col("ring") % lanes)
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for cell, asking, offered in zip(*batch.columns):
-                yield _best(asking.values, offered.values, pivots[cell.as_py()], k)
+    def search(panel: pa.Table, lane: pa.Table) -> pa.Table:
+        return _search_tile(panel["queries"].combine_chunks().flatten(), lane, pivots, k)
 
-    local = meetings.select("cell", "queries", "candidates")
-    found = local.mapInArrow(search, "query_id long, vec_id long, score long")
+    tiles = _by_tile(asking, lanes, tasks).cogroup(_by_tile(offered, lanes, tasks))
+    found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -155,13 +166,17 @@ def _with_floor(queries: DataFrame, summaries: np.ndarray, k: int) -> DataFrame:
             floors = np.full(batch.num_rows, -np.inf)
             if len(summaries) > k:
                 scores = _products(_matrix(batch["vector"], summaries.shape[1]), summaries)
-                kth = np.partition(scores, -k - 1, axis=1)[:, -k - 1]
-                floors = np.where(kth > -_LONG.max, kth, floors)
+                floors = _as_floor(np.partition(scores, -k - 1, axis=1)[:, -k - 1])
             yield batch.append_column("floor", pa.array(floors))
 
     return queries.mapInArrow(bound, f"{queries.schema.toDDL()}, floor double")
 
 
+def _as_floor(scores: np.ndarray) -> np.ndarray:
+    """Scores as bounds. One that stopped at the lower limit bounds nothing."""
+    return np.where(scores > -_LONG.max, scores, -np.inf)
+
+
 def _stacked(located: DataFrame, rows: int, apart: list[str], columns: list[str]) -> DataFrame:
     """Stacks of at most so many `rows`, in order of cell and distance, each with its `radius`."""
     numbered = with_row_number(located, "number", ["cell", "distance", "vec_id"])
@@ -170,27 +185,47 @@ def _stacked(located: DataFrame, rows: int, apart: list[str], columns: list[str]
     return materialized(stacks.agg(F.max("distance").alias("radius"), contents), "stacks")
 
 
-def _least_distances(queries: pa.StructArray, pivots: np.ndarray) -> np.ndarray:
+def _least_distances(points: np.ndarray, floors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """For each query and pivot, how far from the pivot a vector must be to reach the floor."""
-    points = _matrix(queries.field("vector"), pivots.shape[1]).astype(float)
-    floors = queries.field("floor").to_numpy()[:, None]
+    points, floors = points.astype(float), floors[:, None]
     norms = np.linalg.norm(points, axis=1, keepdims=True)
     slack = _SLACK * (np.abs(floors) + norms * np.linalg.norm(pivots, axis=1))
     return (floors - slack - points @ pivots.T) / np.maximum(norms, 1)
 
 
 def _needs(groups: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """For each `group` and `cell`, the `least_distance` at which a vector can be a result."""
+    """For each `panel` and `cell`, the `least_distance` at which a vector can be a result."""
 
     def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.arange(len(pivots))
         for batch in batches:
-            for group, queries in zip(*batch.columns):
-                least = _least_distances(queries.values, pivots).min(axis=0)
-                same = np.full_like(cells, group.as_py())
-                yield pa.record_batch({"group": same, "cell": cells, "least_distance": least})
+            for panel, group in zip(batch["panel"], batch["queries"]):
+                points = _matrix(group.values.field("vector"), pivots.shape[1])
+                floors = group.values.field("floor").to_numpy()
+                least = _least_distances(points, floors, pivots).min(axis=0)
+                same = np.full_like(cells, panel.as_py())
+                yield pa.record_batch({"panel": same, "cell": cells, "least": least})
+
+    bounds = groups.mapInArrow(bound, "panel long, cell long, least double")
+    return bounds.groupBy("panel", "cell").agg(F.min("least").alias("least_distance"))
+
+
+def _routed(rings: DataFrame, needs: DataFrame) -> DataFrame:
+    """Each ring once for every `panel` that needs it. A cell can be hot, so vectors join last."""
+    routes = rings.select("cell", "ring", "radius").join(needs, "cell")
+    routes = routes.where(F.col("radius") >= F.col("least_distance"))
+    return rings.join(broadcast_if_small(routes.select("cell", "ring", "panel")), ["cell", "ring"])
+
+
+def _parts(vectors: DataFrame, row_bytes: int, tile_bytes: int) -> int:
+    return max(1, -(-vectors.count() * row_bytes // tile_bytes))
+
 
-    return groups.mapInArrow(bound, "`group` long, cell long, least_distance double")
+def _by_tile(side: DataFrame, lanes: int, tasks: int) -> GroupedData:
+    """Deal the tiles to tasks in turn. They are small for their work, so none must be merged."""
+    task = ((F.col("panel") * lanes + F.col("lane")) % tasks).cast("int")
+    dealt = side.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "panel", "lane")
 
 
 def _products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -202,25 +237,53 @@ def _products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return np.clip(exact, -_LONG.max, _LONG.max).astype(np.int64)
 
 
-def _best(
-    queries: pa.StructArray, candidates: pa.StructArray, pivot: np.ndarray, k: int
-) -> pa.RecordBatch:
-    """Each query's best `k` of one ring, as far as they reach its floor."""
-    least = _least_distances(queries, pivot[None])[:, 0]
-    distances = candidates.field("distance").to_numpy()
-    queries = queries.filter(least <= distances.max())
-    candidates = candidates.filter(distances >= least.min())
-    query_ids, ids = queries.field("vec_id").to_numpy(), candidates.field("vec_id").to_numpy()
-
-    scores = _products(*(_matrix(x.field("vector"), len(pivot)) for x in (queries, candidates)))
-    is_other = query_ids[:, None] != ids
-    scores[~is_other] = _LONG.min
-    wanted = is_other & (scores >= queries.field("floor").to_numpy()[:, None])
-    if len(ids) > k:
-        wanted &= scores >= np.partition(scores, -k, axis=1)[:, [-k]]
-    query, candidate = np.nonzero(wanted)
-    order = np.lexsort((ids[candidate], -scores[query, candidate], query))
-    best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    query, candidate = query[best], candidate[best]
-    columns = [query_ids[query], ids[candidate], scores[query, candidate]]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+class _Leaders:
+    """The `k` best candidates so far of each query in a tile, best first."""
+
+    def __init__(self, queries: pa.StructArray, width: int, k: int) -> None:
+        self._query_ids = queries.field("vec_id").to_numpy()
+        self._points = _matrix(queries.field("vector"), width)
+        self._floors = queries.field("floor").to_numpy().copy()
+        # No product is as low as the score of an empty place.
+        self._scores, self._ids = np.full((2, len(queries), k), _LONG.min)
+
+    def meet(self, ring: pa.StructArray, pivot: np.ndarray) -> None:
+        """Score a ring for the queries whose floors it can reach."""
+        ring = ring.sort(by="vec_id")
+        ids, vectors = ring.field("vec_id").to_numpy(), _matrix(ring.field("vector"), len(pivot))
+        distances = ring.field("distance").to_numpy()
+        for first in range(0, len(self._points), _STRIDE):
+            stride = slice(first, first + _STRIDE)
+            least = _least_distances(self._points[stride], self._floors[stride], pivot[None])
+            rows, far = first + np.flatnonzero(least <= distances.max()), distances >= least.min()
+            scores = _products(self._points[rows], vectors[far])
+            scores[self._query_ids[rows, None] == ids[far]] = _LONG.min
+            self._admit(rows, scores, ids[far])
+
+    def table(self) -> pa.Table:
+        """The `query_id`, `vec_id` and `score` of every filled place."""
+        row, place = np.nonzero(self._scores > _LONG.min)
+        columns = [self._query_ids[row], self._ids[row, place], self._scores[row, place]]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
+
+    def _admit(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Let each row's best candidate oust its last leader until none can; `ids` must ascend."""
+        while len(rows):
+            top = np.arange(len(rows)), scores.argmax(axis=1)
+            best, best_id, last = scores[top], ids[top[1]], self._scores[rows, -1]
+            scores[top] = _LONG.min
+            ousts = (best > last) | ((best == last) & (best_id < self._ids[rows, -1]))
+            ousts &= best >= self._floors[rows]
+            rows, scores = rows[ousts], scores[ousts]
+            self._scores[rows, -1], self._ids[rows, -1] = best[ousts], best_id[ousts]
+            ranked = rows[:, None], np.lexsort((self._ids[rows], ~self._scores[rows]))
+            self._scores[rows], self._ids[rows] = self._scores[ranked], self._ids[ranked]
+            self._floors[rows] = np.maximum(self._floors[rows], _as_floor(self._scores[rows, -1]))
+
+
+def _search_tile(queries: pa.StructArray, rings: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
+    """Each query's best `k` among the rings, as far as they reach its floor."""
+    leaders = _Leaders(queries, pivots.shape[1], k)
+    for cell, ring in zip(rings["cell"].to_pylist(), rings["candidates"]):
+        leaders.meet(ring.values, pivots[cell])
+    return leaders.table()

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugewell.llm import queries, queries_sql, vector_search
 from gaugewell.llm.vector_search import quantized, top_k_search
@@ -23,14 +24,15 @@ def brute_force(asking, rows, k):
         yield from ((query_id, rank, n, -score) for rank, (score, n) in enumerate(best, 1))
 
 
-def test_clustered_data_with_a_third_of_copies_is_searched_exactly(spark):
+@pytest.mark.parametrize("tile_bytes", [4000, vector_search.TILE_BYTES])
+def test_clustered_data_with_a_third_of_copies_is_searched_exactly(spark, tile_bytes):
     rng = random.Random(6)
     centres = [[rng.randint(-900, 900) for _ in range(4)] for _ in range(8)]
     spread = [[x + rng.randint(-9, 9) for x in rng.choice(centres)] for _ in range(900)]
     rows = [(n, vector if n % 3 else centres[0]) for n, vector in enumerate(spread)]
     asking = rows[::7] + [(-1, [0, 0, 0, 0])]
     sides = vectors(spark, asking), vectors(spark, rows)
-    found = top_k_search(*sides, 5, ring_rows=40, group_rows=16)
+    found = top_k_search(*sides, 5, ring_rows=40, group_rows=16, tile_bytes=tile_bytes)
     assert_same(found, list(brute_force(asking, rows, 5)))
 
 
@@ -49,6 +51,25 @@ def test_queries_of_one_cluster_need_few_of_the_other_cells(spark, monkeypatch):
     assert sum(distance > 100 for distance in distances) > 2 / 3 * len(distances)
 
 
+def test_unclustered_vectors_travel_once_a_tile_however_many_rings_there_are(spark, monkeypatch):
+    sides, by_tile = [], vector_search._by_tile
+
+    def recorded(side, *arguments):
+        sides.append(side)
+        return by_tile(side, *arguments)
+
+    monkeypatch.setattr(vector_search, "_by_tile", recorded)
+    rng = random.Random(2)
+    rows = [(n, [rng.randint(-2, 2) for _ in range(6)]) for n in range(1100)]
+    found = top_k_search(vectors(spark, rows), vectors(spark, rows), 3, ring_rows=10, group_rows=10)
+    assert_same(found, list(brute_force(rows, rows, 3)))
+
+    asking, offered = sides
+    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert asking.select(F.explode("queries")).count() == lanes * len(rows)
+    assert offered.select(F.explode("candidates")).count() <= len(rows)
+
+
 @pytest.mark.parametrize("k", [2, 10])
 def test_odd_vectors_have_defined_results(spark, k):
     usable = [(1, [3, 4]), (2, [5]), (3, [])]
