@@ -75,7 +75,14 @@ def top_k_search(
         raise ValueError("k must be positive")
     data, queries = _distinct(data), _distinct(queries)
     width = data.unionByName(queries).agg(F.max(F.size("vector"))).first()[0] or 1
-    pivots = _pivots(data, min(max_pivots, int(data.count() ** 0.5 / 4) + 1), width)
+    count = data.count()
+    pivots = _pivots(data, min(max_pivots, int(count**0.5 / 4) + 1), width)
+
+    tasks = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    panels = _parts(queries.count() * 8 * (width + 2 * k), tile_bytes)
+    lanes = max(_parts(count * 8 * (width + 2), tile_bytes), _parts(tasks, panels))
+    # A ring is never divided, so it must not exceed the share of one lane.
+    ring_rows = min(ring_rows, _parts(count, lanes))
 
     located = materialized(_located(data, pivots), "located")
     rings = _stacked(located, ring_rows, ["cell"], ["vec_id", "distance", "vector"])
@@ -85,11 +92,7 @@ def top_k_search(
     groups = _stacked(floored, group_rows, [], ["vec_id", "floor", "vector"])
     groups = groups.select(F.col("stack").alias("group"), F.col("rows").alias("queries"))
 
-    tasks = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    panels = _parts(queries, 8 * (width + 2 * k), tile_bytes)
-    lanes = max(_parts(data, 8 * (width + 2), tile_bytes), -(-tasks // panels))
-    panel_groups = max(1, -(-groups.count() // panels))
-    groups = groups.withColumn("panel", F.expr(f"`group` div {panel_groups}"))
+    groups = groups.withColumn("panel", F.expr(f"`group` div {_parts(groups.count(), panels)}"))
     every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1)))
     asking = groups.repartition(tasks, "group").withColumn("lane", every_lane)
     offered = _routed(rings, _needs(groups, pivots)).withColumn("lane", F.col("ring") % lanes)
@@ -217,8 +220,8 @@ def _routed(rings: DataFrame, needs: DataFrame) -> DataFrame:
     return rings.join(broadcast_if_small(routes.select("cell", "ring", "panel")), ["cell", "ring"])
 
 
-def _parts(vectors: DataFrame, row_bytes: int, tile_bytes: int) -> int:
-    return max(1, -(-vectors.count() * row_bytes // tile_bytes))
+def _parts(total: int, size: int) -> int:
+    return max(1, -(-total // size))
 
 
 def _by_tile(side: DataFrame, lanes: int, tasks: int) -> GroupedData:
