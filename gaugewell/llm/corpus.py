@@ -33,14 +33,19 @@ def document_key() -> list[Column]:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """`doc_id`, the `KEY` and a `text` that is never null, ready to be handed to Python.
+    """`doc_id`, the `KEY` and a `text` that is never null."""
+    return docs.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty())
+
+
+def for_python(docs: DataFrame) -> DataFrame:
+    """`docs`, in a session that is set to hand them to Python a few at a time.
 
     Spark's default Arrow batches hold tens of megabytes of text, several times over and outside the
     heap. So unless the session has chosen a size for them, it gets a small one.
     """
     if docs.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
         docs.sparkSession.conf.set(_ARROW_BATCH_BYTES, "2m")
-    return docs.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty())
+    return docs
 
 
 def saved(rows: DataFrame, folder: str) -> DataFrame:

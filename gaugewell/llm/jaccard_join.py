@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewell.llm import arrays
-from gaugewell.llm.corpus import KEY, KEY_SCHEMA, kept_rows, keyed_texts, materialized
+from gaugewell.llm.corpus import KEY, KEY_SCHEMA, kept_rows, for_python, keyed_texts, materialized
 from gaugewell.llm.prefix_tree import Sets, similar_sets
 from gaugewell.operators.components import connected_components
 from gaugewell.operators.frames import broadcast_if_small
@@ -65,7 +65,7 @@ def find_near_copies(
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must lie in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = keyed_texts(docs)
+    texts = keyed_texts(for_python(docs))
     profiles = materialized(_profiles(texts, words, ratio), "profiles")
     first = F.min(F.struct(*KEY, F.col("row").alias("node"), "doc_id")).alias("first")
     nodes = profiles.where("size > 0").groupBy("digest", "size")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugewell.llm.arrays import offsets_of, owners, ranges, small_batches, to_binary
 from gaugewell.llm.bin_completion import pack_sizes
-from gaugewell.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, materialized
+from gaugewell.llm.corpus import KEY, KEY_SCHEMA, for_python, keyed_texts, materialized
 from gaugewell.llm.ordering import with_row_number
 from gaugewell.llm.tokenizing import Encoder
 
@@ -43,7 +43,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
             contents = to_binary(ids, offsets_of(end - start))
             yield pa.record_batch(columns | spans | {"ids": contents})
 
-    return keyed_texts(docs).mapInArrow(cut, f"{_SPAN_SCHEMA}, ids binary")
+    return keyed_texts(for_python(docs)).mapInArrow(cut, f"{_SPAN_SCHEMA}, ids binary")
 
 
 def pack_documents(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewell.llm import arrays
-from gaugewell.llm.corpus import KEY, KEY_SCHEMA, WHITE_SPACE, keyed_texts, materialized
+from gaugewell.llm.corpus import KEY, KEY_SCHEMA, WHITE_SPACE, for_python, keyed_texts, materialized
 
 MIN_WORDS = 50
 
@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
     gram = max(1, min_words // 3)
-    texts = keyed_texts(docs)
+    texts = keyed_texts(for_python(docs))
 
     anchors = materialized(_anchors(texts, min_words, gram), "anchors")
     recurring = anchors.groupBy("anchor").count().where("count > 1").select("anchor")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugewell.llm.arrays import small_batches, to_binary
 from gaugewell.llm.bit_packing import TokenFile, TokenFileWriter
-from gaugewell.llm.corpus import KEY, keyed_texts, materialized
+from gaugewell.llm.corpus import KEY, for_python, keyed_texts, materialized
 from gaugewell.llm.ordering import with_sums_before
 from gaugewell.llm.tokenizing import Encoder
 from gaugewell.sources.files import exists, locate
@@ -61,7 +61,7 @@ def write_token_files(
             span = {"first_doc_id": ids[:1], "last_doc_id": ids[-1:], "tokens": [writer.total]}
             yield pa.record_batch({"file": [name], "part": [part]} | span)
 
-    ordered = keyed_texts(docs).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    ordered = keyed_texts(for_python(docs)).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
     files = ordered.mapInArrow(write, _FILE_SCHEMA).withColumn("task", F.spark_partition_id())
     files = with_sums_before(materialized(files, "token-files"), ["tokens"], ["task", "part"])
     manifest = files.withColumnRenamed("tokens_before", "start").drop("task", "part")

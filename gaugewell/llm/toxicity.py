@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.llm import arrays
-from gaugewell.llm.corpus import KEY, keyed_texts, materialized, text_or_empty
+from gaugewell.llm.corpus import KEY, for_python, keyed_texts, materialized, text_or_empty
 
 MAX_TRAINING_ROWS = 20_000
 MAX_SUBWORDS = 4096
@@ -93,7 +93,8 @@ def train_toxicity(
     present = usable.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
     marks = present.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    examples = materialized(keyed_texts(docs).join(chosen, "doc_id").distinct(), "examples")
+    texts = keyed_texts(for_python(docs))
+    examples = materialized(texts.join(chosen, "doc_id").distinct(), "examples")
 
     vocabulary = _telling_subwords(examples, max_subwords)
 
@@ -130,7 +131,7 @@ def toxicity_score(model: ToxicityModel) -> Column:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below `threshold`, each judged on its own and with all its columns."""
-    return docs.where(toxicity_score(model) < threshold)
+    return for_python(docs).where(toxicity_score(model) < threshold)
 
 
 def _subwords(texts: pa.Array) -> _Subwords:

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from gaugewell.llm.tokenizing import default_tokenizer_file
 
 END_ID = 2
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Names that the operators use for their own columns.
 CLASHING = """

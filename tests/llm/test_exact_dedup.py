@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugewell.llm import queries, queries_sql
 from gaugewell.llm.exact_dedup import drop_copies, find_copies
 from tests.comparing import assert_same, tuples
-from tests.llm.corpora import documents, prose, run_sql
+from tests.llm.corpora import ARROW_BATCH_BYTES, documents, prose, run_sql
 
 COLUMNS = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
 LONG = prose(random.Random(0), 100_000)
@@ -65,3 +65,9 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_agrees_with_sql(spark, data_dir):
     expected = run_sql(data_dir, queries_sql.GROUPS_OF_EQUAL_TEXTS)
     assert_same(queries.exact_dedup(spark, data_dir), expected)
+
+
+def test_the_settings_for_python_workers_are_left_alone(spark):
+    session = spark.newSession()
+    assert find_copies(documents(session, [(1, "a"), (2, "a")])).count() == 2
+    assert session.conf.get(ARROW_BATCH_BYTES, None) is None

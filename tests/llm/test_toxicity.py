@@ -10,7 +10,7 @@ import pytest
 from gaugewell.llm import queries
 from gaugewell.llm.toxicity import THRESHOLD, drop_toxic, train_toxicity
 from tests.comparing import frame, tuples
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import ARROW_BATCH_BYTES, documents, prose
 
 INSULTS = ["blorgface", "snarfhead", "grümpling"]
 LABEL_SCHEMA = "doc_id long, toxic int"
@@ -55,6 +55,14 @@ def test_the_filter_reads_whole_texts_and_keeps_clean_rows_as_they_are(spark, mo
     assert drop_toxic(documents(spark, []), model).isEmpty()
 
 
+def test_a_session_that_only_filters_gets_small_batches_unless_it_chose_a_size(spark, model):
+    unset, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(ARROW_BATCH_BYTES, "9m")
+    for session in (unset, chosen):
+        drop_toxic(documents(session, [(1, "w1")]), model)
+    assert [session.conf.get(ARROW_BATCH_BYTES) for session in (unset, chosen)] == ["2m", "9m"]
+
+
 @pytest.mark.parametrize(
     "labels, toxic", [([], False), ([(1, 0)], False), ([(0, 1), (5, 1)], True)]
 )
