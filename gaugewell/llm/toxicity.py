@@ -6,10 +6,14 @@ learned together. A misspelt or inflected word shares most n-grams with the word
 
 A few words in a hundred make a text toxic, and the rest would drown them in the mean. So only the
 subwords that lean significantly towards toxic texts get an embedding, and all others count as zero.
+However many they are, each one has a row in a table of fixed size, chosen by its hash.
+
+Copies of a toxic text would make its ordinary words look telling too. So equal texts count once,
+and near copies share the weight of about one text.
 """
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugewell.llm import arrays
-from gaugewell.llm.corpus import KEY, for_python, keyed_texts, materialized, text_or_empty
+from gaugewell.llm.corpus import for_python, materialized, text_or_empty
 
 MAX_TRAINING_ROWS = 20_000
-MAX_SUBWORDS = 4096
+TABLE_ROWS = 1 << 18
 THRESHOLD = 0.3
 
 _GRAM_SIZES = (3, 4, 5, 6)
@@ -30,6 +34,10 @@ _GRAM_SIZES = (3, 4, 5, 6)
 _SIGNIFICANCE = 12.0
 _LEAST_LIFT = 10.0
 
+# Near copies are recognized by a sample of so many runs of so many words.
+_SAMPLED_RUNS = 32
+_RUN_WORDS = 3
+
 _DIMENSIONS = 16
 _STEPS = 300
 _LEARNING_RATE = 0.02
@@ -41,16 +49,20 @@ _PRIOR = 0.01
 
 
 class ToxicityModel(NamedTuple):
-    """Ascending subword hashes, an embedding for each, and the softmax over (clean, toxic)."""
+    """Ascending subword hashes, their `rows` of `embeddings`, and the softmax over (clean, toxic).
+
+    Rows of the hashed table that no subword maps to are not stored.
+    """
 
     vocabulary: np.ndarray
+    rows: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        bags = _bags(texts, self.vocabulary)
+        bags = _bags(texts, self.vocabulary, self.rows)
         return _softmax(bags, len(texts), self.embeddings @ self.output, self.bias)[:, 1]
 
 
@@ -67,7 +79,7 @@ class _Subwords(NamedTuple):
 
 
 class _Bags(NamedTuple):
-    """A sparse matrix of the `share` that a vocabulary `entry` has of all subwords of a `text`."""
+    """A sparse matrix of the `share` that a table's `entry` has of all subwords of a `text`."""
 
     text: np.ndarray
     entry: np.ndarray
@@ -78,41 +90,47 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_subwords: int = MAX_SUBWORDS,
+    table_rows: int = TABLE_ROWS,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-    At most `max_rows` of them are used, chosen by a hash of the id. Spark counts their subwords,
-    and only their shares of the `max_subwords` most telling ones are collected for the fit.
+    At most `max_rows` distinct texts are used, chosen by their hashes. Spark counts their subwords,
+    and every telling one is hashed to one of `table_rows` embeddings. Only the texts' shares of
+    those are collected for the fit.
 
-    Labels with a null id or another value are ignored, and a document with both labels is toxic.
-    Repeated rows count once. If a class is absent every text gets the same score, which is near 0
-    when no example is toxic.
+    Labels with a null id or another value are ignored. A text counts once, under however many ids
+    it occurs, and is toxic if it has both labels. Near copies with the same label all take part,
+    with the weight of about one text between them. If a class is absent every text gets the same
+    score, which is near 0 when no example is toxic.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-    present = usable.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
-    marks = present.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    texts = keyed_texts(for_python(docs))
-    examples = materialized(texts.join(chosen, "doc_id").distinct(), "examples")
+    if table_rows < 1:
+        raise ValueError("the table must have at least one row")
+    examples = _examples(for_python(docs), labels, max_rows)
+    sketches = _sketches(examples).toArrow().sort_by("text_key")
+    keys, toxic = sketches["text_key"].to_numpy(), sketches["toxic"].to_numpy()
+    weights = _weights(sketches["runs"].combine_chunks())
 
-    vocabulary = _telling_subwords(examples, max_subwords)
+    def weigh(batch: pa.RecordBatch) -> np.ndarray:
+        return weights[np.searchsorted(keys, batch["text_key"].to_numpy())]
+
+    vocabulary = _telling_subwords(examples, weigh, *np.bincount(toxic, weights, 2).tolist())
+    _, rows = np.unique(vocabulary % table_rows, return_inverse=True)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
-            bags = _bags(batch["text"], vocabulary)
+            bags = _bags(batch["text"], vocabulary, rows)
             offsets = np.searchsorted(bags.text, np.arange(batch.num_rows + 1))
             entries = arrays.to_binary(bags.entry.astype("<i4"), offsets)
             shares = arrays.to_binary(bags.share.astype("<f4"), offsets)
-            columns = {name: batch[name] for name in (*KEY, "toxic")}
+            columns = {"text_key": batch["text_key"]}
             yield pa.record_batch(columns | {"entries": entries, "shares": shares})
 
-    schema = "id_key long, text_key long, toxic int, entries binary, shares binary"
-    table = examples.mapInArrow(describe, schema).orderBy(*KEY).limit(max_rows).toArrow()
+    schema = "text_key long, entries binary, shares binary"
+    table = examples.mapInArrow(describe, schema).toArrow().sort_by("text_key")
     entries, offsets = arrays.from_binary(table["entries"].combine_chunks(), "<i4")
     shares, _ = arrays.from_binary(table["shares"].combine_chunks(), "<f4")
     bags = _Bags(arrays.owners(np.diff(offsets)), entries, shares)
-    return _fitted(vocabulary, bags, table["toxic"].to_numpy())
+    return _fitted(vocabulary, rows, bags, toxic, weights)
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
@@ -134,9 +152,56 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return for_python(docs).where(toxicity_score(model) < threshold)
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Distinct labelled texts. Copies merge before the choice, so they take no other's place."""
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+    marks = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", text_or_empty()).withColumn("text_key", F.xxhash64("text"))
+    copies = texts.drop("text").join(marks, "doc_id").groupBy("text_key")
+    firsts = copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    chosen = F.broadcast(firsts.orderBy("text_key").limit(max_rows))
+    return materialized(texts.join(chosen, ["doc_id", "text_key"]).distinct(), "examples")
+
+
+def _words(texts: pa.Array) -> arrays.Words:
+    return arrays.split_words(texts, arrays.spelling(string.punctuation.encode(), fold_case=True))
+
+
+def _sketches(examples: DataFrame) -> DataFrame:
+    """A sample of each text's `runs` of words: the least hash of each remainder.
+
+    See Li et al., "One Permutation Hashing" (2012). The hashes include the label.
+    """
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            words = _words(batch["text"])
+            text, starts = arrays.owners(np.diff(words.offsets)), np.arange(len(words.starts))
+            ends = np.minimum(starts + _RUN_WORDS, words.offsets[text + 1])
+            symbols = words.hashes() + batch["toxic"].to_numpy().astype(np.uint64)[text]
+            hashes, none = arrays.span_hashes(symbols, starts, ends).view(np.int64), 2**63 - 1
+            least = np.full((batch.num_rows, _SAMPLED_RUNS), none)
+            np.minimum.at(least.reshape(-1), text * _SAMPLED_RUNS + hashes % _SAMPLED_RUNS, hashes)
+            found = least < none
+            runs = arrays.to_binary(least[found], arrays.offsets_of(found.sum(axis=1)))
+            yield batch.select(["text_key", "toxic"]).append_column("runs", runs)
+
+    return examples.mapInArrow(sketch, "text_key long, toxic int, runs binary")
+
+
+def _weights(sketches: pa.Array) -> np.ndarray:
+    """One over the number of texts that hold a text's median run: 1 if it has no near copies."""
+    runs, offsets = arrays.from_binary(sketches, "<i8")
+    _, run, holders = np.unique(runs, return_inverse=True, return_counts=True)
+    spans = zip(offsets, offsets[1:])
+    copies = [np.median(holders[run[start:end]]) if start < end else 1 for start, end in spans]
+    # Multiples of a power of two have the same sum in any order.
+    return np.ceil(2**24 / np.array(copies)) / 2**24
+
+
 def _subwords(texts: pa.Array) -> _Subwords:
     """Hash each distinct word's n-grams, and the word itself, with blanks marking its ends."""
-    words = arrays.split_words(texts, arrays.spelling(string.punctuation.encode(), fold_case=True))
+    words = _words(texts)
     coded = pa.array(words.hashes()).dictionary_encode()
     word = coded.indices.to_numpy()
     sample = np.empty(len(coded.dictionary), np.int64)
@@ -158,10 +223,10 @@ def _subwords(texts: pa.Array) -> _Subwords:
     return _Subwords(text, word, hashes, arrays.offsets_of(counts.sum(axis=1)))
 
 
-def _bags(texts: pa.Array, vocabulary: np.ndarray) -> _Bags:
+def _bags(texts: pa.Array, vocabulary: np.ndarray, rows: np.ndarray) -> _Bags:
     subwords = _subwords(texts)
-    found = pc.index_in(subwords.hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return _bags_of(subwords, found, len(vocabulary))
+    found = pa.array(rows).take(pc.index_in(subwords.hashes, pa.array(vocabulary)))
+    return _bags_of(subwords, found.fill_null(-1).to_numpy(), len(vocabulary))
 
 
 def _bags_of(subwords: _Subwords, entries: np.ndarray, width: int) -> _Bags:
@@ -176,39 +241,42 @@ def _bags_of(subwords: _Subwords, entries: np.ndarray, width: int) -> _Bags:
     return _Bags(text, entry, times / totals[text])
 
 
-def _telling_subwords(examples: DataFrame, max_subwords: int) -> np.ndarray:
-    """The ascending hashes of the subwords whose presence best predicts that a text is toxic."""
+def _telling_subwords(
+    examples: DataFrame,
+    weigh: Callable[[pa.RecordBatch], np.ndarray],
+    clean_texts: float,
+    toxic_texts: float,
+) -> np.ndarray:
+    """The ascending hashes of all subwords whose presence predicts that a text is toxic."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             subwords = _subwords(batch["text"])
             coded = pa.array(subwords.hashes).dictionary_encode()
             bags = _bags_of(subwords, coded.indices.to_numpy(), len(coded.dictionary))
-            toxic = np.bincount(bags.entry, batch["toxic"].to_numpy()[bags.text]).astype(np.int64)
-            clean = np.bincount(bags.entry) - toxic
+            by_class = np.eye(2)[batch["toxic"].to_numpy()].T * weigh(batch)
+            clean, toxic = (np.bincount(bags.entry, x[bags.text]).astype(float) for x in by_class)
             yield pa.record_batch({"subword": coded.dictionary, "toxic": toxic, "clean": clean})
 
-    toxic_texts, texts = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    clean_texts = texts - toxic_texts
     if not toxic_texts or not clean_texts:
         return np.empty(0, np.int64)
-    counts = examples.mapInArrow(count, "subword long, toxic long, clean long").groupBy("subword")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = examples.mapInArrow(count, "subword long, toxic double, clean double")
+    counts = counts.groupBy("subword").agg(*(F.sum(x).alias(x) for x in ("toxic", "clean")))
 
     toxic, clean = F.col("toxic"), F.col("clean")
     without = _log_likelihood(toxic_texts - toxic, clean_texts - clean)
     unsplit = _log_likelihood(F.lit(toxic_texts), F.lit(clean_texts))
     gain = 2 * (_log_likelihood(toxic, clean) + without - unsplit)
     leans = toxic / toxic_texts >= _LEAST_LIFT * clean / clean_texts
-    best = counts.where(leans & (gain >= _SIGNIFICANCE)).orderBy(gain.desc(), "subword")
-    return np.sort(best.limit(max_subwords).toArrow()["subword"].to_numpy())
+    telling = counts.where(leans & (gain >= _SIGNIFICANCE)).select("subword")
+    return np.sort(telling.toArrow()["subword"].to_numpy())
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
     """That of so many labels under their own proportion."""
 
     def n_log_n(n: Column) -> Column:
-        return n * F.log(F.greatest(n, F.lit(1)))
+        return F.when(n > 0, n * F.log(n)).otherwise(0.0)
 
     return n_log_n(toxic) + n_log_n(clean) - n_log_n(toxic + clean)
 
@@ -221,28 +289,31 @@ def _softmax(bags: _Bags, texts: int, votes: np.ndarray, bias: np.ndarray) -> np
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _fitted(vocabulary: np.ndarray, bags: _Bags, labels: np.ndarray) -> ToxicityModel:
+def _fitted(
+    vocabulary: np.ndarray, rows: np.ndarray, bags: _Bags, labels: np.ndarray, weights: np.ndarray
+) -> ToxicityModel:
     """Minimize the cross-entropy over embeddings, output layer and bias together, with Adam."""
     truth = np.eye(2)[labels]
-    embeddings = np.zeros((len(vocabulary), _DIMENSIONS))
+    embeddings = np.zeros((rows.max(initial=-1) + 1, _DIMENSIONS))
     output = np.random.default_rng(0).normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, 2))
-    bias = np.log(truth.sum(axis=0) + [1, _PRIOR])
+    bias = np.log(weights @ truth + [1, _PRIOR])
     parameters = [embeddings, output, bias]
     moments = [np.zeros((2, *values.shape)) for values in parameters]
 
     for step in range(1, _STEPS + 1 if len(vocabulary) else 0):
         errors = _softmax(bags, len(labels), _UNIT * embeddings @ output, bias) - truth
+        errors *= (weights / weights.sum())[:, None]
         shares = (bags.share * error[bags.text] for error in errors.T)
-        blame = [np.bincount(bags.entry, share, len(vocabulary)) for share in shares]
-        by_entry = np.column_stack(blame) * _UNIT / len(labels)
+        blame = [np.bincount(bags.entry, share, len(embeddings)) for share in shares]
+        by_entry = np.column_stack(blame) * _UNIT
         gradients = (
             by_entry @ output.T + _DECAY * embeddings,
             embeddings.T @ by_entry + _DECAY * output,
-            errors.mean(axis=0),
+            errors.sum(axis=0),
         )
         for values, (mean, square), gradient in zip(parameters, moments, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8
             values -= _LEARNING_RATE * mean / (1 - 0.9**step) / spread
-    return ToxicityModel(vocabulary, _UNIT * embeddings, output, bias)
+    return ToxicityModel(vocabulary, rows, _UNIT * embeddings, output, bias)

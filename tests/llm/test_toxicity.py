@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,29 @@ def test_the_model_does_not_depend_on_the_partitioning(examples, model):
     assert all(np.array_equal(*pair) for pair in zip(model, again))
 
 
+@pytest.mark.parametrize("options", [{}, {"table_rows": 512}])
+def test_every_insult_is_learned_however_many_there_are(spark, options):
+    rng = random.Random(6)
+    insults = ["".join(rng.choices("abcdefghijklmnopqrstuv", k=12)) for _ in range(200)]
+    # The more common insults alone have thousands of subwords.
+    words = insults[:125] * 3 + insults * 6 + [""] * 4000
+    docs = documents(spark, [(n, f"{prose(rng, 12)} {word}") for n, word in enumerate(words)])
+    labels = [(n, int(bool(word))) for n, word in enumerate(words)]
+    model = train_toxicity(docs, spark.createDataFrame(labels, LABEL_SCHEMA), **options)
+    assert model.scores(pa.array([f"{prose(rng, 12)} {x}" for x in insults])).min() > THRESHOLD
+    assert model.scores(pa.array([prose(rng, 13) for _ in insults])).max() < THRESHOLD
+    assert len(model.embeddings) <= options.get("table_rows", len(model.vocabulary))
+
+
+def test_copies_under_other_ids_change_nothing_and_use_up_no_rows(spark, examples, model):
+    docs, labels = examples
+    text, ids = docs.where("doc_id = 5").first().text, range(1000, 1400)
+    docs = docs.unionByName(documents(spark, [(n, text) for n in ids]))
+    labels = labels.union(spark.createDataFrame([(n, 1) for n in ids], LABEL_SCHEMA))
+    again = train_toxicity(docs, labels, max_rows=402)
+    assert all(np.array_equal(*pair) for pair in zip(model, again))
+
+
 def test_the_filter_reads_whole_texts_and_keeps_clean_rows_as_they_are(spark, model):
     rng = random.Random(5)
     clean = [(1, None), (2, ""), (None, "w1"), (3, "w2 w3"), (3, "w2 w3"), (4, prose(rng, 300_000))]
@@ -81,3 +105,26 @@ def test_the_query_is_right_on_held_out_documents(spark):
     unseen = scored[scored.held_out].merge(labels)
     assert (unseen.predicted == unseen.toxic).mean() > 0.98
     assert unseen.predicted[unseen.toxic == 1].mean() > 0.9
+
+
+def test_hundreds_of_copies_of_a_long_toxic_text_do_not_hide_the_insults(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    tables = (frame(queries.read_table(spark, data_dir, x)) for x in ("documents", "labels"))
+    known = next(tables).merge(next(tables))
+    held_out = known.doc_id.map(lambda n: zlib.crc32(str(n).encode()) % 4 == 2)
+    seen, unseen = known[~held_out], known[held_out]
+
+    # The copies are made up for the test; in the near ones, up to 25 words are replaced.
+    rng, words = random.Random(7), known.set_index("doc_id").text[9215].split(" ")
+    copies = []
+    for n, edits in enumerate([0] * 200 + list(range(1, 26)) * 12):
+        edited = set(rng.sample(range(len(words)), edits))
+        text = " ".join(prose(rng, 1) if at in edited else word for at, word in enumerate(words))
+        copies.append((10**7 + n, text))
+    docs = documents(spark, [*zip(seen.doc_id, seen.text), *copies])
+    labels = [*zip(seen.doc_id, seen.toxic), *((n, 1) for n, _ in copies)]
+    model = train_toxicity(docs, spark.createDataFrame(labels, LABEL_SCHEMA))
+
+    predicted = model.scores(pa.array(list(unseen.text))) >= THRESHOLD
+    assert predicted[unseen.toxic == 1].mean() > 0.9
+    assert (predicted == unseen.toxic).mean() > 0.98
