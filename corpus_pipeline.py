@@ -4,7 +4,8 @@ Each stage is a function of a session, the documents that the stage before it ke
 of the corpus's tables. All but the last return rows of their input with every column unchanged.
 Null texts count as empty, rows without an id are treated like others, and no rows give no rows.
 
-Run it as `spark-submit corpus_pipeline.py CORPUS_FOLDER RESULT_FOLDER`.
+Run it as `spark-submit corpus_pipeline.py CORPUS_FOLDER RESULT_FOLDER`. With `--sequences` the
+result holds the sequences with their token ids, instead of a row for each piece.
 """
 
 from argparse import ArgumentParser
@@ -56,8 +57,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences whose pieces `run` describes, with their token ids."""
+    return queries.sequences(_through(STAGES[:-1], spark, sf_dir))
+
+
+def _through(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialized(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -67,8 +77,10 @@ def main() -> None:
     parser = ArgumentParser(description="Filter, deduplicate, mix and pack a text corpus.")
     parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("result", help="a new folder for the placed pieces")
-    folders = parser.parse_args()
-    run(job_session("corpus pipeline"), folders.corpus).write.parquet(folders.result)
+    parser.add_argument("--sequences", action="store_true", help="write the sequences instead")
+    options = parser.parse_args()
+    build = training_sequences if options.sequences else run
+    build(job_session("corpus pipeline"), options.corpus).write.parquet(options.result)
 
 
 if __name__ == "__main__":

@@ -48,18 +48,18 @@ def for_python(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def saved(rows: DataFrame, folder: str) -> DataFrame:
+def saved(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write `rows` to a new Parquet folder and go on from there."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialized(rows: DataFrame, label: str) -> DataFrame:
+def materialized(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """`rows`, computed once into the shared folder.
 
     Unlike a checkpoint, the copy is compressed, can be read by column and has a known size.
     """
-    return saved(rows, new_folder(rows.sparkSession, label))
+    return saved(rows, new_folder(rows.sparkSession, label), compression)
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -2,32 +2,35 @@
 
 See Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Only lengths take part in the
 search. They are dealt in turn, from the longest down, to pools of bounded size, so that every pool
-has the whole corpus's mix of lengths, and each pool is packed by bin completion.
+has the whole corpus's mix of lengths, and each pool is packed by bin completion. The token
+ids wait in the shared folder meanwhile, so every text is tokenized once.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewell.llm.arrays import offsets_of, owners, ranges, small_batches, to_binary
+from gaugewell.llm.arrays import from_binary, offsets_of, owners, ranges, small_batches, to_binary
 from gaugewell.llm.bin_completion import pack_sizes
 from gaugewell.llm.corpus import KEY, KEY_SCHEMA, for_python, keyed_texts, materialized
 from gaugewell.llm.ordering import with_row_number
-from gaugewell.llm.tokenizing import Encoder
+from gaugewell.llm.tokenizing import ID_TYPE, Encoder
 
 POOL_PIECES = 4096
 EFFORT_PER_PIECE = 250
 
-_SPAN_SCHEMA = f"doc_id long, {KEY_SCHEMA}, piece int, start long, length long"
+_ORIGIN = ["doc_id", *KEY, "piece", "start"]
+_ORIGIN_SCHEMA = f"doc_id long, {KEY_SCHEMA}, piece int, start long"
 
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     """Tokenize the documents and cut those longer than `capacity`; a first piece may be shorter.
 
-    Returns `doc_id`, the document's key, `piece`, `start`, `length` and `ids` as bytes.
+    Returns `doc_id`, the document's key, `piece`, `start`, `length` and `ids` as bytes, in the
+    narrowest type that holds the encoder's ids.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,24 +43,25 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
             start = np.maximum(end - capacity, 0)
             columns = {name: batch[name].take(doc) for name in ("doc_id", *KEY)}
             spans = {"piece": piece.astype(np.int32), "start": start, "length": end - start}
-            contents = to_binary(ids, offsets_of(end - start))
+            contents = to_binary(ids.astype(_narrow_type(encoder)), offsets_of(end - start))
             yield pa.record_batch(columns | spans | {"ids": contents})
 
-    return keyed_texts(for_python(docs)).mapInArrow(cut, f"{_SPAN_SCHEMA}, ids binary")
+    schema = f"{_ORIGIN_SCHEMA}, length long, ids binary"
+    return keyed_texts(for_python(docs)).mapInArrow(cut, schema)
 
 
-def pack_documents(
+def pack_sequences(
     docs: DataFrame,
     encoder: Encoder,
     capacity: int,
     pool_pieces: int = POOL_PIECES,
     effort_per_piece: int = EFFORT_PER_PIECE,
 ) -> DataFrame:
-    """Place every piece of every document in a sequence of at most `capacity` tokens.
+    """Pack every piece of every document into sequences of at most `capacity` tokens.
 
-    Returns the pieces of `cut_pieces` with a checksum `ids_crc32` in place of their ids, and with
-    their `sequence_id` and their `offset` there. When a pool's search has used up its effort, the
-    best packing so far stands, so every piece is always placed.
+    Returns each `sequence_id` with its `ids`, as bytes, and its `pieces` in order: their `doc_id`,
+    document key, `piece`, `start` in the document and `offset` in the sequence. When a pool's
+    search has used up its effort, the best packing so far stands, so every piece is always placed.
 
     A null or empty text is just the end id, and a text of any length is cut without loss. Rows
     without an id are packed too, and a repeated row as often as it occurs. Equal lengths are taken
@@ -65,14 +69,15 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    cut = cut_pieces(docs, encoder, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    pieces = materialized(cut, "pieces")
+    cut = cut_pieces(docs, encoder, capacity).withColumn("tag", F.monotonically_increasing_id())
+    pieces = materialized(cut, "pieces", compression="zstd")
     is_short = F.col("length") < capacity
     pools = max(1, -(-pieces.where(is_short).count() // pool_pieces))
 
     # A sequence is known by the number of its first piece.
-    numbered = with_row_number(pieces, "sequence_id", [F.desc("length"), *KEY, "piece"])
-    alone = numbered.withColumn("offset", F.lit(0).cast("long"))
+    lengths = pieces.select("tag", "length", *KEY, "piece")
+    numbered = with_row_number(lengths, "sequence_id", [F.desc("length"), *KEY, "piece"])
+    alone = numbered.select("tag", "length", "sequence_id", F.lit(0).cast("long").alias("offset"))
 
     def place(pool: pa.Table) -> pa.Table:
         return _placed(pool.drop_columns("pool"), capacity, effort_per_piece)
@@ -81,19 +86,77 @@ def pack_documents(
     # The rows are small but the search is not, so adaptive execution must not merge these tasks.
     tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     packed = pooled.repartition(tasks, "pool").groupBy("pool").applyInArrow(place, alone.schema)
-    return alone.where(~is_short).unionByName(packed)
+
+    def with_ids(places: DataFrame, which: Column) -> DataFrame:
+        return pieces.where(which).join(places.hint("shuffle_hash"), "tag")
+
+    full = with_ids(alone.where(~is_short), ~is_short)
+    full = full.select("sequence_id", F.array(_part()).alias("parts"))
+    return _sequences(full.unionByName(_gathered(with_ids(packed, is_short))), encoder)
+
+
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """A row for each piece in `sequences`, with the `length` and `ids_crc32` of its ids there."""
+
+    def measured(piece: Column, n: Column) -> Column:
+        end = F.coalesce(F.get("pieces", n + 1)["offset"], F.expr("length(ids) div 4"))
+        ids = F.substring("ids", 4 * piece["offset"] + 1, 4 * (end - piece["offset"]))
+        length = (F.length(ids) / 4).cast("long")
+        return piece.withField("length", length).withField("ids_crc32", F.crc32(ids))
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", measured)))
+    return pieces.select(*_ORIGIN, "length", "ids_crc32", "sequence_id", "offset")
+
+
+def pack_documents(
+    docs: DataFrame,
+    encoder: Encoder,
+    capacity: int,
+    pool_pieces: int = POOL_PIECES,
+    effort_per_piece: int = EFFORT_PER_PIECE,
+) -> DataFrame:
+    """The `pieces_of` the sequences that `pack_sequences` builds."""
+    return pieces_of(pack_sequences(docs, encoder, capacity, pool_pieces, effort_per_piece))
 
 
 def assemble_sequences(
     docs: DataFrame, placements: DataFrame, encoder: Encoder, capacity: int
 ) -> DataFrame:
-    """Each `sequence_id` of `pack_documents` with its `ids`, as bytes, and piece `offsets`."""
+    """Rebuild the sequences, with their pieces' `offsets`, from a result of `pack_documents`."""
     piece = [*KEY, "piece"]
     contents = cut_pieces(docs, encoder, capacity).select(*piece, "ids").dropDuplicates(piece)
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
-    sequences = placements.join(contents, piece).groupBy("sequence_id").agg(parts)
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda whole, part: F.concat(whole, part))
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+    sequences = _sequences(_gathered(placements.join(contents, piece)), encoder)
+    return sequences.select("sequence_id", "ids", F.col("pieces.offset").alias("offsets"))
+
+
+def _narrow_type(encoder: Encoder) -> str:
+    return np.min_scalar_type(encoder.greatest_id).newbyteorder("<").str
+
+
+def _part() -> Column:
+    return F.struct("offset", F.struct(*_ORIGIN, "offset").alias("piece"), "ids")
+
+
+def _gathered(placed: DataFrame) -> DataFrame:
+    """The `parts` of each `sequence_id`, in order."""
+    # Gathering before the shuffle would save nothing, since a sequence's pieces lie far apart.
+    together = placed.repartition("sequence_id").groupBy("sequence_id")
+    return together.agg(F.sort_array(F.collect_list(_part())).alias("parts"))
+
+
+def _sequences(gathered: DataFrame, encoder: Encoder) -> DataFrame:
+    """Join the narrow ids of each sequence's `parts` into one run of `ID_TYPE`."""
+    narrow = _narrow_type(encoder)
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, offsets = from_binary(batch["ids"].flatten(), narrow)
+            bounds = offsets[offsets_of(batch["ids"].value_lengths().to_numpy())]
+            yield batch.set_column(1, "ids", to_binary(ids.astype(ID_TYPE), bounds))
+
+    parts = gathered.select("sequence_id", "parts.ids", F.col("parts.piece").alias("pieces"))
+    schema = f"sequence_id long, ids binary, pieces array<struct<{_ORIGIN_SCHEMA}, offset long>>"
+    return parts.mapInArrow(join, schema)
 
 
 def _placed(pool: pa.Table, capacity: int, effort_per_piece: int) -> pa.Table:

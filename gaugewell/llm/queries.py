@@ -8,7 +8,7 @@ from gaugewell.llm.corpus import KEY, materialized, text_or_empty
 from gaugewell.llm.exact_dedup import find_copies
 from gaugewell.llm.jaccard_join import find_near_copies
 from gaugewell.llm.mixing import cyclic_weights, plan_mix
-from gaugewell.llm.packing import pack_documents
+from gaugewell.llm.packing import pack_sequences, pieces_of
 from gaugewell.llm.repeated_passages import remove_repeats
 from gaugewell.llm.sharding import assign_shards
 from gaugewell.llm.token_files import read_token_files, write_token_files
@@ -116,9 +116,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
+def sequences(docs: DataFrame) -> DataFrame:
+    """These documents' token ids in training sequences of at most `SEQUENCE_TOKENS`."""
+    return pack_sequences(docs, _encoder(docs.sparkSession), SEQUENCE_TOKENS)
+
+
 def packed(docs: DataFrame) -> DataFrame:
-    """The pieces of these documents in sequences of `SEQUENCE_TOKENS`."""
-    return pack_documents(docs, _encoder(docs.sparkSession), SEQUENCE_TOKENS).drop(*KEY)
+    """Build these documents' `sequences`, and describe every piece as it lies there."""
+    return pieces_of(sequences(docs)).drop(*KEY)
 
 
 def _held_out() -> Column:

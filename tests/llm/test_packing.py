@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gaugewell.llm import queries
 from gaugewell.llm.bin_completion import best_fit, least_bins, pack_sizes
-from gaugewell.llm.packing import assemble_sequences, pack_documents
+from gaugewell.llm.packing import assemble_sequences, pack_documents, pack_sequences
 from tests.comparing import frame, tuples
 from tests.llm.corpora import documents, prose, token_ids
 
@@ -70,6 +71,18 @@ def test_sequences_hold_every_piece_of_every_row(spark, encoder):
     assert tuples(again) == tuples(placed)
 
 
+def test_the_query_measures_pieces_in_the_built_sequences(spark, monkeypatch):
+    # The damage is made up for the test: every sequence loses its last id.
+    def damaged(*args):
+        return pack_sequences(*args).withColumn("ids", F.expr("substr(ids, 1, length(ids) - 4)"))
+
+    monkeypatch.setattr(queries, "pack_sequences", damaged)
+    pieces = queries.packed(documents(spark, [(1, "the longer of two texts"), (2, "short")]))
+    left = {1: token_ids("the longer of two texts"), 2: token_ids("short")[:-1]}
+    expected = [(n, len(ids), zlib.crc32(np.array(ids, "<u4"))) for n, ids in left.items()]
+    assert tuples(pieces, "doc_id", "length", "ids_crc32") == expected
+
+
 def test_no_documents_give_no_rows(spark, encoder):
     assert pack_documents(documents(spark, []), encoder, 32).isEmpty()
 

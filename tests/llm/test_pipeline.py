@@ -2,16 +2,18 @@
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from tests.comparing import frame
 from tests.llm.corpora import documents, prose, token_ids
 
 
-def run(spark, folder, rows, labels):
+def run(spark, folder, rows, labels, pipeline=corpus_pipeline.run):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     marks = spark.createDataFrame(labels, "doc_id long, toxic int")
     marks.write.parquet(f"{folder}/labels.parquet")
-    return frame(corpus_pipeline.run(spark, str(folder)))
+    return frame(pipeline(spark, str(folder)))
 
 
 def test_toxic_texts_and_copies_go_and_the_rest_is_mixed_and_packed(spark, tmp_path):
@@ -32,5 +34,19 @@ def test_toxic_texts_and_copies_go_and_the_rest_is_mixed_and_packed(spark, tmp_p
     assert pieces.groupby("sequence_id").length.sum().max() <= 1024
 
 
+def test_the_training_sequences_hold_the_ids_of_every_kept_text(spark, tmp_path):
+    rng = random.Random(9)
+    rows = [(n, prose(rng, words), "books") for n, words in enumerate([5, 40, 90, 900])]
+    copy = (9, *rows[1][1:])
+    sequences = run(spark, tmp_path, [*rows, copy], [], corpus_pipeline.training_sequences)
+
+    found = []
+    for ids, pieces in zip(sequences.ids, sequences.pieces):
+        parts = np.split(np.frombuffer(ids, "<u4"), [piece["offset"] for piece in pieces[1:]])
+        found += [(x["doc_id"], x["start"], list(part)) for x, part in zip(pieces, parts)]
+    tokens = [(n, token) for n, _, part in sorted(found) for token in part]
+    assert tokens == [(n, token) for n, text, _ in rows for token in token_ids(text)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert run(spark, tmp_path, [], []).empty
