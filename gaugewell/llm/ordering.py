@@ -14,7 +14,9 @@ from pyspark.sql.window import WindowSpec
 from gaugewell.llm.corpus import materialized
 
 
-def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, name: str, order: Sequence[Column | str], compression: str | None = None
+) -> DataFrame:
     """Number the rows from 0, without gaps, in a column that replaces any of that name."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(name)
     placed = ranged.select(
@@ -22,7 +24,7 @@ def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -
         F.spark_partition_id().alias("range"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    placed = materialized(placed, "ranges")
+    placed = materialized(placed, "ranges", compression)
     ranges = placed.groupBy("range").agg(F.count("*").alias("rows"), F.min("serial").alias("first"))
     shift = _sum_before("rows", Window.orderBy("range")) - F.col("first")
     # There is one row for each shuffle partition at most.

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugewell.llm.corpus import KEY, materialized, text_or_empty
+from gaugewell.llm.corpus import KEY, text_or_empty
 from gaugewell.llm.exact_dedup import find_copies
 from gaugewell.llm.jaccard_join import find_near_copies
 from gaugewell.llm.mixing import cyclic_weights, plan_mix
 from gaugewell.llm.packing import pack_sequences, pieces_of
 from gaugewell.llm.repeated_passages import remove_repeats
-from gaugewell.llm.sharding import assign_shards
+from gaugewell.llm.sharding import write_shards
 from gaugewell.llm.token_files import read_token_files, write_token_files
 from gaugewell.llm.tokenizing import Encoder, default_tokenizer_file
 from gaugewell.llm.toxicity import THRESHOLD, ToxicityModel, toxicity_score, train_toxicity
@@ -50,17 +50,17 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and slot after a shuffle; `size` is its text's bytes and its id's."""
+    """Write the corpus as shuffled shards, and describe every document as it is read back.
+
+    Its `size` is its text's bytes and its id's.
+    """
     content = text_or_empty().cast("binary")
-    digests = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        (F.length(content).cast("long") + 8).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-    )
-    placed = assign_shards(materialized(digests, "digests"), SHARDS, order=digests.columns)
+    digests = {"size": F.length(content).cast("long") + 8, "text_crc32": F.crc32(content)}
+    docs, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "shards")
+    written = write_shards(docs, folder, SHARDS, order=["doc_id", *digests.values()])
     # Shards have equal numbers of rows, so adding a shard would move rows among all of them.
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select(*digests.columns, law, "shard", "slot", grown)
+    return written.withColumns(digests).select("doc_id", *digests, law, "shard", "slot", grown)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:

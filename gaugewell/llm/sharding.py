@@ -5,9 +5,10 @@ the numbers below a power of two, and cycle walking applies it again until the r
 number. Shard and slot follow from that position by arithmetic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewell.llm.ordering import with_row_number
@@ -15,10 +16,11 @@ from gaugewell.llm.ordering import with_row_number
 _FEISTEL_STEPS = 8
 # Each step of the walk ends it with a chance above one half.
 _WALK_STEPS = 128
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, seed: int = 0, order: Sequence[str] = ("doc_id",)
+    rows: DataFrame, shards: int, seed: int = 0, order: Sequence[Column | str] = ("doc_id",)
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` there, gapless from 0.
 
@@ -29,7 +31,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    numbered = with_row_number(rows, "slot", order)
+    numbered = with_row_number(rows, "slot", order, compression="zstd")
     shuffled = numbered.withColumn("slot", permuted(F.col("slot"), numbered.count(), seed))
     return shuffled.withColumns(
         {"shard": (F.col("slot") % shards).cast("int"), "slot": F.expr(f"slot div {shards}")}
@@ -37,14 +39,22 @@ def assign_shards(
 
 
 def write_shards(
-    rows: DataFrame, folder: str, shards: int, seed: int = 0, order: Sequence[str] = ("doc_id",)
-) -> None:
+    rows: DataFrame,
+    folder: str,
+    shards: int,
+    seed: int = 0,
+    order: Sequence[Column | str] = ("doc_id",),
+) -> DataFrame:
     """Write the rows to a new folder as Parquet, with a subfolder for each shard.
 
     A shard's files hold its rows in slot order when they are read in the order of their names.
+    Returns the rows as they are read back from there, with `shard` and `slot`.
     """
-    assigned = assign_shards(rows, shards, seed, order).repartitionByRange("shard", "slot")
-    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    with _shuffles_released(rows.sparkSession):
+        assigned = assign_shards(rows, shards, seed, order)
+        ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+        ordered.write.parquet(folder, partitionBy="shard", compression="zstd")
+    return rows.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
 def permuted(number: Column, count: int, seed: int) -> Column:
@@ -61,6 +71,22 @@ def permuted(number: Column, count: int, seed: int) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), _WALK_STEPS), start, walk, arrived)
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each shuffle when its query ends, unless the session has chosen otherwise.
+
+    The shuffle that numbers the rows would else stay on disk until a garbage collection.
+    """
+    applies = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if applies:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if applies:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _feistel(value: Column, bits: int, seed: int) -> Column:
     """A permutation of the numbers of so many bits; an odd count makes the halves unequal."""
     low_bits = bits // 2

@@ -58,3 +58,19 @@ def test_the_query_describes_and_places_every_document(spark, data_dir):
     assert list(placed["size"]) == [len(text.encode()) + 8 for text in docs.text]
     assert list(placed.text_crc32) == [zlib.crc32(text.encode()) for text in docs.text]
     assert sorted(placed.slot * queries.SHARDS + placed.shard) == list(range(len(docs)))
+
+
+@pytest.mark.parametrize("count", [0, 60])
+def test_the_query_describes_shards_that_hold_the_whole_documents(spark, tmp_path, count):
+    rows = [(None, None), (1, "twice"), (1, "twice"), *((n, f"tëxt {n}") for n in range(57))]
+    docs = documents(spark, rows[:count]).drop("shard", "slot")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = queries.sharding(spark, str(tmp_path))
+    assert placed.count() == count
+    if count:
+        (folder,) = {path.partition("/shard=")[0] for path in placed.inputFiles()}
+        written = spark.read.parquet(folder)
+        assert tuples(written, *docs.columns) == tuples(docs, *docs.columns)
+        texts = {(row.shard, row.slot): (row.text or "").encode() for row in written.collect()}
+        found = {(row.shard, row.slot): (row.size, row.text_crc32) for row in placed.collect()}
+        assert found == {at: (len(text) + 8, zlib.crc32(text)) for at, text in texts.items()}
