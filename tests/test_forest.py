@@ -3,11 +3,13 @@
 import json
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from gaugewell.ml.forest import Forest, ForestSize
-from gaugewell.ml.learning import learn_forest, training_examples
+from gaugewell.ml.learning import FittedForest, learn_forest, training_examples
 from gaugewell.ml.monitoring import compare_versions
 from gaugewell.ml.registry import Promotion, load_forest
 from gaugewell.ml.scoring import explain_flagged, report_unscorable, score_windows
@@ -58,6 +60,39 @@ def test_only_windows_beyond_the_bound_are_sampled(examples):
     assert 900 < training_examples(examples, counts, max_training_rows=1000).count() < 1100
 
 
+def test_more_windows_make_larger_tasks_rather_than_more(spark, examples):
+    device = F.concat_ws("-", "device_id", "id")
+    many = spark.range(100).crossJoin(examples).withColumn("device_id", device)
+    counts = count_labels(many)
+
+    def tasks(windows):
+        saved = training_examples(windows, counts)
+        place = F.xxhash64(F.monotonically_increasing_id(), *saved.columns).alias("place")
+        placed = saved.select(F.spark_partition_id().alias("task"), place)
+        return sorted(placed.groupBy("task").agg(F.count("*"), F.bit_xor("place")).collect())
+
+    layout = tasks(many)
+    sizes = [size for _, size, _ in layout]
+    assert sum(sizes) == 300_000
+    assert sizes == pytest.approx([25_000] * 12, rel=0.05)
+    assert tasks(many.repartition(7)) == layout
+
+
+def test_the_fit_caches_no_node_ids_and_loses_nothing_by_it(examples, forest, unseen):
+    assembler, trees = forest.model.stages
+    assert not trees.getCacheNodeIds()
+    caching = RandomForestClassifier(
+        numTrees=SIZE.num_trees,
+        maxDepth=SIZE.max_depth,
+        weightCol="weight",
+        cacheNodeIds=True,
+        seed=trees.getSeed(),
+    )
+    saved = training_examples(examples, count_labels(examples))
+    other = FittedForest(Pipeline(stages=[assembler, caching]).fit(saved))
+    assert_same(forest.with_score(unseen), other.with_score(unseen))
+
+
 def test_a_forest_with_a_tree_that_drew_no_window_is_refused(spark, warehouse):
     two = labelled(spark, [window(), window("fan", vib_avg_5m=9.0, risk_max_5m=0.9)])
     starved = learn_forest(two, count_labels(two), ForestSize(100, 2))

@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator
 
-from gaugewell.ml import baselines, training_set
+from gaugewell.ml import baselines, learning, training_set, tuning
 from gaugewell.ml.tuning import Grid, tune_forest
 from gaugewell.queries import training
 from gaugewell.queries.common_sql import TRAINING_ROWS
@@ -122,6 +122,27 @@ def test_the_reported_test_results_are_those_of_the_held_out_windows(examples, t
     assert tuned.test_results["tp"] == rows.label[flagged].sum()
 
 
+def test_larger_fits_run_fewer_at_once(spark):
+    at_once = [learning.fits_at_once(spark, rows, 100) for rows in (100_000, 2_000_000, 10**9)]
+    assert at_once == [40, 2, 1]
+
+
+def test_fits_without_room_take_turns_and_give_the_same_areas(examples, tuned, monkeypatch):
+    events = []
+
+    def watched_fit(*arguments):
+        events.append("start")
+        forest = learning.fit_forest(*arguments)
+        events.append("end")
+        return forest
+
+    monkeypatch.setattr(tuning, "fit_forest", watched_fit)
+    monkeypatch.setattr(learning, "_DRAWS_PER_CORE", 1)
+    in_turn = tune_forest(examples, SMALL_GRID)
+    assert events == ["start", "end"] * 5
+    assert in_turn.fold_aucs == {size: pytest.approx(a) for size, a in tuned.fold_aucs.items()}
+
+
 def test_features_with_few_distinct_values_are_learned_too(spark):
     levels = [1.0, 2.0, 9.0] * 700
     rows = [window(minute=n, vib_avg_5m=v, risk_max_5m=v / 10) for n, v in enumerate(levels)]
