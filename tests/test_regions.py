@@ -10,7 +10,7 @@ from gaugewell.ml.regions import ByRegion
 from gaugewell.ml.scoring import score_windows
 from gaugewell.ml.training_set import count_labels, labelled_windows
 from gaugewell.ml.tuning import Grid
-from gaugewell.plans import releases
+from gaugewell.plans import releases, training
 from gaugewell.plans.training import TrainingSettings
 from gaugewell.schemas import FEATURES, MODEL_NODE, MODEL_VERSION, WINDOW_METRICS
 from tests.comparing import frame, tuples
@@ -81,3 +81,11 @@ def test_a_contest_scores_regions_and_uses_every_core(spark, gold, warehouse, pa
     assert len(rows) == 126 and ((rows.challenger_score > 0.5) == rows.label).mean() > 0.9
     assert passes[-1] <= 32
     assert contest.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_new_champion_scores_all_history_by_region(gold, warehouse, passes):
+    training.train_and_score(gold, warehouse, DEV, NOW)
+    assert passes[-1] <= 32
+    stored = sorted(tuples(warehouse.scores.read(), "window_start", "anomaly_score"))
+    one_by_one = score_windows(gold, warehouse.registry.load(DEV.model_name))
+    assert stored == sorted(tuples(one_by_one, "window_start", "anomaly_score"))
