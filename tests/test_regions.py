@@ -12,6 +12,7 @@ from gaugewell.ml.training_set import count_labels, labelled_windows
 from gaugewell.ml.tuning import Grid
 from gaugewell.plans import releases, training
 from gaugewell.plans.training import TrainingSettings
+from gaugewell.queries.training import release_model_to_prod
 from gaugewell.schemas import FEATURES, MODEL_NODE, MODEL_VERSION, WINDOW_METRICS
 from tests.comparing import frame, tuples
 from tests.rows import DAY, INF, NAN, at, fleet_windows, stump, table, version, window
@@ -89,3 +90,12 @@ def test_a_new_champion_scores_all_history_by_region(gold, warehouse, passes):
     stored = sorted(tuples(warehouse.scores.read(), "window_start", "anomaly_score"))
     one_by_one = score_windows(gold, warehouse.registry.load(DEV.model_name))
     assert stored == sorted(tuples(one_by_one, "window_start", "anomaly_score"))
+
+
+def test_both_sides_of_a_release_score_by_region(spark, gold, tmp_path, passes):
+    gold.write.parquet(f"{tmp_path}/device_metrics.parquet")
+    table(spark, MODEL_VERSION, [version(1)]).write.parquet(f"{tmp_path}/model_versions.parquet")
+    table(spark, MODEL_NODE, stump(2, 5.0)).write.parquet(f"{tmp_path}/model_nodes.parquet")
+    rows = frame(release_model_to_prod(spark, str(tmp_path), NOW, DEV))
+    assert len(rows) == 270 and (rows.trained_score - rows.anomaly_score).abs().max() < 1e-12
+    assert max(passes[-2:]) <= 32
