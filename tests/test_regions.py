@@ -99,3 +99,9 @@ def test_both_sides_of_a_release_score_by_region(spark, gold, tmp_path, passes):
     rows = frame(release_model_to_prod(spark, str(tmp_path), NOW, DEV))
     assert len(rows) == 270 and (rows.trained_score - rows.anomaly_score).abs().max() < 1e-12
     assert max(passes[-2:]) <= 32
+
+
+def test_the_last_day_alone_is_rescored_by_region(gold, warehouse, passes):
+    training.train_and_score(gold, warehouse, TrainingSettings(score_window_days=1, grid=GRID), NOW)
+    assert warehouse.scores.read().count() == 126
+    assert passes[-1] <= 32
