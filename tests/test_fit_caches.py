@@ -9,8 +9,9 @@ from gaugewell.ml import learning
 from gaugewell.ml.forest import ForestSize
 from gaugewell.ml.training_set import count_labels, labelled_windows
 from gaugewell.ml.tuning import Grid, tune_forest
+from gaugewell.plans.training import TrainingSettings, train_champion
 from gaugewell.schemas import WINDOW_METRICS
-from tests.comparing import tuples
+from tests.comparing import assert_same, tuples
 from tests.rows import at, fleet_windows, table
 
 DEEP = Grid(tree_counts=(5,), depths=(10,), folds=2)
@@ -70,3 +71,12 @@ def test_a_fit_waits_for_room_while_a_smaller_one_goes_ahead(spark):
             assert not wait([deep], timeout=0.2).done
             raise RuntimeError("a failed fit gives its room back too")
         assert deep.result(timeout=30) is True
+
+
+def test_a_champion_that_cached_node_ids_loads_as_it_was_trained(gold, warehouse, cached):
+    settings = TrainingSettings(grid=DEEP)
+    _, tuned = train_champion(gold, warehouse, settings, at(0))
+    assert cached == [True] * 3
+    loaded = warehouse.registry.load(settings.model_name)
+    assert_same(loaded.with_score(gold), tuned.forest.with_score(gold))
+    assert tuples(warehouse.training_runs.read(), "auc") == [(tuned.test_results["auc"],)]
