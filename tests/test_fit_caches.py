@@ -9,10 +9,12 @@ from gaugewell.ml import learning
 from gaugewell.ml.forest import ForestSize
 from gaugewell.ml.training_set import count_labels, labelled_windows
 from gaugewell.ml.tuning import Grid, tune_forest
+from gaugewell.plans import flows
 from gaugewell.plans.training import TrainingSettings, train_champion
-from gaugewell.schemas import WINDOW_METRICS
+from gaugewell.schemas import MQTT_MESSAGE, WINDOW_METRICS
+from gaugewell.sources.folders import FolderTable
 from tests.comparing import assert_same, tuples
-from tests.rows import at, fleet_windows, table
+from tests.rows import at, fleet_windows, messages, payload, table
 
 DEEP = Grid(tree_counts=(5,), depths=(10,), folds=2)
 
@@ -35,6 +37,12 @@ def cached(monkeypatch):
     return choices
 
 
+def shaking(since):
+    """The minute, device and vibration of an hour's readings, made up for the tests."""
+    levels = [("calm", 1.0), ("shaking", 9.0)]
+    return [(minute, *level) for minute in range(since, since + 60) for level in levels]
+
+
 def test_tuning_gives_the_same_with_and_without_room_for_node_ids(gold, cached, monkeypatch):
     labelled = labelled_windows(gold, at(0))
     roomy = tune_forest(labelled, DEEP)
@@ -80,3 +88,13 @@ def test_a_champion_that_cached_node_ids_loads_as_it_was_trained(gold, warehouse
     loaded = warehouse.registry.load(settings.model_name)
     assert_same(loaded.with_score(gold), tuned.forest.with_score(gold))
     assert tuples(warehouse.training_runs.read(), "auc") == [(tuned.test_results["auc"],)]
+
+
+def test_the_flow_from_messages_caches_node_ids(spark, warehouse, cached):
+    bodies = [payload(n, device_id=device, vibration=v).encode() for n, device, v in shaking(0)]
+    sent = [m | {"payload": body} for m, body in zip(messages(["sensors/a"] * 120), bodies)]
+    broker = FolderTable(spark, warehouse.folder("broker"), MQTT_MESSAGE)
+    broker.append(table(spark, MQTT_MESSAGE, sent))
+    flows.messages_to_dashboard(broker, warehouse, TrainingSettings(grid=DEEP), at(60))
+    assert cached == [True] * 3
+    assert warehouse.scores.read().count() == warehouse.read_gold().dropna().count() > 0
