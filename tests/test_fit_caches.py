@@ -11,10 +11,11 @@ from gaugewell.ml.training_set import count_labels, labelled_windows
 from gaugewell.ml.tuning import Grid, tune_forest
 from gaugewell.plans import flows
 from gaugewell.plans.training import TrainingSettings, train_champion
-from gaugewell.schemas import MQTT_MESSAGE, WINDOW_METRICS
+from gaugewell.schemas import MQTT_MESSAGE, TOPIC_RECORD, WINDOW_METRICS
 from gaugewell.sources.folders import FolderTable
+from gaugewell.sources.topics import FolderTopic
 from tests.comparing import assert_same, tuples
-from tests.rows import at, fleet_windows, messages, payload, table
+from tests.rows import at, fleet_windows, messages, payload, records, table
 
 DEEP = Grid(tree_counts=(5,), depths=(10,), folds=2)
 
@@ -98,3 +99,18 @@ def test_the_flow_from_messages_caches_node_ids(spark, warehouse, cached):
     flows.messages_to_dashboard(broker, warehouse, TrainingSettings(grid=DEEP), at(60))
     assert cached == [True] * 3
     assert warehouse.scores.read().count() == warehouse.read_gold().dropna().count() > 0
+
+
+def test_both_runs_of_the_scheduled_job_cache_node_ids_and_free_them(spark, warehouse, cached):
+    topic = FolderTopic(spark, warehouse.folder("enriched"))
+    in_memory = spark.sparkContext._jsc.getPersistentRDDs
+    held_before = set(in_memory())
+    for since in (0, 60):
+        texts = (
+            payload(n, "event_time", device_id=device, vibration=v, risk_score=v / 10)
+            for n, device, v in shaking(since)
+        )
+        topic.append(table(spark, TOPIC_RECORD, records(texts, first_offset=2 * since)))
+        flows.scheduled_job(topic, warehouse, TrainingSettings(grid=DEEP), at(since + 60))
+        assert set(in_memory()) <= held_before
+    assert cached == [True] * 6
