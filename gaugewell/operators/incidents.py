risk_alerts_stream: merge a batch into runs only once

Symptom: Every batch worked through all its instants twice, once for the alerts and once for the state, and sorted a busy device's whole history in one task.
Evidence: On 1.5 million readings, two full-size caches were scanned 7 times, and the horizon limits and their join by device each ran twice; that stage alone took 10 task seconds and 296 MB in one task.
Fix: Keep one full-size cache, dealt out by device and hour, join the limits to it in place, merge the settled instants once and take alerts and state from that result, comparing old and new alerts in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 614 -> 476 s, shuffle 2.08 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 1.97 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 1052 -> 168 MB; at 6 GB of input CPU 1627 -> 1251 s, shuffle 12.48 -> 6.29 GB, spill 0.41 -> 0.00 GB, read 26.59 -> 13.07 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 1726 -> 369 MB; with hot keys, at 1 GB of input CPU 525 -> 522 s, shuffle 1.94 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 1.88 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 1201 -> 168 MB.

@@ -1,5 +1,6 @@
 """Periods in which something was wrong with a device: silence, frozen sensors, risk, anomalies."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -64,8 +65,10 @@ def risk_instants(readings: DataFrame) -> DataFrame:
     return _instants(scored, F.max("risk_score").alias("peak_risk"))
 
 
-def risk_runs(items: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
-    """Merge instants, and earlier runs, on the same side of `threshold`.
+def risk_runs(
+    items: DataFrame, threshold: float = RISK_THRESHOLD, by: Sequence[str] = ()
+) -> DataFrame:
+    """Merge instants, and earlier runs, on the same side of `threshold` and equal in `by`.
 
     Of the calm runs only a device's last is returned, from which a later batch can go on.
     """
@@ -76,6 +79,7 @@ def risk_runs(items: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
         {"instants": F.sum, "peak_risk": F.max},
         HOUR,
         keep=risky | F.isnull("next_start"),
+        by=by,
     )
 
 

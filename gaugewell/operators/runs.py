@@ -1,6 +1,6 @@
 """Merging a device's consecutive items into runs, without sorting its history in one task."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,41 +14,55 @@ Previous = Callable[[str], Column]
 Aggregate = Callable[[str], Column]
 
 
+def in_lanes(rows: DataFrame, time: str, slot: timedelta) -> DataFrame:
+    """`rows` dealt out by device and `lane`, the clock slot of their `time`.
+
+    As long as they are grouped and joined by both, `merge_runs` need not shuffle them again.
+    """
+    lane = floor_time(time, slot)
+    return rows.repartition("device_id", lane).withColumn("lane", lane)
+
+
 def merge_runs(
     items: DataFrame,
     continues: Callable[[Previous], Column],
     measures: Mapping[str, Aggregate],
     slot: timedelta,
     keep: Column | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per longest sequence of a device's items in which each `continues` the one before.
 
     Items have a `device_id`, a `run_start` that is unique for the device, a `run_end` and the
     `measures`. A run has the same columns, each measure merged by its aggregate, plus
     `previous_end` and `next_start` of the neighbouring runs. Runs that fail `keep` are left out but
-    still count as neighbours.
+    still count as neighbours. Runs that come back as items keep the neighbours that they name.
+    Items that differ in the columns `by` are treated like those of different devices.
 
     Runs are first formed within clock slots of length `slot`, so a busy device spreads over many
     tasks. Only the first and last run of a slot can reach into another one, and only those, two
-    rows per slot at most, are then brought together per device.
+    rows per slot at most, are then brought together per device. Items that are `in_lanes` already
+    stay in those.
     """
     wanted = F.lit(True) if keep is None else keep
     unknown = F.lit(None).cast("timestamp")
-    slotted = items.withColumns(
-        {"lane": floor_time("run_start", slot), "previous_end": unknown, "next_start": unknown}
-    )
-    pieces = _merge_within_lanes(slotted, continues, measures)
+    unset = {"lane": floor_time("run_start", slot), "previous_end": unknown, "next_start": unknown}
+    slotted = items.withColumns({name: unset[name] for name in unset if name not in items.columns})
+    pieces = _merge_within_lanes(slotted, continues, measures, by)
 
     complete = F.isnotnull("previous_end") & F.isnotnull("next_start")
     regrouped = pieces.where(~complete | wanted).withColumn("lane", F.when(complete, F.col("lane")))
-    return _merge_within_lanes(regrouped, continues, measures).where(wanted).drop("lane")
+    return _merge_within_lanes(regrouped, continues, measures, by).where(wanted).drop("lane")
 
 
 def _merge_within_lanes(
-    items: DataFrame, continues: Callable[[Previous], Column], measures: Mapping[str, Aggregate]
+    items: DataFrame,
+    continues: Callable[[Previous], Column],
+    measures: Mapping[str, Aggregate],
+    by: Sequence[str],
 ) -> DataFrame:
     """Merge per device and `lane`. An item that knows its `previous_end` already starts a run."""
-    in_order = Window.partitionBy("device_id", "lane").orderBy("run_start")
+    in_order = Window.partitionBy("device_id", "lane", *by).orderBy("run_start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joins_previous = F.isnull("previous_end") & continues(lambda name: F.lag(name).over(in_order))
     linked = items.withColumns(
@@ -60,7 +74,7 @@ def _merge_within_lanes(
     )
     return (
         linked.withColumn("run_no", F.count_if("starts_run").over(so_far))
-        .groupBy("device_id", "lane", "run_no")
+        .groupBy("device_id", "lane", *by, "run_no")
         .agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),

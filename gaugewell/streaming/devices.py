@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugewell.functions.logic import fails
@@ -12,6 +12,7 @@ from gaugewell.functions.times import HOUR, earlier_by
 from gaugewell.operators.fleet import latest_readings
 from gaugewell.operators.frames import cached
 from gaugewell.operators.incidents import alerts_of, risk_instants, risk_runs
+from gaugewell.operators.runs import in_lanes
 from gaugewell.schemas import BOOLEAN, DOUBLE, LONG, SENSORS, STRING, TIMESTAMP, declare
 from gaugewell.sources.protocols import KeyedTable, Source
 from gaugewell.sources.versioned import VersionedTable
@@ -96,33 +97,49 @@ def risk_alert_job(
             return
         ends = known.where("settled").select("device_id", F.col("run_end").alias("settled_until"))
         is_late = F.col("run_start") <= F.col("settled_until")
-        with cached(risk_instants(batch).join(ends, "device_id", "left")) as fresh:
-            tables.too_late.merge(fresh.where(is_late))
-            with cached(_united(known, fresh.where(fails(is_late)))) as items:
-                tables.alerts.merge(_changed_alerts(known.select(RISK_RUN.names), items, threshold))
-                state = _settled_beyond(items, horizon, threshold)
+        fresh = risk_instants(batch).join(ends, "device_id", "left")
+        with cached(_united(known, fresh.withColumn("in_time", fails(is_late)))) as items:
+            tables.too_late.merge(items.where(~F.col("in_time")))
+            with cached(_settled_beyond(items.where("in_time"), horizon, threshold)) as aged:
+                tables.alerts.merge(_changed_alerts(known.select(RISK_RUN.names), aged, threshold))
+                state = aged.where(F.isnull("next_start")).dropna(subset=_RUN_KEY)
+                # In files of their own, the settled runs can be looked up without reading the rest.
+                state = state.where("settled").unionByName(state.where(~F.col("settled")))
                 tables.recent.replace(state.withColumn("batch_id", F.lit(batch_id)))
 
     return StreamJob("risk_alerts", silver, EachBatch(advance))
 
 
 def _united(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The items of both, where an instant that has come twice has its greater risk."""
-    both = known.select(RISK_RUN.names).unionByName(fresh.select(RISK_RUN.names))
+    """The items of both, in lanes. An instant that came twice `in_time` has its greater risk."""
+    names = [*RISK_RUN.names, "in_time"]
+    both = known.withColumn("in_time", F.lit(True)).select(names).unionByName(fresh.select(names))
     values = (F.max(name).alias(name) for name in RISK_RUN.names if name not in _RUN_KEY)
-    return both.groupBy(*_RUN_KEY).agg(*values)
+    return in_lanes(both, "run_start", HOUR).groupBy(*_RUN_KEY, "lane", "in_time").agg(*values)
 
 
 def _changed_alerts(known: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    before, after = (alerts_of(risk_runs(rows, threshold), threshold) for rows in (known, items))
-    gone = before.join(after, list(_ALERT_KEY), "left_anti").withColumn("withdrawn", F.lit(True))
-    return after.subtract(before).withColumn("withdrawn", F.lit(False)).unionByName(gone)
+    def alerts(rows: DataFrame, name: str) -> DataFrame:
+        found = alerts_of(risk_runs(rows, threshold), threshold)
+        return found.select(*_ALERT_KEY, F.struct(*ALERT.names).alias(name))
+
+    paired = alerts(known, "before").join(alerts(items, "after"), list(_ALERT_KEY), "full")
+    changed = paired.where(fails(F.col("before") == F.col("after")))
+    latest = changed.withColumn("alert", F.coalesce("after", "before"))
+    return latest.select("alert.*", F.isnull("after").alias("withdrawn"))
 
 
 def _settled_beyond(items: DataFrame, horizon: timedelta, threshold: float) -> DataFrame:
-    """The items within the horizon, and of the older ones only each device's last run."""
-    limits = items.groupBy("device_id").agg(earlier_by(F.max("run_end"), horizon).alias("limit"))
-    aged = items.join(limits, "device_id").withColumn("settled", F.col("run_end") < F.col("limit"))
-    last_runs = risk_runs(aged.where("settled"), threshold).where(F.isnull("next_start"))
-    settled = last_runs.select(*RISK_RUN.names, F.lit(True).alias("settled"))
-    return aged.where(~F.col("settled")).drop("limit").unionByName(settled)
+    """The items within the horizon, and the `risk_runs` of the older ones, which are `settled`.
+
+    Only the runs that no later batch can change have a `next_start`.
+    """
+    # Limits are joined by lane, so the items stay in place and a busy device in many tasks.
+    lanes = items.groupBy("device_id", "lane").agg(F.max("run_end").alias("last"))
+    limit = earlier_by(F.max("last").over(Window.partitionBy("device_id")), horizon)
+    limits = lanes.withColumn("limit", limit).where(F.col("last") >= F.col("limit"))
+    aged = items.join(limits.hint("shuffle_hash"), ["device_id", "lane"], "left")
+    # An item within the horizon is a group of its own, so that late readings can fall in between.
+    group = F.when(F.col("run_end") >= F.col("limit"), F.col("run_start"))
+    runs = risk_runs(aged.withColumn("group", group), threshold, by=["group"])
+    return runs.withColumn("settled", F.isnull("group")).drop("group")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugewell.ml.forest import Forest
-from gaugewell.operators import incidents
+from gaugewell.operators import incidents, runs
 from gaugewell.operators.readings import to_bronze
 from gaugewell.operators.windows import tumbling_metrics
 from gaugewell.plans.replays import CorrectableEnricher
@@ -186,6 +186,62 @@ def test_lateness_within_the_horizon_does_not_change_the_alerts(spark, warehouse
     assert tables.recent.read().count() <= 3 * 32
 
 
+def test_a_backlog_is_merged_into_runs_once_for_alerts_and_state(spark, warehouse, monkeypatch):
+    merged = []
+
+    def counted(items, *args, **options):
+        merged.append(items.count())
+        return runs.merge_runs(items, *args, **options)
+
+    monkeypatch.setattr(incidents, "merge_runs", counted)
+    backlog = [reading(minute=n, risk_score=0.9 if 100 <= n < 300 else 0.1) for n in range(DAY)]
+    warehouse.silver.append(table(spark, warehouse.silver.schema, backlog))
+    tables = devices.AlertTables(spark, warehouse.folder("risk"))
+    warehouse.drain(devices.risk_alert_job(warehouse.silver, tables))
+    assert_same(tables.standing(), [("pump", at(100), at(300), 200, 0.9)])
+    assert DAY <= sum(merged) < 1.1 * DAY
+
+
+def test_alerts_and_their_state_after_odd_late_and_no_readings(spark, warehouse, run_with_replay):
+    def risks(device, by_minute):
+        return [reading(device, minute, risk_score=risk) for minute, risk in by_minute.items()]
+
+    tables = devices.AlertTables(spark, warehouse.folder("risk"))
+    pump = risks("pump", {0: 0.8, 1: 0.1, 2: 0.9, 3: 0.1, 50: 0.8, 70: 0.9, 130: 0.8, 190: 0.8})
+    run_with_replay(
+        devices.risk_alert_job(warehouse.silver, tables),
+        2 * pump + risks("", {0: 0.1, 90: 0.2, 200: 0.9}) + risks(None, {0: 0.9, 90: 0.8}),
+        risks("pump", {50: 1.0, 70: 1.0, 130: 0.95, 140: None, 150: 0.2}) + risks("", {180: 0.8}),
+        risks("fan", {0: None}),
+        [],
+    )
+    assert_same(
+        tables.alerts.read(),
+        [
+            ("pump", at(0), at(1), 1, 0.8, False),
+            ("pump", at(2), at(3), 1, 0.9, False),
+            ("pump", at(50), at(150), 3, 0.95, False),
+            ("pump", at(190), None, 1, 0.8, False),
+            ("", at(180), None, 2, 0.9, False),
+            ("", at(200), None, 1, 0.9, True),
+            (None, at(0), None, 2, 0.9, False),
+        ],
+    )
+    assert_same(tables.too_late.read(), [("pump", at(n), at(n), 1, 1.0) for n in (50, 70)])
+    assert_same(
+        tables.recent.read().drop("batch_id"),
+        [
+            ("pump", at(50), at(70), 2, 0.9, True),
+            ("pump", at(130), at(130), 1, 0.95, False),
+            ("pump", at(150), at(150), 1, 0.2, False),
+            ("pump", at(190), at(190), 1, 0.8, False),
+            ("", at(0), at(90), 2, 0.2, True),
+            ("", at(180), at(180), 1, 0.8, False),
+            ("", at(200), at(200), 1, 0.9, False),
+        ],
+    )
+
+
 def test_a_corrected_record_is_published_once_even_if_a_replay_stops(spark, warehouse):
     warehouse.raw.append(table(spark, TOPIC_RECORD, records([payload(), "{", "{", None])))
     enricher = CorrectableEnricher(warehouse.raw, warehouse)
