sequence_packing: send places to the token ids

Symptom: Packing shuffled one and a half times its input, also as the corpus pipeline's last stage.
Evidence: On 0.51 GB, 549 of 768 shuffled MB were token ids that moved only to be joined with 6 MB of sequence numbers and offsets.
Fix: Write the pieces bucketed by the task that made them, which needs no shuffle or sort but briefly an external table in the default schema, and send the places to those buckets; only short pieces still move, once, to meet in their sequences.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 399 -> 370 s, shuffle 0.93 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1754 -> 1850 s, shuffle 9.26 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 15.31 -> 15.31 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 210 -> 272 s, shuffle 0.39 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -3,7 +3,8 @@
 See Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Only lengths take part in the
 search. They are dealt in turn, from the longest down, to pools of bounded size, so that every pool
 has the whole corpus's mix of lengths, and each pool is packed by bin completion. The token
-ids wait in the shared folder meanwhile, so every text is tokenized once.
+ids wait in the shared folder meanwhile, so every text is tokenized once. Only the ids of pieces
+that are too short to fill a sequence are ever shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from gaugewell.llm.arrays import from_binary, offsets_of, owners, ranges, small_batches, to_binary
 from gaugewell.llm.bin_completion import pack_sizes
-from gaugewell.llm.corpus import KEY, KEY_SCHEMA, for_python, keyed_texts, materialized
+from gaugewell.llm.corpus import KEY, KEY_SCHEMA, for_python, keyed_texts
 from gaugewell.llm.ordering import with_row_number
+from gaugewell.llm.parking import parked
 from gaugewell.llm.tokenizing import ID_TYPE, Encoder
 
 POOL_PIECES = 4096
@@ -69,13 +71,12 @@ def pack_sequences(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    cut = cut_pieces(docs, encoder, capacity).withColumn("tag", F.monotonically_increasing_id())
-    pieces = materialized(cut, "pieces", compression="zstd")
+    pieces = parked(cut_pieces(docs, encoder, capacity), "pieces")
     is_short = F.col("length") < capacity
-    pools = max(1, -(-pieces.where(is_short).count() // pool_pieces))
+    pools = max(1, -(-pieces.rows.where(is_short).count() // pool_pieces))
 
     # A sequence is known by the number of its first piece.
-    lengths = pieces.select("tag", "length", *KEY, "piece")
+    lengths = pieces.rows.select("tag", "length", *KEY, "piece")
     numbered = with_row_number(lengths, "sequence_id", [F.desc("length"), *KEY, "piece"])
     alone = numbered.select("tag", "length", "sequence_id", F.lit(0).cast("long").alias("offset"))
 
@@ -87,12 +88,9 @@ def pack_sequences(
     tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     packed = pooled.repartition(tasks, "pool").groupBy("pool").applyInArrow(place, alone.schema)
 
-    def with_ids(places: DataFrame, which: Column) -> DataFrame:
-        return pieces.where(which).join(places.hint("shuffle_hash"), "tag")
-
-    full = with_ids(alone.where(~is_short), ~is_short)
-    full = full.select("sequence_id", F.array(_part()).alias("parts"))
-    return _sequences(full.unionByName(_gathered(with_ids(packed, is_short))), encoder)
+    placed = pieces.joined(alone.where(~is_short).unionByName(packed).drop("length"))
+    full = placed.where(~is_short).select("sequence_id", F.array(_part()).alias("parts"))
+    return _sequences(full.unionByName(_gathered(placed.where(is_short))), encoder)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

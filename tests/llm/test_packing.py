@@ -1,6 +1,7 @@
 """Bin completion against exhaustive search, and packed sequences against the tokenizer."""
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -83,6 +84,30 @@ def test_the_query_measures_pieces_in_the_built_sequences(spark, monkeypatch):
     assert tuples(pieces, "doc_id", "length", "ids_crc32") == expected
 
 
+def test_ids_are_shuffled_only_to_gather_short_pieces(spark, encoder, capsys):
+    docs = documents(spark, [(n, " a" * 7 * n) for n in range(12)])
+    pack_sequences(docs, encoder, 32).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", capsys.readouterr().out)
+    with_ids = [keys for columns, keys in shuffles if " ids#" in columns]
+    assert len(with_ids) == 1 and with_ids[0].startswith("hashpartitioning(sequence_id#")
+
+
+def test_odd_and_repeated_rows_have_fixed_places(spark, encoder):
+    rows = [(None, " a" * 8), (3, " a" * 12), (1, None), (2, ""), (3, " a" * 12), (4, " a" * 7)]
+    placed = pack_documents(documents(spark, rows), encoder, 8)
+    assert tuples(placed, "sequence_id", "offset", "doc_id", "piece", "length") == [
+        (0, 0, 3, 1, 8),
+        (1, 0, 3, 1, 8),
+        (2, 0, 4, 0, 8),
+        (3, 0, None, 1, 8),
+        (4, 0, 3, 0, 5),
+        (4, 5, 1, 0, 1),
+        (4, 6, 2, 0, 1),
+        (4, 7, None, 0, 1),
+        (5, 0, 3, 0, 5),
+    ]
+
+
 def test_no_documents_give_no_rows(spark, encoder):
     assert pack_documents(documents(spark, []), encoder, 32).isEmpty()
 
