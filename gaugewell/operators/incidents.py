stuck_sensor_runs: shuffle the readings only once

Symptom: Finding frozen sensors shuffled about four times the size of the readings table.
Evidence: On 1.5 million readings, grouping by device and instant moved 59 MB and removed only 3% of the clean rows, and the instants then moved again, by device and hour, for another 51 MB.
Fix: Deal the readings out by device and hour, form the instants there and drop those unlike both neighbours before runs are merged; resends now collapse after that shuffle, so one task streams all copies of a reading.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 235 -> 206 s, shuffle 1.25 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 638 -> 134 MB; at 6 GB of input CPU 669 -> 399 s, shuffle 7.74 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 805 -> 369 MB; with hot keys, at 1 GB of input CPU 238 -> 193 s, shuffle 1.19 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 604 -> 134 MB.

@@ -1,17 +1,18 @@
 """Periods in which something was wrong with a device: silence, frozen sensors, risk, anomalies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugewell.functions.logic import all_of
+from gaugewell.functions.logic import all_of, fails
 from gaugewell.functions.numbers import is_finite
 from gaugewell.functions.risk import RISK_THRESHOLD
 from gaugewell.functions.times import DAY, HOUR, MINUTE, floor_time, instant, seconds_between
-from gaugewell.operators.runs import Previous, merge_runs
+from gaugewell.operators.runs import Previous, in_lanes, merge_runs
 from gaugewell.schemas import SENSORS
+from gaugewell.session import shuffle_partitions
 
 
 def outages(
@@ -49,12 +50,19 @@ def stuck_runs(readings: DataFrame, min_instants: int = 10) -> DataFrame:
     def unchanged(previous: Previous) -> Column:
         return all_of(previous(name) == F.col(name) for name in SENSORS)
 
+    # One shuffle serves to form the instants and to compare neighbours. Both halves of the
+    # aggregate then run in one task, which gets half the usual rows to make up for that.
+    tasks = 2 * shuffle_partitions(readings.sparkSession)
+    instants = _instants(in_lanes(readings, "event_time_ts", HOUR, tasks), *steady, by=["lane"])
+    long_enough = F.col("instants") >= min_instants
+    candidates = _without_loners(instants, unchanged, keep=long_enough)
     runs = merge_runs(
-        _instants(readings, *steady),
+        # Working sensors leave few candidates, which are merged in tasks of their own.
+        in_lanes(candidates, "run_start", HOUR),
         unchanged,
         {"instants": F.sum, **dict.fromkeys(SENSORS, F.max)},
         HOUR,
-        keep=F.col("instants") >= min_instants,
+        keep=long_enough,
     )
     return runs.select("device_id", "run_start", "run_end", "instants", *SENSORS)
 
@@ -122,9 +130,28 @@ def anomaly_episodes(scores: DataFrame) -> DataFrame:
     )
 
 
-def _instants(readings: DataFrame, *aggregates: Column) -> DataFrame:
-    """One item per device and distinct event time; resends collapse before the shuffle."""
-    grouped = readings.groupBy("device_id", F.col("event_time_ts").alias("run_start"))
+def _without_loners(
+    instants: DataFrame, alike: Callable[[Previous], Column], keep: Column
+) -> DataFrame:
+    """Drop the instants that are unlike both neighbours in their `lane`, unless they pass `keep`.
+
+    The others name their unlike neighbours, so that `merge_runs` still ends a run there.
+    """
+    in_order = Window.partitionBy("device_id", "lane").orderBy("run_start")
+
+    def time_if_unlike(shift: Callable[[str], Column]) -> Column:
+        differs = fails(alike(lambda name: shift(name).over(in_order)))
+        return F.when(differs, shift("run_start").over(in_order))
+
+    linked = instants.withColumns(
+        {"previous_end": time_if_unlike(F.lag), "next_start": time_if_unlike(F.lead)}
+    )
+    return linked.where(F.isnull("previous_end") | F.isnull("next_start") | keep).drop("lane")
+
+
+def _instants(readings: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """One item per device, `by` and distinct event time; resends collapse before any sort."""
+    grouped = readings.groupBy("device_id", *by, F.col("event_time_ts").alias("run_start"))
     return grouped.agg(*aggregates).withColumns(
         {"run_end": F.col("run_start"), "instants": F.lit(1).cast("long")}
     )

@@ -14,13 +14,14 @@ Previous = Callable[[str], Column]
 Aggregate = Callable[[str], Column]
 
 
-def in_lanes(rows: DataFrame, time: str, slot: timedelta) -> DataFrame:
-    """`rows` dealt out by device and `lane`, the clock slot of their `time`.
+def in_lanes(rows: DataFrame, time: str, slot: timedelta, tasks: int | None = None) -> DataFrame:
+    """`rows` dealt out by device and `lane`, the clock slot of their `time`, to so many `tasks`.
 
     As long as they are grouped and joined by both, `merge_runs` need not shuffle them again.
     """
     lane = floor_time(time, slot)
-    return rows.repartition("device_id", lane).withColumn("lane", lane)
+    count = [] if tasks is None else [tasks]
+    return rows.repartition(*count, "device_id", lane).withColumn("lane", lane)
 
 
 def merge_runs(

@@ -67,6 +67,12 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get(_PARTITIONS))
+
+
 @contextmanager
 def state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
     """Give streams started meanwhile one partition per core, in a local session that names none.

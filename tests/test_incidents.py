@@ -69,6 +69,29 @@ def test_stuck_runs(spark, rows):
     assert_same(incidents.stuck_runs(table(spark, READING, rows), min_instants=4), expected)
 
 
+@pytest.mark.parametrize("min_instants", [1, 2, 3])
+def test_stuck_runs_beside_odd_readings(spark, min_instants):
+    values = [(50, 1.0), (51, 1.0), (52, 2.0), (53, 1.0), (54, None), (55, 1.0), (55, None)]
+    values += [(56, 1.0), (57, 1.0), (57, 2.0), (58, NAN), (59, 0.0), (60, -0.0), (DAY, 0.0)]
+    devices = ("pump", None)
+    rows = [reading(device, n, vibration=value) for device in devices for n, value in values]
+    rows += [reading("fan", event_time_ts=None), reading("fan", 0)]
+    runs = [(50, 51, 2, 1), (52, 52, 1, 2), (53, 53, 1, 1), (55, 56, 2, 1), (59, DAY, 3, 0)]
+    runs = [(device, *run) for device in devices for run in runs] + [("fan", 0, 0, 2, 1)]
+    expected = [
+        (device, at(first), at(last), count, 40.0, float(value), 100.0)
+        for device, first, last, count, value in runs
+        if count >= min_instants
+    ]
+    if min_instants == 1:
+        expected += [(d, at(n), at(n), 1, 40.0, None, 100.0) for d in devices for n in (54, 57, 58)]
+    assert_same(incidents.stuck_runs(table(spark, READING, 2 * rows), min_instants), expected)
+
+
+def test_no_readings_give_no_stuck_runs(spark):
+    assert incidents.stuck_runs(table(spark, READING, [])).isEmpty()
+
+
 def test_risk_alerts(spark, rows):
     expected = []
     for device in DEVICES:

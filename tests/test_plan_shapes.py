@@ -9,11 +9,11 @@ from gaugewell.ml.training_set import labelled_windows
 from gaugewell.operators import enrichment, incidents, readings, routing, runs, windows
 from gaugewell.plans.views import publish_views
 from gaugewell.queries import dashboard
-from gaugewell.schemas import SCORED_WINDOW, SENSORS, WINDOW_KEY
+from gaugewell.schemas import READING, SCORED_WINDOW, SENSORS, WINDOW_KEY
 from gaugewell.sources.catalog import CatalogTable
 from gaugewell.sources.extract import read_table
 from tests.comparing import tuples
-from tests.rows import DAY, at, table, window
+from tests.rows import DAY, at, reading, table, window
 
 
 @pytest.fixture
@@ -29,6 +29,19 @@ def operators(plan_text):
     return re.findall(r"^\(\d+\) (\w+)", plan_text, re.MULTILINE)
 
 
+def shuffled_rows(rows):
+    """Run `rows` and count what each shuffle of the final plan has written, last one first."""
+    rows.collect()
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return counts
+
+
 def test_ingestion_needs_no_shuffle_no_python_and_one_parse_per_hop(spark, data_dir, plan):
     forwarded = routing.forward(read_table(spark, data_dir, "mqtt_messages"))
     events = enrichment.enrich_records(forwarded).where("outcome = 'enriched'")
@@ -83,6 +96,13 @@ def test_a_reset_clock_opens_one_more_day_of_a_catalog_table(spark, plan):
     assert tuples(near, "window_start") == [(at(2 * DAY),)]
 
 
+def test_readings_of_working_sensors_are_shuffled_once(spark):
+    rows = [reading(minute=n / 4, vibration=0.0 if 230 <= n < 250 else 1.0 + n) for n in range(960)]
+    stuck = incidents.stuck_runs(table(spark, READING, rows))
+    assert len(rows) <= sum(shuffled_rows(stuck)) < 1.1 * len(rows)
+    assert tuples(stuck, "run_start", "instants") == [(at(57.5), 20)]
+
+
 def test_a_devices_readings_are_never_sorted_as_a_whole(spark, monkeypatch):
     largest, merge = [], runs._merge_within_lanes
 
